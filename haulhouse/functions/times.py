@@ -12,8 +12,11 @@ SECONDS_PER_DAY = 86_400
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
 
-# A date, optionally followed by a time of day with a fraction and a zone.
-_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
+# Time text is a date, optionally followed by a time of day with a fraction and a zone.
+_DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME_OF_DAY = r"[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
+_UTC_TEXT = rf"^ *{_DAY}(?:{_TIME_OF_DAY}Z?)? *\z"
+_OFFSET_TEXT = rf"^ *{_DAY}{_TIME_OF_DAY}[+-]\d\d:\d\d *\z"
 
 
 def time_literal(moment: datetime | None) -> Column:
@@ -26,11 +29,10 @@ def parse_time(text: Column | str) -> Column:
 
     A cast alone would accept fragments such as `2024` and would discard the offset.
     """
-    text = F.trim(text)
+    text = F.col(text) if isinstance(text, str) else text
     as_written = text.try_cast("timestamp_ntz")
-    has_offset = (F.length(text) > len("yyyy-MM-dd")) & F.substring(text, -6, 1).isin("+", "-")
-    shifted = F.convert_timezone(F.substring(text, -6, 6), F.lit("UTC"), as_written)
-    return F.when(text.rlike(_TIME_TEXT), F.when(has_offset, shifted).otherwise(as_written))
+    shifted = F.convert_timezone(F.substring(F.rtrim(text), -6, 6), F.lit("UTC"), as_written)
+    return F.when(text.rlike(_UTC_TEXT), as_written).when(text.rlike(_OFFSET_TEXT), shifted)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many rows of an id and a few numbers take some tens of megabytes.
+BROADCAST_MAX_ROWS = 500_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` with few rows per key.
@@ -19,6 +22,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(restated, keys, how)
 
 
+def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark a narrow table for broadcast if its measured `row_count` allows; otherwise joins shuffle it."""
+    return F.broadcast(table) if row_count <= BROADCAST_MAX_ROWS else table
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -84,18 +84,12 @@ def breaking_check(feed_schemas: DataFrame) -> DataFrame:
 
 def infer_columns(lines: DataFrame) -> DataFrame:
     """The columns of a drop folder with the narrowest type that fits every one of their values."""
-    named = drop_files.headers(lines).select(F.explode(F.array_distinct("header")).alias("column_name"))
-    # Where a header repeats a name, only its first place counts.
-    cells = (
-        drop_files.split_lines(lines)
-        .where("well_formed")
-        .select("header", F.posexplode("fields").alias("index", "value"))
-        .where("value <> '' AND array_position(header, get(header, index)) = index + 1")
-        .selectExpr("get(header, index) AS column_name", "value")
-    )
+    headers = drop_files.read_headers(lines)
+    named = headers.select(F.explode(F.array_distinct("header")).alias("column_name"))
     value = F.col("value")
     counts = (
-        cells.unionByName(named, allowMissingColumns=True)
+        drop_files.cells(lines, headers)
+        .unionByName(named, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             F.count_if(value.isNull()).alias("file_count"),

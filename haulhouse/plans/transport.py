@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from haulhouse.functions.numbers import hundredths, rounded_ratio
 from haulhouse.functions.times import SECONDS_PER_HOUR, seconds_between
 from haulhouse.operators.graphs import shortest_paths
-from haulhouse.operators.joins import lookup
-from haulhouse.operators.lineage import materialise
+from haulhouse.operators.joins import broadcast_if_small, lookup
+from haulhouse.operators.lineage import materialise_and_measure
 from haulhouse.operators.percentiles import summarise_with_percentiles
 from haulhouse.operators.sequences import hot_keys, with_previous
-from haulhouse.plans.shipments import completed, parse_scans
+from haulhouse.plans import shipments as shipment_rules
+from haulhouse.plans.shipments import completed, is_scan, parse_scans
 
 
 def feed_lateness(tracking: DataFrame, late_after_hours: int = 48) -> DataFrame:
@@ -51,11 +52,12 @@ def lane_performance(milestones: DataFrame) -> DataFrame:
 def network_legs(tracking: DataFrame) -> DataFrame:
     """The traffic and median time between each two locations that follow each other in a shipment's scans."""
     key, order = ["shipment_id"], ["event_timestamp", "location"]
-    stops = parse_scans(tracking).select(*key, *order).dropna()
+    stops = parse_scans(tracking.dropna(subset=[*key, *order])).select(*key, *order)
     hot = hot_keys(tracking.dropna(subset=key), key)
     # A repeated stop makes no leg, so repeats need removing only to keep a hot shipment's slices even.
     neighbours = with_previous(stops if hot is None else stops.distinct(), key, order, order, hot)
-    legs = neighbours.where("previous.location <> location").select(
+    # Stops with an unreadable time sort first. Leaving them out only here saves reading each time twice.
+    legs = neighbours.where("previous.event_timestamp IS NOT NULL AND previous.location <> location").select(
         F.col("previous.location").alias("from_location"),
         F.col("location").alias("to_location"),
         seconds_between("previous.event_timestamp", "event_timestamp").alias("seconds"),
@@ -65,12 +67,11 @@ def network_legs(tracking: DataFrame) -> DataFrame:
     )
 
 
-def fastest_routes(legs: DataFrame, milestones: DataFrame, min_traffic: int = 3) -> DataFrame:
+def fastest_routes(tracking: DataFrame, min_traffic: int = 3) -> DataFrame:
     """The fastest way from each origin to every place it reaches over legs travelled `min_traffic` times."""
-    edges = legs.where(F.col("legs") >= min_traffic).selectExpr(
-        "from_location AS source", "to_location AS target", "median_seconds AS cost"
-    )
-    origins = milestones.select("origin").dropna().distinct()
+    travelled = network_legs(tracking).where(F.col("legs") >= min_traffic)
+    edges = travelled.selectExpr("from_location AS source", "to_location AS target", "median_seconds AS cost")
+    origins = shipment_rules.milestones(tracking.where(is_scan("PICKED_UP"))).select("origin").dropna().distinct()
     return shortest_paths(origins, edges).selectExpr("origin", "node AS destination", "cost AS total_seconds", "hops")
 
 
@@ -106,25 +107,26 @@ def lane_adjusted_transit(milestones: DataFrame, sweeps: int = 10) -> DataFrame:
     sums per carrier and lane enter the fit, so the shipments are read once.
     """
     lane = ["origin", "destination"]
-    cells = materialise(
+    cells, carrier_count = materialise_and_measure(
         completed(milestones)
         .dropna(subset=["carrier_id", *lane])
         .groupBy("carrier_id", *lane)
-        .agg(F.count("*").alias("shipments"), (F.sum(hundredths("transit_days")) / 100).alias("days"))
+        .agg(F.count("*").alias("shipments"), (F.sum(hundredths("transit_days")) / 100).alias("days")),
+        F.approx_count_distinct("carrier_id"),
     )
-
-    def unexplained(with_effect: DataFrame, keys: list[str]) -> DataFrame:
-        return with_effect.groupBy(*keys).agg(F.expr("sum(days - shipments * effect) / sum(shipments) AS effect"))
+    # All sweeps share this one shuffle. A lane has one row per carrier, however busy it is.
+    by_lane, on_lane = cells.repartition(*lane), Window.partitionBy(*lane)
+    unexplained, shipments = F.expr("sum(days - shipments * effect)"), F.sum("shipments")
 
     # The lane effects absorb the overall mean, which leaves the carrier effects as offsets from it.
-    with_carrier_effect = cells.withColumn("effect", F.lit(0.0))
+    with_carrier_effect = by_lane.withColumn("effect", F.lit(0.0))
     for _ in range(sweeps):
-        with_lane_effect = lookup(cells, unexplained(with_carrier_effect, lane), lane, "inner")
-        carrier_effects = materialise(unexplained(with_lane_effect, ["carrier_id"]))
-        with_carrier_effect = lookup(cells, carrier_effects, "carrier_id", "inner")
+        with_lane_effect = with_carrier_effect.withColumn("effect", unexplained.over(on_lane) / shipments.over(on_lane))
+        carrier_effects = with_lane_effect.groupBy("carrier_id").agg((unexplained / shipments).alias("effect"))
+        with_carrier_effect = lookup(by_lane, broadcast_if_small(carrier_effects, carrier_count), "carrier_id")
 
     overall_mean = cells.selectExpr("sum(days) / sum(shipments)").scalar()
     per_carrier = with_carrier_effect.groupBy("carrier_id", "effect").agg(
-        F.sum("shipments").alias("shipments"), F.expr("sum(days) / sum(shipments) AS avg_transit_days")
+        shipments.alias("shipments"), (F.sum("days") / shipments).alias("avg_transit_days")
     )
     return per_carrier.withColumn("adjusted_transit_days", overall_mean + F.col("effect")).drop("effect")

@@ -18,7 +18,7 @@ from haulhouse.sources.feeds import Source, read_raw_table
 
 # The raw tables begin on this day and end with this run.
 FIRST_DAY = date(2023, 12, 4)
-LAST_RUN = Run(datetime(2024, 7, 1, 6))
+LAST_RUN = Run(datetime(2024, 7, 1, 6), "manual_run")
 
 # The run that takes in the pages and files which are still waiting to be loaded.
 NEXT_RUN = Run(datetime(2024, 7, 29, 6))

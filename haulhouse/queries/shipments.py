@@ -40,7 +40,7 @@ def network_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest way from each origin to every place it can reach over the observed legs."""
-    return transport.fastest_routes(network_legs(spark, data_dir), Datasets(spark, data_dir).milestones())
+    return transport.fastest_routes(Datasets(spark, data_dir).raw("shipment_tracking"))
 
 
 def carrier_volume_shift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,37 +11,45 @@ class Run:
     """When a run happens and what it may see. All times are UTC without a zone.
 
     clock: the time against which SLAs are judged, and which audit columns record.
-    run_id: names the run's landed folders and log entries; a retry uses the same id.
+    run_id: names the run's landed folders and log entries; made from the clock unless given.
+        A run with an id that was used before is a retry, and takes in nothing twice.
     load_date: the Silver and Gold snapshot to write; the clock's date unless given.
     ingested_through: hides Bronze rows that arrived later, to replay a past run.
     """
 
     clock: datetime
-    run_id: str = "manual_run"
+    run_id: str | None = None
     load_date: date | None = None
     ingested_through: datetime | None = None
 
     def __post_init__(self) -> None:
-        for name in ("clock", "ingested_through"):
-            moment = getattr(self, name)
-            if moment is not None and moment.tzinfo is not None:
-                object.__setattr__(self, name, moment.astimezone(timezone.utc).replace(tzinfo=None))
-        if self.load_date is None:
-            object.__setattr__(self, "load_date", self.clock.date())
+        clock = _as_utc(self.clock)
+        settled = {
+            "clock": clock,
+            "run_id": self.run_id or f"run-{clock:%Y%m%dT%H%M%S}",
+            "load_date": self.load_date or clock.date(),
+            "ingested_through": self.ingested_through and _as_utc(self.ingested_through),
+        }
+        for name, value in settled.items():
+            object.__setattr__(self, name, value)
 
     @classmethod
     def morning_of(cls, day: date) -> "Run":
         """The daily run of a past day, seeing Bronze as it stood at that time."""
         clock = datetime.combine(day, DAILY_RUN_TIME)
-        return cls(clock, run_id=f"daily-{day}", ingested_through=clock)
+        return cls(clock, ingested_through=clock)
 
     @classmethod
     def end_of(cls, day: date) -> "Run":
         """A run that sees everything ingested by the end of a past day."""
         clock = datetime.combine(day, time.max)
-        return cls(clock, run_id=f"close-{day}", ingested_through=clock)
+        return cls(clock, ingested_through=clock)
 
     @property
     def stock_day(self) -> date:
         """The last full day before the load date, whose closing stock the run reports."""
         return self.load_date - timedelta(days=1)
+
+
+def _as_utc(moment: datetime) -> datetime:
+    return moment if moment.tzinfo is None else moment.astimezone(timezone.utc).replace(tzinfo=None)

@@ -30,10 +30,8 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
     # Places are only comparable within one reading of the files, so that reading is kept.
     lines = materialise(text)
-    firsts = lines.groupBy("file_path").agg(F.min("place").alias("first_place"))
-    return lookup(lines, firsts, "file_path").selectExpr(
-        "file_path", "place <=> first_place AS is_header", "line_text"
-    )
+    firsts = materialise(lines.groupBy("file_path").agg(F.min("place").alias("first_place")))
+    return lookup(lines, firsts, "file_path").selectExpr("file_path", "place <=> first_place AS is_header", "line_text")
 
 
 def lines_of_table(lines: DataFrame, folder: str) -> DataFrame:
@@ -44,17 +42,14 @@ def lines_of_table(lines: DataFrame, folder: str) -> DataFrame:
     return lines.where(directly_inside).selectExpr("file_path", "line_no = 1 AS is_header", "line_text")
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """`file_path` and `header`, the array of its column names, for each file with a readable header."""
-    first = lines.where("is_header AND line_text <> ''")
-    return first.select("file_path", _fields().alias("header")).where("header IS NOT NULL")
-
+def read_headers(lines: DataFrame) -> DataFrame:
+    """`file_path` and `header`, the array of its column names, for each file with a readable header.
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Each data line with its file's `header`, its `fields` and whether it is `well_formed`."""
-    data = lines.where("NOT is_header AND line_text <> ''").select("file_path", "line_text")
-    split = lookup(data, headers(lines), "file_path").withColumn("fields", _fields())
-    return split.withColumn("well_formed", F.expr("(array_size(fields) = array_size(header)) IS TRUE"))
+    The headers are written down so that Spark knows how few they are, and need not shuffle the lines.
+    """
+    first = lines.where("is_header AND line_text <> ''")
+    named = first.select("file_path", F.transform(_fields(), _unquoted).alias("header"))
+    return materialise(named).where("header IS NOT NULL")
 
 
 def parse(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
@@ -63,36 +58,55 @@ def parse(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
     Records have `file_path` and the declared columns, matched by header name; empty and absent
     fields are null. Errors have `origin`, `reason` and `raw_text`.
     """
-    texts = {field.name: _text_of(field.name) for field in schema}
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
+    split = _split(lines, read_headers(lines).withColumn("places", places))
+    texts = [F.nullif(_unquoted(F.expr(f"get(fields, places[{index}])")), F.lit("")) for index in range(len(schema))]
     reason = F.when(~F.col("well_formed"), MALFORMED_LINE)
-    for field in schema:
+    for field, text in zip(schema, texts):
         if isinstance(field.dataType, DecimalType):
-            reason = reason.when(~texts[field.name].rlike(_plain_decimal(field.dataType)), BAD_VALUE)
-    judged = split_lines(lines).withColumn("reason", reason)
-    values = [texts[field.name].try_cast(field.dataType).alias(field.name) for field in schema]
+            reason = reason.when(~text.rlike(_plain_decimal(field.dataType)), BAD_VALUE)
+    judged = split.withColumn("reason", reason)
+    values = [text.try_cast(field.dataType).alias(field.name) for field, text in zip(schema, texts)]
     return (
         judged.where("reason IS NULL").select("file_path", *values),
         judged.where("reason IS NOT NULL").selectExpr("file_path AS origin", "reason", "line_text AS raw_text"),
     )
 
 
-def _fields() -> Column:
-    """The unquoted fields of `line_text`; null if its quoting is broken."""
-    line = F.col("line_text")
+def cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """`column_name` and `value` of every non-empty field in the well-formed lines, declared or not.
+
+    Where a header repeats a name, only its first place counts.
+    """
+    names = F.expr("transform(header, (name, place) -> if(array_position(header, name) = place + 1, name, NULL))")
+    split = _split(lines, headers.withColumn("names", names)).where("well_formed")
+    exploded = split.select("names", F.posexplode("fields").alias("place", "field"))
+    return (
+        exploded.where(~F.col("field").isin("", '""'))
+        .select(F.get("names", "place").alias("column_name"), _unquoted(F.col("field")).alias("value"))
+        .where("column_name IS NOT NULL")
+    )
+
 
-    def unquote(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _split(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each data line with its file's header, its `fields` and whether it is `well_formed`."""
+    data = lines.where("NOT is_header AND line_text <> ''")
+    # Filters cannot be pushed below a generator, so each line is split once and not again for each of them.
+    split = data.select("file_path", "line_text", F.explode(F.array(_fields())).alias("fields"))
+    with_header = lookup(split, headers.withColumn("width", F.array_size("header")), "file_path")
+    return with_header.withColumn("well_formed", F.expr("(array_size(fields) = width) IS TRUE"))
 
+
+def _fields() -> Column:
+    """The fields of `line_text`, still quoted; null if its quoting is broken."""
+    line = F.col("line_text")
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), F.transform(quoted, unquote)
-    )
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), quoted)
 
 
-def _text_of(name: str) -> Column:
-    position = F.array_position("header", name).cast("int")
-    return F.nullif(F.get("fields", position - 1), F.lit(""))
+def _unquoted(field: Column) -> Column:
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _plain_decimal(decimal: DecimalType) -> str:
