@@ -1,5 +1,6 @@
 """The standard vocabularies for order statuses and scan types."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -31,15 +32,15 @@ SCAN_TYPES: Vocabulary = {
 }
 
 
+def text_map(entries: Mapping[str, str]) -> Column:
+    """A constant map from text to text."""
+    return F.from_json(F.lit(json.dumps(entries)), "map<string, string>")
+
+
 def known_code(raw: Column | str, vocabulary: Vocabulary) -> Column:
     """The standard code for a raw one, or null. Case is ignored, white space is not."""
-    entries = [
-        F.lit(text)
-        for standard, spellings in vocabulary.items()
-        for spelling in spellings
-        for text in (spelling, standard)
-    ]
-    return F.try_element_at(F.create_map(*entries), F.upper(raw))
+    standards = {spelling: standard for standard, spellings in vocabulary.items() for spelling in spellings}
+    return F.try_element_at(text_map(standards), F.upper(raw))
 
 
 def standard_code(raw: Column | str, vocabulary: Vocabulary) -> Column:

@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.times import time_literal
 from haulhouse.jobs import schema_log
-from haulhouse.jobs.landing import PROVENANCE_COLUMNS
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.run import Run
 from haulhouse.sources.feeds import Source, read_landed
 from haulhouse.sources.schemas import check_schema
 
 
-def ingest(lake: Lakehouse, run: Run, source: Source, folder: str | None = None) -> int:
+def ingest(
+    lake: Lakehouse, run: Run, source: Source, folder: str | None = None, allow_new_columns: bool = False
+) -> int:
     """Append what the run has landed for a source, or the files in `folder`, to its Bronze table."""
-    if folder is not None:
-        return append(lake, run, source, read_landed(lake.spark, source, folder))
-    landed = lake.landed(source).read(run_id=run.run_id)
-    return append(lake, run, source, landed.drop("run_id", *PROVENANCE_COLUMNS))
+    if folder is None:
+        rows = lake.landed(source).read(run_id=run.run_id).drop("run_id", *source.provenance.names)
+    else:
+        rows = read_landed(lake.spark, source, folder)
+    return append(lake, run, source, rows, allow_new_columns=allow_new_columns)
 
 
 def append(

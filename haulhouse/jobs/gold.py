@@ -107,8 +107,15 @@ def read(lake: Lakehouse, name: str, load_date: date | None = None) -> DataFrame
     """A Gold table. Of a fact this is one load date, by default the latest, as each is a full snapshot."""
     if name not in FACTS:
         return lake.gold(name).read()
-    fact = lake.fact(name)
-    return fact.read(load_date=load_date or max(fact.partitions(), default=None))
+    return lake.fact(name).read(load_date=load_date or latest_load_date(lake, name))
+
+
+def latest_load_date(lake: Lakehouse, *names: str) -> date:
+    """The latest load date that all the named facts hold, so that a load in progress is passed over."""
+    shared = set.intersection(*(set(lake.fact(name).partitions()) for name in names))
+    if not shared:
+        raise FileNotFoundError(f"{lake.gold_dir} holds no finished load of {', '.join(names)}")
+    return date.fromisoformat(max(shared))
 
 
 def register_views(lake: Lakehouse, load_date: date | None = None) -> dict[str, DataFrame]:
@@ -116,6 +123,7 @@ def register_views(lake: Lakehouse, load_date: date | None = None) -> dict[str,
 
     A fact's name shows one load date, so that nothing counts twice; `<fact>_all_loads` shows all.
     """
+    load_date = load_date or latest_load_date(lake, *FACTS)
     tables = {name: read(lake, name, load_date) for name in TABLES}
     for name, table in tables.items():
         table.createOrReplaceTempView(name)

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulhouse.jobs import watermarks
 from haulhouse.jobs.stages import together
@@ -19,9 +20,6 @@ from haulhouse.sources import drop_files, order_pages
 from haulhouse.sources.databases import newer_than
 from haulhouse.sources.feeds import ORDERS, SOURCES, Source
 
-# Landed rows say where they were found. These columns are not the source's and stay out of Bronze.
-PROVENANCE_COLUMNS = ("page_id", "record_no", "file_path")
-
 
 class SourcesMissing(RuntimeError):
     """Bronze may not start, because not every source has landed."""
@@ -49,6 +47,13 @@ def land_whole(lake: Lakehouse, run: Run, source: Source, rows: DataFrame) -> in
     return lake.landed(source).replace(rows, run_id=run.run_id)["rows"]
 
 
+def land_nothing(lake: Lakehouse, run: Run, source: Source) -> int:
+    """Record that a source had nothing to offer, in the columns that it had last."""
+    schema = lake.landed(source).schema() or StructType([*source.provenance, *source.schema])
+    no_rows = lake.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return land_whole(lake, run, source, no_rows)
+
+
 def land_increment(lake: Lakehouse, run: Run, source: Source, rows: DataFrame) -> int:
     """Land the rows updated after the stored watermark, and only then advance it."""
     table = lake.landed(source)

@@ -3,10 +3,14 @@
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from haulhouse.jobs import gold
 from haulhouse.jobs.stages import together
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.operators.constraints import conform
+from haulhouse.operators.joins import labelled
 from haulhouse.plans.serving import DEFINITIONS
 
 
@@ -25,3 +29,16 @@ def publish_all(lake: Lakehouse, load_date: date | None = None) -> dict[str, dic
     """Publish all twelve Gold tables."""
     counts = together(lake.spark, *(partial(publish, lake, name, load_date) for name in gold.TABLES))
     return dict(zip(gold.TABLES, counts))
+
+
+def checked_rows(lake: Lakehouse, name: str) -> DataFrame:
+    """A table's served and rejected rows together, told apart by `published` and `violations`."""
+    served = lake.served(name).read().withColumn("violations", F.lit(""))
+    return served.unionByName(lake.rejected(name).read()).withColumn("published", F.col("violations") == "")
+
+
+def outcome(lake: Lakehouse) -> DataFrame:
+    """The number of served rows of each table, and of rejected rows per combination of violations."""
+    findings = {name: checked_rows(lake, name).select("published", "violations") for name in gold.TABLES}
+    per_finding = labelled("table_name", findings).groupBy("table_name", "published", "violations")
+    return per_finding.agg(F.count("*").alias("row_count"))

@@ -4,6 +4,7 @@ A stage that still fails after its retries stops everything that depends on it.
 again with the same id continues from the stages that had finished.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from haulhouse.jobs.stages import Retries, Stages, Step, in_order, together
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.plans.dimensions import CUSTOMERS, PRODUCTS
 from haulhouse.run import Run
-from haulhouse.sources.feeds import CARRIERS, INVENTORY, MASTER_DATA, ORDERS, SOURCES, TRACKING
+from haulhouse.sources.feeds import CARRIERS, INVENTORY, MASTER_DATA, ORDERS, SOURCES, TRACKING, Source
 
 
 @dataclass(frozen=True)
@@ -21,31 +22,38 @@ class DailyInputs:
     """What the sources offer to one daily run.
 
     order_pages: responses of the order API, see `sources.order_pages`.
-    tracking_lines, master_lines: the day's CSV drops, see `sources.drop_files`.
+    tracking_lines: the day's CSV drop of scans, see `sources.drop_files`.
     inventory: the stock table; only rows above the watermark are read.
-    carriers: the weekly full copy of the carrier table, and no rows on the other days.
     warehouses: the warehouse master.
+    master_lines, carriers: the weekly CSV drop of master data and the weekly full copy of the
+        carrier table; None on the other days, which lands them empty.
     """
 
     order_pages: DataFrame
     tracking_lines: DataFrame
-    master_lines: DataFrame
     inventory: DataFrame
-    carriers: DataFrame
     warehouses: DataFrame
+    master_lines: DataFrame | None = None
+    carriers: DataFrame | None = None
 
 
 def run_daily(lake: Lakehouse, run: Run, inputs: DailyInputs, retries: Retries = Retries()) -> None:
     """Land the five sources, append them to Bronze, and rebuild Silver and Gold for the load date."""
     stages = Stages(lake, run, retries)
     stage = stages.stage
+
+    def land(source: Source, job: Callable[..., int], offered: DataFrame | None) -> Step:
+        if offered is None:
+            return stage(f"land_{source.name}", landing.land_nothing, run, source)
+        return stage(f"land_{source.name}", job, run, source, offered)
+
     together(
         lake.spark,
         stage("land_orders", landing.land_order_pages, run, inputs.order_pages),
-        stage("land_shipment_tracking", landing.land_drop, run, TRACKING, inputs.tracking_lines),
-        stage("land_master_data", landing.land_drop, run, MASTER_DATA, inputs.master_lines),
-        stage("land_warehouse_inventory", landing.land_increment, run, INVENTORY, inputs.inventory),
-        stage("land_carrier_master", landing.land_whole, run, CARRIERS, inputs.carriers),
+        land(TRACKING, landing.land_drop, inputs.tracking_lines),
+        land(MASTER_DATA, landing.land_drop, inputs.master_lines),
+        land(INVENTORY, landing.land_increment, inputs.inventory),
+        land(CARRIERS, landing.land_whole, inputs.carriers),
     )
     landing.require_all_landed(lake, run)
     together(lake.spark, *(stage(f"bronze_{name}", bronze.ingest, run, source) for name, source in SOURCES.items()))

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions.codes import text_map
 from haulhouse.functions.times import time_literal
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.plans import drift
@@ -36,7 +37,7 @@ def log_new_columns(lake: Lakehouse, run: Run, table: PartitionedTable, rows: Da
         return
     name = table.path.rpartition("/")[2]
     log.warning("New columns in %s: %s", name, ", ".join(change.column_name for change in added))
-    types = F.create_map(*(F.lit(text) for change in added for text in (change.column_name, change.new_type)))
+    types = text_map({change.column_name: change.new_type for change in added})
     columns = lake.spark.range(1, numPartitions=1).select(F.explode(types).alias("column_name", "new_type"))
     changes = columns.select(
         F.lit(name).alias("source_system"),

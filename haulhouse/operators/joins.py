@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # So many rows of an id and a few numbers take some tens of megabytes.
@@ -13,13 +13,19 @@ BROADCAST_MAX_ROWS = 500_000
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` with few rows per key.
 
-    Spark broadcasts the table if it measures small, and otherwise splits oversized partitions of
-    `rows`. It can only split them when both sides come straight from a shuffle, which a table just
-    grouped by the same keys does not. Restating the keys gives such a table its own shuffle.
+    Spark broadcasts the table if it measures small, and otherwise splits oversized partitions of `rows`.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    restated = table.withColumns({key: F.greatest(key, key) for key in keys})
-    return rows.join(restated, keys, how)
+    return rows.join(table.withColumns({key: restated(key) for key in keys}), keys, how)
+
+
+def restated(key: Column | str) -> Column:
+    """The same value as a new expression, so that a join on it gives this side a shuffle of its own.
+
+    Spark splits a skewed join only when both sides come straight from a shuffle, which a table
+    just grouped or windowed by the same key does not.
+    """
+    return F.greatest(key, key)
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,7 +12,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
     Spark runs this as a group limit: every task keeps only its own best row per key before the
     shuffle, so a hot key sends one row per task.
     """
-    # Spark sorts fastest when the first eight bytes of a key differ, and ids share long prefixes.
-    by_key = Window.partitionBy(F.xxhash64(*keys), *keys)
+    by_key = Window.partitionBy(sort_prefix(*keys), *keys)
     place = F.row_number().over(by_key.orderBy(*map(F.desc, precedence)))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def sort_prefix(*keys: str) -> Column:
+    """A hash to put before the keys of a window or a sorted aggregation. It changes no group.
+
+    Spark sorts fastest when the first eight bytes of a key differ, and ids share long prefixes.
+    """
+    return F.xxhash64(*keys)

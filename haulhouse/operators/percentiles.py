@@ -1,10 +1,12 @@
 """Exact percentiles from a histogram."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulhouse.operators.lineage import materialise
+
 
 def summarise_with_percentiles(
     rows: DataFrame,
@@ -12,28 +14,52 @@ def summarise_with_percentiles(
     value: str,
     percentiles: Mapping[str, int],
     totals: Mapping[str, Column],
+    band_width: int | None = None,
 ) -> DataFrame:
     """One row per key with additive `totals` (counts or sums) and percentiles of `value`.
 
     The p-th percentile is the smallest value with at least p percent of the key's non-null values
     at or below it. Rows are first counted per distinct value, so a key's window is bounded by the
-    range of a discrete value, such as whole seconds, and not by its number of rows.
+    range of a discrete value, and not by its number of rows.
+
+    Where few keys have very many distinct values, give a `band_width`. A first pass then finds the
+    bands of that width in which the percentiles lie, and only those are counted value by value.
     """
-    histogram = rows.groupBy(*keys, value).agg(
-        F.count(value).alias("_rows"), *(total.alias(name) for name, total in totals.items())
+    counts = [F.count(value).alias("_rows"), *(total.alias(name) for name, total in totals.items())]
+    if band_width is None:
+        histogram = rows.groupBy(*keys, value).agg(*counts)
+    else:
+        histogram = _banded_histogram(rows, keys, value, counts, percentiles.values(), band_width)
+    reaching = {name: F.when(F.expr(_reaches("_so_far", share)), F.col(value)) for name, share in percentiles.items()}
+    return (
+        _cumulative(histogram, keys, value)
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in totals), *(F.min(reaching[name]).alias(name) for name in reaching))
     )
+
+
+def _banded_histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, counts: list[Column], shares: Iterable[int], width: int
+) -> DataFrame:
+    """A histogram in which every band that holds no percentile is a single row."""
+    banded = rows.withColumn("_band", F.struct(*keys, F.floor(F.col(value) / width).alias("number")))
+    coarse = _cumulative(banded.groupBy(*keys, "_band").agg(F.max(value).alias(value), *counts), keys, value)
+    crossings = [f"({_reaches('_so_far', share)} AND NOT {_reaches('_so_far - _rows', share)})" for share in shares]
+    bands = materialise(coarse.withColumn("_holds", F.expr(" OR ".join(crossings))))
+    fine = banded.join(bands.where("_holds").select("_band"), "_band", "left_semi").groupBy(*keys, value).agg(*counts)
+    return fine.unionByName(bands.where("NOT _holds").select(fine.columns))
+
+
+def _cumulative(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ascending = Window.partitionBy(*keys).orderBy(value)
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    cumulative = histogram.withColumns(
+    return histogram.withColumns(
         {
-            "_at_or_below": F.sum("_rows").over(ascending.rowsBetween(first, 0)),
+            "_so_far": F.sum("_rows").over(ascending.rowsBetween(first, Window.currentRow)),
             "_all": F.sum("_rows").over(ascending.rowsBetween(first, last)),
         }
     )
-    return cumulative.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in totals),
-        *(
-            F.min(F.when(F.expr(f"100 * _at_or_below >= {share:d} * _all"), F.col(value))).alias(name)
-            for name, share in percentiles.items()
-        ),
-    )
+
+
+def _reaches(count: str, share: int) -> str:
+    return f"100 * ({count}) >= {share:d} * _all"

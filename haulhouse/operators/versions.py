@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.operators.joins import union_all
+from haulhouse.operators.joins import restated, union_all
 from haulhouse.operators.latest import latest_per_key
 
 # What counts when several entries fall on one day, weakest first.
@@ -99,7 +99,7 @@ def join_version_on(rows: DataFrame, versions: DataFrame, key: str, day: str, na
     packed = versions.select(F.struct(*versions.columns).alias(name))
     version = F.col(name)
     in_force = (version["start_date"] <= rows[day]) & F.coalesce(rows[day] < version["end_date"], F.lit(True))
-    return rows.join(packed, (rows[key] == version[key]) & in_force, "left")
+    return rows.join(packed, (rows[key] == restated(version[key])) & in_force, "left")
 
 
 def _with_latest_untracked(dimension: Type2, marked: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulhouse.functions.numbers import percent
 from haulhouse.operators.latest import latest_per_key
 
 PAIR = ["product_id", "warehouse_id"]
@@ -43,6 +44,22 @@ def movements(extracts: DataFrame, load_date: date) -> DataFrame:
     )
 
 
+def count_accuracy(movements: DataFrame) -> DataFrame:
+    """Per warehouse and month, how often the counted stock agreed with the books, and the units lost or found."""
+    variance = F.col("stock_variance")
+    months = (
+        movements.where(variance.isNotNull())
+        .groupBy("warehouse_id", F.trunc("snapshot_date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("counts"),
+            F.count_if(variance == 0).alias("matching_counts"),
+            F.sum(F.greatest(-variance, F.lit(0))).alias("units_lost"),
+            F.sum(F.greatest(variance, F.lit(0))).alias("units_found"),
+        )
+    )
+    return months.withColumn("accuracy_rate", percent("matching_counts", "counts"))
+
+
 def stock_on(reports: DataFrame, day: date) -> DataFrame:
     """Every pair's stock at the end of one day, carried from its latest report up to then.
 

@@ -23,10 +23,15 @@ def year_and_month() -> list[Column]:
     return [F.year(day).alias("year"), F.month(day).alias("month")]
 
 
+def deliveries(shipments: DataFrame) -> DataFrame:
+    """The scans that count as a delivery. Repeats and second deliveries count again."""
+    return shipments.where("event_type_std = 'DELIVERED' AND shipment_id IS NOT NULL")
+
+
 def delivery_totals(shipments: DataFrame, *keys: Column | str) -> DataFrame:
-    """Add up the delivery scans per key. Repeats count again, and an unknown transit time is on time."""
-    deliveries = shipments.where("event_type_std = 'DELIVERED' AND shipment_id IS NOT NULL")
-    return deliveries.groupBy(*keys).agg(
+    """Add up the deliveries per key. An unknown transit time is on time."""
+    per_key = deliveries(shipments).groupBy(*keys)
+    return per_key.agg(
         F.count("*").alias("total_deliveries"),
         F.count_if(~F.col("sla_breached")).alias("on_time_deliveries"),
         F.count("transit_days").alias("timed_deliveries"),

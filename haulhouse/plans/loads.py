@@ -1,4 +1,6 @@
-"""Control figures of the loads themselves: whether a run may start, and how the watermarks moved."""
+"""Control figures of the loads themselves: whether a run may start, its watermarks and its volume."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,3 +55,30 @@ def with_stale_rows(history: DataFrame, updates: DataFrame) -> DataFrame:
     marked = lookup(updates, history.select(*_LOAD, "watermark_before"), _LOAD, "inner")
     stale = marked.where("updated <= watermark_before").groupBy(*_LOAD).agg(F.count("*").alias("stale_rows"))
     return history.join(stale, _LOAD, "left").fillna(0, ["stale_rows"])
+
+
+def volume_check(arrivals: DataFrame, last_day: date, weeks: int = 4, tolerance: float = 2) -> DataFrame:
+    """Each source's rows per day against what is usual: the median of the same weekday in the weeks before.
+
+    A copy can succeed and still bring a fraction of its rows, or none. `volume_status` is MISSING,
+    LOW or HIGH beyond the `tolerance` factor, NORMAL within it, and null in a source's first week.
+    `arrivals` has a `source_system` and `ingestion_timestamp` for every raw row.
+    """
+    loaded = arrivals.groupBy("source_system", F.to_date("ingestion_timestamp").alias("day")).count()
+    next_day = F.lead("day").over(Window.partitionBy("source_system").orderBy("day"))
+    days = (
+        loaded.where(F.col("day") <= last_day)
+        .withColumn("until", F.coalesce(F.date_sub(next_day, 1), F.lit(last_day)))
+        .withColumn("load_date", F.explode(F.sequence("day", "until")))
+        .selectExpr("source_system", "load_date", "if(load_date = day, count, 0) AS row_count")
+    )
+    earlier = Window.partitionBy("source_system", F.weekday("load_date")).orderBy("load_date").rowsBetween(-weeks, -1)
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    status = (
+        F.when((rows == 0) & (usual > 0), "MISSING")
+        .when(rows * tolerance < usual, "LOW")
+        .when(rows > usual * tolerance, "HIGH")
+        .when(usual.isNotNull(), "NORMAL")
+    )
+    compared = days.withColumn("usual_rows", F.percentile("row_count", 0.5).over(earlier))
+    return compared.withColumn("volume_status", status)

@@ -75,6 +75,22 @@ def at_risk(orders: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
+def nearing_sla(orders: DataFrame, clock: datetime, horizon: timedelta = timedelta(days=1)) -> DataFrame:
+    """The open orders that are still in time but will be flagged within `horizon` unless they are delivered."""
+    due = orders.where(~F.col("sla_breach_flag") & _breaches_sla(time_literal(clock + horizon), ORDER_SLA))
+    deadline = F.col("order_placed_at") + F.lit(ORDER_SLA)
+    return due.select(
+        "order_id",
+        "customer_id",
+        "product_id",
+        "warehouse_id",
+        "order_status_std",
+        order_value().alias("order_value"),
+        deadline.alias("sla_deadline"),
+        hours_between(time_literal(clock), deadline).alias("hours_left"),
+    )
+
+
 def first_morning_after(moment: Column) -> Column:
     """The load date of the first daily run whose clock is strictly later than `moment`."""
     run_time = timedelta(hours=DAILY_RUN_TIME.hour, minutes=DAILY_RUN_TIME.minute)

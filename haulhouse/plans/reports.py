@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.numbers import rounded_ratio
 from haulhouse.functions.times import calendar_day, day_name
-from haulhouse.operators.joins import lookup
+from haulhouse.operators.joins import lookup, union_all
 from haulhouse.operators.versions import current_versions
 from haulhouse.plans import kpis
 
@@ -102,6 +102,23 @@ def daily_volume(fact_orders: DataFrame, today: date, days: int = 30) -> DataFra
     ).orderBy(F.desc("full_date"))
 
 
+def weekly_throughput(fact_orders: DataFrame, shipments: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Orders placed and deliveries scanned per ISO week, and how many of each fell on a weekend; newest first.
+
+    Days that the calendar dimension does not hold are left out.
+    """
+    placed = fact_orders.groupBy("date_key").agg(F.count("*").alias("orders"))
+    delivered = kpis.deliveries(shipments).groupBy("date_key").agg(F.count("*").alias("deliveries"))
+    days = union_all([placed, delivered]).fillna(0, ["orders", "deliveries"]).join(calendar, "date_key")
+    weeks = days.groupBy(F.trunc("full_date", "week").alias("week_start"), "week").agg(
+        F.sum("orders").alias("orders"),
+        F.sum(F.expr("if(is_weekend, orders, 0)")).alias("weekend_orders"),
+        F.sum("deliveries").alias("deliveries"),
+        F.sum(F.expr("if(is_weekend, deliveries, 0)")).alias("weekend_deliveries"),
+    )
+    return weeks.orderBy(F.desc("week_start"))
+
+
 def inventory_turnover(periods: DataFrame, products: DataFrame) -> DataFrame:
     """Units dispatched over mean daily stock per current category, highest first.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulhouse.functions.codes import SCAN_TYPES, standard_code
 from haulhouse.functions.times import days_between, parse_time, time_literal
 from haulhouse.operators.joins import lookup
+from haulhouse.operators.latest import sort_prefix
 
 # A shipment that takes more days than this from pickup to delivery breaches the SLA.
 SHIPMENT_SLA_DAYS = 5
@@ -39,7 +40,8 @@ def parse_scans(tracking: DataFrame) -> DataFrame:
 
 def is_scan(*standard_types: str) -> Column:
     """Whether a raw or parsed scan is of one of the standard types."""
-    return F.upper("event_type").isin([code for name in standard_types for code in SCAN_TYPES[name]])
+    codes = ", ".join(f"'{code}'" for name in standard_types for code in SCAN_TYPES[name])
+    return F.expr(f"upper(event_type) IN ({codes})")
 
 
 def decides_transit() -> Column:
@@ -87,25 +89,23 @@ def events(
 
 def milestones(tracking: DataFrame) -> DataFrame:
     """One row per shipment: its order, carrier, zone, origin, destination, times and failed attempts."""
-    scans = parse_scans(tracking).where("shipment_id IS NOT NULL")
-    location = F.col("location")
-    firsts = {
-        "order_id": F.col("order_id"),
-        "carrier_id": F.col("carrier_id"),
-        "carrier_zone": F.col("carrier_zone"),
-        "origin": F.when(is_scan("PICKED_UP"), location),
-        "destination": F.when(is_scan("DELIVERED"), location),
-    }
-    folded = scans.groupBy("shipment_id").agg(
-        *(_first_value(value).alias(name) for name, value in firsts.items()), *span_aggregates()
+    scans = parse_scans(tracking.where("shipment_id IS NOT NULL")).withColumns(
+        {
+            "origin": F.when(is_scan("PICKED_UP"), F.col("location")),
+            "destination": F.when(is_scan("DELIVERED"), F.col("location")),
+            "_sort_prefix": sort_prefix("shipment_id"),
+        }
     )
+    shipment = ["_sort_prefix", "shipment_id"]
+    firsts = map(_first_value, ("order_id", "carrier_id", "carrier_zone", "origin", "destination"))
+    folded = scans.groupBy(*shipment).agg(*firsts, *span_aggregates())
     # Counted apart, because a distinct count would send every scan through a second shuffle.
     failures = (
         scans.where(is_scan("FAILED_DELIVERY"))
-        .groupBy("shipment_id")
+        .groupBy(*shipment)
         .agg(F.count_distinct("event_timestamp").cast("int").alias("failed_attempts"))
     )
-    return with_transit(folded.join(failures, "shipment_id", "left").fillna(0, ["failed_attempts"]))
+    return with_transit(folded.join(failures, shipment, "left").drop("_sort_prefix").fillna(0, ["failed_attempts"]))
 
 
 def completed(shipments: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def overdue(shipments: DataFrame, carriers: DataFrame, clock: datetime) -> DataF
     )
 
 
-def _first_value(value: Column) -> Column:
-    """The value on the earliest scan that has one. Untimed scans come last; ties go to the smallest."""
-    ranked = F.struct(F.isnull("event_timestamp").alias("untimed"), "event_timestamp", value.alias("value"))
-    return F.min(F.when(F.isnotnull(value), ranked))["value"]
+def _first_value(name: str) -> Column:
+    """A column's value on the earliest scan that has one. Untimed scans come last; ties go to the smallest."""
+    earliest = f"min(struct(event_timestamp IS NULL, event_timestamp, {name})) FILTER (WHERE {name} IS NOT NULL)"
+    return F.expr(f"({earliest}).{name} AS {name}")

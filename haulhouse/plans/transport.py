@@ -24,7 +24,8 @@ def feed_lateness(tracking: DataFrame, late_after_hours: int = 48) -> DataFrame:
         "untimed_rows": F.count_if(F.isnull("delay")),
         "late_rows": F.count_if(F.col("delay") > late_after_hours * SECONDS_PER_HOUR),
     }
-    return summarise_with_percentiles(delays, ["carrier_id"], "delay", {"p50_seconds": 50, "p95_seconds": 95}, totals)
+    percentiles = {"p50_seconds": 50, "p95_seconds": 95}
+    return summarise_with_percentiles(delays, ["carrier_id"], "delay", percentiles, totals, band_width=SECONDS_PER_HOUR)
 
 
 def lane_performance(milestones: DataFrame) -> DataFrame:

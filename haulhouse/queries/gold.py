@@ -3,11 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulhouse.jobs import gold, publish, sla_refresh
 from haulhouse.lakehouse import Lakehouse
-from haulhouse.operators.joins import union_all
 from haulhouse.plans import dimensions, facts, kpis
 from haulhouse.queries.datasets import LAST_RUN, Datasets
 from haulhouse.run import Run
@@ -103,7 +101,7 @@ def publish_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = facts.fact_orders(data.orders(), data.customers(), data.products(), data.warehouses())
     lake.fact("fact_orders").replace(fact, load_date=LAST_RUN.load_date)
     publish.publish(lake, "fact_orders")
-    return union_all([lake.served("fact_orders").read(), lake.rejected("fact_orders").read()]).select(
+    return publish.checked_rows(lake, "fact_orders").select(
         "order_id",
         "date_key",
         "quantity",
@@ -112,11 +110,18 @@ def publish_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_status_std",
         "sla_breach_flag",
         "load_date",
-        F.isnull("violations").alias("published"),
-        F.coalesce("violations", F.lit("")).alias("violations"),
+        "published",
+        "violations",
     )
 
 
+def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all twelve Gold tables, and count each one's rows by the constraints they break, if any."""
+    lake = loaded_star(spark, data_dir)
+    publish.publish_all(lake)
+    return publish.outcome(lake)
+
+
 def loaded_star(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A new lakehouse with Silver and Gold loaded from the raw tables."""
     lake = Datasets(spark, data_dir).lakehouse(

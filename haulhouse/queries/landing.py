@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from haulhouse.jobs import landing, watermarks
 from haulhouse.jobs.stages import together
+from haulhouse.operators.joins import labelled
 from haulhouse.plans import dimensions, loads
 from haulhouse.queries.datasets import LAST_RUN, NEXT_RUN, Datasets
 from haulhouse.run import Run
 from haulhouse.sources import drop_files, order_pages
-from haulhouse.sources.feeds import CARRIERS, INVENTORY, MASTER_DATA, ORDERS, TRACKING, Source
+from haulhouse.sources.feeds import CARRIERS, INVENTORY, MASTER_DATA, ORDERS, SOURCES, TRACKING, Source
 
 
 def land_order_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +79,13 @@ def source_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return watermarks.rebuild(Datasets(spark, data_dir).lakehouse(), LAST_RUN)
 
 
+def source_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's rows per day, marking the loads that were missing or far from their usual size."""
+    data = Datasets(spark, data_dir)
+    arrivals = {name: data.raw(source.raw_table).select("ingestion_timestamp") for name, source in SOURCES.items()}
+    return loads.volume_check(labelled("source_system", arrivals), LAST_RUN.load_date)
+
+
 def _land_drop(data: Datasets, source: Source) -> DataFrame:
     lake = data.lakehouse()
     landing.land_drop(lake, NEXT_RUN, source, data.drop_lines(source))

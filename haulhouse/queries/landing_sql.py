@@ -1,6 +1,7 @@
 """The landing queries in DuckDB SQL."""
 
-from haulhouse.queries.datasets_sql import LAST_CLOCK, utc_time
+from haulhouse.queries.datasets_sql import LAST_CLOCK, LAST_LOAD_DATE, utc_time
+from haulhouse.sources.feeds import SOURCES
 
 JUDGED_PAGES = """
 SELECT *, coalesce(http_status = 200 AND json_type(document, '$.orders') = 'ARRAY'
@@ -106,3 +107,24 @@ WITH updates AS (
 SELECT source_system, ingestion_timestamp, count(*) AS row_count, watermark_before, watermark_after,
        count(*) FILTER (updated <= watermark_before) AS stale_rows
 FROM marked GROUP BY ALL"""
+
+_ARRIVALS = " UNION ALL ".join(
+    f"SELECT '{name}' AS source_system, ingestion_timestamp::DATE AS load_date FROM {source.raw_table}"
+    for name, source in SOURCES.items()
+)
+
+SOURCE_VOLUME_CHECK = f"""
+WITH loaded AS (SELECT source_system, load_date, count(*) AS row_count FROM ({_ARRIVALS}) GROUP BY ALL),
+     days AS (SELECT source_system,
+                     unnest(generate_series(min(load_date), {LAST_LOAD_DATE}, INTERVAL 1 DAY))::DATE AS load_date
+              FROM loaded GROUP BY source_system),
+     counted AS (SELECT source_system, load_date, coalesce(row_count, 0) AS row_count
+                 FROM days LEFT JOIN loaded USING (source_system, load_date))
+SELECT *, CASE WHEN row_count = 0 AND usual_rows > 0 THEN 'MISSING' WHEN row_count < usual_rows / 2 THEN 'LOW'
+               WHEN row_count > usual_rows * 2 THEN 'HIGH' WHEN usual_rows >= 0 THEN 'NORMAL' END AS volume_status
+FROM (
+    SELECT today.source_system, today.load_date, today.row_count, median(earlier.row_count) AS usual_rows
+    FROM counted today LEFT JOIN counted earlier
+        ON earlier.source_system = today.source_system AND today.load_date - earlier.load_date IN (7, 14, 21, 28)
+    GROUP BY ALL
+)"""

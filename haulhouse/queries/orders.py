@@ -48,6 +48,11 @@ def orders_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def orders_nearing_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that can still be saved: in time now, but at risk by tomorrow's run."""
+    return orders.nearing_sla(Datasets(spark, data_dir).orders(), LAST_RUN.clock)
+
+
 def order_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed in the order snapshot during the last week."""
     data = Datasets(spark, data_dir)

@@ -64,6 +64,13 @@ SELECT order_id, customer_id, product_id, warehouse_id, order_placed_at, expecte
        sla_breach_flag, {LAST_CLOCK} AS at_risk_logged_at, load_date
 FROM ({SILVER_ORDERS}) WHERE sla_breach_flag"""
 
+ORDERS_NEARING_SLA = f"""
+SELECT order_id, customer_id, product_id, warehouse_id, order_status_std,
+       (quantity::DECIMAL(19, 0) * unit_price)::DECIMAL(21, 2) AS order_value,
+       order_placed_at + INTERVAL 48 HOUR AS sla_deadline, {seconds(LAST_CLOCK, "sla_deadline")} / 3600 AS hours_left
+FROM ({SILVER_ORDERS})
+WHERE {IS_OPEN} AND sla_deadline >= {LAST_CLOCK} AND sla_deadline < {LAST_CLOCK} + INTERVAL 1 DAY"""
+
 ORDER_SNAPSHOT_CHANGES = f"""
 SELECT * FROM (
     SELECT order_id, if(earlier.load_date IS NULL, 'NEW', 'CHANGED') AS change_type,

@@ -87,7 +87,7 @@ def gold_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         "dim_customer": customers,
         "dim_product": products,
     }
-    counts = {name: count_violations(tables[name], DEFINITIONS[name], only) for name, only in WATCHED_CONSTRAINTS.items()}
+    counts = {name: count_violations(tables[name], DEFINITIONS[name], WATCHED_CONSTRAINTS[name]) for name in tables}
     return labelled("table_name", counts)
 
 

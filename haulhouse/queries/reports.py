@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulhouse.plans import dashboards, kpis, reports
+from haulhouse.plans import dashboards, dimensions, kpis, reports
 from haulhouse.queries.datasets import LAST_RUN, Datasets
 
 
@@ -39,6 +39,12 @@ def report_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_volume(Datasets(spark, data_dir).orders(), LAST_RUN.load_date)
 
 
+def report_weekly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders placed and deliveries scanned per calendar week, with their weekend share, for planning shifts."""
+    data = Datasets(spark, data_dir)
+    return reports.weekly_throughput(data.orders(), data.shipments(), dimensions.calendar(spark))
+
+
 def report_inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory turnover by product category over all days."""
     data = Datasets(spark, data_dir)

@@ -24,13 +24,11 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(watermarks.start_from, lake, ORDERS, LAST_RUN.clock),
         partial(watermarks.start_from_bronze, lake, LAST_RUN, INVENTORY),
     )
-    no_new_copy = data.raw("carrier_master").where("false")
     inputs = runs.DailyInputs(
         order_pages=data.raw("order_api_pages"),
         tracking_lines=data.drop_lines(TRACKING),
         master_lines=data.drop_lines(MASTER_DATA),
         inventory=data.raw("warehouse_inventory").drop("ingestion_timestamp"),
-        carriers=no_new_copy.drop("ingestion_timestamp"),
         warehouses=data.raw("warehouse_master"),
     )
     runs.run_daily(lake, NEXT_RUN, inputs, PROMPT_RETRIES)

@@ -11,6 +11,12 @@ def silver_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return Datasets(spark, data_dir).lakehouse("silver_inventory").silver("silver_inventory").read()
 
 
+def stock_count_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each warehouse's counts agree with its receipts and dispatches, month by month."""
+    extracts = Datasets(spark, data_dir).raw("warehouse_inventory")
+    return inventory.count_accuracy(inventory.movements(extracts, LAST_RUN.load_date))
+
+
 def inventory_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full stock snapshot for every day, from a source that reports only changes."""
     return inventory.snapshot_history(Datasets(spark, data_dir).stock_periods())

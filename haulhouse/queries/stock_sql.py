@@ -1,6 +1,6 @@
 """The stock queries in DuckDB SQL."""
 
-from haulhouse.queries.datasets_sql import LAST_LOAD_DATE
+from haulhouse.queries.datasets_sql import LAST_LOAD_DATE, percentage
 from haulhouse.queries.orders_sql import SILVER_ORDERS
 
 SILVER_INVENTORY = f"""
@@ -17,6 +17,16 @@ SELECT *, units_received::BIGINT - units_dispatched AS net_movement,
        {LAST_LOAD_DATE} AS load_date
 FROM reports WINDOW pair AS (PARTITION BY product_id, warehouse_id ORDER BY snapshot_date)"""
 
+STOCK_COUNT_ACCURACY = f"""
+SELECT *, {percentage("matching_counts", "counts")} AS accuracy_rate
+FROM (
+    SELECT warehouse_id, date_trunc('month', snapshot_date)::DATE AS month_start, count(*) AS counts,
+           count(*) FILTER (stock_variance = 0) AS matching_counts,
+           sum(if(stock_variance < 0, -stock_variance, 0))::BIGINT AS units_lost,
+           sum(if(stock_variance > 0, stock_variance, 0))::BIGINT AS units_found
+    FROM ({SILVER_INVENTORY}) WHERE stock_variance IS NOT NULL GROUP BY ALL
+)"""
+
 
 def stock_snapshots(first_day: str, last_day: str) -> str:
     """Every pair's stock on each day of a range."""

@@ -1,6 +1,6 @@
 """The five sources and the other raw tables, with their declared schemas."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -25,12 +25,16 @@ def _schema(**columns: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class Source:
-    """A source system: its name, the raw table with its past loads, and how its files look."""
+    """A source system: its name, the raw table with its past loads, and how its files look.
+
+    provenance: the columns in which a landed row says where it was found. They stay out of Bronze.
+    """
 
     name: str
     raw_table: str
     file_format: str
     schema: StructType
+    provenance: StructType = field(default_factory=StructType)
 
     @property
     def raw_schema(self) -> StructType:
@@ -57,6 +61,7 @@ ORDERS = Source(
         promo_code=TEXT,
         customer_segment=TEXT,
     ),
+    provenance=_schema(page_id=LONG, record_no=INT),
 )
 TRACKING = Source(
     "shipment_tracking",
@@ -71,6 +76,7 @@ TRACKING = Source(
         location=TEXT,
         carrier_zone=TEXT,
     ),
+    provenance=_schema(file_path=TEXT),
 )
 INVENTORY = Source(
     "warehouse_inventory",
@@ -117,6 +123,7 @@ MASTER_DATA = Source(
         sub_category=TEXT,
         unit_price=PRICE,
     ),
+    provenance=_schema(file_path=TEXT),
 )
 
 SOURCES = {source.name: source for source in (CARRIERS, MASTER_DATA, ORDERS, TRACKING, INVENTORY)}

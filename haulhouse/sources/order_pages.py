@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from haulhouse.functions.codes import text_map
 from haulhouse.functions.times import parse_time
 from haulhouse.sources.feeds import INT, ORDERS, PRICE, TIME
 
@@ -80,5 +81,4 @@ def _json_type(variant: Column) -> Column:
     """The JSON name of a variant's type: null, string, boolean, object, array or number."""
     names = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
     kind = F.coalesce(F.substring_index(F.schema_of_variant(variant), "<", 1), F.lit("VOID"))
-    by_kind = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))
-    return F.coalesce(F.try_element_at(by_kind, kind), F.lit("number"))
+    return F.coalesce(F.try_element_at(text_map(names), kind), F.lit("number"))
