@@ -57,9 +57,9 @@ def date_key(moment: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def calendar_day(key: str = "date_key") -> Column:
+def calendar_day(key: Column | str = "date_key") -> Column:
     """The day that a yyyyMMdd key stands for; null if the calendar dimension does not hold it."""
-    number = F.col(key)
+    number = F.col(key) if isinstance(key, str) else key
     day = F.make_date((number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100)
     return F.when(number.between(int(f"{CALENDAR_START:%Y%m%d}"), int(f"{CALENDAR_END:%Y%m%d}")), day)
 

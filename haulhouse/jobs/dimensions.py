@@ -1,29 +1,39 @@
 """Keeping the dimensions up to date. Each is replaced as a whole and returns its number of rows."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.lakehouse import Lakehouse
-from haulhouse.operators.versions import merge_versions
+from haulhouse.operators.versions import changed_after, merge_versions
 from haulhouse.plans import dimensions
 from haulhouse.plans.dimensions import MasterEntity
 from haulhouse.run import Run
 from haulhouse.sources.feeds import CARRIERS, MASTER_DATA
 
+log = logging.getLogger(__name__)
+
 
 def merge_master(lake: Lakehouse, run: Run, entity: MasterEntity, full_copy: DataFrame | None = None) -> int:
     """Merge each customer's or product's latest master row into its Type 2 dimension.
 
-    Closed versions and their successors appear together, and a repeated run adds no version.
+    Closed versions and their successors appear together, and a repeated run adds no version. A load
+    date before the dimension's last change is skipped, since merging on it would rewrite history.
+
     Absence from Bronze closes nothing. Given a `full_copy` of the master feed, that is merged
     instead, and ids missing from it are closed.
     """
     table = lake.dimension(entity.table)
+    stored = table.read() if table.exists() else None
+    if stored is not None and changed_after(stored, run.load_date):
+        log.warning("Skipping the merge of %s: %s holds later changes", run.load_date, entity.table)
+        return stored.count()
     master_data = lake.read_bronze(MASTER_DATA, run) if full_copy is None else full_copy
     merged = merge_versions(
         entity.dimension,
         entity.rows(master_data).withColumn("start_date", F.lit(run.load_date)),
-        stored=table.read() if table.exists() else None,
+        stored,
         close_missing_on=None if full_copy is None else run.load_date,
     )
     return table.replace(merged)["rows"]

@@ -89,6 +89,11 @@ def with_surrogate_key(rows: DataFrame, name: str, identity: list[str]) -> DataF
     return proposed.withColumn("_claim", claim).withColumn(name, key).drop("_proposed", "_claim")
 
 
+def changed_after(versions: DataFrame, day: date) -> bool:
+    """Whether any version was opened or closed later than `day`."""
+    return not versions.where((F.col("start_date") > day) | (F.col("end_date") > day)).isEmpty()
+
+
 def current_versions(versions: DataFrame, *columns: str) -> DataFrame:
     """The version of each key that is in force now, with all its columns or only those named."""
     return versions.where("is_current").select(*(columns or versions.columns))
