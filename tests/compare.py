@@ -1,6 +1,7 @@
 """Comparing DataFrames with DuckDB results and with plain Python values."""
 
 import math
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -10,12 +11,8 @@ from haulhouse.sources.feeds import RAW_TABLES
 
 def sql_rows(data_dir: str, sql: str) -> list[dict]:
     """Run a statement over views of the raw tables in a folder."""
-    with duckdb.connect() as database:
-        for table in RAW_TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        result = database.execute(sql)
-        names = [column[0] for column in result.description]
-        return [dict(zip(names, row)) for row in result.fetchall()]
+    names, rows = _run_sql(data_dir, sql)
+    return [dict(zip(names, row)) for row in rows]
 
 
 def in_order(rows) -> list[tuple]:
@@ -32,16 +29,29 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(frame.select(*(columns or frame.columns)).collect())
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str, free: tuple[str, ...] = ()) -> None:
-    """The frame has the statement's rows and columns, apart from surrogate keys and other `free` columns."""
-    columns = [name for name in frame.columns if not name.endswith("_sk") and name not in free]
-    stated = sql_rows(data_dir, sql)
-    assert all(sorted(row) == sorted(columns) for row in stated[:1]), f"{sorted(stated[0])} != {sorted(columns)}"
-    actual = in_order([row[name] for name in columns] for row in frame.collect())
-    expected = in_order([row[name] for name in columns] for row in stated)
-    for got, wanted in zip(actual, expected):
-        assert all(map(_same, got, wanted)), f"{columns}: {got} != {wanted}"
-    assert len(actual) == len(expected)
+def values_of(frame: DataFrame, column: str) -> list:
+    """The sorted values of one column."""
+    return [value for (value,) in rows_of(frame, column)]
+
+
+def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
+    """The frame has the statement's rows and columns, apart from surrogate keys, whose values are free."""
+    columns = [name for name in frame.columns if not name.endswith("_sk")]
+    names, stated = _run_sql(data_dir, sql)
+    assert sorted(names) == sorted(columns), f"{names} != {columns}"
+    actual = in_order([row[name] for name in names] for row in frame.collect())
+    for got, wanted in zip(actual, in_order(stated)):
+        assert all(map(_same, got, wanted)), f"{names}: {got} != {wanted}"
+    assert len(actual) == len(stated), f"{len(actual)} rows instead of {len(stated)}"
+
+
+def _run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    with duckdb.connect() as connection:
+        for table in RAW_TABLES:
+            path = Path(data_dir, f"{table}.parquet")
+            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        result = connection.execute(sql)
+        return [column[0] for column in result.description], result.fetchall()
 
 
 def _same(got, wanted) -> bool:
