@@ -8,11 +8,11 @@ the same features are merged into one weighted row, so fitting never passes over
 import math
 from datetime import datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator, PredictionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +45,7 @@ def train_breach_model(milestones: DataFrame, cutoff: datetime, path: str) -> No
 
 def predict_breaches(milestones: DataFrame, cutoff: datetime, path: str) -> DataFrame:
     """Score the shipments picked up from `cutoff` on with a saved model, beside what is known of them by now."""
-    return _score(milestones, cutoff, path).select(
+    return _score(milestones, cutoff, LogisticRegressionModel.load(path)).select(
         "shipment_id",
         vector_to_array(F.col("probability"))[1].alias("breach_probability"),
         F.expr("if(transit_days >= 0, sla_breached, NULL) AS actual_breached"),
@@ -71,7 +71,7 @@ def train_days_model(milestones: DataFrame, cutoff: datetime, path: str) -> None
 
 def predict_days(milestones: DataFrame, cutoff: datetime, path: str) -> DataFrame:
     """Score the shipments picked up from `cutoff` on with a saved model, beside what is known of them by now."""
-    return _score(milestones, cutoff, path).selectExpr(
+    return _score(milestones, cutoff, LinearRegressionModel.load(path)).selectExpr(
         "shipment_id",
         "greatest(expm1(prediction), 0D) AS predicted_days",
         "if(transit_days >= 0, transit_days, NULL) AS actual_days",
@@ -86,12 +86,15 @@ def _known_before(milestones: DataFrame, cutoff: datetime) -> DataFrame:
     return _with_features(completed(milestones).where(F.col("delivery_ts") < time_literal(cutoff)))
 
 
+def _hashed(rows: DataFrame, buckets: int) -> DataFrame:
+    return FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=buckets).transform(rows)
+
+
 def _fit_and_save(estimator: Estimator, cells: DataFrame, path: str) -> None:
     cells, shipments = materialise_and_measure(cells, F.sum("weight"))
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS)
-    Pipeline(stages=[hasher, estimator.setRegParam(_PRIOR_SHIPMENTS / shipments)]).fit(cells).save(path)
+    estimator.setRegParam(_PRIOR_SHIPMENTS / shipments).fit(_hashed(cells, _HASH_BUCKETS)).save(path)
 
 
-def _score(milestones: DataFrame, cutoff: datetime, path: str) -> DataFrame:
+def _score(milestones: DataFrame, cutoff: datetime, model: PredictionModel) -> DataFrame:
     picked_up = milestones.where(F.col("pickup_ts") >= time_literal(cutoff))
-    return PipelineModel.load(path).transform(_with_features(picked_up))
+    return model.transform(_hashed(_with_features(picked_up), model.numFeatures))

@@ -14,9 +14,8 @@ from haulhouse.operators.lineage import materialise
 
 HOT_KEY_MIN_ROWS = 20_000
 
-# A key is hot from one 2,000th of all rows on, so there are at most about 2,000 hot keys.
-_HOT_KEY_PARTS = 2_000
-_SKETCH_COUNTERS = 10 * _HOT_KEY_PARTS
+# Any key beyond this many larger ones holds less than a 2,000th of the rows, and fits a plain window.
+_MAX_HOT_KEYS = 2_000
 
 _SLICE = ["_key", "_slice"]
 
@@ -24,13 +23,11 @@ _SLICE = ["_key", "_slice"]
 def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_MIN_ROWS) -> Column | None:
     """A condition that is true for the rows of oversized keys, or None if there are no such keys.
 
-    Takes one pass over the key columns with a frequent-items sketch of fixed size.
+    Reads only the key columns, and shuffles a hash and a count per key and task.
     """
     fingerprint = F.xxhash64(*keys)
-    frequent = F.call_function("approx_top_k", fingerprint, F.lit(_HOT_KEY_PARTS), F.lit(_SKETCH_COUNTERS))
-    sketch = rows.agg(frequent.alias("frequent"), F.count("*").alias("total"))
-    threshold = F.greatest(F.col("total") / _HOT_KEY_PARTS, F.lit(min_rows))
-    hot = sketch.select(F.filter("frequent", lambda key: key["count"] >= threshold)["item"]).collect()[0][0]
+    sizes = rows.groupBy(fingerprint.alias("fingerprint")).count().where(F.col("count") >= min_rows)
+    hot = [key.fingerprint for key in sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
     return fingerprint.isin(hot) if hot else None
 
 
