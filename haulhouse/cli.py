@@ -8,13 +8,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulhouse.jobs import bronze, dimensions, gold, publish, reports, runs, silver, sla_refresh, watermarks
+from haulhouse.jobs import bronze, dimensions, gold, publish, runs, silver, sla_refresh, watermarks
+from haulhouse.jobs.analyses import Analyses
+from haulhouse.jobs.reports import Reports
 from haulhouse.jobs.stages import Retries
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.plans.dimensions import CUSTOMERS, PRODUCTS
 from haulhouse.run import Run
 from haulhouse.session import build_session
-from haulhouse.sources.databases import read_database_table
+from haulhouse.sources.databases import ReadSplit, read_database_table
 from haulhouse.sources.drop_files import lines_of_folder
 from haulhouse.sources.feeds import RAW_TABLES, SOURCES, TRACKING
 from haulhouse.streaming import bronze as live_bronze
@@ -57,18 +59,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("haulhouse").setLevel(logging.INFO)
-    lake = Lakehouse.under(SparkSession.getActiveSession() or build_session(), options.lake, options.history)
-    options.command(lake, Run(options.clock, options.run_id, options.load_date), options)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
+    run = Run(options.clock, options.run_id, options.load_date)
+    log.info("Run %s with clock %s", run.run_id, run.clock.isoformat())
+    options.command(Lakehouse.under(spark, options.lake, options.history), run, options)
 
 
 def _daily(lake: Lakehouse, run: Run, options: Namespace) -> None:
     """Land the five sources and take them through Bronze and Silver to Gold."""
     spark = lake.spark
-    read_table = partial(read_database_table, spark, options.jdbc_url) if options.jdbc_url else spark.read.parquet
+
+    def read_table(name: str, split: ReadSplit | None = None) -> DataFrame:
+        if options.jdbc_url is None:
+            return spark.read.parquet(name)
+        return read_database_table(spark, options.jdbc_url, name, split)
+
     inputs = runs.DailyInputs(
         order_pages=_read_pages(spark, options.order_pages),
         tracking_lines=lines_of_folder(spark, options.tracking_drop),
-        inventory=read_table(options.inventory),
+        inventory=read_table(options.inventory, options.jdbc_split and ReadSplit(*options.jdbc_split)),
         warehouses=read_table(options.warehouses),
         master_lines=options.master_drop and lines_of_folder(spark, options.master_drop),
         carriers=options.carriers and read_table(options.carriers),
@@ -83,7 +92,7 @@ def _refresh_orders(lake: Lakehouse, run: Run, options: Namespace) -> None:
 
 
 def _ingest(lake: Lakehouse, run: Run, options: Namespace) -> None:
-    """Append a folder of well-formed files to a source's Bronze table."""
+    """Append a source's landed rows to its Bronze table."""
     added = bronze.ingest(lake, run, SOURCES[options.source], options.folder, options.allow_new_columns)
     log.info("Added %d rows", added)
 
@@ -100,8 +109,13 @@ def _backfill(lake: Lakehouse, _run: Run, options: Namespace) -> None:
 
 
 def _report(lake: Lakehouse, _run: Run, options: Namespace) -> None:
-    """Show or save a standing report."""
-    _show_or_save(reports.read(lake, options.name, options.load_date), options.output)
+    """Show or save a standing report over Gold."""
+    _show_or_save(getattr(Reports(lake, options.load_date), options.name)(), options.output)
+
+
+def _analyse(lake: Lakehouse, run: Run, options: Namespace) -> None:
+    """Show or save an analysis over Bronze and Silver."""
+    _show_or_save(getattr(Analyses(lake, run), options.name)(), options.output)
 
 
 def _sql(lake: Lakehouse, _run: Run, options: Namespace) -> None:
@@ -127,6 +141,10 @@ def _show_or_save(result: DataFrame, folder: str | None) -> None:
         result.write.parquet(folder)
 
 
+def _public_methods(owner: type) -> list[str]:
+    return [name for name, member in vars(owner).items() if callable(member) and not name.startswith("_")]
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="haulhouse", description=__doc__)
     add = parser.add_argument
@@ -136,6 +154,7 @@ def _parser() -> ArgumentParser:
     add("--run-id", help="the id of an earlier run resumes it; made from the clock unless given")
     add("--load-date", type=date.fromisoformat, help="the snapshot to write or read")
     add("--retry-wait", type=float, default=Retries().wait_seconds, help="seconds before a failed stage is retried")
+    add("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, handler: Callable[[Lakehouse, Run, Namespace], None]) -> Callable[..., object]:
@@ -151,13 +170,14 @@ def _parser() -> ArgumentParser:
     add("--warehouses", required=True, help="the warehouse table")
     add("--carriers", help="the carrier table; leave out on days without a full copy")
     add("--jdbc-url", help="read the three tables from this database instead of Parquet folders")
+    add("--jdbc-split", nargs=4, metavar=ReadSplit._fields, help="read the stock table over several connections")
 
     add = command("refresh-orders", _refresh_orders)
     add("--order-pages", required=True, help="Parquet folder of the order API's responses")
 
     add = command("ingest", _ingest)
     add("source", choices=SOURCES)
-    add("folder")
+    add("folder", nargs="?", help="well-formed files to take instead of what the run has landed")
     add("--allow-new-columns", action="store_true", help="take in and log columns that the table lacks")
 
     add = command("job", _job)
@@ -167,9 +187,10 @@ def _parser() -> ArgumentParser:
     add("first_day", type=date.fromisoformat)
     add("last_day", type=date.fromisoformat)
 
-    add = command("report", _report)
-    add("name", choices=reports.REPORTS)
-    add("--output", help="new folder for the whole result as Parquet")
+    for name, handler, results in (("report", _report, Reports), ("analyse", _analyse, Analyses)):
+        add = command(name, handler)
+        add("name", choices=_public_methods(results))
+        add("--output", help="new folder for the whole result as Parquet")
 
     add = command("sql", _sql)
     add("query")

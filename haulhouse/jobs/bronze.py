@@ -1,5 +1,6 @@
 """Bronze: landed rows appended unchanged, with audit columns and an entry in the audit log."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,18 @@ from haulhouse.sources.schemas import check_schema
 def ingest(
     lake: Lakehouse, run: Run, source: Source, folder: str | None = None, allow_new_columns: bool = False
 ) -> int:
-    """Append what the run has landed for a source, or the files in `folder`, to its Bronze table."""
-    if folder is None:
-        rows = lake.landed(source).read(run_id=run.run_id).drop("run_id", *source.provenance.names)
-    else:
-        rows = read_landed(lake.spark, source, folder)
-    return append(lake, run, source, rows, allow_new_columns=allow_new_columns)
+    """Append what the run has landed for a source, or the files in `folder`, to its Bronze table.
+
+    Increments that an abandoned run has landed come along, under that run's id: they lie behind
+    the watermark, so the source will not offer them again.
+    """
+    if folder is not None:
+        return append(lake, run, source, read_landed(lake.spark, source, folder), allow_new_columns=allow_new_columns)
+    added = 0
+    for run_id in sorted(_stranded_runs(lake, source) | {run.run_id}):
+        rows = lake.landed(source).read(run_id=run_id).drop("run_id", *source.provenance.names)
+        added += append(lake, replace(run, run_id=run_id), source, rows, allow_new_columns=allow_new_columns)
+    return added
 
 
 def append(
@@ -44,6 +51,12 @@ def append(
     return written
 
 
+def _stranded_runs(lake: Lakehouse, source: Source) -> set[str]:
+    """The runs that have landed the source and advanced its watermark, but are not in Bronze."""
+    advanced = set(lake.landed(source).partitions()) & set(lake.watermarks.partitions(source_system=source.name))
+    return advanced - set(lake.audit_log.partitions(source_system=source.name))
+
+
 def _audit_entry(lake: Lakehouse, ingested_at: datetime, written: int) -> DataFrame:
     return lake.spark.range(1, numPartitions=1).select(
         time_literal(ingested_at).alias("ingestion_timestamp"),

@@ -1,6 +1,5 @@
-"""The standing reports and dashboard figures, read from the stored tables of a lakehouse."""
+"""The standing reports and dashboard figures, read from Gold alone."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,50 +13,72 @@ from haulhouse.plans import dashboards, kpis, reports
 from haulhouse.run import Run
 
 
-@dataclass(frozen=True)
-class _Stored:
-    """The tables as of one load date."""
+@dataclass
+class Reports:
+    """Each public method is a report over the facts of one load date, by default the latest.
+
+    Dimensions and KPI tables keep no load dates, so they are always those of the last Gold load.
+    """
 
     lake: Lakehouse
-    load_date: date
+    load_date: date | None = None
 
-    def gold(self, *names: str) -> list[DataFrame]:
-        return [gold.read(self.lake, name, self.load_date) for name in names]
+    def __post_init__(self) -> None:
+        self.load_date = self.load_date or gold.latest_load_date(self.lake, *gold.FACTS)
 
-    def scans(self) -> DataFrame:
-        """Silver's scans, which unlike the fact have the carrier's zone."""
-        return self.lake.silver("silver_shipments").read(load_date=self.load_date)
+    def orders_at_risk(self) -> DataFrame:
+        """Flagged orders with their customer, product and warehouse, most valuable first."""
+        return reports.orders_at_risk(*self._read("fact_orders", "dim_customer", "dim_product", "dim_warehouse"))
 
-    def stock_periods(self) -> DataFrame:
-        """The stock snapshots of all load dates so far, each as a period of one day."""
-        snapshots = self.lake.fact("fact_inventory").read().where(F.col("load_date") <= self.load_date)
-        return snapshots.withColumns({"first_day": calendar_day(), "last_day": calendar_day(), "days": F.lit(1)})
+    def order_status(self) -> DataFrame:
+        """Orders, their value and their SLA alerts by warehouse and status."""
+        return dashboards.order_status(*self._read("fact_orders"))
 
+    def daily_volume(self) -> DataFrame:
+        """Orders, value and units per day for the last 30 days."""
+        return reports.daily_volume(*self._read("fact_orders"), self.load_date)
 
-_NAMING_DIMENSIONS = ("dim_product", "dim_warehouse")
+    def weekly_throughput(self) -> DataFrame:
+        """Orders and deliveries per week, with their weekend share."""
+        return reports.weekly_throughput(*self._read("fact_orders", "fact_shipments", "dim_date"))
 
-REPORTS: dict[str, Callable[[_Stored], DataFrame]] = {
-    "orders_at_risk": lambda at: reports.orders_at_risk(*at.gold("fact_orders", "dim_customer", *_NAMING_DIMENSIONS)),
-    "carrier_comparison": lambda at: reports.carrier_comparison(*at.gold("kpi_carrier_scorecard")),
-    "stock_below_reorder": lambda at: reports.stock_below_reorder(*at.gold("fact_inventory", *_NAMING_DIMENSIONS)),
-    "monthly_fulfilment": lambda at: reports.monthly_fulfilment(*at.gold("kpi_fulfilment_rate")),
-    "transit_analysis": lambda at: reports.transit_analysis(*at.gold("fact_shipments")),
-    "sla_daily": lambda at: kpis.sla_daily(*at.gold("fact_shipments")),
-    "daily_volume": lambda at: reports.daily_volume(*at.gold("fact_orders"), at.load_date),
-    "weekly_throughput": lambda at: reports.weekly_throughput(*at.gold("fact_orders", "fact_shipments", "dim_date")),
-    "inventory_turnover": lambda at: reports.inventory_turnover(at.stock_periods(), *at.gold("dim_product")),
-    "order_status": lambda at: dashboards.order_status(*at.gold("fact_orders")),
-    "stock_movement": lambda at: dashboards.stock_movement(
-        at.stock_periods(), *at.gold("dim_warehouse"), Run.morning_of(at.load_date).stock_day
-    ),
-    "carrier_zone": lambda at: dashboards.carrier_zone(at.scans()),
-    "revenue_at_risk": lambda at: dashboards.revenue_at_risk(*at.gold("kpi_fulfilment_rate")),
-}
+    def monthly_fulfilment(self) -> DataFrame:
+        """Fulfilment by month and region."""
+        return reports.monthly_fulfilment(*self._read("kpi_fulfilment_rate"))
 
+    def revenue_at_risk(self) -> DataFrame:
+        """Fulfilment and revenue at risk per month, per region and in total."""
+        return dashboards.revenue_at_risk(*self._read("kpi_fulfilment_rate"))
 
-def read(lake: Lakehouse, name: str, load_date: date | None = None) -> DataFrame:
-    """One of the `REPORTS` over the facts of a load date, by default the latest.
+    def carrier_comparison(self) -> DataFrame:
+        """Carriers by rank with a green, amber or red status."""
+        return reports.carrier_comparison(*self._read("kpi_carrier_scorecard"))
 
-    Dimensions and KPI tables keep no load dates, so they are always those of the last Gold load.
-    """
-    return REPORTS[name](_Stored(lake, load_date or gold.latest_load_date(lake, *gold.FACTS)))
+    def transit_analysis(self) -> DataFrame:
+        """Transit time against the SLA by carrier name and region, worst first."""
+        return reports.transit_analysis(*self._read("fact_shipments"))
+
+    def sla_daily(self) -> DataFrame:
+        """SLA compliance per day and carrier."""
+        return kpis.sla_daily(*self._read("fact_shipments"))
+
+    def stock_below_reorder(self) -> DataFrame:
+        """Which warehouse is short of which product, worst gap first."""
+        return reports.stock_below_reorder(*self._read("fact_inventory", "dim_product", "dim_warehouse"))
+
+    def stock_movement(self) -> DataFrame:
+        """Stock level and units in and out per warehouse on each stored day."""
+        last_day = Run.morning_of(self.load_date).stock_day
+        return dashboards.stock_movement(self._stock_periods(), *self._read("dim_warehouse"), last_day)
+
+    def inventory_turnover(self) -> DataFrame:
+        """Turnover by product category over all stored days."""
+        return reports.inventory_turnover(self._stock_periods(), *self._read("dim_product"))
+
+    def _read(self, *names: str) -> list[DataFrame]:
+        return [gold.read(self.lake, name, self.load_date) for name in names]
+
+    def _stock_periods(self) -> DataFrame:
+        """The stock snapshots of all load dates so far, each as a period of one day."""
+        snapshots = self.lake.fact("fact_inventory").read().where(F.col("load_date") <= self.load_date)
+        return snapshots.withColumns({"first_day": calendar_day(), "last_day": calendar_day(), "days": F.lit(1)})

@@ -1,11 +1,12 @@
 """Control figures of the loads themselves: whether a run may start, its watermarks and its volume."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.operators.joins import lookup
+from haulhouse.operators.joins import labelled, lookup
 from haulhouse.sources.feeds import INVENTORY, ORDERS, SOURCES
 
 # The incremental sources and the column on which each keeps its watermark.
@@ -57,13 +58,14 @@ def with_stale_rows(history: DataFrame, updates: DataFrame) -> DataFrame:
     return history.join(stale, _LOAD, "left").fillna(0, ["stale_rows"])
 
 
-def volume_check(arrivals: DataFrame, last_day: date, weeks: int = 4, tolerance: float = 2) -> DataFrame:
+def volume_check(sources: Mapping[str, DataFrame], last_day: date, weeks: int = 4, tolerance: float = 2) -> DataFrame:
     """Each source's rows per day against what is usual: the median of the same weekday in the weeks before.
 
     A copy can succeed and still bring a fraction of its rows, or none. `volume_status` is MISSING,
     LOW or HIGH beyond the `tolerance` factor, NORMAL within it, and null in a source's first week.
-    `arrivals` has a `source_system` and `ingestion_timestamp` for every raw row.
+    `sources` holds the raw rows of each source by its name.
     """
+    arrivals = labelled("source_system", {name: rows.select("ingestion_timestamp") for name, rows in sources.items()})
     loaded = arrivals.groupBy("source_system", F.to_date("ingestion_timestamp").alias("day")).count()
     next_day = F.lead("day").over(Window.partitionBy("source_system").orderBy("day"))
     days = (

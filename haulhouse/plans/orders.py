@@ -77,7 +77,8 @@ def at_risk(orders: DataFrame, clock: datetime) -> DataFrame:
 
 def nearing_sla(orders: DataFrame, clock: datetime, horizon: timedelta = timedelta(days=1)) -> DataFrame:
     """The open orders that are still in time but will be flagged within `horizon` unless they are delivered."""
-    due = orders.where(~F.col("sla_breach_flag") & _breaches_sla(time_literal(clock + horizon), ORDER_SLA))
+    now, then = time_literal(clock), time_literal(clock + horizon)
+    due = orders.where(~_breaches_sla(now, ORDER_SLA) & _breaches_sla(then, ORDER_SLA))
     deadline = F.col("order_placed_at") + F.lit(ORDER_SLA)
     return due.select(
         "order_id",
@@ -87,7 +88,7 @@ def nearing_sla(orders: DataFrame, clock: datetime, horizon: timedelta = timedel
         "order_status_std",
         order_value().alias("order_value"),
         deadline.alias("sla_deadline"),
-        hours_between(time_literal(clock), deadline).alias("hours_left"),
+        hours_between(now, deadline).alias("hours_left"),
     )
 
 

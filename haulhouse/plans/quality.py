@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.codes import UNKNOWN, Vocabulary, known_code
+from haulhouse.functions.codes import ORDER_STATUSES, SCAN_TYPES, UNKNOWN, Vocabulary, known_code
 from haulhouse.operators.joins import labelled
 from haulhouse.plans import orders as order_rules
 from haulhouse.plans import shipments as shipment_rules
+from haulhouse.sources.feeds import ORDERS, TRACKING
 
 # The columns that should identify a row in each raw table.
 NATURAL_KEYS = {
@@ -74,15 +75,13 @@ def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def unmapped_codes(rows: DataFrame, column: str, vocabulary: Vocabulary) -> DataFrame:
-    """The raw codes that the vocabulary does not know, and what trimming them would make of them."""
-    codes = rows.groupBy(F.col(column).alias("raw_code")).agg(
-        F.count("*").alias("row_count"),
-        F.min("ingestion_timestamp").alias("first_seen"),
-        F.max("ingestion_timestamp").alias("last_seen"),
-    )
-    unknown = codes.where(F.isnotnull("raw_code") & F.isnull(known_code("raw_code", vocabulary)))
-    return unknown.withColumn("code_if_trimmed", known_code(F.trim("raw_code"), vocabulary))
+def unmapped_codes(order_events: DataFrame, tracking: DataFrame) -> DataFrame:
+    """The raw codes of both sources that their vocabulary does not know, and what trimming would make of them."""
+    codes = {
+        ORDERS.name: _unmapped(order_events, "order_status", ORDER_STATUSES),
+        TRACKING.name: _unmapped(tracking, "event_type", SCAN_TYPES),
+    }
+    return labelled("source_system", codes)
 
 
 def orphan_keys(tables: Mapping[str, DataFrame], owners: Mapping[str, DataFrame]) -> DataFrame:
@@ -100,5 +99,15 @@ def orphan_keys(tables: Mapping[str, DataFrame], owners: Mapping[str, DataFrame]
     return used.join(known.distinct(), ["column_name", "missing_id"], "left_anti").select(used.columns)
 
 
+def _unmapped(rows: DataFrame, column: str, vocabulary: Vocabulary) -> DataFrame:
+    codes = rows.groupBy(F.col(column).alias("raw_code")).agg(
+        F.count("*").alias("row_count"),
+        F.min("ingestion_timestamp").alias("first_seen"),
+        F.max("ingestion_timestamp").alias("last_seen"),
+    )
+    unknown = codes.where(F.isnotnull("raw_code") & F.isnull(known_code("raw_code", vocabulary)))
+    return unknown.withColumn("code_if_trimmed", known_code(F.trim("raw_code"), vocabulary))
+
+
 def _as_metrics(totals: DataFrame) -> DataFrame:
     return totals.unpivot([], None, "metric", "metric_value")

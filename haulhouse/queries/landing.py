@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from haulhouse.jobs import landing, watermarks
 from haulhouse.jobs.stages import together
-from haulhouse.operators.joins import labelled
 from haulhouse.plans import dimensions, loads
 from haulhouse.queries.datasets import LAST_RUN, NEXT_RUN, Datasets
 from haulhouse.run import Run
@@ -82,8 +81,8 @@ def source_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's rows per day, marking the loads that were missing or far from their usual size."""
     data = Datasets(spark, data_dir)
-    arrivals = {name: data.raw(source.raw_table).select("ingestion_timestamp") for name, source in SOURCES.items()}
-    return loads.volume_check(labelled("source_system", arrivals), LAST_RUN.load_date)
+    sources = {name: data.raw(source.raw_table) for name, source in SOURCES.items()}
+    return loads.volume_check(sources, LAST_RUN.load_date)
 
 
 def _land_drop(data: Datasets, source: Source) -> DataFrame:

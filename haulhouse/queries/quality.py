@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulhouse.functions.codes import ORDER_STATUSES, SCAN_TYPES
 from haulhouse.jobs import schema_log
 from haulhouse.operators.constraints import count_violations
 from haulhouse.operators.joins import labelled
@@ -12,7 +11,7 @@ from haulhouse.plans.inventory import PAIR
 from haulhouse.plans.orders import is_valid
 from haulhouse.plans.serving import DEFINITIONS
 from haulhouse.queries.datasets import LAST_RUN, Datasets
-from haulhouse.sources.feeds import MASTER_DATA, ORDERS, TRACKING
+from haulhouse.sources.feeds import MASTER_DATA, TRACKING
 
 # The declared constraints that source data is known to break: per table and rule, the columns.
 WATCHED_CONSTRAINTS = {
@@ -49,11 +48,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw status and scan codes that fall to UNKNOWN, so that the vocabularies can be extended."""
     data = Datasets(spark, data_dir)
-    codes = {
-        ORDERS.name: quality.unmapped_codes(data.order_events(), "order_status", ORDER_STATUSES),
-        TRACKING.name: quality.unmapped_codes(data.raw("shipment_tracking"), "event_type", SCAN_TYPES),
-    }
-    return labelled("source_system", codes)
+    return quality.unmapped_codes(data.order_events(), data.raw("shipment_tracking"))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,9 +51,9 @@ class PartitionedTable:
                 raise ValueError(f"Use only letters, digits, '_', '.' and '-' in {level!r}")
         return "/".join([self.path, *levels])
 
-    def partitions(self) -> list[str]:
-        """The stored values of the first partition column, as text."""
-        found = folders.matching(self.spark, f"{self.path}/{self.partition_by[0]}=*")
+    def partitions(self, **leading: Any) -> list[str]:
+        """The stored values, as text, of the first partition column or of the one after those given."""
+        found = folders.matching(self.spark, f"{self.folder(**leading)}/{self.partition_by[len(leading)]}=*")
         return sorted(path.rpartition("=")[2] for path in found)
 
     def read(self, **partition: Any) -> DataFrame:

@@ -1,5 +1,5 @@
 """Tables kept live with Structured Streaming, by the same rules as their batch counterparts.
 
 Scans and events can be weeks late and must still count, so no stream drops rows by a watermark.
-State therefore grows with the number of keys; on a cluster, use the RocksDB state store.
+State therefore grows with the number of keys; `build_session` keeps it in RocksDB and off the heap.
 """

@@ -5,9 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from haulhouse.jobs import bronze, dimensions, gold, publish, reports, silver
-from haulhouse.plans import kpis
-from haulhouse.plans import reports as report_rules
+from haulhouse.jobs import bronze, dimensions, gold, publish, silver
+from haulhouse.jobs.reports import Reports
+from haulhouse.plans import kpis, reports
 from haulhouse.plans.dimensions import PRODUCTS
 from haulhouse.plans.serving import DEFINITIONS
 from haulhouse.queries import gold_sql, reports_sql
@@ -18,6 +18,18 @@ from haulhouse.sources.feeds import INVENTORY, MASTER_DATA
 from tests.compare import assert_matches_sql, rows_of, values_of
 from tests.samples import frame, june, product, raw, stock
 
+REPORT_STATEMENTS = {
+    Reports.orders_at_risk: reports_sql.NAMED_ORDERS_AT_RISK,
+    Reports.carrier_comparison: reports_sql.CARRIER_COMPARISON,
+    Reports.stock_below_reorder: reports_sql.STOCK_BELOW_REORDER,
+    Reports.monthly_fulfilment: reports_sql.MONTHLY_FULFILMENT,
+    Reports.transit_analysis: reports_sql.TRANSIT_ANALYSIS,
+    Reports.sla_daily: gold_sql.KPI_SLA_DAILY,
+    Reports.daily_volume: reports_sql.DAILY_VOLUME,
+    Reports.weekly_throughput: reports_sql.WEEKLY_THROUGHPUT,
+    Reports.revenue_at_risk: reports_sql.REVENUE_AT_RISK,
+}
+
 
 @pytest.fixture(scope="module")
 def star(spark, awkward_dir):
@@ -39,7 +51,7 @@ def test_carriers_with_the_same_exact_mean_share_a_rank(spark):
 
 def test_the_status_follows_the_rate_as_it_is_shown(spark):
     rates = monthly(spark, ("C", "84.99", 1.0), ("B", "85.00", 1.0), ("A", "94.99", 1.0), ("A", "95.00", 1.0))
-    compared = report_rules.carrier_comparison(kpis.carrier_scorecard(rates)).collect()
+    compared = reports.carrier_comparison(kpis.carrier_scorecard(rates)).collect()
     assert [(row.carrier_id, row.performance_status) for row in compared] == list(zip("ABC", ("GREEN", "AMBER", "RED")))
 
 
@@ -69,27 +81,12 @@ def test_analysts_can_join_the_star_in_sql(spark, star):
            JOIN dim_warehouse USING (warehouse_sk) JOIN dim_date USING (date_key)
            WHERE sla_breach_flag"""
     )
-    assert rows_of(flagged) == rows_of(reports.read(star, "orders_at_risk"), "order_id", "order_date") != []
+    assert rows_of(flagged) == rows_of(Reports(star).orders_at_risk(), "order_id", "order_date") != []
 
 
-@pytest.mark.parametrize(
-    "name, sql",
-    {
-        "orders_at_risk": reports_sql.NAMED_ORDERS_AT_RISK,
-        "carrier_comparison": reports_sql.CARRIER_COMPARISON,
-        "stock_below_reorder": reports_sql.STOCK_BELOW_REORDER,
-        "monthly_fulfilment": reports_sql.MONTHLY_FULFILMENT,
-        "transit_analysis": reports_sql.TRANSIT_ANALYSIS,
-        "sla_daily": gold_sql.KPI_SLA_DAILY,
-        "daily_volume": reports_sql.DAILY_VOLUME,
-        "weekly_throughput": reports_sql.WEEKLY_THROUGHPUT,
-        "carrier_zone": reports_sql.CARRIER_ZONE,
-        "revenue_at_risk": reports_sql.REVENUE_AT_RISK,
-    }.items(),
-    ids=lambda value: value if value in reports.REPORTS else "sql",
-)
-def test_reports_over_the_stored_tables_equal_those_over_the_raw_ones(star, awkward_dir, name, sql):
-    assert_matches_sql(reports.read(star, name), awkward_dir, sql)
+@pytest.mark.parametrize("report", REPORT_STATEMENTS, ids=lambda report: report.__name__)
+def test_reports_over_the_stored_tables_match_their_sql(star, awkward_dir, report):
+    assert_matches_sql(report(Reports(star)), awkward_dir, REPORT_STATEMENTS[report])
 
 
 @pytest.mark.parametrize(
@@ -104,7 +101,7 @@ def test_reports_over_the_stored_tables_equal_those_over_the_raw_ones(star, awkw
     ],
 )
 def test_reports_are_sorted_with_nulls_last(star, name, column, descending):
-    values = [row[column] for row in reports.read(star, name).collect()]
+    values = [row[column] for row in getattr(Reports(star), name)().collect()]
     known = sorted((value for value in values if value is not None), reverse=descending)
     assert known and values[: len(known)] == known
 
@@ -145,7 +142,7 @@ def test_stock_snapshots_pile_up_day_by_day_for_the_trend_reports(spark, lake):
         gold.load_fact_inventory(lake, run)
 
     assert values_of(gold.read(lake, "fact_inventory"), "date_key") == [20240603]
-    assert rows_of(reports.read(lake, "inventory_turnover", date(2024, 6, 4))) == [("Toys", 6, 10.0, 0.6)]
-    movement = reports.read(lake, "stock_movement", date(2024, 6, 4))
+    assert rows_of(Reports(lake, date(2024, 6, 4)).inventory_turnover()) == [("Toys", 6, 10.0, 0.6)]
+    movement = Reports(lake, date(2024, 6, 4)).stock_movement()
     days = rows_of(movement, "stock_date", "net_movement", "total_stock", "sku_below_reorder")
     assert [(day.day, *figures) for day, *figures in days] == [(1, 12, 12, 0), (2, 0, 12, 0), (3, -6, 6, 1)]

@@ -78,6 +78,13 @@ def test_bronze_appends_each_run_once_with_audit_columns(spark, lake):
     assert logged == [(*stamp, 2, "SUCCESS") for stamp in stamps]
 
 
+def test_an_increment_of_an_abandoned_run_reaches_bronze_once(spark, lake):
+    landing.land_increment(lake, RUN, INVENTORY, extract(spark, stock(1, 4)))
+    landing.land_increment(lake, LATER, INVENTORY, extract(spark, stock(1, 4), stock(2, 5)))
+    assert [bronze.ingest(lake, run, INVENTORY) for run in (LATER, RUN)] == [2, 0]
+    assert rows_of(lake.bronze(INVENTORY).read(), "stock_on_hand", "run_id") == [(4, "test_run"), (5, "later_run")]
+
+
 def test_csv_reaches_bronze_untrimmed(lake, tmp_path):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "scans.csv").write_text(",".join(TRACKING.schema.names) + '\n S1 ,,,,,"a, ""b""\nc\\",\n')
@@ -126,9 +133,9 @@ def test_feed_changes_are_logged_once_whichever_run_sees_them(spark, lake):
 
 def test_a_weekly_source_is_missed_only_on_its_own_weekday(spark):
     rows_by_day = {datetime(2024, 5, 27): 10, june(3): 10, june(10): 4, june(17): 21}
-    arrivals = [("master_data", day) for day, rows in rows_by_day.items() for _ in range(rows)]
-    arrivals = frame(spark, "source_system string, ingestion_timestamp timestamp_ntz", arrivals)
-    unusual = loads.volume_check(arrivals, date(2024, 6, 26)).where("volume_status <> 'NORMAL'")
+    arrivals = [(day,) for day, rows in rows_by_day.items() for _ in range(rows)]
+    sources = {"master_data": frame(spark, "ingestion_timestamp timestamp_ntz", arrivals)}
+    unusual = loads.volume_check(sources, date(2024, 6, 26)).where("volume_status <> 'NORMAL'")
     assert rows_of(unusual, "load_date", "volume_status") == [
         (date(2024, 6, 10), "LOW"),
         (date(2024, 6, 17), "HIGH"),

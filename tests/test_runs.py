@@ -116,6 +116,8 @@ def test_two_days_from_raw_files_to_reports(spark, lake, haulhouse, tmp_path, mo
 
     haulhouse("2024-07-02T07:00", "sql", "SELECT carrier_name, avg_transit_days FROM kpi_carrier_scorecard")
     assert "|Swiftmoor|2.0|" in capsys.readouterr().out.replace(" ", "")
+    haulhouse("2024-07-02T07:00", "analyse", "quality_counts")
+    assert "|bronze_order_rows|2|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_single_jobs_and_streams_run_from_the_command_line(lake, haulhouse, tmp_path):
