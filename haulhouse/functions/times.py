@@ -29,7 +29,7 @@ def parse_time(text: Column | str) -> Column:
 
     A cast alone would accept fragments such as `2024` and would discard the offset.
     """
-    text = F.col(text) if isinstance(text, str) else text
+    text = _column(text)
     as_written = text.try_cast("timestamp_ntz")
     shifted = F.convert_timezone(F.substring(F.rtrim(text), -6, 6), F.lit("UTC"), as_written)
     return F.when(text.rlike(_UTC_TEXT), as_written).when(text.rlike(_OFFSET_TEXT), shifted)
@@ -57,13 +57,23 @@ def date_key(moment: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def in_calendar(key: Column | str = "date_key", since: date = CALENDAR_START) -> Column:
+    """Whether the calendar dimension holds a yyyyMMdd key, from `since` on. Parquet scans can apply this."""
+    first, last = (int(f"{day:%Y%m%d}") for day in (max(since, CALENDAR_START), CALENDAR_END))
+    return _column(key).between(first, last)
+
+
 def calendar_day(key: Column | str = "date_key") -> Column:
     """The day that a yyyyMMdd key stands for; null if the calendar dimension does not hold it."""
-    number = F.col(key) if isinstance(key, str) else key
+    number = _column(key)
     day = F.make_date((number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100)
-    return F.when(number.between(int(f"{CALENDAR_START:%Y%m%d}"), int(f"{CALENDAR_END:%Y%m%d}")), day)
+    return F.when(in_calendar(number), day)
 
 
 def day_name(day: Column | str) -> Column:
     """The full English name of the weekday."""
     return F.date_format(day, "EEEE")
+
+
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column

@@ -19,6 +19,7 @@ from haulhouse.run import Run
 from haulhouse.sources import drop_files, order_pages
 from haulhouse.sources.databases import newer_than
 from haulhouse.sources.feeds import ORDERS, SOURCES, Source
+from haulhouse.sources.tables import in_full_files
 
 
 class SourcesMissing(RuntimeError):
@@ -72,7 +73,7 @@ def land_increment(lake: Lakehouse, run: Run, source: Source, rows: DataFrame) -
 
 def log_errors(lake: Lakehouse, run: Run, source: Source, errors: DataFrame) -> int:
     """Add a source's rejected pages or lines to the error table."""
-    return lake.landing_errors.replace(errors, source_system=source.name, run_id=run.run_id)["rows"]
+    return lake.landing_errors.replace(in_full_files(errors), source_system=source.name, run_id=run.run_id)["rows"]
 
 
 def require_all_landed(lake: Lakehouse, run: Run) -> None:

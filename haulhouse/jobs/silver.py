@@ -7,7 +7,6 @@ counts taken during the write.
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from haulhouse.functions.times import time_literal
@@ -17,6 +16,7 @@ from haulhouse.lakehouse import Lakehouse
 from haulhouse.plans import inventory, orders, shipments
 from haulhouse.run import Run
 from haulhouse.sources.feeds import INVENTORY, ORDERS, TRACKING
+from haulhouse.sources.tables import in_full_files
 
 TABLES = ("silver_orders", "orders_at_risk", "orders_quarantine", "silver_shipments", "silver_inventory")
 
@@ -41,11 +41,10 @@ def write_orders(lake: Lakehouse, run: Run) -> Counts:
 
 def write_quarantine(lake: Lakehouse, run: Run) -> Counts:
     """Set aside the order events that lack a mandatory field."""
-    events, valid = lake.read_bronze(ORDERS, run), Observation()
-    counted = events.observe(valid, F.count_if(orders.is_valid()).alias("valid"))
-    rejects = orders.quarantine(counted, time_literal(run.clock))
+    events = lake.read_bronze(ORDERS, run)
+    rejects = in_full_files(orders.quarantine(events, time_literal(run.clock)))
     written = write_evolving(lake, run, lake.silver("orders_quarantine"), rejects, load_date=run.load_date)
-    return {**valid.get, "quarantined": written["rows"]}
+    return {"valid": events.count() - written["rows"], "quarantined": written["rows"]}
 
 
 def write_orders_at_risk(lake: Lakehouse, run: Run) -> Counts:

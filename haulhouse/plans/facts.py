@@ -51,9 +51,14 @@ def fact_orders(orders: DataFrame, customers: DataFrame, products: DataFrame, wa
     )
 
 
+def with_order_keys(events: DataFrame, keyed_orders: DataFrame) -> DataFrame:
+    """Scans name no customer or product, so those keys come from the scan's order."""
+    return lookup(events, keyed_orders.select("order_id", *_PARTY_COLUMNS), "order_id")
+
+
 def fact_shipments(events: DataFrame, keyed_orders: DataFrame) -> DataFrame:
-    """One row per scan. Scans name no customer or product, so those keys come from the scan's order."""
-    return lookup(shipment_measures(events), keyed_orders.select("order_id", *_PARTY_COLUMNS), "order_id").select(
+    """One row per scan with its carrier, customer, product and date keys."""
+    return with_order_keys(shipment_measures(events), keyed_orders).select(
         "shipment_id",
         "order_id",
         "carrier_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.functions.numbers import rounded_ratio
-from haulhouse.functions.times import calendar_day, day_name
+from haulhouse.functions.times import calendar_day, day_name, in_calendar
 from haulhouse.operators.joins import lookup, union_all
 from haulhouse.operators.versions import current_versions
 from haulhouse.plans import kpis
@@ -20,9 +20,9 @@ def orders_at_risk(
     fact_orders: DataFrame, customers: DataFrame, products: DataFrame, warehouses: DataFrame
 ) -> DataFrame:
     """The flagged orders whose customer, product, warehouse and day are known, most valuable first."""
-    flagged = fact_orders.where("sla_breach_flag").withColumn("order_date", calendar_day())
+    flagged = fact_orders.where(F.col("sla_breach_flag") & in_calendar()).withColumn("order_date", calendar_day())
     buyers = current_versions(customers, "customer_id", "customer_name", "city")
-    named = lookup(flagged.where("order_date IS NOT NULL"), buyers, "customer_id", "inner")
+    named = lookup(flagged, buyers, "customer_id", "inner")
     return (
         _with_product_and_warehouse(named, products, warehouses)
         .select(
@@ -91,13 +91,13 @@ def transit_analysis(shipments: DataFrame) -> DataFrame:
 
 def daily_volume(fact_orders: DataFrame, today: date, days: int = 30) -> DataFrame:
     """Orders, value and units for each day since `days` days ago, newest first."""
-    per_day = fact_orders.groupBy("date_key").agg(
+    recent = fact_orders.where(in_calendar(since=today - timedelta(days=days)))
+    per_day = recent.groupBy(calendar_day().alias("full_date")).agg(
         F.count("*").alias("order_count"),
         F.sum("order_value").alias("total_order_value"),
         F.sum("quantity").alias("total_units"),
     )
-    recent = per_day.withColumn("full_date", calendar_day()).where(F.col("full_date") >= today - timedelta(days=days))
-    return recent.select(
+    return per_day.select(
         "full_date", day_name("full_date").alias("day_of_week"), "order_count", "total_order_value", "total_units"
     ).orderBy(F.desc("full_date"))
 

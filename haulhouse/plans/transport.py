@@ -78,7 +78,6 @@ def fastest_routes(tracking: DataFrame, min_traffic: int = 3) -> DataFrame:
 
 def volume_shift(milestones: DataFrame, carriers: DataFrame, min_shipments: int = 5) -> DataFrame:
     """The breaches saved if each carrier's volume went to the best carrier of its type in the zone."""
-    market = ["carrier_zone", "carrier_type"]
     volumes = (
         completed(milestones)
         .where("carrier_zone IS NOT NULL")
@@ -88,9 +87,10 @@ def volume_shift(milestones: DataFrame, carriers: DataFrame, min_shipments: int
         .join(carriers.select("carrier_id", "carrier_type").dropna(), "carrier_id")
     )
     standing = F.expr("struct(breached / shipments AS share, -shipments AS size, carrier_id, shipments, breached)")
-    best = volumes.groupBy(*market).agg(F.min(standing).alias("best"))
+    # The window holds one row per known carrier, however many shipments a zone has.
+    best = F.min(standing).over(Window.partitionBy("carrier_zone", "carrier_type"))
     excess = F.expr("CAST(breached AS decimal(19)) * best.shipments - CAST(shipments AS decimal(19)) * best.breached")
-    return lookup(volumes, best, market, "inner").select(
+    return volumes.withColumn("best", best).select(
         "carrier_zone",
         "carrier_id",
         "carrier_type",

@@ -50,6 +50,10 @@ class Datasets:
     def orders(self) -> DataFrame:
         return facts.order_measures(orders.snapshot(self.order_events().drop("ingestion_timestamp"), LAST_RUN))
 
+    def scans(self) -> DataFrame:
+        """The shipment events without carrier details and transit times, which each cost a join."""
+        return facts.shipment_measures(shipments.parse_scans(self.raw("shipment_tracking")))
+
     def shipments(self) -> DataFrame:
         events = shipments.events(self.raw("shipment_tracking"), self.carriers(), LAST_RUN.load_date)
         return facts.shipment_measures(events)

@@ -44,11 +44,12 @@ CUSTOMER_IDENTITY_GROUPS = """
 WITH RECURSIVE owners AS (
     SELECT DISTINCT customer_id, if(email LIKE '%@%', lower(trim(email, ' ')), NULL) AS address
     FROM master_data WHERE entity_type = 'customer' AND customer_id IS NOT NULL
-), reached(customer_id, other) AS (
-    SELECT customer_id, customer_id FROM owners
+), links AS (
+    SELECT customer_id, min(customer_id) OVER (PARTITION BY address) AS other FROM owners WHERE address IS NOT NULL
+), reached(customer_id, start) AS (
+    SELECT customer_id, customer_id FROM owners ANTI JOIN (FROM links WHERE other < customer_id) USING (customer_id)
     UNION
-    SELECT reached.customer_id, theirs.customer_id
-    FROM reached JOIN owners mine ON mine.customer_id = reached.other JOIN owners theirs USING (address)
+    SELECT other, start FROM reached JOIN (FROM links UNION SELECT other, customer_id FROM links) USING (customer_id)
 )
 SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
-FROM (SELECT customer_id, min(other) AS group_id FROM reached GROUP BY customer_id)"""
+FROM (SELECT customer_id, min(start) AS group_id FROM reached GROUP BY customer_id)"""

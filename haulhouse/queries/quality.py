@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulhouse.jobs import schema_log
 from haulhouse.operators.constraints import count_violations
 from haulhouse.operators.joins import labelled
+from haulhouse.operators.lineage import materialise
 from haulhouse.plans import drift, facts, quality
 from haulhouse.plans.dimensions import CUSTOMERS, PRODUCTS
 from haulhouse.plans.inventory import PAIR
@@ -73,10 +74,12 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many Gold rows break the declared not-null and length constraints, column by column."""
     data = Datasets(spark, data_dir)
-    customers, products, warehouses = data.customers(), data.products(), data.warehouses()
-    fact_orders = facts.fact_orders(data.orders(), customers, products, warehouses)
+    dimensions = ("dim_customer", "dim_product", "dim_warehouse")
+    lake = data.lakehouse(*dimensions)
+    customers, products, warehouses = (lake.dimension(name).read() for name in dimensions)
+    fact_orders = materialise(facts.fact_orders(data.orders(), customers, products, warehouses))
     tables = {
-        "fact_shipments": facts.fact_shipments(data.shipments(), fact_orders),
+        "fact_shipments": facts.with_order_keys(data.scans(), fact_orders),
         "fact_orders": fact_orders,
         "fact_inventory": facts.fact_inventory(data.stock(), products, warehouses, LAST_RUN.load_date),
         "dim_customer": customers,

@@ -42,7 +42,7 @@ def report_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_weekly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders placed and deliveries scanned per calendar week, with their weekend share, for planning shifts."""
     data = Datasets(spark, data_dir)
-    return reports.weekly_throughput(data.orders(), data.shipments(), dimensions.calendar(spark))
+    return reports.weekly_throughput(data.orders(), data.scans(), dimensions.calendar(spark))
 
 
 def report_inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,8 +76,7 @@ class PartitionedTable:
         if set(partition) != set(self.partition_by):
             raise ValueError(f"Name exactly the partition columns {self.partition_by}")
         folder = self.folder(**partition)
-        rows = _stamp(rows, partition)
-        measured = self._overwrite(rows, metrics)
+        measured = self._overwrite(rows, metrics, partition)
         if not measured["rows"]:
             self._write_empty(rows, folder)
         return measured
@@ -87,16 +86,18 @@ class PartitionedTable:
         (column,) = self.partition_by
         wanted = rows.where(F.col(column).isin(list(values)))
         filled = F.array_join(F.collect_set(column).cast("array<string>"), ",")
-        measured = self._overwrite(wanted, {"filled": filled})
+        measured = self._overwrite(wanted, {"filled": filled}, partition={})
         for value in set(map(str, values)) - set(measured["filled"].split(",")):
             self._write_empty(rows, self.folder(**{column: value}))
         return measured["rows"]
 
-    def _overwrite(self, rows: DataFrame, metrics: Metrics | None) -> dict[str, Any]:
-        if self.schema() is None or self.new_columns(rows):
-            self._record_schema(rows.schema)
+    def _overwrite(self, rows: DataFrame, metrics: Metrics | None, partition: Mapping[str, Any]) -> dict[str, Any]:
         observed, observation = _observe(rows, metrics)
-        writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Stamped last, the partition values are seen to be constant, and Spark does not sort by them.
+        stamped = _stamp(observed, partition)
+        if self.schema() is None or self.new_columns(stamped):
+            self._record_schema(stamped.schema)
+        writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
         return observation.get
 
@@ -152,6 +153,11 @@ class VersionedTable:
         return observation.get
 
 
+def in_full_files(rows: DataFrame) -> DataFrame:
+    """Gather the few rows that a filter left of a large scan, which would otherwise make a tiny file per task."""
+    return rows.hint("rebalance")
+
+
 def _stamp(rows: DataFrame, partition: Mapping[str, Any]) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in partition.items()}) if partition else rows
 

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from haulhouse.operators.lineage import materialise
 from haulhouse.plans import dimensions, facts, orders, shipments
 from haulhouse.plans.dimensions import CUSTOMERS, PRODUCTS
+from haulhouse.plans.reports import daily_volume
 from haulhouse.queries import estimates, reports
 from haulhouse.queries.datasets import Datasets
 from haulhouse.sources.databases import newer_than
@@ -68,6 +70,11 @@ def test_the_watermark_reaches_the_scan(spark, plan_of, small_dir):
     assert re.search(r"PushedFilters: \[.*GreaterThan\(updated_at", plan)
 
 
+def test_the_last_30_days_reach_the_scan_of_the_stored_fact(spark, plan_of, small_dir):
+    stored = materialise(Datasets(spark, small_dir).orders())
+    assert re.search(r"PushedFilters: \[.*\(date_key,20240601\)", plan_of(daily_volume(stored, RUN.load_date)))
+
+
 @pytest.mark.parametrize("query", [reports.report_carrier_comparison, estimates.approx_transit_percentiles])
 def test_carrier_figures_read_no_locations_and_run_no_python(spark, plan_of, small_dir, query):
     plan = plan_of(query(spark, small_dir))
