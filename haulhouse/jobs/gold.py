@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from haulhouse.jobs.stages import in_order, together
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.operators.joins import labelled
+from haulhouse.operators.skew import hot_keys
 from haulhouse.plans import dimensions, facts, inventory, kpis
 from haulhouse.run import Run
 
@@ -63,7 +64,8 @@ def load_dimensions(lake: Lakehouse) -> None:
 def load_fact_orders(lake: Lakehouse, run: Run) -> int:
     """Replace the run's load date in the order fact."""
     orders = lake.silver("silver_orders").read(load_date=run.load_date)
-    fact = facts.fact_orders(orders, *_dimensions(lake, "dim_customer", "dim_product", "dim_warehouse"))
+    hot = _hot_ids(orders, "customer_id", "product_id")
+    fact = facts.fact_orders(orders, *_dimensions(lake, "dim_customer", "dim_product", "dim_warehouse"), hot)
     return lake.fact("fact_orders").replace(fact, load_date=run.load_date)["rows"]
 
 
@@ -71,8 +73,10 @@ def load_fact_shipments(lake: Lakehouse, run: Run, keyed_orders: DataFrame | Non
     """Replace the run's load date in the shipment fact. Passing the order fact saves keying the orders again."""
     if keyed_orders is None:
         orders = lake.silver("silver_orders").read(load_date=run.load_date)
-        keyed_orders = facts.with_party_keys(orders, *_dimensions(lake, "dim_customer", "dim_product"))
-    fact = facts.fact_shipments(lake.silver("silver_shipments").read(load_date=run.load_date), keyed_orders)
+        hot = _hot_ids(orders, "customer_id", "product_id")
+        keyed_orders = facts.with_party_keys(orders, *_dimensions(lake, "dim_customer", "dim_product"), hot)
+    events = lake.silver("silver_shipments").read(load_date=run.load_date)
+    fact = facts.fact_shipments(events, keyed_orders, _hot_ids(events, "order_id"))
     return lake.fact("fact_shipments").replace(fact, load_date=run.load_date)["rows"]
 
 
@@ -146,3 +150,7 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _dimensions(lake: Lakehouse, *names: str) -> list[DataFrame]:
     return [lake.dimension(name).read() for name in names]
+
+
+def _hot_ids(rows: DataFrame, *columns: str) -> facts.HotIds:
+    return dict(zip(columns, together(rows.sparkSession, *(partial(hot_keys, rows, [name]) for name in columns))))

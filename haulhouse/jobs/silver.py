@@ -13,6 +13,7 @@ from haulhouse.functions.times import time_literal
 from haulhouse.jobs.schema_log import log_new_columns, write_evolving
 from haulhouse.jobs.stages import in_order, together
 from haulhouse.lakehouse import Lakehouse
+from haulhouse.operators.skew import hot_keys
 from haulhouse.plans import inventory, orders, shipments
 from haulhouse.run import Run
 from haulhouse.sources.feeds import INVENTORY, ORDERS, TRACKING
@@ -78,7 +79,8 @@ def backfill_orders(lake: Lakehouse, first_day: date, last_day: date) -> int:
 
 def write_shipments(lake: Lakehouse, run: Run) -> Counts:
     """Write one clean row per scan. The carrier dimension must have been loaded first."""
-    events = shipments.events(lake.read_bronze(TRACKING, run), lake.dimension("dim_carrier").read(), run.load_date)
+    tracking, carriers = lake.read_bronze(TRACKING, run), lake.dimension("dim_carrier").read()
+    events = shipments.events(tracking, carriers, run.load_date, hot=hot_keys(tracking, ["shipment_id"]))
     metrics = {"delivered": F.count_if(F.col("event_type_std") == "DELIVERED"), "breached": F.count_if("sla_breached")}
     counts = write_evolving(lake, run, lake.silver("silver_shipments"), events, metrics, load_date=run.load_date)
     return {"written": counts.pop("rows"), **counts}

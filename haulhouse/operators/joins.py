@@ -9,14 +9,26 @@ from pyspark.sql import functions as F
 # So many rows of an id and a few numbers take some tens of megabytes.
 BROADCAST_MAX_ROWS = 500_000
 
+# The rows of one hot key are spread over at most this many tasks.
+_MAX_SALTS = 1_000
 
-def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, whose keys may be hot, to a `table` with few rows per key.
 
-    Spark broadcasts the table if it measures small, and otherwise splits oversized partitions of `rows`.
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", hot: Column | None = None
+) -> DataFrame:
+    """Join `rows`, whose keys may be hot, to a `table` with few rows per key: left, inner or semi.
+
+    Spark broadcasts the table if it measures small, and otherwise splits the partitions of `rows`
+    that it finds oversized. Keys known to be `hot` (see `skew.hot_keys`) are salted, so they are
+    spread whatever Spark finds.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(table.withColumns({key: restated(key) for key in keys}), keys, how)
+    if hot is None:
+        return rows.join(table.withColumns({key: restated(key) for key in keys}), keys, how)
+    # The partition number also tells identical rows apart, and is the same when a task is retried.
+    salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % _MAX_SALTS).otherwise(0))
+    salts = F.sequence(F.lit(0), F.when(hot, _MAX_SALTS - 1).otherwise(0))
+    return salted.join(table.withColumn("_salt", F.explode(salts)), [*keys, "_salt"], how).drop("_salt")
 
 
 def restated(key: Column | str) -> Column:

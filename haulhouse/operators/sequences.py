@@ -2,7 +2,7 @@
 
 Ordinary keys get a plain window. The rows of hot keys are cut into consecutive slices by range
 partitioning; each slice is windowed alone, and one summary row per slice carries the result over
-the cuts. Both ways give the same values, so the choice of hot keys affects only speed.
+the cuts. Both ways give the same values. `hot` comes from `skew.hot_keys`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,25 +12,9 @@ from pyspark.sql import functions as F
 
 from haulhouse.operators.lineage import materialise
 
-HOT_KEY_MIN_ROWS = 20_000
-
-# Any key beyond this many larger ones holds less than a 2,000th of the rows, and fits a plain window.
-_MAX_HOT_KEYS = 2_000
-
 _SLICE = ["_key", "_slice"]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_MIN_ROWS) -> Column | None:
-    """A condition that is true for the rows of oversized keys, or None if there are no such keys.
-
-    Reads only the key columns, and shuffles a hash and a count per key and task.
-    """
-    fingerprint = F.xxhash64(*keys)
-    sizes = rows.groupBy(fingerprint.alias("fingerprint")).count().where(F.col("count") >= min_rows)
-    hot = [key.fingerprint for key in sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
-    return fingerprint.isin(hot) if hot else None
-
-
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,8 +1,10 @@
 """The three facts. A lookup never drops or multiplies rows: an unmatched id leaves a null key."""
 
+from collections.abc import Mapping
 from datetime import date
+from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.functions.times import date_key
@@ -11,6 +13,10 @@ from haulhouse.operators.versions import current_versions, join_version_on
 from haulhouse.plans.inventory import PAIR
 from haulhouse.plans.orders import order_value
 
+# For each id column whose lookup is to be salted, the condition that marks its hot values.
+HotIds = Mapping[str, Column | None]
+_NONE_HOT: HotIds = MappingProxyType({})
+
 _PARTY_COLUMNS = ("customer_sk", "product_sk", "customer_id", "product_id")
 
 
@@ -24,15 +30,17 @@ def shipment_measures(events: DataFrame) -> DataFrame:
     return events.withColumn("date_key", date_key("event_timestamp"))
 
 
-def with_party_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def with_party_keys(orders: DataFrame, customers: DataFrame, products: DataFrame, hot: HotIds = _NONE_HOT) -> DataFrame:
     """Orders with the keys of their current customer and product versions."""
-    keyed = _with_key(orders, current_versions(customers), "customer")
-    return _with_key(keyed, current_versions(products), "product")
+    keyed = _with_key(orders, current_versions(customers), "customer", hot)
+    return _with_key(keyed, current_versions(products), "product", hot)
 
 
-def fact_orders(orders: DataFrame, customers: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
+def fact_orders(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, warehouses: DataFrame, hot: HotIds = _NONE_HOT
+) -> DataFrame:
     """One row per order with its dimension keys, value, status and SLA flag."""
-    keyed = _with_key(with_party_keys(order_measures(orders), customers, products), warehouses, "warehouse")
+    keyed = _with_key(with_party_keys(order_measures(orders), customers, products, hot), warehouses, "warehouse", hot)
     return keyed.select(
         "order_id",
         "customer_sk",
@@ -51,14 +59,14 @@ def fact_orders(orders: DataFrame, customers: DataFrame, products: DataFrame, wa
     )
 
 
-def with_order_keys(events: DataFrame, keyed_orders: DataFrame) -> DataFrame:
+def with_order_keys(events: DataFrame, keyed_orders: DataFrame, hot: HotIds = _NONE_HOT) -> DataFrame:
     """Scans name no customer or product, so those keys come from the scan's order."""
-    return lookup(events, keyed_orders.select("order_id", *_PARTY_COLUMNS), "order_id")
+    return lookup(events, keyed_orders.select("order_id", *_PARTY_COLUMNS), "order_id", hot=hot.get("order_id"))
 
 
-def fact_shipments(events: DataFrame, keyed_orders: DataFrame) -> DataFrame:
+def fact_shipments(events: DataFrame, keyed_orders: DataFrame, hot: HotIds = _NONE_HOT) -> DataFrame:
     """One row per scan with its carrier, customer, product and date keys."""
-    return with_order_keys(shipment_measures(events), keyed_orders).select(
+    return with_order_keys(shipment_measures(events), keyed_orders, hot).select(
         "shipment_id",
         "order_id",
         "carrier_id",
@@ -113,8 +121,8 @@ def orders_as_placed(orders: DataFrame, customers: DataFrame, products: DataFram
     )
 
 
-def _with_key(rows: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
+def _with_key(rows: DataFrame, dimension: DataFrame, entity: str, hot: HotIds) -> DataFrame:
     """Add the entity's key. Its id then shows what the key points to, and is null with it."""
     natural, surrogate = f"{entity}_id", f"{entity}_sk"
-    keyed = lookup(rows, dimension.select(natural, surrogate), natural)
+    keyed = lookup(rows, dimension.select(natural, surrogate), natural, hot=hot.get(natural))
     return keyed.withColumn(natural, F.when(F.isnotnull(surrogate), F.col(natural)))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from haulhouse.functions.codes import OPEN_STATUSES
 from haulhouse.functions.times import SECONDS_PER_HOUR, hours_between
 from haulhouse.operators.latest import latest_per_key
-from haulhouse.operators.sequences import hot_keys, with_previous
+from haulhouse.operators.sequences import with_previous
+from haulhouse.operators.skew import hot_keys
 from haulhouse.plans import orders as order_rules
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.lineage import materialise
-from haulhouse.operators.sequences import hot_keys, with_running_totals
+from haulhouse.operators.sequences import with_running_totals
+from haulhouse.operators.skew import hot_keys
 from haulhouse.plans.inventory import PAIR
 
 COVER_WINDOW_DAYS = 28

@@ -65,23 +65,28 @@ def with_transit(spans: DataFrame, sla_days: float = SHIPMENT_SLA_DAYS) -> DataF
     return timed.withColumn("sla_breached", F.coalesce(F.col("transit_days") > sla_days, F.lit(False)))
 
 
-def timed_scans(tracking: DataFrame, sla_days: float = SHIPMENT_SLA_DAYS) -> DataFrame:
+def timed_scans(tracking: DataFrame, sla_days: float = SHIPMENT_SLA_DAYS, hot: Column | None = None) -> DataFrame:
     """Every parsed scan with its shipment's pickup, delivery, transit days and SLA flag."""
     scans = parse_scans(tracking)
     # Aggregating and joining back, unlike a window, never puts all scans of a shipment in one task.
     spans = scans.where(decides_transit()).groupBy("shipment_id").agg(*span_aggregates()).drop("last_scan_ts")
-    return with_transit(lookup(scans, spans, "shipment_id"), sla_days)
+    return with_transit(lookup(scans, spans, "shipment_id", hot=hot), sla_days)
 
 
 def events(
-    tracking: DataFrame, carriers: DataFrame, load_date: date, sla_days: float = SHIPMENT_SLA_DAYS
+    tracking: DataFrame,
+    carriers: DataFrame,
+    load_date: date,
+    sla_days: float = SHIPMENT_SLA_DAYS,
+    hot: Column | None = None,
 ) -> DataFrame:
     """One clean row per scan, with its carrier's details and its shipment's transit time.
 
     `region` is the carrier's. Further source columns, such as `carrier_zone`, follow the known ones.
+    `hot` marks the shipments whose scans are to be spread over tasks.
     """
     details = carriers.select("carrier_id", "carrier_name", "carrier_type", "region")
-    enriched = lookup(timed_scans(tracking, sla_days), details, "carrier_id")
+    enriched = lookup(timed_scans(tracking, sla_days, hot), details, "carrier_id")
     used = {*EVENT_COLUMNS, "event_type", "ingestion_timestamp"}
     further = [name for name in tracking.columns if name not in used]
     return enriched.withColumn("load_date", F.lit(load_date)).select(*EVENT_COLUMNS, *further)

@@ -9,7 +9,8 @@ from haulhouse.operators.graphs import shortest_paths
 from haulhouse.operators.joins import broadcast_if_small, lookup
 from haulhouse.operators.lineage import materialise_and_measure
 from haulhouse.operators.percentiles import summarise_with_percentiles
-from haulhouse.operators.sequences import hot_keys, with_previous
+from haulhouse.operators.sequences import with_previous
+from haulhouse.operators.skew import hot_keys
 from haulhouse.plans import shipments as shipment_rules
 from haulhouse.plans.shipments import completed, is_scan, parse_scans
 

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 partitions Spark otherwise averages the sizes of shuffle blocks, which hides skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -13,7 +13,8 @@ from haulhouse.operators.joins import labelled, lookup
 from haulhouse.operators.latest import latest_per_key
 from haulhouse.operators.lineage import materialise
 from haulhouse.operators.percentiles import summarise_with_percentiles
-from haulhouse.operators.sequences import hot_keys, with_previous, with_running_totals
+from haulhouse.operators.sequences import with_previous, with_running_totals
+from haulhouse.operators.skew import hot_keys
 from tests import brute_force
 from tests.compare import in_order, rows_of, values_of
 from tests.samples import frame
@@ -47,6 +48,14 @@ def test_lookup_neither_drops_rows_nor_matches_nulls(spark):
     assert rows_of(lookup(rows, table, "id")) == [(None, None), ("A", None), ("a", 1), ("a", 1)]
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_salting_changes_no_result(spark, sequence, how):
+    rows = frame(spark, "id string, place int, amount int", sequence).repartition(5)
+    table = frame(spark, "id string, size int", [("hot", 1), ("hot", 2), ("a", 3), (None, 4)])
+    salted = lookup(rows, table, "id", how, hot=F.isnull("id") | F.col("id").isin("hot", "b"))
+    assert rows_of(salted) == rows_of(rows.join(table, "id", how))
+
+
 def test_labelled_frames_are_stacked_by_name(spark):
     frames = {"old": frame(spark, "a int", [(1,)]), "new": frame(spark, "b int, a int", [(2, 3)])}
     assert rows_of(labelled("part", frames), "part", "a", "b") == [("new", 3, 2), ("old", 1, None)]

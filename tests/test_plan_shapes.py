@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from haulhouse.jobs import bronze, gold, silver
 from haulhouse.operators.lineage import materialise
 from haulhouse.plans import dimensions, facts, orders, shipments
 from haulhouse.plans.dimensions import CUSTOMERS, PRODUCTS
@@ -11,7 +13,9 @@ from haulhouse.plans.reports import daily_volume
 from haulhouse.queries import estimates, reports
 from haulhouse.queries.datasets import Datasets
 from haulhouse.sources.databases import newer_than
-from tests.samples import RUN, june
+from haulhouse.sources.feeds import TRACKING
+from tests.compare import values_of
+from tests.samples import RUN, carrier, june, order, raw
 from tests.settings import overridden
 
 # The thresholds of a cluster, scaled down to a few thousand rows, with nothing small enough to broadcast.
@@ -59,6 +63,25 @@ def test_the_orders_of_a_hot_customer_are_split_in_the_point_in_time_join(spark,
     assert "skew=true" in plan_of(joined)
 
 
+def test_no_task_of_the_shipment_loads_writes_all_copies_of_a_scan(spark, lake):
+    scans = spark.range(75_000, numPartitions=12).selectExpr(
+        "if(id % 3 = 0, 'S0', concat('S', id)) AS shipment_id", "if(id % 3 = 0, 'O1', concat('O-', id)) AS order_id"
+    )
+    same = {"carrier_id": "K1", "event_type": "DEL", "event_timestamp": "2024-06-01", "location": "Aldmere"}
+    bronze.append(lake, RUN, TRACKING, scans.withColumns({name: F.lit(value) for name, value in same.items()}))
+    lake.dimension("dim_carrier").replace(raw(spark, "carrier_master", carrier("K1")))
+    keyed_orders = raw(spark, "order_events", order()).selectExpr("*", "1 AS customer_sk", "2 AS product_sk")
+    # Spark's own skew handling is off, and only the carriers are small enough to broadcast.
+    unaided = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": "4k"}
+    with overridden(spark, MINIATURE_CLUSTER | unaided | {"spark.sql.files.maxPartitionBytes": "4m"}):
+        silver.write_shipments(lake, RUN)
+        gold.load_fact_shipments(lake, RUN, keyed_orders.hint("merge"))
+    for table in (lake.silver("silver_shipments"), lake.fact("fact_shipments")):
+        rows_per_file = values_of(table.read().groupBy(F.input_file_name()).count(), "count")
+        assert sum(rows_per_file) == 75_000 and max(rows_per_file) < 12_500
+    assert lake.fact("fact_shipments").read().where("customer_sk = 1").count() == 25_000
+
+
 def test_each_task_keeps_one_event_per_order_before_the_only_shuffle(spark, plan_of, small_dir):
     plan = plan_of(orders.snapshot(Datasets(spark, small_dir).raw("order_events"), RUN))
     _, before_the_shuffle = plan.split("Exchange")
