@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 # The jobs that need nothing but the lakehouse and the run.
 JOBS: dict[str, Callable[[Lakehouse, Run], object]] = {
-    "watermarks": watermarks.rebuild,
+    "watermarks": watermarks.restore,
     "orders": silver.cleanse_orders,
     "carriers": dimensions.load_carriers,
     "shipments": silver.write_shipments,

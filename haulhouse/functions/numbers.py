@@ -19,7 +19,6 @@ def percent(part: str, total: str) -> Column:
     return rounded_ratio(F.col(part) * 100, F.col(total), 2).cast("decimal(5,2)")
 
 
-def hundredths(value: Column | str) -> Column:
+def hundredths(column: str) -> Column:
     """A value with two places as a whole number, whose sums are exact in any order."""
-    column = F.col(value) if isinstance(value, str) else value
-    return F.rint(column * 100).cast("bigint")
+    return F.rint(F.col(column) * 100).cast("bigint")

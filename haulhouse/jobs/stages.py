@@ -68,7 +68,7 @@ class Stages:
             return
         outcome = self._with_retries(name, step)
         folders.create_text(self.lake.spark, self._marker(name), f"{outcome}\n")
-        log.info("Finished %s: %s", name, outcome)
+        log.info("Finished %s: %s", name, "done" if outcome is None else outcome)
 
     def _with_retries(self, name: str, step: Step) -> Any:
         for attempt in range(1, self.retries.count + 1):

@@ -18,6 +18,8 @@ from haulhouse.sources.feeds import SOURCES, Source
 # The run id under which a watermark is stored that no landing produced.
 _STARTING_POINT = "starting_point"
 
+_INCREMENTAL = [SOURCES[name] for name in loads.WATERMARK_COLUMNS]
+
 
 def current(lake: Lakehouse, source: Source) -> datetime | None:
     """The source's watermark: the greatest that any run has stored, so it never falls."""
@@ -47,16 +49,22 @@ def start_from_bronze(lake: Lakehouse, run: Run, source: Source) -> None:
     _start_from_newest(lake, source, lake.read_bronze(source, run), loads.WATERMARK_COLUMNS[source.name])
 
 
+def restore(lake: Lakehouse, run: Run) -> dict[str, datetime | None]:
+    """Set the watermark of every incremental source from Bronze, and return them by source."""
+    for source in _INCREMENTAL:
+        start_from_bronze(lake, run, source)
+    return {source.name: current(lake, source) for source in _INCREMENTAL}
+
+
 def rebuild(lake: Lakehouse, run: Run) -> DataFrame:
     """Restore the watermarks from Bronze, and return how they moved load by load."""
-    sources = [SOURCES[name] for name in loads.WATERMARK_COLUMNS]
-    updates = union_all(loads.update_times(source.name, lake.read_bronze(source, run)) for source in sources)
+    updates = union_all(loads.update_times(source.name, lake.read_bronze(source, run)) for source in _INCREMENTAL)
     history = materialise(loads.watermark_history(updates))
 
-    def restore(source: Source) -> None:
+    def store(source: Source) -> None:
         _start_from_newest(lake, source, history.where(F.col("source_system") == source.name), "watermark_after")
 
-    together(lake.spark, *(partial(restore, source) for source in sources))
+    together(lake.spark, *(partial(store, source) for source in _INCREMENTAL))
     return loads.with_stale_rows(history, updates)
 
 

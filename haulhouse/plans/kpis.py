@@ -74,6 +74,7 @@ def carrier_scorecard(monthly: DataFrame, faster_wins_ties: bool = False) -> Dat
         F.sum("total_deliveries").alias("total_deliveries"),
     )
     order = [F.desc("avg_on_time_rate"), *([F.asc_nulls_last("avg_transit_days")] if faster_wins_ties else [])]
+    # The ranking sees one row per carrier.
     return carriers.withColumn("performance_rank", F.rank().over(Window.orderBy(*order)))
 
 

@@ -1,5 +1,7 @@
 """The Spark session and the shared folder for intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -40,9 +42,12 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _own_checkpoint_dir(spark: SparkSession) -> str:
+    """Without the setting, a local session gets a temporary folder that lasts as long as the process."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="haulhouse-"))
+        own_folder = tempfile.mkdtemp(prefix="haulhouse-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()

@@ -160,7 +160,8 @@ def read_landed(spark: SparkSession, source: Source, folder: str, file_format: s
     """Read a folder of well-formed files unchanged, in the source's own format unless told otherwise.
 
     Parquet comes with whatever columns its files have. CSV must have the declared header in every
-    file, and one bad line fails the read; untidy drops go through `sources.drop_files` instead.
+    file, and one bad line fails the read. Its fields may span lines, so each file is one task; untidy
+    drops and very large files go through `sources.drop_files` instead.
     """
     file_format = file_format or source.file_format
     if file_format != "csv":
