@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulhouse.jobs import bronze, dimensions, gold, publish, runs, silver, sla_refresh, watermarks
+from haulhouse.jobs import bronze, dimensions, gold, publish, runs, silver, sla_refresh, tsql, watermarks
 from haulhouse.jobs.analyses import Analyses
 from haulhouse.jobs.reports import Reports
 from haulhouse.jobs.stages import Retries
@@ -118,9 +118,12 @@ def _analyse(lake: Lakehouse, run: Run, options: Namespace) -> None:
     _show_or_save(getattr(Analyses(lake, run), options.name)(), options.output)
 
 
-def _sql(lake: Lakehouse, _run: Run, options: Namespace) -> None:
+def _sql(lake: Lakehouse, run: Run, options: Namespace) -> None:
     """Show or save the result of a SQL query over the Gold tables."""
-    gold.register_views(lake, options.load_date)
+    if options.tsql:
+        tsql.register_views(lake, run.clock, options.load_date)
+    else:
+        gold.register_views(lake, options.load_date)
     _show_or_save(lake.spark.sql(options.query), options.output)
 
 
@@ -194,6 +197,7 @@ def _parser() -> ArgumentParser:
 
     add = command("sql", _sql)
     add("query")
+    add("--tsql", action="store_true", help="show flags as 0 or 1 and offer GETDATE(), as a T-SQL warehouse does")
     add("--output", help="new folder for the whole result as Parquet")
 
     add = command("stream", _stream)

@@ -7,13 +7,16 @@ from haulhouse.functions.numbers import hundredths, rounded_ratio
 from haulhouse.functions.times import SECONDS_PER_HOUR, seconds_between
 from haulhouse.operators.graphs import shortest_paths
 from haulhouse.operators.joins import broadcast_if_small, lookup
-from haulhouse.operators.lineage import materialise_and_measure
+from haulhouse.operators.lineage import materialise, materialise_and_measure
 from haulhouse.operators.percentiles import summarise_with_percentiles
 from haulhouse.operators.sequences import with_previous
 from haulhouse.operators.skew import hot_keys
 from haulhouse.plans import shipments as shipment_rules
 from haulhouse.plans.shipments import completed, is_scan, parse_scans
 
+# An iterative fit is written down after this many sweeps, which keeps its plans short.
+_SWEEPS_PER_PLAN = 4
+
 
 def feed_lateness(tracking: DataFrame, late_after_hours: int = 48) -> DataFrame:
     """How long each carrier's scans take to reach the lakehouse."""
@@ -116,15 +119,17 @@ def lane_adjusted_transit(milestones: DataFrame, sweeps: int = 10) -> DataFrame:
         .agg(F.count("*").alias("shipments"), (F.sum(hundredths("transit_days")) / 100).alias("days")),
         F.approx_count_distinct("carrier_id"),
     )
-    # All sweeps share this one shuffle. A lane has one row per carrier, however busy it is.
+    # The sweeps of a plan share this shuffle. A lane has one row per carrier, however busy it is.
     by_lane, on_lane = cells.repartition(*lane), Window.partitionBy(*lane)
     unexplained, shipments = F.expr("sum(days - shipments * effect)"), F.sum("shipments")
 
     # The lane effects absorb the overall mean, which leaves the carrier effects as offsets from it.
     with_carrier_effect = by_lane.withColumn("effect", F.lit(0.0))
-    for _ in range(sweeps):
+    for sweep in range(1, sweeps + 1):
         with_lane_effect = with_carrier_effect.withColumn("effect", unexplained.over(on_lane) / shipments.over(on_lane))
         carrier_effects = with_lane_effect.groupBy("carrier_id").agg((unexplained / shipments).alias("effect"))
+        if sweep % _SWEEPS_PER_PLAN == 0:
+            carrier_effects = materialise(carrier_effects)
         with_carrier_effect = lookup(by_lane, broadcast_if_small(carrier_effects, carrier_count), "carrier_id")
 
     overall_mean = cells.selectExpr("sum(days) / sum(shipments)").scalar()

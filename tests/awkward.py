@@ -19,7 +19,7 @@ CUSTOMER_IDS = [*["C0"] * 7, *(f"C{n}" for n in range(1, 12)), "", "c1", "\U0001
 PRODUCT_IDS = ["P0", "P0", "P0", "P1", "P2", "P3", "P4", ""]
 WAREHOUSE_IDS = ["W0", "W0", "W1", "W2", "W3", "W4", "W9", ""]
 CARRIER_IDS = ["K0", "K0", "K0", "K1", "K2", "K9", "", None]
-PLACES = ["Aldmere", "aldmere", "Brisk, Dock 2", 'The "Yard"', "Çolmar", "", None]
+PLACES = ["Aldmere", "aldmere", "Brisk, Dock 2", 'The "Yard"', "Çolmar", "two\r\nlines\\", "", None]
 STATUSES = ["PENDING", "p", "PND", "SHP", "dispatched", "In Transit", "DEL", "D", "CANCELED", " SHP", "lost", "", None]
 SCAN_TYPES = ["PICKED_UP", "pickup", "PICKUP", "INTRANSIT", "DELIVERED", "Del", "DEL", "FAILED_DEL", "OUT_FOR_DEL"]
 ODD_SCAN_TYPES = ["OUT_FOR_DELIVERY", "FAILED_DELIVERY", "DEL ", "", None]
@@ -47,6 +47,8 @@ ODD_TIME_TEXTS = [
     "2024-03-10 02:30:00",
     " 2024-06-01 ",
     "1970-01-01 00:00:00+02:00",
+    "1582-10-10",
+    "9999-12-28 23:59:59",
     "2019-12-31 23:59:59",
     "2030-12-31T23:30:00-01:00",
     "2024-02-30 10:00:00",

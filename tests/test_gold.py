@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from haulhouse.jobs import bronze, dimensions, gold, publish, silver
+from haulhouse.jobs import bronze, dimensions, gold, publish, silver, tsql
 from haulhouse.jobs.reports import Reports
 from haulhouse.plans import kpis, reports
 from haulhouse.plans.dimensions import PRODUCTS
@@ -84,6 +84,21 @@ def test_analysts_can_join_the_star_in_sql(spark, star):
     assert rows_of(flagged) == rows_of(Reports(star).orders_at_risk(), "order_id", "order_date") != []
 
 
+def test_queries_with_bit_flags_and_getdate_run_as_written(spark, star):
+    tsql.register_views(star, LAST_RUN.clock)
+    short = spark.sql(
+        """SELECT s.product_id, s.warehouse_id FROM fact_inventory s, dim_product p
+           WHERE s.product_sk = p.product_sk AND p.is_current = 1 AND s.below_reorder <> 0
+             AND s.warehouse_sk IS NOT NULL AND CAST(GETDATE() AS DATE) = s.load_date"""
+    )
+    assert rows_of(short) == rows_of(Reports(star).stock_below_reorder(), *short.columns) != []
+    recent = spark.sql(
+        """SELECT full_date, COUNT(*) AS order_count FROM fact_orders JOIN dim_date USING (date_key)
+           WHERE DATEADD(DAY, 30, full_date) >= CAST(GETDATE() AS DATE) GROUP BY full_date"""
+    )
+    assert rows_of(recent) == rows_of(Reports(star).daily_volume(), *recent.columns) != []
+
+
 @pytest.mark.parametrize("report", REPORT_STATEMENTS, ids=lambda report: report.__name__)
 def test_reports_over_the_stored_tables_match_their_sql(star, awkward_dir, report):
     assert_matches_sql(report(Reports(star)), awkward_dir, REPORT_STATEMENTS[report])
