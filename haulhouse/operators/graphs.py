@@ -47,7 +47,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = materialise(_downward(links))
     while not _is_star_forest(edges):
-        edges = materialise(_small_star(materialise(_large_star(edges))))
+        before, halfway = edges, materialise(_large_star(edges))
+        edges = materialise(_small_star(halfway))
+        discard(before, halfway)
     return edges.withColumnRenamed("other", "component")
 
 

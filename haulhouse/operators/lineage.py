@@ -1,10 +1,14 @@
 """Intermediate results kept as written tables, so that losing an executor loses no work."""
 
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 
 from haulhouse.session import shared_folder
+from haulhouse.sources.folders import locate
+
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def materialise(frame: DataFrame) -> DataFrame:
@@ -16,7 +20,9 @@ def materialise(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = shared_folder(spark, "step")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _written[stored] = path
+    return stored
 
 
 def materialise_and_measure(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
@@ -24,3 +30,13 @@ def materialise_and_measure(frame: DataFrame, aggregate: Column) -> tuple[DataFr
     observation = Observation()
     stored = materialise(frame.observe(observation, aggregate.alias("value")))
     return stored, observation.get["value"]
+
+
+def discard(*superseded: DataFrame) -> None:
+    """Remove the files of results that nothing will read again.
+
+    Only what `materialise` has returned in this process can be discarded; anything else is a KeyError.
+    """
+    for stored in superseded:
+        file_system, location = locate(stored.sparkSession, _written.pop(stored))
+        file_system.delete(location, True)
