@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.operators.joins import lookup
-from haulhouse.operators.lineage import materialise, materialise_and_measure
+from haulhouse.operators.lineage import discard, materialise, materialise_and_measure
 
 
 def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
