@@ -115,7 +115,7 @@ def _report(lake: Lakehouse, _run: Run, options: Namespace) -> None:
 
 def _analyse(lake: Lakehouse, run: Run, options: Namespace) -> None:
     """Show or save an analysis over Bronze and Silver."""
-    _show_or_save(getattr(Analyses(lake, run), options.name)(), options.output)
+    _show_or_save(getattr(Analyses(lake, run, options.first_day), options.name)(), options.output)
 
 
 def _sql(lake: Lakehouse, run: Run, options: Namespace) -> None:
@@ -190,10 +190,14 @@ def _parser() -> ArgumentParser:
     add("first_day", type=date.fromisoformat)
     add("last_day", type=date.fromisoformat)
 
-    for name, handler, results in (("report", _report, Reports), ("analyse", _analyse, Analyses)):
-        add = command(name, handler)
-        add("name", choices=_public_methods(results))
-        add("--output", help="new folder for the whole result as Parquet")
+    add = command("report", _report)
+    add("name", choices=_public_methods(Reports))
+    add("--output", help="new folder for the whole result as Parquet")
+
+    add = command("analyse", _analyse)
+    add("name", choices=_public_methods(Analyses))
+    add("--first-day", type=date.fromisoformat, default=date.min, help="leave earlier days out of daily figures")
+    add("--output", help="new folder for the whole result as Parquet")
 
     add = command("sql", _sql)
     add("query")

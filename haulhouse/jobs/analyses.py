@@ -1,7 +1,7 @@
 """The analyses that need more detail than Gold holds, read from a lakehouse's Bronze and Silver."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -27,12 +27,12 @@ from haulhouse.sources.feeds import MASTER_DATA, ORDERS, SOURCES, TRACKING, Sour
 class Analyses:
     """Each public method is an analysis at the run's clock, over the Silver tables of its load date.
 
-    `look_back` is how far the day-by-day analyses reach into the past.
+    The day-by-day analyses begin with the data, or on `first_day` if that is later.
     """
 
     lake: Lakehouse
     run: Run
-    look_back: timedelta = timedelta(days=365)
+    first_day: date = date.min
 
     def quality_counts(self) -> DataFrame:
         """The counts of valid, quarantined and doubtful rows."""
@@ -48,12 +48,12 @@ class Analyses:
         return loads.volume_check({name: self._bronze(source) for name, source in SOURCES.items()}, self.run.load_date)
 
     def orders_nearing_sla(self) -> DataFrame:
-        """The orders that are in time now but will be at risk within a day."""
+        """The orders that are in time now but will be at risk by the next daily run."""
         return orders.nearing_sla(self._silver("silver_orders"), self.run.clock)
 
     def order_backlog(self) -> DataFrame:
         """Open and at-risk orders per warehouse on each morning."""
-        return order_flow.daily_backlog(self._bronze(ORDERS), self.run.load_date - self.look_back, self.run.load_date)
+        return order_flow.daily_backlog(self._bronze(ORDERS), self.first_day, self.run.load_date)
 
     def status_transitions(self) -> DataFrame:
         """How often and how fast orders move between statuses."""
@@ -106,7 +106,7 @@ class Analyses:
     def low_stock_spells(self) -> DataFrame:
         """How long each product stayed below its reorder threshold."""
         last_day = self.run.stock_day
-        periods = inventory.stock_periods(self._silver("silver_inventory"), last_day - self.look_back, last_day)
+        periods = inventory.stock_periods(self._silver("silver_inventory"), self.first_day, last_day)
         return inventory.low_stock_spells(periods, last_day)
 
     def days_of_cover(self) -> DataFrame:
@@ -132,7 +132,7 @@ class Analyses:
         return dimensions.identity_groups(self._bronze(MASTER_DATA))
 
     def _bronze(self, source: Source) -> DataFrame:
-        return self.lake.read_bronze(source, self.run)
+        return self.lake.read_bronze(source, self.run).select(source.raw_schema.names)
 
     def _silver(self, name: str) -> DataFrame:
         return self.lake.silver(name).read(load_date=self.run.load_date)

@@ -45,10 +45,15 @@ def movements(extracts: DataFrame, load_date: date) -> DataFrame:
 
 
 def count_accuracy(movements: DataFrame) -> DataFrame:
-    """Per warehouse and month, how often the counted stock agreed with the books, and the units lost or found."""
+    """Per warehouse and month, how often the counted stock agreed with the books, and the units lost or found.
+
+    A pair's first count opens its books, so only counts that follow an earlier one are checks.
+    """
     variance = F.col("stock_variance")
+    earlier_count = F.lag("stock_on_hand").over(Window.partitionBy(*PAIR).orderBy("snapshot_date"))
     months = (
-        movements.where(variance.isNotNull())
+        movements.withColumn("earlier_count", earlier_count)
+        .dropna(subset=["earlier_count", "stock_variance"])
         .groupBy("warehouse_id", F.trunc("snapshot_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("counts"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulhouse.operators.joins import labelled, lookup
+from haulhouse.plans.orders import first_run_to_see
 from haulhouse.sources.feeds import INVENTORY, ORDERS, SOURCES
 
 # The incremental sources and the column on which each keeps its watermark.
@@ -58,29 +59,37 @@ def with_stale_rows(history: DataFrame, updates: DataFrame) -> DataFrame:
     return history.join(stale, _LOAD, "left").fillna(0, ["stale_rows"])
 
 
-def volume_check(sources: Mapping[str, DataFrame], last_day: date, weeks: int = 4, tolerance: float = 2) -> DataFrame:
-    """Each source's rows per day against what is usual: the median of the same weekday in the weeks before.
+def volume_check(sources: Mapping[str, DataFrame], last_day: date, weeks: int = 4, tolerance: float = 1.5) -> DataFrame:
+    """Each source's rows per load date against what is usual: the median of its last loads on that weekday.
 
-    A copy can succeed and still bring a fraction of its rows, or none. `volume_status` is MISSING,
-    LOW or HIGH beyond the `tolerance` factor, NORMAL within it, and null in a source's first week.
-    `sources` holds the raw rows of each source by its name.
+    A copy can succeed and still bring a fraction of its rows, none, or all of them twice. `volume_status`
+    is MISSING, LOW or HIGH beyond the `tolerance` factor, NORMAL within it, and null in a source's first
+    week. A load date ends with its daily run, so the last one is as long as the others. Missing days stay
+    out of the median, so a dead feed remains MISSING. Nothing is expected on a weekday on which the source
+    has never loaded in half of its weeks. `sources` holds the raw rows of each source by its name.
     """
     arrivals = labelled("source_system", {name: rows.select("ingestion_timestamp") for name, rows in sources.items()})
-    loaded = arrivals.groupBy("source_system", F.to_date("ingestion_timestamp").alias("day")).count()
+    loaded = arrivals.groupBy("source_system", first_run_to_see(F.col("ingestion_timestamp")).alias("day")).count()
     next_day = F.lead("day").over(Window.partitionBy("source_system").orderBy("day"))
+    recent_loads = Window.partitionBy("source_system", F.weekday("day")).orderBy("day").rowsBetween(1 - weeks, 0)
     days = (
         loaded.where(F.col("day") <= last_day)
+        .withColumn("median", F.percentile("count", 0.5).over(recent_loads))
         .withColumn("until", F.coalesce(F.date_sub(next_day, 1), F.lit(last_day)))
         .withColumn("load_date", F.explode(F.sequence("day", "until")))
-        .selectExpr("source_system", "load_date", "if(load_date = day, count, 0) AS row_count")
+        .withColumn("row_count", F.expr("if(load_date = day, count, 0)"))
     )
-    earlier = Window.partitionBy("source_system", F.weekday("load_date")).orderBy("load_date").rowsBetween(-weeks, -1)
+    weekdays = Window.partitionBy("source_system", F.weekday("load_date")).orderBy("load_date")
+    earlier = weekdays.rowsBetween(Window.unboundedPreceding, -1)
     rows, usual = F.col("row_count"), F.col("usual_rows")
+    habits = days.withColumn("regular", F.avg((rows > 0).cast("int")).over(weekdays) >= 0.5)
+    is_due = F.bool_or("regular").over(earlier)
+    baseline = F.last(F.when(rows > 0, F.col("median")), ignorenulls=True).over(earlier)
     status = (
         F.when((rows == 0) & (usual > 0), "MISSING")
         .when(rows * tolerance < usual, "LOW")
         .when(rows > usual * tolerance, "HIGH")
         .when(usual.isNotNull(), "NORMAL")
     )
-    compared = days.withColumn("usual_rows", F.percentile("row_count", 0.5).over(earlier))
-    return compared.withColumn("volume_status", status)
+    expected = F.when(is_due, baseline).when(~is_due, 0.0).alias("usual_rows")
+    return habits.select("source_system", "load_date", "row_count", expected).withColumn("volume_status", status)

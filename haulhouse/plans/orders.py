@@ -75,9 +75,9 @@ def at_risk(orders: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
-def nearing_sla(orders: DataFrame, clock: datetime, horizon: timedelta = timedelta(days=1)) -> DataFrame:
-    """The open orders that are still in time but will be flagged within `horizon` unless they are delivered."""
-    now, then = time_literal(clock), time_literal(clock + horizon)
+def nearing_sla(orders: DataFrame, clock: datetime) -> DataFrame:
+    """The open orders that are still in time but that the next daily run will flag unless they are delivered."""
+    now, then = time_literal(clock), time_literal(Run(clock).next_daily_clock)
     due = orders.where(~_breaches_sla(now, ORDER_SLA) & _breaches_sla(then, ORDER_SLA))
     deadline = F.col("order_placed_at") + F.lit(ORDER_SLA)
     return due.select(
@@ -98,13 +98,18 @@ def first_morning_after(moment: Column) -> Column:
     return F.date_add(F.to_date(moment - F.lit(run_time)), 1)
 
 
+def first_run_to_see(ingested_at: Column) -> Column:
+    """The load date of the first daily run whose clock is at or after `ingested_at`."""
+    return first_morning_after(ingested_at - F.lit(timedelta(microseconds=1)))
+
+
 def states_by_morning(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The events that some daily run in the range would have kept, standardised.
 
     Each has the load dates `kept_from` and `kept_to`, both included. This answers for all days in
     one pass what `snapshot` answers for one.
     """
-    first_seen = first_morning_after(F.col("ingestion_timestamp") - F.lit(timedelta(microseconds=1)))
+    first_seen = first_run_to_see(F.col("ingestion_timestamp"))
     seen = events.where(is_valid()).withColumn("kept_from", F.greatest(first_seen, F.lit(first_day)))
     ranking = precedence(events.columns)
     # With one candidate per order and day, the window below is no longer than the range.

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.numbers import rounded_ratio
+from haulhouse.functions.numbers import percent, rounded_ratio
 from haulhouse.functions.times import calendar_day, day_name, in_calendar
 from haulhouse.operators.joins import lookup, union_all
 from haulhouse.operators.versions import current_versions
@@ -103,20 +103,21 @@ def daily_volume(fact_orders: DataFrame, today: date, days: int = 30) -> DataFra
 
 
 def weekly_throughput(fact_orders: DataFrame, shipments: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Orders placed and deliveries scanned per ISO week, and how many of each fell on a weekend; newest first.
+    """Orders placed and deliveries scanned per ISO week, and the percentage of each on a weekend; newest first.
 
-    Days that the calendar dimension does not hold are left out.
+    Those without a readable time, or on a day that the calendar dimension does not hold, form a null week.
     """
     placed = fact_orders.groupBy("date_key").agg(F.count("*").alias("orders"))
     delivered = kpis.deliveries(shipments).groupBy("date_key").agg(F.count("*").alias("deliveries"))
-    days = union_all([placed, delivered]).fillna(0, ["orders", "deliveries"]).join(calendar, "date_key")
+    days = union_all([placed, delivered]).fillna(0, ["orders", "deliveries"]).join(calendar, "date_key", "left")
     weeks = days.groupBy(F.trunc("full_date", "week").alias("week_start"), "week").agg(
         F.sum("orders").alias("orders"),
-        F.sum(F.expr("if(is_weekend, orders, 0)")).alias("weekend_orders"),
+        F.sum(F.expr("orders * int(is_weekend)")).alias("weekend_orders"),
         F.sum("deliveries").alias("deliveries"),
-        F.sum(F.expr("if(is_weekend, deliveries, 0)")).alias("weekend_deliveries"),
+        F.sum(F.expr("deliveries * int(is_weekend)")).alias("weekend_deliveries"),
     )
-    return weeks.orderBy(F.desc("week_start"))
+    shares = {f"weekend_{name}_pct": percent(f"weekend_{name}", name) for name in ("orders", "deliveries")}
+    return weeks.withColumns(shares).orderBy(F.desc("week_start"))
 
 
 def inventory_turnover(periods: DataFrame, products: DataFrame) -> DataFrame:

@@ -108,8 +108,9 @@ SELECT source_system, ingestion_timestamp, count(*) AS row_count, watermark_befo
        count(*) FILTER (updated <= watermark_before) AS stale_rows
 FROM marked GROUP BY ALL"""
 
+_RUN_DAY = "(ingestion_timestamp + INTERVAL 18 HOUR - INTERVAL 1 MICROSECOND)::DATE"
 _ARRIVALS = " UNION ALL ".join(
-    f"SELECT '{name}' AS source_system, ingestion_timestamp::DATE AS load_date FROM {source.raw_table}"
+    f"SELECT '{name}' AS source_system, {_RUN_DAY} AS load_date FROM {source.raw_table}"
     for name, source in SOURCES.items()
 )
 
@@ -118,13 +119,18 @@ WITH loaded AS (SELECT source_system, load_date, count(*) AS row_count FROM ({_A
      days AS (SELECT source_system,
                      unnest(generate_series(min(load_date), {LAST_LOAD_DATE}, INTERVAL 1 DAY))::DATE AS load_date
               FROM loaded GROUP BY source_system),
-     counted AS (SELECT source_system, load_date, coalesce(row_count, 0) AS row_count
-                 FROM days LEFT JOIN loaded USING (source_system, load_date))
-SELECT *, CASE WHEN row_count = 0 AND usual_rows > 0 THEN 'MISSING' WHEN row_count < usual_rows / 2 THEN 'LOW'
-               WHEN row_count > usual_rows * 2 THEN 'HIGH' WHEN usual_rows >= 0 THEN 'NORMAL' END AS volume_status
+     counted AS (SELECT source_system, load_date, coalesce(loaded.row_count, 0) AS row_count,
+                        2 * count(loaded.row_count) OVER weekdays >= count(*) OVER weekdays AS regular
+                 FROM days LEFT JOIN loaded USING (source_system, load_date)
+                 WINDOW weekdays AS (PARTITION BY source_system, isodow(load_date) ORDER BY load_date))
+SELECT *, CASE WHEN row_count = 0 AND usual_rows > 0 THEN 'MISSING' WHEN 3 * row_count < 2 * usual_rows THEN 'LOW'
+               WHEN 2 * row_count > 3 * usual_rows THEN 'HIGH' WHEN usual_rows >= 0 THEN 'NORMAL' END AS volume_status
 FROM (
-    SELECT today.source_system, today.load_date, today.row_count, median(earlier.row_count) AS usual_rows
-    FROM counted today LEFT JOIN counted earlier
-        ON earlier.source_system = today.source_system AND today.load_date - earlier.load_date IN (7, 14, 21, 28)
+    SELECT today.source_system, today.load_date, today.row_count,
+           bool_or(earlier.regular)::INT * coalesce(list_median(
+               (list(earlier.row_count ORDER BY earlier.load_date DESC) FILTER (earlier.row_count > 0))[:4]
+           ), 0) AS usual_rows
+    FROM counted today LEFT JOIN counted earlier ON earlier.source_system = today.source_system
+        AND earlier.load_date < today.load_date AND isodow(earlier.load_date) = isodow(today.load_date)
     GROUP BY ALL
 )"""

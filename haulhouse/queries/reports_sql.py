@@ -51,12 +51,16 @@ SELECT order_placed_at::DATE AS full_date, dayname(order_placed_at) AS day_of_we
 FROM ({SILVER_ORDERS}) WHERE order_placed_at::DATE BETWEEN DATE '2024-06-01' AND DATE '2030-12-31' GROUP BY ALL"""
 
 WEEKLY_THROUGHPUT = f"""
-SELECT date_trunc('week', day)::DATE AS week_start, week(day)::INT AS week, count(*) FILTER (is_order) AS orders,
-       count(*) FILTER (is_order AND isodow(day) > 5) AS weekend_orders, count(*) FILTER (NOT is_order) AS deliveries,
-       count(*) FILTER (NOT is_order AND isodow(day) > 5) AS weekend_deliveries
-FROM (SELECT {in_calendar("order_placed_at")} AS day, true AS is_order FROM ({SILVER_ORDERS})
-      UNION ALL SELECT {in_calendar("event_timestamp")}, false FROM ({DELIVERIES}))
-WHERE day IS NOT NULL GROUP BY ALL"""
+SELECT *, {percentage("weekend_orders", "orders")} AS weekend_orders_pct,
+       {percentage("weekend_deliveries", "deliveries")} AS weekend_deliveries_pct
+FROM (
+    SELECT date_trunc('week', day)::DATE AS week_start, week(day)::INT AS week,
+           sum(placed)::BIGINT AS orders, sum(placed * (isodow(day) // 6))::BIGINT AS weekend_orders,
+           sum(1 - placed)::BIGINT AS deliveries, sum((1 - placed) * (isodow(day) // 6))::BIGINT AS weekend_deliveries
+    FROM (SELECT {in_calendar("order_placed_at")} AS day, 1 AS placed FROM ({SILVER_ORDERS})
+          UNION ALL SELECT {in_calendar("event_timestamp")}, 0 FROM ({DELIVERIES}))
+    GROUP BY ALL
+)"""
 
 INVENTORY_TURNOVER = f"""
 SELECT category, sum(units_dispatched)::BIGINT AS total_dispatched,

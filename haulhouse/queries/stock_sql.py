@@ -24,7 +24,9 @@ FROM (
            count(*) FILTER (stock_variance = 0) AS matching_counts,
            sum(if(stock_variance < 0, -stock_variance, 0))::BIGINT AS units_lost,
            sum(if(stock_variance > 0, stock_variance, 0))::BIGINT AS units_found
-    FROM ({SILVER_INVENTORY}) WHERE stock_variance IS NOT NULL GROUP BY ALL
+    FROM (FROM ({SILVER_INVENTORY})
+          QUALIFY snapshot_date > min(snapshot_date) OVER (PARTITION BY product_id, warehouse_id))
+    WHERE stock_variance IS NOT NULL GROUP BY ALL
 )"""
 
 

@@ -45,6 +45,12 @@ class Run:
         clock = datetime.combine(day, time.max)
         return cls(clock, ingested_through=clock)
 
+    @property
+    def next_daily_clock(self) -> datetime:
+        """The clock of the first daily run after this one."""
+        today = datetime.combine(self.clock.date(), DAILY_RUN_TIME)
+        return today if today > self.clock else today + timedelta(days=1)
+
     @property
     def stock_day(self) -> date:
         """The last full day before the load date, whose closing stock the run reports."""

@@ -1,5 +1,7 @@
 """The analyses over a stored lakehouse give what the queries over the raw tables give."""
 
+from datetime import date, datetime
+
 import pytest
 
 from haulhouse.jobs.analyses import Analyses
@@ -16,6 +18,7 @@ from haulhouse.queries.datasets import FIRST_DAY, LAST_RUN, Datasets
 from haulhouse.queries.shipments import fastest_routes
 from haulhouse.queries.stock import stock_rebalancing_plan
 from tests.compare import assert_matches_sql, rows_of, values_of
+from tests.samples import order, stock, write_raw_tables
 
 STATEMENTS = {
     Analyses.quality_counts: quality_sql.QUALITY_COUNTS,
@@ -26,6 +29,7 @@ STATEMENTS = {
     Analyses.status_transitions: orders_sql.ORDER_STATUS_TRANSITIONS,
     Analyses.order_to_door: orders_sql.ORDER_TO_DOOR,
     Analyses.tracking_mismatches: orders_sql.ORDER_TRACKING_MISMATCHES,
+    Analyses.milestones: shipments_sql.SHIPMENT_MILESTONES,
     Analyses.overdue_shipments: shipments_sql.OVERDUE_SHIPMENTS,
     Analyses.feed_lateness: shipments_sql.TRACKING_FEED_LATENESS,
     Analyses.carrier_zones: reports_sql.CARRIER_ZONE,
@@ -43,7 +47,7 @@ STATEMENTS = {
 @pytest.fixture(scope="module")
 def analyses(spark, awkward_dir) -> Analyses:
     stored = ("silver_orders", "silver_shipments", "silver_inventory", "dim_warehouse")
-    return Analyses(Datasets(spark, awkward_dir).lakehouse(*stored), LAST_RUN, look_back=LAST_RUN.stock_day - FIRST_DAY)
+    return Analyses(Datasets(spark, awkward_dir).lakehouse(*stored), LAST_RUN, FIRST_DAY)
 
 
 @pytest.mark.parametrize("analysis", STATEMENTS, ids=lambda analysis: analysis.__name__)
@@ -59,3 +63,16 @@ def test_routes_and_transfers_equal_those_of_the_queries(spark, analyses, awkwar
 def test_the_forecast_begins_on_the_load_date(analyses):
     weeks = sorted(set(values_of(analyses.dispatch_forecast(), "week_start")))
     assert [(week - LAST_RUN.load_date).days for week in weeks] == [0, 7, 14, 21]
+
+
+def test_every_analysis_is_tested_here():
+    tested = {*STATEMENTS, Analyses.fastest_routes, Analyses.rebalancing_plan, Analyses.dispatch_forecast}
+    assert {member for name, member in vars(Analyses).items() if callable(member) and name[0] != "_"} == tested
+
+
+def test_daily_figures_reach_back_to_the_first_day_of_the_data(spark, tmp_path):
+    long_ago = {"ingestion_timestamp": datetime(2023, 1, 1)}
+    tables = {"warehouse_inventory": [stock(1, 3, snapshot_date=date(2023, 1, 1))], "order_events": [order(**long_ago)]}
+    whole = Analyses(Datasets(spark, write_raw_tables(tmp_path, **tables)).lakehouse("silver_inventory"), LAST_RUN)
+    assert rows_of(whole.low_stock_spells(), "first_day", "spell_days") == [(date(2023, 1, 1), 547)]
+    assert whole.order_backlog().count() == 548

@@ -8,7 +8,7 @@ import pytest
 from haulhouse.jobs import bronze, dimensions, gold, publish, silver, tsql
 from haulhouse.jobs.reports import Reports
 from haulhouse.plans import kpis, reports
-from haulhouse.plans.dimensions import PRODUCTS
+from haulhouse.plans.dimensions import PRODUCTS, calendar
 from haulhouse.plans.serving import DEFINITIONS
 from haulhouse.queries import gold_sql, reports_sql
 from haulhouse.queries.datasets import LAST_RUN
@@ -55,6 +55,17 @@ def test_the_status_follows_the_rate_as_it_is_shown(spark):
     assert [(row.carrier_id, row.performance_status) for row in compared] == list(zip("ABC", ("GREEN", "AMBER", "RED")))
 
 
+def test_weekly_throughput_has_weekend_shares_and_keeps_undated_rows(spark):
+    friday, saturday = 20240628, 20240629
+    orders = frame(spark, "date_key int", [(friday,), (friday,), (saturday,), (None,), (19700101,)])
+    scans = frame(spark, "date_key int", [(saturday,), (None,)])
+    deliveries = scans.selectExpr("*", "'S1' AS shipment_id", "'DELIVERED' AS event_type_std")
+    assert rows_of(reports.weekly_throughput(orders, deliveries, calendar(spark))) == [
+        (None, None, 2, None, 1, None, None, None),
+        (date(2024, 6, 24), 26, 3, 1, 1, 1, Decimal("33.33"), Decimal("100.00")),
+    ]
+
+
 @pytest.mark.parametrize(
     "fact, entities",
     [

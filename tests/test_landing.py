@@ -141,3 +141,23 @@ def test_a_weekly_source_is_missed_only_on_its_own_weekday(spark):
         (date(2024, 6, 17), "HIGH"),
         (date(2024, 6, 24), "MISSING"),
     ]
+
+
+def unusual_volumes(spark, arrivals, last_day):
+    sources = {"orders": frame(spark, "ingestion_timestamp timestamp_ntz", [(moment,) for moment in arrivals])}
+    return rows_of(loads.volume_check(sources, last_day).where("volume_status <> 'NORMAL'"), "load_date", "volume_status")
+
+
+def test_a_doubled_load_is_high_and_a_dead_feed_stays_missing(spark):
+    mondays = [datetime(2024, 3, 4, 6) + timedelta(weeks=week) for week in range(11)]
+    one_off = datetime(2024, 3, 27, 6)
+    assert unusual_volumes(spark, [*mondays[:5], mondays[4], one_off] * 48, mondays[-1].date()) == [
+        (one_off.date(), "HIGH"),
+        (date(2024, 4, 1), "HIGH"),
+        *((monday.date(), "MISSING") for monday in mondays[5:]),
+    ]
+
+
+def test_the_morning_of_the_check_is_as_long_as_any_other(spark):
+    every_four_hours = [CLOCK - timedelta(hours=4 * back) for back in range(6 * 30)]
+    assert unusual_volumes(spark, every_four_hours, CLOCK.date()) == []

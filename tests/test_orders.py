@@ -52,6 +52,8 @@ def test_orders_nearing_the_sla_are_those_that_the_next_run_would_flag(spark):
     placed = {"flagged": "29 05:00", "due now": "29 06:00", "due tonight": "29 20:30", "due later": "30 06:00"}
     kept = snapshot(spark, *(order(name, order_placed_at=f"2024-06-{time}:00") for name, time in placed.items()))
     assert rows_of(orders.nearing_sla(kept, CLOCK), "order_id", "hours_left") == [("due now", 0), ("due tonight", 14.5)]
+    assert values_of(orders.nearing_sla(kept, CLOCK + timedelta(hours=12)), "order_id") == ["due tonight"]
+    assert values_of(orders.nearing_sla(kept, CLOCK - timedelta(hours=4)), "order_id") == ["flagged"]
 
 
 def test_cleansing_reports_its_counts_and_a_rerun_changes_nothing(lake):

@@ -34,7 +34,13 @@ def test_movements_open_with_the_previous_count_and_show_what_is_unexplained(spa
     movements = inventory.movements(reports, RUN.load_date)
     figures = rows_of(movements, "snapshot_date", "opening_stock", "closing_stock", "stock_variance")
     assert [day[1:] for day in figures] == [(15, 20, 0), (20, 17, -2), (15, 15, None), (None, None, None)]
-    assert rows_of(inventory.count_accuracy(movements)) == [("W1", date(2024, 6, 1), 2, 1, 2, 0, Decimal("50.00"))]
+    assert rows_of(inventory.count_accuracy(movements)) == [("W1", date(2024, 6, 1), 1, 0, 2, 0, Decimal("0.00"))]
+
+
+def test_first_counts_are_no_check_of_accuracy(spark):
+    reports = extracts(spark, stock(1, 20), stock(2, 20), stock(3, 23), stock(1, 5, warehouse_id="W2"))
+    accuracy = inventory.count_accuracy(inventory.movements(reports, RUN.load_date))
+    assert rows_of(accuracy) == [("W1", date(2024, 6, 1), 2, 1, 0, 3, Decimal("50.00"))]
 
 
 def test_stock_is_carried_forward_but_movements_count_once(spark):
