@@ -8,7 +8,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulhouse.jobs import bronze, dimensions, gold, publish, runs, silver, sla_refresh, tsql, watermarks
+from haulhouse.jobs import (
+    bronze,
+    compaction,
+    dimensions,
+    gold,
+    publish,
+    runs,
+    silver,
+    sla_refresh,
+    stock_history,
+    tsql,
+    watermarks,
+)
 from haulhouse.jobs.analyses import Analyses
 from haulhouse.jobs.reports import Reports
 from haulhouse.jobs.stages import Retries
@@ -31,12 +43,14 @@ JOBS: dict[str, Callable[[Lakehouse, Run], object]] = {
     "orders": silver.cleanse_orders,
     "carriers": dimensions.load_carriers,
     "shipments": silver.write_shipments,
+    "milestones": silver.write_milestones,
     "inventory": silver.write_inventory,
     "customers": partial(dimensions.merge_master, entity=CUSTOMERS),
     "products": partial(dimensions.merge_master, entity=PRODUCTS),
     "customer-history": partial(dimensions.rebuild_history, entity=CUSTOMERS),
     "product-history": partial(dimensions.rebuild_history, entity=PRODUCTS),
     "gold": gold.load,
+    "stock-history": stock_history.maintain,
     "sla-refresh": lambda lake, run: sla_refresh.refresh(lake, run, lake.dimension("dim_carrier").read()),
     "publish": lambda lake, run: publish.publish_all(lake, run.load_date),
 }
@@ -60,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("haulhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
-    run = Run(options.clock, options.run_id, options.load_date)
+    run = Run(options.clock, options.run_id, options.load_date, rebuild=options.rebuild)
     log.info("Run %s with clock %s", run.run_id, run.clock.isoformat())
     options.command(Lakehouse.under(spark, options.lake, options.history), run, options)
 
@@ -82,13 +96,14 @@ def _daily(lake: Lakehouse, run: Run, options: Namespace) -> None:
         master_lines=options.master_drop and lines_of_folder(spark, options.master_drop),
         carriers=options.carriers and read_table(options.carriers),
     )
-    runs.run_daily(lake, run, inputs, Retries(wait_seconds=options.retry_wait))
+    runs.run_morning(lake, run, inputs, Retries(wait_seconds=options.retry_wait))
 
 
 def _refresh_orders(lake: Lakehouse, run: Run, options: Namespace) -> None:
-    """Take in new order pages and replace the day's order snapshot and at-risk list."""
+    """Take in new order pages and replace the day's order snapshot, at-risk list and order fact."""
     pages = _read_pages(lake.spark, options.order_pages)
-    runs.refresh_orders(lake, run, pages, Retries(wait_seconds=options.retry_wait))
+    refresh = runs.refresh_orders if options.silver_only else runs.refresh_operations
+    refresh(lake, run, pages, Retries(wait_seconds=options.retry_wait))
 
 
 def _ingest(lake: Lakehouse, run: Run, options: Namespace) -> None:
@@ -108,6 +123,14 @@ def _backfill(lake: Lakehouse, _run: Run, options: Namespace) -> None:
     log.info("Wrote %d rows", silver.backfill_orders(lake, options.first_day, options.last_day))
 
 
+def _compact(lake: Lakehouse, _run: Run, options: Namespace) -> None:
+    """Merge the small Bronze files of a source's past months, and print the folders that may now expire."""
+    source = SOURCES[options.source]
+    months = compaction.compact(lake, source, options.before, options.target_file_mb << 20)
+    log.info("Merged %d months", len(months))
+    print(*compaction.retired_folders(lake, source), sep="\n")
+
+
 def _report(lake: Lakehouse, _run: Run, options: Namespace) -> None:
     """Show or save a standing report over Gold."""
     _show_or_save(getattr(Reports(lake, options.load_date), options.name)(), options.output)
@@ -156,6 +179,7 @@ def _parser() -> ArgumentParser:
     add("--clock", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="time of the run, in UTC")
     add("--run-id", help="the id of an earlier run resumes it; made from the clock unless given")
     add("--load-date", type=date.fromisoformat, help="the snapshot to write or read")
+    add("--rebuild", action="store_true", help="compute from all of Bronze instead of continuing from stored results")
     add("--retry-wait", type=float, default=Retries().wait_seconds, help="seconds before a failed stage is retried")
     add("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -177,6 +201,7 @@ def _parser() -> ArgumentParser:
 
     add = command("refresh-orders", _refresh_orders)
     add("--order-pages", required=True, help="Parquet folder of the order API's responses")
+    add("--silver-only", action="store_true", help="leave the order fact as it is")
 
     add = command("ingest", _ingest)
     add("source", choices=SOURCES)
@@ -190,6 +215,11 @@ def _parser() -> ArgumentParser:
     add("first_day", type=date.fromisoformat)
     add("last_day", type=date.fromisoformat)
 
+    add = command("compact", _compact)
+    add("source", choices=SOURCES)
+    add("before", type=date.fromisoformat, help="any day of the first month to leave untouched")
+    add("--target-file-mb", type=int, default=compaction.TARGET_FILE_BYTES >> 20)
+
     add = command("report", _report)
     add("name", choices=_public_methods(Reports))
     add("--output", help="new folder for the whole result as Parquet")

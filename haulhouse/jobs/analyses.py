@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from haulhouse.jobs import bronze
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.models import demand
 from haulhouse.plans import (
@@ -47,6 +48,10 @@ class Analyses:
         """Each source's rows per day against what is usual."""
         return loads.volume_check({name: self._bronze(source) for name, source in SOURCES.items()}, self.run.load_date)
 
+    def new_columns(self) -> DataFrame:
+        """The columns that the sources have added, and how many rows have a value in them."""
+        return bronze.new_column_report(self.lake, self.run)
+
     def orders_nearing_sla(self) -> DataFrame:
         """The orders that are in time now but will be at risk by the next daily run."""
         return orders.nearing_sla(self._silver("silver_orders"), self.run.clock)
@@ -68,7 +73,10 @@ class Analyses:
         return order_flow.tracking_mismatches(self._silver("silver_orders"), self.milestones())
 
     def milestones(self) -> DataFrame:
-        """One row per shipment."""
+        """One row per shipment, as the morning run has stored them or else from the scans."""
+        stored = self.lake.silver("shipment_milestones")
+        if stored.exists(load_date=self.run.load_date):
+            return self._silver("shipment_milestones").drop("load_date")
         return shipments.milestones(self._bronze(TRACKING))
 
     def overdue_shipments(self) -> DataFrame:

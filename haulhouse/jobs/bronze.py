@@ -1,17 +1,26 @@
 """Bronze: landed rows appended unchanged, with audit columns and an entry in the audit log."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulhouse.functions.times import time_literal
 from haulhouse.jobs import schema_log
 from haulhouse.lakehouse import Lakehouse
+from haulhouse.operators.joins import union_all
 from haulhouse.run import Run
-from haulhouse.sources.feeds import Source, read_landed
-from haulhouse.sources.schemas import check_schema
+from haulhouse.sources.feeds import SOURCES, UNKNOWN_FIELDS, Source, read_landed
+from haulhouse.sources.schemas import ADDED, SchemaChange, SchemaMismatch, check_schema, column_for
+from haulhouse.sources.tables import no_rows
+
+# No table can usefully have more columns. The landed rows keep every field regardless.
+MAX_UNKNOWN_FIELDS = 5_000
+
+_NEW_COLUMN_REPORT = "source_system string, column_name string, detected_on date, value_rows bigint, null_rows bigint"
 
 
 def ingest(
@@ -36,21 +45,74 @@ def append(
 ) -> int:
     """Append one batch of a run and then log it. Returns the rows added: none if it is logged already.
 
-    A batch whose schema differs from the table's is refused. `allow_new_columns` admits, and logs,
-    columns that a source has added; removed or retyped ones are refused regardless.
+    The unknown fields that landing has kept become columns of text, with one alert for each new one.
+    Otherwise a batch whose schema differs from the table's is refused: `allow_new_columns` admits, and
+    alerts on, columns that a source has added; declared ones that are removed or retyped never pass.
     """
     batch = {"source_system": source.name, "run_id": run.run_id, "batch_id": batch_id}
     if lake.audit_log.exists(**batch):
         return 0
-    table = lake.bronze(source, allow_new_columns)
-    audited = rows.withColumn("ingestion_timestamp", time_literal(run.clock))
-    if lake.history_dir and not table.exists():
-        check_schema(table.path, source.raw_schema, audited.schema, allow_new_columns)
-    written = schema_log.write_evolving(lake, run, table, audited, **batch)["rows"]
+    table = lake.bronze(source)
+    stored = table.schema()
+    known = source.raw_schema if stored is None else StructType([field for field in stored if field.name not in batch])
+    fields = _unknown_fields(rows, source)
+    later = [field for field in known if field.name not in (*source.raw_schema.names, *rows.columns)]
+    audited = rows.withColumns(
+        {"ingestion_timestamp": time_literal(run.clock)}
+        | {field.name: F.lit(None).cast(field.dataType) for field in later}
+        | {column: F.col(UNKNOWN_FIELDS)[name] for column, name in fields.items()}
+    ).drop(UNKNOWN_FIELDS)
+
+    new_fields = [column for column in fields if column not in known.names]
+    added = [SchemaChange(fields[column], ADDED, None, "string") for column in new_fields]
+    if stored is not None or lake.history_dir:
+        added += check_schema(table.path, known, audited.drop(*new_fields).schema, allow_new_columns)
+    schema_log.log_new_columns(lake, run, table.path, added, alert=True)
+    written = table.replace(audited, **batch)["rows"]
     lake.audit_log.replace(_audit_entry(lake, run.clock, written), **batch)
     return written
 
 
+def new_column_report(lake: Lakehouse, run: Run) -> DataFrame:
+    """Each column that a source has added: when it was detected, and its rows with and without a value."""
+    reports = [no_rows(lake.spark, StructType.fromDDL(_NEW_COLUMN_REPORT))]
+    alerts = lake.schema_alerts.read().collect() if lake.schema_alerts.exists() else []
+    for name, source in SOURCES.items():
+        counts = [
+            F.struct(
+                F.lit(name).alias("source_system"),
+                F.lit(alert.column_name).alias("column_name"),
+                F.lit(alert.observed_at.date()).alias("detected_on"),
+                F.count(column).alias("value_rows"),
+                F.count_if(column.isNull()).alias("null_rows"),
+            )
+            for alert, column in _alerted_columns(lake, source, alerts)
+        ]
+        if counts:
+            counted = lake.read_bronze(source, run).agg(F.array(*counts).alias("counts"))
+            reports.append(counted.select(F.inline("counts")))
+    return union_all(reports)
+
+
+def _alerted_columns(lake: Lakehouse, source: Source, alerts: Sequence[Row]) -> Iterator[tuple[Row, Column]]:
+    """The alerts raised on writing the source's table, each with the column that it is about."""
+    stored = lake.bronze(source).schema() or StructType()
+    for alert in alerts:
+        held = [name for name in (column_for(alert.column_name), alert.column_name) if name in stored.names]
+        if alert.entry.startswith(f"{source.name}-") and held:
+            yield alert, F.col(f"`{held[0]}`")
+
+
+def _unknown_fields(rows: DataFrame, source: Source) -> dict[str, str]:
+    """The names of the undeclared fields that any of the rows has, by the column that is to hold each."""
+    if UNKNOWN_FIELDS not in rows.columns:
+        return {}
+    found = rows.select(F.explode(F.map_keys(UNKNOWN_FIELDS))).distinct().take(MAX_UNKNOWN_FIELDS + 1)
+    if len(found) > MAX_UNKNOWN_FIELDS:
+        raise SchemaMismatch(f"{source.name} has over {MAX_UNKNOWN_FIELDS} unknown fields; its names look like data")
+    return {column_for(name): name for (name,) in sorted(found) if name not in source.raw_schema.names}
+
+
 def _stranded_runs(lake: Lakehouse, source: Source) -> set[str]:
     """The runs that have landed the source and advanced its watermark, but are not in Bronze."""
     advanced = set(lake.landed(source).partitions()) & set(lake.watermarks.partitions(source_system=source.name))

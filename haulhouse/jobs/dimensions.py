@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.jobs import progress
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.operators.versions import changed_after, merge_versions
 from haulhouse.plans import dimensions
@@ -29,14 +30,25 @@ def merge_master(lake: Lakehouse, run: Run, entity: MasterEntity, full_copy: Dat
     if stored is not None and changed_after(stored, run.load_date):
         log.warning("Skipping the merge of %s: %s holds later changes", run.load_date, entity.table)
         return stored.count()
-    master_data = lake.read_bronze(MASTER_DATA, run) if full_copy is None else full_copy
-    merged = merge_versions(
-        entity.dimension,
-        entity.rows(master_data).withColumn("start_date", F.lit(run.load_date)),
-        stored,
-        close_missing_on=None if full_copy is None else run.load_date,
-    )
-    return table.replace(merged)["rows"]
+    if full_copy is not None:
+        observed = entity.rows(full_copy).withColumn("start_date", F.lit(run.load_date))
+        return table.replace(merge_versions(entity.dimension, observed, stored, close_missing_on=run.load_date))["rows"]
+    news = progress.increment(lake, run, MASTER_DATA, stored)
+    if news.is_empty:
+        return stored.count()
+    master_data = news.arrived if _arrived_in_order(lake, news) else lake.read_extent(MASTER_DATA, news.extent)
+    observed = entity.rows(master_data).withColumn("start_date", F.lit(run.load_date))
+    written = table.replace(merge_versions(entity.dimension, observed, stored))["rows"]
+    progress.note(lake, table.read(), news.extent)
+    return written
+
+
+def _arrived_in_order(lake: Lakehouse, news: progress.Increment) -> bool:
+    """Whether every new master row is stamped later than all merged before, none of which can then win again."""
+    if news.applied is None or news.extent.batches == news.applied.batches:
+        return True
+    newest = lake.read_extent(MASTER_DATA, news.applied).agg(F.max("ingestion_timestamp")).scalar()
+    return news.arrived.where(F.col("ingestion_timestamp") <= newest).isEmpty()
 
 
 def rebuild_history(lake: Lakehouse, run: Run, entity: MasterEntity) -> int:

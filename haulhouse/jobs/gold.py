@@ -1,18 +1,20 @@
 """Gold: the star schema of five dimensions, three facts and four KPI tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.jobs.schema_log import log_new_columns, write_evolving
 from haulhouse.jobs.stages import in_order, together
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.operators.joins import labelled
 from haulhouse.operators.skew import hot_keys
 from haulhouse.plans import dimensions, facts, inventory, kpis
 from haulhouse.run import Run
+from haulhouse.sources.schemas import check_schema
 
 SILVER_DIMENSIONS = ("dim_customer", "dim_product", "dim_carrier", "dim_warehouse")
 FACTS = ("fact_orders", "fact_shipments", "fact_inventory")
@@ -50,15 +52,24 @@ def load(lake: Lakehouse, run: Run) -> None:
         lake.spark,
         orders_and_shipments,
         in_order(partial(load_fact_inventory, lake, run), partial(load_stock_kpi, lake, run)),
-        partial(load_dimensions, lake),
+        partial(load_dimensions, lake, run),
     )
 
 
-def load_dimensions(lake: Lakehouse) -> None:
-    """Copy the Silver dimensions, since analysts may read only Gold, and write the calendar."""
-    for name in SILVER_DIMENSIONS:
-        lake.gold(name).replace(lake.dimension(name).read())
-    lake.gold("dim_date").replace(dimensions.calendar(lake.spark))
+def load_dimensions(lake: Lakehouse, run: Run) -> None:
+    """Copy the Silver dimensions, since analysts may read only Gold, and write the calendar.
+
+    Customers gain their segment on the way, which only their orders name.
+    """
+    copies = dict(zip(SILVER_DIMENSIONS, _dimensions(lake, *SILVER_DIMENSIONS)))
+    orders = lake.silver("silver_orders").read(load_date=run.load_date)
+    copies["dim_customer"] = dimensions.with_segments(copies["dim_customer"], orders)
+    for name, rows in (copies | {"dim_date": dimensions.calendar(lake.spark)}).items():
+        table = lake.gold(name)
+        if table.exists():
+            added = check_schema(table.path, table.read().schema, rows.schema, allow_new_columns=True)
+            log_new_columns(lake, run, table.path, added)
+        table.replace(rows)
 
 
 def load_fact_orders(lake: Lakehouse, run: Run) -> int:
@@ -66,7 +77,7 @@ def load_fact_orders(lake: Lakehouse, run: Run) -> int:
     orders = lake.silver("silver_orders").read(load_date=run.load_date)
     hot = _hot_ids(orders, "customer_id", "product_id")
     fact = facts.fact_orders(orders, *_dimensions(lake, "dim_customer", "dim_product", "dim_warehouse"), hot)
-    return lake.fact("fact_orders").replace(fact, load_date=run.load_date)["rows"]
+    return write_evolving(lake, run, lake.fact("fact_orders"), fact, load_date=run.load_date)["rows"]
 
 
 def load_fact_shipments(lake: Lakehouse, run: Run, keyed_orders: DataFrame | None = None) -> int:
@@ -77,13 +88,13 @@ def load_fact_shipments(lake: Lakehouse, run: Run, keyed_orders: DataFrame | Non
         keyed_orders = facts.with_party_keys(orders, *_dimensions(lake, "dim_customer", "dim_product"), hot)
     events = lake.silver("silver_shipments").read(load_date=run.load_date)
     fact = facts.fact_shipments(events, keyed_orders, _hot_ids(events, "order_id"))
-    return lake.fact("fact_shipments").replace(fact, load_date=run.load_date)["rows"]
+    return write_evolving(lake, run, lake.fact("fact_shipments"), fact, load_date=run.load_date)["rows"]
 
 
 def load_fact_inventory(lake: Lakehouse, run: Run) -> int:
     """Add the snapshot of the run's stock day to the inventory fact, keeping those of other load dates."""
     stock = inventory.stock_on(lake.silver("silver_inventory").read(load_date=run.load_date), run.stock_day)
-    fact = facts.fact_inventory(stock, *_dimensions(lake, "dim_product", "dim_warehouse"), run.load_date)
+    fact = facts.fact_inventory(stock, *_dimensions(lake, "dim_product", "dim_warehouse"))
     return lake.fact("fact_inventory").replace(fact, load_date=run.load_date)["rows"]
 
 
@@ -114,38 +125,62 @@ def read(lake: Lakehouse, name: str, load_date: date | None = None) -> DataFrame
     return lake.fact(name).read(load_date=load_date or latest_load_date(lake, name))
 
 
-def latest_load_date(lake: Lakehouse, *names: str) -> date:
-    """The latest load date that all the named facts hold, so that a load in progress is passed over."""
-    shared = set.intersection(*(set(lake.fact(name).partitions()) for name in names))
-    if not shared:
-        raise FileNotFoundError(f"{lake.gold_dir} holds no finished load of {', '.join(names)}")
-    return date.fromisoformat(max(shared))
+def latest_load_date(lake: Lakehouse, fact: str) -> date:
+    load_dates = lake.fact(fact).partitions()
+    if not load_dates:
+        raise FileNotFoundError(f"{lake.gold_dir} holds no load of {fact}")
+    return date.fromisoformat(load_dates[-1])
 
 
-def register_views(lake: Lakehouse, load_date: date | None = None) -> dict[str, DataFrame]:
-    """Make the twelve tables queryable by name in SQL, and return them.
+def read_whole(lake: Lakehouse, name: str, load_date: date | None = None) -> DataFrame:
+    """A Gold table with all that it says up to a load date, and nothing twice.
 
-    A fact's name shows one load date, so that nothing counts twice; `<fact>_all_loads` shows all.
+    For the stock fact, where each load date is another day, that is all load dates so far.
     """
-    load_date = load_date or latest_load_date(lake, *FACTS)
-    tables = {name: read(lake, name, load_date) for name in TABLES}
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    for name in FACTS:
-        lake.fact(name).read().createOrReplaceTempView(f"{name}_all_loads")
+    if name != "fact_inventory":
+        return read(lake, name, load_date)
+    return lake.fact(name).read().where(F.col("load_date") <= (load_date or date.max))
+
+
+def register_views(
+    lake: Lakehouse, load_date: date | None = None, names: Sequence[str] = TABLES
+) -> dict[str, DataFrame]:
+    """Make the tables, as `read_whole` gives them, and the at-risk list queryable by name in SQL. Returns the tables.
+
+    `<fact>_all_loads` shows all load dates of a fact, and `fact_inventory_latest` the last stock day.
+    """
+    tables = {name: read_whole(lake, name, load_date) for name in names}
+    views = tables | {f"{name}_all_loads": lake.fact(name).read() for name in names if name in FACTS}
+    if "fact_inventory" in names:
+        views["fact_inventory_latest"] = read(lake, "fact_inventory", load_date)
+    if (at_risk := lake.silver("orders_at_risk").read_latest(load_date or date.max)) is not None:
+        views["orders_at_risk"] = at_risk
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
     return tables
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's `row_count` and the sum of its control column, null if it has none."""
+    return labelled("table_name", {name: table.agg(*_totals(name)) for name, table in tables.items()})
+
+
+def totals_by_value(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The `control_totals` for each value of some text `columns` of each table, null being a value."""
+
+    def profile(name: str) -> DataFrame:
+        kept = [CONTROL_COLUMNS[name]] if name in CONTROL_COLUMNS else []
+        cells = tables[name].unpivot(kept, list(columns[name]), "column_name", "column_value")
+        return cells.groupBy("column_name", "column_value").agg(*_totals(name))
+
+    return labelled("table_name", {name: profile(name) for name in columns})
 
-    def totals(name: str) -> DataFrame:
-        total = F.lit(None)
-        if name in CONTROL_COLUMNS:
-            total = F.zeroifnull(F.sum(F.col(CONTROL_COLUMNS[name]).cast("decimal(31,2)")))
-        return tables[name].agg(F.count("*").alias("row_count"), total.cast("decimal(31,2)").alias("control_total"))
 
-    return labelled("table_name", {name: totals(name) for name in tables})
+def _totals(name: str) -> list[Column]:
+    total = F.lit(None)
+    if name in CONTROL_COLUMNS:
+        total = F.zeroifnull(F.sum(F.col(CONTROL_COLUMNS[name]).cast("decimal(31,2)")))
+    return [F.count("*").alias("row_count"), total.cast("decimal(31,2)").alias("control_total")]
 
 
 def _dimensions(lake: Lakehouse, *names: str) -> list[DataFrame]:

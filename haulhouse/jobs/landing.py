@@ -14,12 +14,13 @@ from pyspark.sql.types import StructType
 from haulhouse.jobs import watermarks
 from haulhouse.jobs.stages import together
 from haulhouse.lakehouse import Lakehouse
+from haulhouse.operators.lineage import discard, materialise
 from haulhouse.plans.loads import WATERMARK_COLUMNS
 from haulhouse.run import Run
 from haulhouse.sources import drop_files, order_pages
 from haulhouse.sources.databases import newer_than
 from haulhouse.sources.feeds import ORDERS, SOURCES, Source
-from haulhouse.sources.tables import in_full_files
+from haulhouse.sources.tables import in_full_files, no_rows
 
 
 class SourcesMissing(RuntimeError):
@@ -28,19 +29,26 @@ class SourcesMissing(RuntimeError):
 
 def land_order_pages(lake: Lakehouse, run: Run, pages: DataFrame) -> int:
     """Land the records of the order API's pages that are newer than the watermark."""
-    return together(
+    parsed = materialise(order_pages.parse(pages))
+    landed, _ = together(
         lake.spark,
-        partial(land_increment, lake, run, ORDERS, order_pages.records(pages)),
-        partial(log_errors, lake, run, ORDERS, order_pages.errors(pages)),
-    )[0]
+        partial(land_increment, lake, run, ORDERS, order_pages.records(parsed)),
+        partial(log_errors, lake, run, ORDERS, order_pages.errors(parsed)),
+    )
+    discard(parsed)
+    return landed
 
 
 def land_drop(lake: Lakehouse, run: Run, source: Source, lines: DataFrame) -> int:
     """Land the lines of a source's CSV drop folder."""
-    records, errors = drop_files.parse(lines, source.schema)
-    return together(
-        lake.spark, partial(land_whole, lake, run, source, records), partial(log_errors, lake, run, source, errors)
-    )[0]
+    parsed = materialise(drop_files.parse(lines, source.schema))
+    landed, _ = together(
+        lake.spark,
+        partial(land_whole, lake, run, source, drop_files.records(parsed)),
+        partial(log_errors, lake, run, source, drop_files.errors(parsed)),
+    )
+    discard(parsed)
+    return landed
 
 
 def land_whole(lake: Lakehouse, run: Run, source: Source, rows: DataFrame) -> int:
@@ -51,8 +59,7 @@ def land_whole(lake: Lakehouse, run: Run, source: Source, rows: DataFrame) -> in
 def land_nothing(lake: Lakehouse, run: Run, source: Source) -> int:
     """Record that a source had nothing to offer, in the columns that it had last."""
     schema = lake.landed(source).schema() or StructType([*source.provenance, *source.schema])
-    no_rows = lake.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-    return land_whole(lake, run, source, no_rows)
+    return land_whole(lake, run, source, no_rows(lake.spark, schema))
 
 
 def land_increment(lake: Lakehouse, run: Run, source: Source, rows: DataFrame) -> int:

@@ -10,16 +10,16 @@ from haulhouse.jobs import gold
 from haulhouse.jobs.stages import together
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.operators.constraints import conform
-from haulhouse.operators.joins import labelled
-from haulhouse.plans.serving import DEFINITIONS
+from haulhouse.operators.joins import labelled, lookup, union_all
+from haulhouse.plans.serving import DEFINITIONS, REFERENCES
 
 
 def publish(lake: Lakehouse, name: str, load_date: date | None = None) -> dict[str, int]:
     """Replace a served table and its rejects. Readers see the old table or the new one, never a mix."""
-    checked = conform(gold.read(lake, name, load_date), DEFINITIONS[name])
+    checked = conform(gold.read_whole(lake, name, load_date), DEFINITIONS[name])
     published, rejected = together(
         lake.spark,
-        partial(lake.served(name).replace, checked.where("violations = ''").drop("violations")),
+        partial(lake.served(name).replace, checked.where("violations = ''").drop("violations", "unfit_values")),
         partial(lake.rejected(name).replace, checked.where("violations <> ''")),
     )
     return {"published": published["rows"], "rejected": rejected["rows"]}
@@ -34,11 +34,28 @@ def publish_all(lake: Lakehouse, load_date: date | None = None) -> dict[str, dic
 def checked_rows(lake: Lakehouse, name: str) -> DataFrame:
     """A table's served and rejected rows together, told apart by `published` and `violations`."""
     served = lake.served(name).read().withColumn("violations", F.lit(""))
-    return served.unionByName(lake.rejected(name).read()).withColumn("published", F.col("violations") == "")
+    return union_all([served, lake.rejected(name).read()]).withColumn("published", F.col("violations") == "")
+
+
+def with_dangling_keys(lake: Lakehouse, name: str) -> DataFrame:
+    """A served table with the `dangling_keys` of each row: those for which no served dimension has a row.
+
+    An inner join on such a key loses the row. Its dimension row was held back, or has never existed.
+    """
+    rows = lake.served(name).read()
+    keys = [key for key in REFERENCES if key in rows.columns and name in gold.FACTS]
+    for key in keys:
+        rows = lookup(rows, lake.served(REFERENCES[key]).read().select(key, F.lit(True).alias(f"_has_{key}")), key)
+    dangling = F.concat_ws(",", *(F.when(F.isnull(f"_has_{key}"), key) for key in keys))
+    return rows.withColumn("dangling_keys", dangling).drop(*(f"_has_{key}" for key in keys))
 
 
 def outcome(lake: Lakehouse) -> DataFrame:
-    """The number of served rows of each table, and of rejected rows per combination of violations."""
-    findings = {name: checked_rows(lake, name).select("published", "violations") for name in gold.TABLES}
-    per_finding = labelled("table_name", findings).groupBy("table_name", "published", "violations")
-    return per_finding.agg(F.count("*").alias("row_count"))
+    """Each table's rejected rows per combination of violations, and served rows per combination of dangling keys."""
+
+    def findings(name: str) -> DataFrame:
+        served = with_dangling_keys(lake, name).selectExpr("true AS published", "'' AS violations", "dangling_keys")
+        return served.union(lake.rejected(name).read().selectExpr("false", "violations", "''"))
+
+    rows = labelled("table_name", {name: findings(name) for name in gold.TABLES})
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))

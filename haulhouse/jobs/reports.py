@@ -1,4 +1,4 @@
-"""The standing reports and dashboard figures, read from Gold alone."""
+"""The standing reports and dashboard figures, read from Gold and the at-risk list alone."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -13,9 +13,9 @@ from haulhouse.plans import dashboards, kpis, reports
 from haulhouse.run import Run
 
 
-@dataclass
+@dataclass(frozen=True)
 class Reports:
-    """Each public method is a report over the facts of one load date, by default the latest.
+    """Each public method is a report over the facts of one load date, by default the latest of each.
 
     Dimensions and KPI tables keep no load dates, so they are always those of the last Gold load.
     """
@@ -23,20 +23,27 @@ class Reports:
     lake: Lakehouse
     load_date: date | None = None
 
-    def __post_init__(self) -> None:
-        self.load_date = self.load_date or gold.latest_load_date(self.lake, *gold.FACTS)
-
     def orders_at_risk(self) -> DataFrame:
         """Flagged orders with their customer, product and warehouse, most valuable first."""
         return reports.orders_at_risk(*self._read("fact_orders", "dim_customer", "dim_product", "dim_warehouse"))
 
     def order_status(self) -> DataFrame:
         """Orders, their value and their SLA alerts by warehouse and status."""
-        return dashboards.order_status(*self._read("fact_orders"))
+        (orders,) = self._read("fact_orders")
+        return dashboards.order_status(orders.withColumn("warehouse_id", F.col("source_warehouse_id")))
+
+    def at_risk_list(self) -> DataFrame:
+        """Every order at risk as of the last refresh, with when it was first listed; oldest first."""
+        return self._at_risk().orderBy("order_placed_at", "order_id")
+
+    def operations(self) -> DataFrame:
+        """Orders, orders at risk and new alerts by warehouse and status as of the last refresh."""
+        orders, warehouses = self._read("fact_orders", "dim_warehouse")
+        return dashboards.operations(orders, self._at_risk(), warehouses)
 
     def daily_volume(self) -> DataFrame:
         """Orders, value and units per day for the last 30 days."""
-        return reports.daily_volume(*self._read("fact_orders"), self.load_date)
+        return reports.daily_volume(*self._read("fact_orders"), self._load_date_of("fact_orders"))
 
     def weekly_throughput(self) -> DataFrame:
         """Orders and deliveries per week, with their weekend share."""
@@ -68,7 +75,7 @@ class Reports:
 
     def stock_movement(self) -> DataFrame:
         """Stock level and units in and out per warehouse on each stored day."""
-        last_day = Run.morning_of(self.load_date).stock_day
+        last_day = Run.morning_of(self._load_date_of("fact_inventory")).stock_day
         return dashboards.stock_movement(self._stock_periods(), *self._read("dim_warehouse"), last_day)
 
     def inventory_turnover(self) -> DataFrame:
@@ -78,7 +85,13 @@ class Reports:
     def _read(self, *names: str) -> list[DataFrame]:
         return [gold.read(self.lake, name, self.load_date) for name in names]
 
+    def _load_date_of(self, fact: str) -> date:
+        return self.load_date or gold.latest_load_date(self.lake, fact)
+
+    def _at_risk(self) -> DataFrame:
+        return self.lake.silver("orders_at_risk").read(load_date=self._load_date_of("fact_orders"))
+
     def _stock_periods(self) -> DataFrame:
         """The stock snapshots of all load dates so far, each as a period of one day."""
-        snapshots = self.lake.fact("fact_inventory").read().where(F.col("load_date") <= self.load_date)
+        snapshots = gold.read_whole(self.lake, "fact_inventory", self.load_date)
         return snapshots.withColumns({"first_day": calendar_day(), "last_day": calendar_day(), "days": F.lit(1)})

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from haulhouse.jobs import bronze, dimensions, gold, landing, silver
+from haulhouse.jobs import bronze, dimensions, gold, landing, silver, stock_history
 from haulhouse.jobs.stages import Retries, Stages, Step, in_order, together
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.plans.dimensions import CUSTOMERS, PRODUCTS
@@ -37,8 +37,25 @@ class DailyInputs:
     carriers: DataFrame | None = None
 
 
+def run_morning(lake: Lakehouse, run: Run, inputs: DailyInputs, retries: Retries = Retries()) -> None:
+    """The whole morning: the load date's tables, and then what analyses over many days start from."""
+    run_daily(lake, run, inputs, retries)
+    stage = Stages(lake, run, retries).stage
+    together(
+        lake.spark,
+        stage("stock_history", stock_history.maintain, run),
+        stage("shipment_milestones", silver.write_milestones, run),
+    )
+
+
 def run_daily(lake: Lakehouse, run: Run, inputs: DailyInputs, retries: Retries = Retries()) -> None:
-    """Land the five sources, append them to Bronze, and rebuild Silver and Gold for the load date."""
+    """Land the five sources, append them to Bronze, and write Silver and Gold for the load date."""
+    run_to_silver(lake, run, inputs, retries)
+    Stages(lake, run, retries).stage("gold", gold.load, run)()
+
+
+def run_to_silver(lake: Lakehouse, run: Run, inputs: DailyInputs, retries: Retries = Retries()) -> None:
+    """The daily run without Gold. New fields and columns of the raw feeds are taken in with an alert."""
     stages = Stages(lake, run, retries)
     stage = stages.stage
 
@@ -69,7 +86,6 @@ def run_daily(lake: Lakehouse, run: Run, inputs: DailyInputs, retries: Retries =
         stage("dim_product", dimensions.merge_master, run, PRODUCTS),
         stage("dim_warehouse", dimensions.load_warehouses, inputs.warehouses),
     )
-    stage("gold", gold.load, run)()
 
 
 def refresh_orders(lake: Lakehouse, run: Run, pages: DataFrame, retries: Retries = Retries()) -> None:
@@ -80,6 +96,12 @@ def refresh_orders(lake: Lakehouse, run: Run, pages: DataFrame, retries: Retries
     together(lake.spark, *_silver_order_steps(stages))
 
 
+def refresh_operations(lake: Lakehouse, run: Run, pages: DataFrame, retries: Retries = Retries()) -> None:
+    """Refresh the orders and replace the day's order fact, from which the operations dashboard is read."""
+    refresh_orders(lake, run, pages, retries)
+    load_orders(lake, run, retries)
+
+
 def load_orders(lake: Lakehouse, run: Run, retries: Retries = Retries()) -> None:
     """Take the orders in Bronze through Silver into the order fact, with the dimensions as they are."""
     stages = Stages(lake, run, retries)

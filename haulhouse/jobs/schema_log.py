@@ -1,17 +1,18 @@
 """The log of schema changes, with an alert for every new column, so that none goes unnoticed."""
 
+import hashlib
 import logging
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.codes import text_map
 from haulhouse.functions.times import time_literal
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.plans import drift
 from haulhouse.run import Run
-from haulhouse.sources.schemas import ADDED
+from haulhouse.sources.schemas import ADDED, SchemaChange
 from haulhouse.sources.tables import Metrics, PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -23,33 +24,32 @@ def write_evolving(
     table: PartitionedTable,
     rows: DataFrame,
     metrics: Metrics | None = None,
+    alert: bool = False,
     **partition: Any,
 ) -> dict[str, Any]:
-    """Replace a partition, first logging the columns that the table gains by it."""
-    log_new_columns(lake, run, table, rows, **partition)
+    """Replace a partition, first logging the columns that the table gains by it.
+
+    Set `alert` for the table through which columns enter the lakehouse. The tables that inherit them only log.
+    """
+    log_new_columns(lake, run, table.path, table.new_columns(rows, **partition), alert)
     return table.replace(rows, metrics, **partition)
 
 
-def log_new_columns(lake: Lakehouse, run: Run, table: PartitionedTable, rows: DataFrame, **partition: Any) -> None:
-    """Log the columns of `rows` that the stored table lacks. Raises if the table would refuse them."""
-    added = table.new_columns(rows, **partition)
-    if not added:
-        return
-    name = table.path.rpartition("/")[2]
-    log.warning("New columns in %s: %s", name, ", ".join(change.column_name for change in added))
-    types = text_map({change.column_name: change.new_type for change in added})
-    columns = lake.spark.range(1, numPartitions=1).select(F.explode(types).alias("column_name", "new_type"))
-    changes = columns.select(
-        F.lit(name).alias("source_system"),
-        time_literal(run.clock).alias("observed_at"),
-        "column_name",
-        F.lit(ADDED).alias("change_type"),
-        F.lit(None).cast("string").alias("old_type"),
-        "new_type",
-        F.lit(False).alias("needs_review"),
-    )
-    # A table outgrows each width once, which names the entry the same way on every retry.
-    _append(lake, f"{name}-beyond-{len(table.schema())}", changes, "table_write")
+def log_new_columns(lake: Lakehouse, run: Run, path: str, added: Sequence[SchemaChange], alert: bool = False) -> None:
+    """Log the columns that the table at `path` is about to gain, each once whichever runs attempt it."""
+    table = path.rpartition("/")[2]
+    for change in added:
+        entry = f"{table}-{hashlib.sha256(change.column_name.encode()).hexdigest()[:16]}"
+        if (lake.schema_alerts if alert else lake.schema_log).exists(entry=entry):
+            continue
+        log.warning("New column in %s: %s", table, change.column_name)
+        logged = lake.spark.range(1, numPartitions=1).select(
+            F.lit(table).alias("source_system"),
+            time_literal(run.clock).alias("observed_at"),
+            *(F.lit(value).cast("string").alias(name) for name, value in change._asdict().items()),
+            F.lit(False).alias("needs_review"),
+        )
+        _append(lake, entry, logged, "table_write", alert)
 
 
 def log_feed_changes(lake: Lakehouse, run: Run, feed_schemas: DataFrame) -> int:
@@ -62,10 +62,11 @@ def log_feed_changes(lake: Lakehouse, run: Run, feed_schemas: DataFrame) -> int:
     return _append(lake, entry, changes, "feed_check")
 
 
-def _append(lake: Lakehouse, entry: str, changes: DataFrame, detected_by: str) -> int:
+def _append(lake: Lakehouse, entry: str, changes: DataFrame, detected_by: str, alert: bool = True) -> int:
     written = lake.schema_log.replace(changes.withColumn("detected_by", F.lit(detected_by)), entry=entry)
-    additions = lake.schema_log.read(entry=entry).where(F.col("change_type") == ADDED)
-    message = F.format_string("New column %s (%s) in %s", "column_name", "new_type", "source_system")
-    alerts = additions.select("source_system", "observed_at", "column_name", message.alias("message"))
-    lake.schema_alerts.replace(alerts, entry=entry)
+    if alert:
+        additions = lake.schema_log.read(entry=entry).where(F.col("change_type") == ADDED)
+        message = F.format_string("New column %s (%s) in %s", "column_name", "new_type", "source_system")
+        alerts = additions.select("source_system", "observed_at", "column_name", message.alias("message"))
+        lake.schema_alerts.replace(alerts, entry=entry)
     return written["rows"]

@@ -1,23 +1,28 @@
 """Silver: cleansed snapshots of orders, shipments and stock, one per load date.
 
-Each job reads all of Bronze that its run may see, replaces only its own load date, and returns the
-counts taken during the write.
+Each job gives the result of its rules over all of Bronze that its run may see, replaces only its own load
+date, and returns the counts taken during the write. It gets there from the latest stored snapshot and
+the batches that have arrived since, so old Bronze files are read only by a first load or a rebuild.
 """
 
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.functions.times import time_literal
+from haulhouse.jobs import progress
 from haulhouse.jobs.schema_log import log_new_columns, write_evolving
 from haulhouse.jobs.stages import in_order, together
 from haulhouse.lakehouse import Lakehouse
+from haulhouse.operators.joins import union_all
 from haulhouse.operators.skew import hot_keys
 from haulhouse.plans import inventory, orders, shipments
 from haulhouse.run import Run
-from haulhouse.sources.feeds import INVENTORY, ORDERS, TRACKING
-from haulhouse.sources.tables import in_full_files
+from haulhouse.sources.feeds import INVENTORY, ORDERS, TRACKING, Source
+from haulhouse.sources.tables import Metrics, in_full_files
 
 TABLES = ("silver_orders", "orders_at_risk", "orders_quarantine", "silver_shipments", "silver_inventory")
 
@@ -25,40 +30,45 @@ Counts = dict[str, int]
 
 
 def cleanse_orders(lake: Lakehouse, run: Run) -> Counts:
-    """Write the order snapshot, the at-risk list and the quarantine."""
-    (kept, at_risk), validated = together(
+    """Write the order snapshot, the at-risk list and the quarantine, and count Bronze's valid events."""
+    (kept, at_risk), set_aside, events = together(
         lake.spark,
         in_order(partial(write_orders, lake, run), partial(write_orders_at_risk, lake, run)),
         partial(write_quarantine, lake, run),
+        lake.read_bronze(ORDERS, run).count,
     )
-    return validated | kept | at_risk
+    return {"valid": events - set_aside["quarantined"]} | set_aside | kept | at_risk
 
 
 def write_orders(lake: Lakehouse, run: Run) -> Counts:
     """Write one row per order."""
-    snapshot = orders.snapshot(lake.read_bronze(ORDERS, run), run)
-    return {"kept": write_evolving(lake, run, lake.silver("silver_orders"), snapshot, load_date=run.load_date)["rows"]}
+    news = _increment(lake, run, ORDERS, "silver_orders")
+    if news.stored is None:
+        snapshot = orders.snapshot(news.arrived, run)
+    else:
+        snapshot = orders.updated_snapshot(news.stored, news.arrived, run)
+    return {"kept": _store(lake, run, "silver_orders", snapshot, news)["rows"]}
 
 
 def write_quarantine(lake: Lakehouse, run: Run) -> Counts:
     """Set aside the order events that lack a mandatory field."""
-    events = lake.read_bronze(ORDERS, run)
-    rejects = in_full_files(orders.quarantine(events, time_literal(run.clock)))
-    written = write_evolving(lake, run, lake.silver("orders_quarantine"), rejects, load_date=run.load_date)
-    return {"valid": events.count() - written["rows"], "quarantined": written["rows"]}
+    news, now = _increment(lake, run, ORDERS, "orders_quarantine"), time_literal(run.clock)
+    rejects = orders.quarantine(news.arrived, now)
+    if news.stored is not None:
+        rejects = union_all([rejects, news.stored.withColumn("quarantine_ts", now)])
+    return {"quarantined": _store(lake, run, "orders_quarantine", in_full_files(rejects), news)["rows"]}
 
 
 def write_orders_at_risk(lake: Lakehouse, run: Run) -> Counts:
     """Replace the day's at-risk list with the flagged orders of the stored snapshot.
 
-    `first_listed_at` survives the refreshes of a day, so that an alert is raised only once.
+    `first_listed_at` survives for as long as the order stays listed, so that an alert is raised only once.
     """
     table = lake.silver("orders_at_risk")
     listed = orders.at_risk(lake.silver("silver_orders").read(load_date=run.load_date), run.clock)
     first_listed_at = F.col("at_risk_logged_at")
-    if table.exists(load_date=run.load_date):
-        earlier = table.read(load_date=run.load_date).select("order_id", "first_listed_at")
-        listed = listed.join(earlier, "order_id", "left")
+    if (earlier := table.read_latest(run.load_date)) is not None:
+        listed = listed.join(earlier.select("order_id", "first_listed_at"), "order_id", "left")
         first_listed_at = F.least("first_listed_at", "at_risk_logged_at")
     written = table.replace(listed.withColumn("first_listed_at", first_listed_at), load_date=run.load_date)
     return {"at_risk": written["rows"]}
@@ -70,24 +80,50 @@ def backfill_orders(lake: Lakehouse, first_day: date, last_day: date) -> int:
         raise ValueError(f"The range from {first_day} to {last_day} is empty")
     last_run, table = Run.morning_of(last_day), lake.silver("silver_orders")
     if first_day == last_day:
-        return write_orders(lake, last_run)["kept"]
+        return write_orders(lake, replace(last_run, rebuild=True))["kept"]
     snapshots = orders.morning_snapshots(lake.read_bronze(ORDERS, last_run), first_day, last_day)
-    log_new_columns(lake, last_run, table, snapshots)
+    log_new_columns(lake, last_run, table.path, table.new_columns(snapshots))
     load_dates = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
     return table.replace_each(snapshots, load_dates)
 
 
 def write_shipments(lake: Lakehouse, run: Run) -> Counts:
     """Write one clean row per scan. The carrier dimension must have been loaded first."""
-    tracking, carriers = lake.read_bronze(TRACKING, run), lake.dimension("dim_carrier").read()
-    events = shipments.events(tracking, carriers, run.load_date, hot=hot_keys(tracking, ["shipment_id"]))
+    news, carriers = _increment(lake, run, TRACKING, "silver_shipments"), lake.dimension("dim_carrier").read()
+    if news.stored is None:
+        events = shipments.events(news.arrived, carriers, run.load_date, hot=hot_keys(news.arrived, ["shipment_id"]))
+    else:
+        events = shipments.updated_events(news.stored, news.arrived, carriers, run.load_date)
     metrics = {"delivered": F.count_if(F.col("event_type_std") == "DELIVERED"), "breached": F.count_if("sla_breached")}
-    counts = write_evolving(lake, run, lake.silver("silver_shipments"), events, metrics, load_date=run.load_date)
+    counts = _store(lake, run, "silver_shipments", events, news, metrics)
     return {"written": counts.pop("rows"), **counts}
 
 
+def write_milestones(lake: Lakehouse, run: Run) -> Counts:
+    """Fold the load date's stored scans into one row per shipment, which many analyses start from."""
+    events = lake.silver("silver_shipments").read(load_date=run.load_date)
+    milestones = shipments.fold_scans(shipments.as_scans(events))
+    return {"written": lake.silver("shipment_milestones").replace(milestones, load_date=run.load_date)["rows"]}
+
+
 def write_inventory(lake: Lakehouse, run: Run) -> Counts:
     """Write the daily stock movements."""
-    movements = inventory.movements(lake.read_bronze(INVENTORY, run), run.load_date)
-    written = write_evolving(lake, run, lake.silver("silver_inventory"), movements, load_date=run.load_date)
-    return {"written": written["rows"]}
+    news = _increment(lake, run, INVENTORY, "silver_inventory")
+    if news.stored is None:
+        movements = inventory.movements(news.arrived, run.load_date)
+    else:
+        movements = inventory.updated_movements(news.stored, news.arrived, run.load_date)
+    return {"written": _store(lake, run, "silver_inventory", movements, news)["rows"]}
+
+
+def _increment(lake: Lakehouse, run: Run, source: Source, name: str) -> progress.Increment:
+    return progress.increment(lake, run, source, lake.silver(name).read_latest(run.load_date))
+
+
+def _store(
+    lake: Lakehouse, run: Run, name: str, rows: DataFrame, news: progress.Increment, metrics: Metrics | None = None
+) -> Counts:
+    table = lake.silver(name)
+    counts = write_evolving(lake, run, table, rows, metrics, load_date=run.load_date)
+    progress.note(lake, table.read(load_date=run.load_date), news.extent)
+    return counts

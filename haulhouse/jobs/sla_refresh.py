@@ -1,14 +1,14 @@
 """The monthly SLA table kept up to date from new scans only."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.times import time_literal
+from haulhouse.jobs import progress
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.operators.joins import lookup, union_all
 from haulhouse.operators.lineage import materialise
+from haulhouse.operators.skew import hot_keys
+from haulhouse.operators.upserts import split_touched
 from haulhouse.plans import facts, kpis, shipments
 from haulhouse.run import Run
 from haulhouse.sources.feeds import TRACKING
@@ -17,48 +17,40 @@ TABLE = "kpi_sla_compliance_running"
 
 
 def refresh(lake: Lakehouse, run: Run, carriers: DataFrame) -> bool:
-    """Take in the scans that reached Bronze since the last refresh. Returns whether there were any.
+    """Take in the batches that reached Bronze since the last refresh, however they are stamped.
 
     A late pickup or second delivery changes the transit time of deliveries already counted, also in
     other months. So whatever the touched shipments had contributed is taken out, and what they
-    contribute now is put in; other groups keep their totals. How far Bronze has been read is stored
-    in the same write as the totals, so no increment is ever applied twice.
+    contribute now is put in; other groups keep their totals. Returns whether there was anything new.
     """
-    table, tracking = lake.gold(TABLE), lake.read_bronze(TRACKING, run)
-    applied = _greatest(table.read(), "ingested_through") if table.exists() else None
-    newest = _greatest(tracking, "ingestion_timestamp")
-    if applied is None:
-        totals = _monthly_totals(tracking)
-    elif newest is None or newest <= applied:
+    table = lake.gold(TABLE)
+    news = progress.increment(lake, run, TRACKING, table.read() if table.exists() else None)
+    if news.is_empty:
         return False
+    if news.stored is None:
+        totals = _monthly_totals(_ends(news.arrived))
     else:
-        totals = _restated(table.read(), tracking, applied)
-    named = lookup(totals, carriers.select(kpis.CARRIER), "carrier_id")
-    table.replace(kpis.with_delivery_rates(named).withColumn("ingested_through", time_literal(newest)))
+        totals = _restated(news.stored, _ends(lake.read_extent(TRACKING, news.applied)), _ends(news.arrived))
+    table.replace(kpis.with_delivery_rates(lookup(totals, carriers.select(kpis.CARRIER), "carrier_id")))
+    progress.note(lake, table.read(), news.extent)
     return True
 
 
-def _restated(stored: DataFrame, tracking: DataFrame, applied: datetime) -> DataFrame:
-    is_new = F.col("ingestion_timestamp") > time_literal(applied)
-    ends = tracking.where(shipments.decides_transit()).select(
-        "shipment_id", "carrier_id", "event_type", "event_timestamp", "ingestion_timestamp"
-    )
-    touched_ids = ends.where(is_new).select("shipment_id").distinct()
-    touched = materialise(lookup(ends, touched_ids, "shipment_id", "left_semi"))
-    withdrawn = _monthly_totals(touched.where(~is_new)).withColumns(
-        {name: F.negative(name) for name in kpis.DELIVERY_TOTALS}
-    )
+def _restated(stored: DataFrame, counted: DataFrame, arrived: DataFrame) -> DataFrame:
+    touched = materialise(split_touched(counted, arrived, ["shipment_id"])[0])
+    withdrawn = _monthly_totals(touched).withColumns({name: F.negative(name) for name in kpis.DELIVERY_TOTALS})
     return (
-        union_all([stored, withdrawn, _monthly_totals(touched)])
+        union_all([stored, withdrawn, _monthly_totals(touched.unionByName(arrived))])
         .groupBy("year", "month", "carrier_id")
         .agg(*(F.sum(name).alias(name) for name in kpis.DELIVERY_TOTALS))
     )
 
 
-def _monthly_totals(tracking: DataFrame) -> DataFrame:
-    events = facts.shipment_measures(shipments.timed_scans(tracking))
-    return kpis.delivery_totals(events, *kpis.year_and_month(), "carrier_id")
+def _ends(tracking: DataFrame) -> DataFrame:
+    scans = tracking.where(shipments.decides_transit())
+    return scans.select("shipment_id", "carrier_id", "event_type", "event_timestamp", "location")
 
 
-def _greatest(rows: DataFrame, column: str) -> datetime | None:
-    return rows.agg(F.max(column)).collect()[0][0]
+def _monthly_totals(ends: DataFrame) -> DataFrame:
+    events = facts.shipment_measures(shipments.timed_scans(ends, hot=hot_keys(ends, ["shipment_id"])))
+    return kpis.delivery_totals(events, *kpis.year_and_month(), "carrier_id")

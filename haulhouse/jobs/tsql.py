@@ -11,12 +11,9 @@ from haulhouse.lakehouse import Lakehouse
 def register_views(lake: Lakehouse, clock: datetime, load_date: date | None = None) -> None:
     """Register the Gold tables so that such queries run in Spark SQL: flags are 0 or 1, and GETDATE() is `clock`.
 
-    `fact_inventory` shows the snapshots of all load dates, since each is of another day. The order
-    and shipment facts show one, since each holds everything. Nothing is translated, so syntax
-    that Spark lacks, such as TOP, still has to be rewritten.
+    Nothing is translated, so syntax that Spark lacks, such as TOP, still has to be rewritten.
     """
-    tables = gold.register_views(lake, load_date) | {"fact_inventory": lake.fact("fact_inventory").read()}
-    for name, table in tables.items():
+    for name, table in gold.register_views(lake, load_date).items():
         columns = [F.col(column).cast("tinyint") if kind == "boolean" else column for column, kind in table.dtypes]
         table.select(columns).createOrReplaceTempView(name)
     lake.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION getdate() RETURN TIMESTAMP_NTZ '{clock.isoformat()}'")

@@ -1,5 +1,7 @@
 """Where each table of the lakehouse lives."""
 
+import json
+from collections.abc import Set
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +10,12 @@ from pyspark.sql import functions as F
 from haulhouse.functions.times import time_literal
 from haulhouse.operators.joins import union_all
 from haulhouse.run import Run
+from haulhouse.sources import folders
+from haulhouse.sources.extents import Extent
 from haulhouse.sources.feeds import Source, read_raw_table
-from haulhouse.sources.tables import PartitionedTable, VersionedTable
+from haulhouse.sources.tables import PartitionedTable, VersionedTable, no_rows
+
+MANIFEST = "_manifest.json"
 
 _BY_RUN = ("source_system", "run_id")
 _BY_BATCH = (*_BY_RUN, "batch_id")
@@ -41,19 +47,64 @@ class Lakehouse:
     def landed(self, source: Source) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.landing_dir}/{source.name}", ("run_id",), allow_new_columns=True)
 
-    def bronze(self, source: Source, allow_new_columns: bool = False) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.bronze_dir}/{source.name}", _BY_BATCH, allow_new_columns)
+    def bronze(self, source: Source) -> PartitionedTable:
+        """Where `jobs.bronze` appends a source's batches. Read them with `read_bronze`, which follows compactions."""
+        return PartitionedTable(self.spark, f"{self.bronze_dir}/{source.name}", _BY_BATCH, allow_new_columns=True)
 
     def read_bronze(self, source: Source, run: Run) -> DataFrame:
         """All rows of a source that the run may see, with their `ingestion_timestamp`."""
-        table = self.bronze(source)
-        parts = [read_raw_table(self.spark, self.history_dir, source.raw_table)] if self.history_dir else []
-        if table.exists() or not parts:
-            parts.append(table.read().drop(*table.partition_by))
-        rows = union_all(parts)
-        if run.ingested_through is None:
-            return rows
-        return rows.where(F.col("ingestion_timestamp") <= time_literal(run.ingested_through))
+        return self.read_extent(source, self.bronze_extent(source, run))
+
+    def bronze_extent(self, source: Source, run: Run) -> Extent:
+        """What the run may see of a source just now. A batch counts once it is in the audit log."""
+        entries = folders.matching(self.spark, f"{self.audit_log.folder(source_system=source.name)}/*/batch_id=*")
+        if not entries and not self.history_dir:
+            raise FileNotFoundError(f"{self.bronze(source).path} has not been written")
+        batches = frozenset("/".join(entry.split("/")[-2:]) for entry in entries)
+        return Extent(batches, self.history_dir, run.ingested_through)
+
+    def read_extent(self, source: Source, extent: Extent, beyond: Extent | None = None) -> DataFrame:
+        """The rows of an extent, or only those that an earlier one, which it includes, does not have."""
+        ingested = F.col("ingestion_timestamp")
+        if beyond is None:
+            rows = self._source_rows(source, extent)
+        else:
+            rows = self._source_rows(source, Extent(extent.batches - beyond.batches))
+            if beyond.ingested_through != extent.ingested_through:
+                hidden_then = self._source_rows(source, beyond).where(ingested > time_literal(beyond.ingested_through))
+                rows = union_all([rows, hidden_then])
+        return rows.where(ingested <= time_literal(extent.ingested_through)) if extent.ingested_through else rows
+
+    def read_batches(self, source: Source, batches: Set[str]) -> DataFrame:
+        """The rows of some batches with their audit columns, each from its own files or from merged ones."""
+        table, merged = self.bronze(source), self.merged_batches(source)
+        own = table.folder(source_system=source.name)
+        rows = table.read_folders([f"{own}/{batch}" for batch in batches - merged.keys()])
+        if places := {merged[batch] for batch in batches & merged.keys()}:
+            others = [batch for batch, place in merged.items() if place in places and batch not in batches]
+            is_other = F.format_string("run_id=%s/batch_id=%s", "run_id", "batch_id").isin(others)
+            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(*places).where(~is_other))
+        return rows
+
+    def merged_dir(self, source: Source) -> str:
+        return f"{self.bronze_dir}/merged/{source.name}"
+
+    def merged_batches(self, source: Source) -> dict[str, str]:
+        """For each batch that `jobs.compaction` has merged, the folder that holds it now."""
+        return {
+            batch: file.replace(MANIFEST, month)
+            for file in sorted(folders.matching(self.spark, f"{self.merged_dir(source)}/*/{MANIFEST}"))
+            for month, batches in json.loads(folders.read_text(self.spark, file)).items()
+            for batch in batches
+        }
+
+    def _source_rows(self, source: Source, extent: Extent) -> DataFrame:
+        """The declared columns in their order, by which ties are broken, and then any that came later."""
+        if extent.history_dir:
+            rows = read_raw_table(self.spark, extent.history_dir, source.raw_table)
+        else:
+            rows = no_rows(self.spark, source.raw_schema)
+        return union_all([rows, self.read_batches(source, extent.batches).drop(*_BY_BATCH)]) if extent.batches else rows
 
     def silver(self, name: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.silver_dir}/{name}", ("load_date",), allow_new_columns=True)
@@ -63,7 +114,7 @@ class Lakehouse:
         return VersionedTable(self.spark, f"{self.silver_dir}/{name}")
 
     def fact(self, name: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.gold_dir}/{name}", ("load_date",))
+        return PartitionedTable(self.spark, f"{self.gold_dir}/{name}", ("load_date",), allow_new_columns=True)
 
     def gold(self, name: str) -> VersionedTable:
         """A Gold dimension or KPI table."""

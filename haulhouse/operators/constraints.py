@@ -36,9 +36,12 @@ class Field:
             rules["max_length"] = F.length(self.name) > self.max_length
         return rules
 
+    def unfit(self) -> Column:
+        return F.isnotnull(self.name) & F.isnull(self.stored())
+
     def violated(self) -> Column:
         """Whether the value breaks a constraint or does not fit the declared type."""
-        broken = F.isnotnull(self.name) & F.isnull(self.stored())
+        broken = self.unfit()
         for rule in self.rules().values():
             broken = broken | rule
         return broken
@@ -56,15 +59,21 @@ def conform(rows: DataFrame, definition: TableDefinition) -> DataFrame:
     """Give rows their declared columns plus `violations`, which is empty text for a passing row.
 
     `violations` lists the offending columns, then `primary_key` if another row has the same key.
-    No row is dropped and no text is cut short.
+    No row is dropped and no text is cut short. A value that does not fit its type is null in its
+    column, and is kept as text in the map `unfit_values`.
     """
     findings = [F.when(field.violated(), field.name) for field in definition.fields]
     if definition.primary_key:
         rows = lookup(rows, repeated_keys(rows, definition.primary_key), definition.primary_key)
         findings.append(F.when(F.isnotnull("key_rows"), "primary_key"))
+    unfit = [
+        F.when(field.unfit(), F.struct(F.lit(field.name), F.col(field.name).cast("string").alias("offered")))
+        for field in definition.fields
+    ]
     return rows.select(
         *(field.stored().alias(field.name) for field in definition.fields),
         F.concat_ws(",", *findings).alias("violations"),
+        F.map_from_entries(F.array_compact(F.array(*unfit))).alias("unfit_values"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.operators.joins import lookup
+from haulhouse.operators.joins import broadcast_if_small, lookup, union_all
 from haulhouse.operators.lineage import discard, materialise, materialise_and_measure
 
 
@@ -13,26 +13,35 @@ def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
     origins: `origin`, each once. edges: `source`, `target` and a `cost` of 0 or more, each pair once.
     Returns `origin`, `node`, `cost` and `hops`, the fewest edges among the cheapest paths.
 
-    This is Bellman-Ford for all origins at once; each pass extends only the paths that the pass
-    before has improved.
+    This is Bellman-Ford for all origins at once. A pass extends only the paths that the pass before has
+    improved, compares them with the known paths to the same nodes, and writes only its own improvements.
+    Once those are few, the known paths are only scanned and no longer shuffled.
     """
     steps = materialise(edges.selectExpr("source AS node", "target", "cost AS step"))
+    most_edges = steps.groupBy("node").count().agg(F.max("count")).first()[0] or 0
+    pair = ["origin", "node"]
 
     def extend(paths: DataFrame) -> DataFrame:
         longer = lookup(paths, steps, "node", "inner").where("target <> origin")
-        return longer.selectExpr(
-            "origin", "target AS node", "cost + step AS cost", "hops + 1 AS hops", "true AS improved"
-        )
+        return longer.selectExpr("origin", "target AS node", "cost + step AS cost", "hops + 1 AS hops")
 
-    paths = extend(origins.selectExpr("origin", "origin AS node", "0L AS cost", "0 AS hops"))
+    def cheapest(paths: DataFrame, *tie_breaks: str) -> DataFrame:
+        best = F.min(F.struct("cost", "hops", *tie_breaks)).alias("path")
+        return paths.groupBy(*pair).agg(best).select(*pair, "path.*")
+
+    improvements, passes = extend(origins.selectExpr("origin", "origin AS node", "0L AS cost", "0 AS hops")), []
     while True:
-        best, improved = materialise_and_measure(paths, F.count_if("improved"))
-        if not improved:
-            return best.drop("improved")
+        improved, count = materialise_and_measure(improvements, F.count("*"))
+        passes.append(improved)
+        if not count:
+            discard(steps)
+            return cheapest(union_all(passes))
+        offers = extend(improved)
+        reached = broadcast_if_small(offers.select(F.xxhash64(*pair).alias("reached")), count * most_edges)
+        known = union_all(passes).join(reached, F.xxhash64(*pair) == F.col("reached"), "left_semi")
         # False sorts before true, so a known path beats a new one that is only as good.
-        rivals = best.withColumn("improved", F.lit(False)).unionByName(extend(best.where("improved")))
-        winners = rivals.groupBy("origin", "node").agg(F.min(F.struct("cost", "hops", "improved")).alias("path"))
-        paths = winners.select("origin", "node", "path.*")
+        rivals = known.withColumn("is_new", F.lit(False)).unionByName(offers.withColumn("is_new", F.lit(True)))
+        improvements = cheapest(rivals, "is_new").where("is_new").drop("is_new")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.operators.joins import restated, union_all
+from haulhouse.operators.joins import broadcast_if_small, restated, union_all
 from haulhouse.operators.latest import latest_per_key
+from haulhouse.operators.lineage import materialise_and_measure
+from haulhouse.operators.upserts import split_touched
 
 # What counts when several entries fall on one day, weakest first.
 _CLOSURE, _STORED, _OBSERVED = range(3)
@@ -76,6 +78,19 @@ def merge_versions(
     return keyed.select(dimension.columns)
 
 
+def merge_touched_versions(dimension: Type2, observed: DataFrame, stored: DataFrame) -> DataFrame:
+    """`merge_versions` for a few observed keys: the versions of all other keys pass through unshuffled.
+
+    Only the new surrogate keys are checked against theirs. In the rare case of a clash, all keys are merged.
+    """
+    touched, untouched = split_touched(stored, observed, [dimension.key])
+    merged, count = materialise_and_measure(merge_versions(dimension, observed, touched), F.count("*"))
+    issued = broadcast_if_small(merged.select(dimension.surrogate_key), count)
+    if untouched.join(issued, dimension.surrogate_key, "left_semi").isEmpty():
+        return merged.unionByName(untouched)
+    return merge_versions(dimension, observed, stored)
+
+
 def with_surrogate_key(rows: DataFrame, name: str, identity: list[str]) -> DataFrame:
     """Fill the key column `name` with a hash of the `identity` columns, keeping keys already set.
 

@@ -21,6 +21,22 @@ def order_status(orders: DataFrame, by: str = "warehouse_id") -> DataFrame:
     )
 
 
+def operations(fact_orders: DataFrame, at_risk: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Orders and alerts per known warehouse and status. `new_alerts` were not on the list before this one."""
+    alerts = at_risk.selectExpr("order_id", "first_listed_at = at_risk_logged_at AS is_new")
+    listed = F.isnotnull("is_new")
+    groups = lookup(fact_orders, alerts, "order_id").groupBy("warehouse_id", "order_status_std")
+    figures = groups.agg(
+        F.count("*").alias("order_count"),
+        F.count("is_new").alias("at_risk_count"),
+        F.count_if("is_new").alias("new_alerts"),
+        F.sum(F.when(listed, F.col("order_value"))).alias("at_risk_value"),
+        F.min(F.when(listed, F.col("order_placed_at"))).alias("oldest_at_risk"),
+    )
+    named = lookup(figures, warehouses.select("warehouse_id", "warehouse_name"), "warehouse_id")
+    return named.select(*figures.columns[:2], "warehouse_name", *figures.columns[2:])
+
+
 def stock_movement(periods: DataFrame, warehouses: DataFrame, last_day: date) -> DataFrame:
     """Daily stock level, low-stock count and units in and out per warehouse.
 

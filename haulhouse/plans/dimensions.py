@@ -12,6 +12,7 @@ from haulhouse.operators.graphs import connected_components
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.latest import latest_per_key
 from haulhouse.operators.versions import Type2, merge_versions, with_surrogate_key
+from haulhouse.sources.feeds import CARRIERS
 
 
 @dataclass(frozen=True)
@@ -71,9 +72,16 @@ def latest_copy(carrier_master: DataFrame) -> DataFrame:
 
 def carriers(carrier_master: DataFrame, load_date: date) -> DataFrame:
     """Each carrier's last known state, without history (Type 1)."""
-    return latest_per_key(carrier_master, ["carrier_id"], ["ingestion_timestamp"]).select(
-        "carrier_id", "carrier_name", "carrier_type", "region", "contact_email", F.lit(load_date).alias("last_updated")
-    )
+    latest = latest_per_key(carrier_master, ["carrier_id"], ["ingestion_timestamp"])
+    return latest.select(*CARRIERS.schema.names, F.lit(load_date).alias("last_updated"))
+
+
+def with_segments(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Give each customer's current version the `customer_segment` of their latest order that names one."""
+    named = orders.select("customer_id", "event_timestamp", "customer_segment").dropna(subset="customer_segment")
+    latest = latest_per_key(named, ["customer_id"], ["event_timestamp", "customer_segment"]).drop("event_timestamp")
+    segment = F.expr("if(is_current, customer_segment, NULL) AS customer_segment")
+    return lookup(customers, latest, "customer_id").select(*customers.columns, segment)
 
 
 def warehouses(warehouse_master: DataFrame) -> DataFrame:

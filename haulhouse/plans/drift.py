@@ -114,7 +114,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 def order_fields(pages: DataFrame) -> DataFrame:
     """Each field and JSON type in the raw order records, and whether the declared schema lacks the field."""
     fields = (
-        order_pages.record_fields(pages)
+        order_pages.record_fields(order_pages.parse(pages))
         .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("record_count"),

@@ -1,7 +1,6 @@
 """The three facts. A lookup never drops or multiplies rows: an unmatched id leaves a null key."""
 
 from collections.abc import Mapping
-from datetime import date
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +9,17 @@ from pyspark.sql import functions as F
 from haulhouse.functions.times import date_key
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.versions import current_versions, join_version_on
-from haulhouse.plans.inventory import PAIR
+from haulhouse.plans.inventory import MOVEMENTS, PAIR
 from haulhouse.plans.orders import order_value
 
 # For each id column whose lookup is to be salted, the condition that marks its hot values.
 HotIds = Mapping[str, Column | None]
 _NONE_HOT: HotIds = MappingProxyType({})
 
+# What the facts hold beside their keys and measures. `source_warehouse_id` is the id even where it is unknown.
+ORDER_DETAILS = ("order_placed_at", "source_warehouse_id", "promo_code")
+SHIPMENT_DETAILS = ("carrier_zone", "origin", "destination")
+
 _PARTY_COLUMNS = ("customer_sk", "product_sk", "customer_id", "product_id")
 
 
@@ -39,8 +42,9 @@ def with_party_keys(orders: DataFrame, customers: DataFrame, products: DataFrame
 def fact_orders(
     orders: DataFrame, customers: DataFrame, products: DataFrame, warehouses: DataFrame, hot: HotIds = _NONE_HOT
 ) -> DataFrame:
-    """One row per order with its dimension keys, value, status and SLA flag."""
-    keyed = _with_key(with_party_keys(order_measures(orders), customers, products, hot), warehouses, "warehouse", hot)
+    """One row per order with its dimension keys, value, status and SLA flag, and the `ORDER_DETAILS` that it has."""
+    measured = order_measures(orders).withColumn("source_warehouse_id", F.col("warehouse_id"))
+    keyed = _with_key(with_party_keys(measured, customers, products, hot), warehouses, "warehouse", hot)
     return keyed.select(
         "order_id",
         "customer_sk",
@@ -56,16 +60,18 @@ def fact_orders(
         "order_status_std",
         "sla_breach_flag",
         "load_date",
+        *(name for name in ORDER_DETAILS if name in measured.columns),
     )
 
 
 def with_order_keys(events: DataFrame, keyed_orders: DataFrame, hot: HotIds = _NONE_HOT) -> DataFrame:
-    """Scans name no customer or product, so those keys come from the scan's order."""
-    return lookup(events, keyed_orders.select("order_id", *_PARTY_COLUMNS), "order_id", hot=hot.get("order_id"))
+    """The customer and product keys of a scan are those of its order."""
+    parties = keyed_orders.select("order_id", *_PARTY_COLUMNS)
+    return lookup(events.drop(*_PARTY_COLUMNS), parties, "order_id", hot=hot.get("order_id"))
 
 
 def fact_shipments(events: DataFrame, keyed_orders: DataFrame, hot: HotIds = _NONE_HOT) -> DataFrame:
-    """One row per scan with its carrier, customer, product and date keys."""
+    """One row per scan with its carrier, customer, product and date keys, and its `SHIPMENT_DETAILS`."""
     return with_order_keys(shipment_measures(events), keyed_orders, hot).select(
         "shipment_id",
         "order_id",
@@ -82,11 +88,12 @@ def fact_shipments(events: DataFrame, keyed_orders: DataFrame, hot: HotIds = _NO
         "transit_days",
         "sla_breached",
         "load_date",
+        *SHIPMENT_DETAILS,
     )
 
 
-def fact_inventory(stock: DataFrame, products: DataFrame, warehouses: DataFrame, load_date: date) -> DataFrame:
-    """One day's full stock snapshot. Unmatched rows keep their source ids, which identify them."""
+def fact_inventory(stock: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Full stock snapshots, each loaded on the day after. Unmatched rows keep their source ids, which identify them."""
     with_product = lookup(stock, current_versions(products, "product_id", "product_sk"), "product_id")
     return lookup(with_product, warehouses.select("warehouse_id", "warehouse_sk"), "warehouse_id").select(
         *PAIR,
@@ -100,10 +107,18 @@ def fact_inventory(stock: DataFrame, products: DataFrame, warehouses: DataFrame,
         F.expr("bigint(units_received) - units_dispatched AS net_movement"),
         F.expr("bigint(stock_on_hand) - reorder_threshold AS stock_vs_threshold"),
         "below_reorder",
-        F.lit(load_date).alias("load_date"),
+        F.date_add("stock_date", 1).alias("load_date"),
     )
 
 
+def with_stock_row_state(fact: DataFrame, earlier_fact: DataFrame) -> DataFrame:
+    """Add whether each row of the stock fact was ADDED, RESTATED or KEPT since an earlier state of it."""
+    key, figures = [*PAIR, "date_key"], F.struct("stock_on_hand", "reorder_threshold", *MOVEMENTS)
+    compared = fact.join(earlier_fact.select(*key, figures.alias("earlier")), key, "left")
+    state = F.when(F.isnull("earlier"), "ADDED").when(F.col("earlier") == figures, "KEPT").otherwise("RESTATED")
+    return compared.select(*fact.columns, state.alias("row_state"))
+
+
 def orders_as_placed(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each order with the customer and product versions of the day it was placed, and its discount."""
     dated = orders.withColumn("order_date", F.to_date("order_placed_at"))
@@ -124,5 +139,5 @@ def orders_as_placed(orders: DataFrame, customers: DataFrame, products: DataFram
 def _with_key(rows: DataFrame, dimension: DataFrame, entity: str, hot: HotIds) -> DataFrame:
     """Add the entity's key. Its id then shows what the key points to, and is null with it."""
     natural, surrogate = f"{entity}_id", f"{entity}_sk"
-    keyed = lookup(rows, dimension.select(natural, surrogate), natural, hot=hot.get(natural))
+    keyed = lookup(rows.drop(surrogate), dimension.select(natural, surrogate), natural, hot=hot.get(natural))
     return keyed.withColumn(natural, F.when(F.isnotnull(surrogate), F.col(natural)))

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulhouse.functions.numbers import percent
+from haulhouse.operators.joins import union_all
 from haulhouse.operators.latest import latest_per_key
+from haulhouse.operators.upserts import split_touched
 
 PAIR = ["product_id", "warehouse_id"]
 MOVEMENTS = ["units_received", "units_dispatched"]
@@ -26,8 +28,7 @@ def below_reorder() -> Column:
 
 def daily_reports(extracts: DataFrame) -> DataFrame:
     """The latest version of each pair's report for each day. A missing movement is 0."""
-    latest = latest_per_key(extracts, [*PAIR, "snapshot_date"], VERSION_ORDER)
-    return latest.drop(*VERSION_ORDER).fillna(0, MOVEMENTS)
+    return latest_per_key(extracts, [*PAIR, "snapshot_date"], VERSION_ORDER).fillna(0, MOVEMENTS)
 
 
 def movements(extracts: DataFrame, load_date: date) -> DataFrame:
@@ -44,6 +45,13 @@ def movements(extracts: DataFrame, load_date: date) -> DataFrame:
     )
 
 
+def updated_movements(stored: DataFrame, arrived: DataFrame, load_date: date) -> DataFrame:
+    """The `movements` of all extracts, from earlier movements and the extracts that have arrived since."""
+    touched, untouched = split_touched(stored, arrived, PAIR)
+    reworked = movements(union_all([arrived, touched]).select(arrived.columns), load_date)
+    return union_all([reworked, untouched.withColumn("load_date", F.lit(load_date))])
+
+
 def count_accuracy(movements: DataFrame) -> DataFrame:
     """Per warehouse and month, how often the counted stock agreed with the books, and the units lost or found.
 
@@ -70,8 +78,7 @@ def stock_on(reports: DataFrame, day: date) -> DataFrame:
 
     Takes daily reports or raw extracts, whose versions it settles in the same step.
     """
-    precedence = ["snapshot_date", *(name for name in VERSION_ORDER if name in reports.columns)]
-    latest = latest_per_key(reports.where(F.col("snapshot_date") <= day), PAIR, precedence)
+    latest = latest_per_key(reports.where(F.col("snapshot_date") <= day), PAIR, ["snapshot_date", *VERSION_ORDER])
     return _as_snapshot(latest.fillna(0, MOVEMENTS).withColumn("stock_date", F.lit(day)))
 
 
@@ -94,9 +101,10 @@ def stock_periods(reports: DataFrame, first_day: date, last_day: date) -> DataFr
     return periods.withColumn("days", F.datediff("last_day", "first_day") + 1).where("days > 0")
 
 
-def snapshot_history(periods: DataFrame) -> DataFrame:
-    """A full snapshot for every day of the periods."""
-    return _as_snapshot(periods.withColumn("stock_date", F.explode(F.sequence("first_day", "last_day"))))
+def snapshot_history(periods: DataFrame, since: date = date.min) -> DataFrame:
+    """A full snapshot for every day of the periods, from `since` on."""
+    days = F.sequence(F.greatest("first_day", F.lit(since)), "last_day")
+    return _as_snapshot(periods.where(F.col("last_day") >= since).withColumn("stock_date", F.explode(days)))
 
 
 def low_stock_spells(periods: DataFrame, last_day: date) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.codes import OPEN_STATUSES, ORDER_STATUSES, standard_code
 from haulhouse.functions.times import hours_between, parse_time, time_literal
+from haulhouse.operators.joins import union_all
 from haulhouse.operators.latest import latest_per_key
+from haulhouse.operators.upserts import split_touched
 from haulhouse.run import DAILY_RUN_TIME, Run
 
 # An order that is still open this long after it was placed is at risk.
@@ -17,6 +19,9 @@ ORDER_SLA = timedelta(hours=48)
 # An event without one of these cannot be used. Empty text counts as present.
 MANDATORY_FIELDS = ("order_id", "customer_id", "product_id", "order_placed_at", "order_status", "warehouse_id")
 
+# The time columns that arrive as text, and where a snapshot keeps that text, which takes part in breaking ties.
+TIME_TEXTS = {"order_placed_at": "order_placed_text", "expected_delivery": "expected_delivery_text"}
+
 
 def is_valid() -> Column:
     """Whether a raw event has all mandatory fields."""
@@ -46,11 +51,10 @@ def precedence(columns: Sequence[str]) -> list[str]:
 
 
 def standardise(events: DataFrame) -> DataFrame:
-    """Read the time text as UTC and add `order_status_std` after the raw status."""
+    """Read the time text as UTC, keeping the text beside it, and add `order_status_std` after the raw status."""
     columns: list[Column | str] = []
     for name in events.columns:
-        is_time_text = name in ("order_placed_at", "expected_delivery")
-        columns.append(parse_time(name).alias(name) if is_time_text else name)
+        columns += [parse_time(name).alias(name), F.col(name).alias(TIME_TEXTS[name])] if name in TIME_TEXTS else [name]
         if name == "order_status":
             columns.append(standard_code(name, ORDER_STATUSES).alias("order_status_std"))
     return events.select(columns)
@@ -62,9 +66,15 @@ def snapshot(events: DataFrame, run: Run, sla: timedelta = ORDER_SLA) -> DataFra
     Columns beyond the known ones are carried along.
     """
     latest = latest_per_key(events.where(is_valid()), ["order_id"], precedence(events.columns))
-    return standardise(latest).withColumns(
-        {"sla_breach_flag": _breaches_sla(time_literal(run.clock), sla), "load_date": F.lit(run.load_date)}
-    )
+    return _judged(standardise(latest), run, sla)
+
+
+def updated_snapshot(stored: DataFrame, arrived: DataFrame, run: Run, sla: timedelta = ORDER_SLA) -> DataFrame:
+    """The `snapshot` of all events, from an earlier snapshot and the events that have arrived since."""
+    touched, untouched = split_touched(stored, arrived, ["order_id"])
+    as_received = touched.withColumns({name: F.col(text) for name, text in TIME_TEXTS.items()})
+    contest = union_all([arrived, as_received]).select(arrived.columns)
+    return union_all([snapshot(contest, run, sla), _judged(untouched, run, sla)])
 
 
 def at_risk(orders: DataFrame, clock: datetime) -> DataFrame:
@@ -134,6 +144,11 @@ def morning_snapshots(events: DataFrame, first_day: date, last_day: date) -> Dat
     )
 
 
+def _judged(orders: DataFrame, run: Run, sla: timedelta) -> DataFrame:
+    breach = _breaches_sla(time_literal(run.clock), sla)
+    return orders.withColumns({"sla_breach_flag": breach, "load_date": F.lit(run.load_date)})
+
+
 def _breaches_sla(clock: Column, sla: timedelta) -> Column:
     overdue = F.col("order_status_std").isin(*OPEN_STATUSES) & (F.col("order_placed_at") < clock - F.lit(sla))
     return F.coalesce(overdue, F.lit(False))

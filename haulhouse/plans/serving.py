@@ -112,7 +112,7 @@ DEFINITIONS = {
         _code("carrier_id"),
         _text("carrier_name", 200),
         _text("region", 100),
-        *_required("int", "total_deliveries", "on_time_deliveries"),
+        *_required("bigint", "total_deliveries", "on_time_deliveries"),
         Field("avg_transit_days", "decimal(8,2)"),
         *_required("decimal(5,2)", "sla_compliance_rate"),
     ),
@@ -121,20 +121,30 @@ DEFINITIONS = {
         _text("carrier_name", 200),
         *_required("decimal(5,2)", "avg_on_time_rate"),
         Field("avg_transit_days", "decimal(8,2)"),
-        *_required("int", "total_deliveries", "performance_rank"),
+        *_required("bigint", "total_deliveries"),
+        *_required("int", "performance_rank"),
     ),
     "kpi_warehouse_stock": _table(
         _text("warehouse_name", 200, required=True),
         _text("region", 100, required=True),
         _text("category", 100, required=True),
-        *_required("int", "total_stock", "total_threshold", "sku_below_reorder"),
+        *_required("bigint", "total_stock", "total_threshold", "sku_below_reorder"),
     ),
     "kpi_fulfilment_rate": _table(
         *_required("int", "year", "month"),
         _text("region", 100, required=True),
-        *_required("int", "total_orders", "fulfilled_orders"),
-        *_required("decimal(16,2)", "total_order_value"),
+        *_required("bigint", "total_orders", "fulfilled_orders"),
+        *_required("decimal(31,2)", "total_order_value"),
         *_required("decimal(5,2)", "fulfilment_rate"),
-        *_required("decimal(16,2)", "revenue_at_risk"),
+        *_required("decimal(31,2)", "revenue_at_risk"),
     ),
 }
+
+# The dimension that each key of a fact points to.
+REFERENCES = {
+    "customer_sk": "dim_customer",
+    "product_sk": "dim_product",
+    "warehouse_sk": "dim_warehouse",
+    "carrier_id": "dim_carrier",
+    "date_key": "dim_date",
+}

@@ -5,10 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.codes import SCAN_TYPES, standard_code
+from haulhouse.functions.codes import SCAN_TYPES, standard_code, text_map
 from haulhouse.functions.times import days_between, parse_time, time_literal
-from haulhouse.operators.joins import lookup
+from haulhouse.operators.joins import lookup, union_all
 from haulhouse.operators.latest import sort_prefix
+from haulhouse.operators.skew import hot_keys
+from haulhouse.operators.upserts import split_touched
 
 # A shipment that takes more days than this from pickup to delivery breaches the SLA.
 SHIPMENT_SLA_DAYS = 5
@@ -30,6 +32,11 @@ EVENT_COLUMNS = (
     "load_date",
 )
 
+# A shipment's ends are the locations of its first scans of these types.
+ENDS = {"origin": "PICKED_UP", "destination": "DELIVERED"}
+
+_CARRIER_DETAILS = ("carrier_name", "carrier_type", "region")
+
 
 def parse_scans(tracking: DataFrame) -> DataFrame:
     """Every raw row with its standard type as `event_type_std` and its time text read as UTC."""
@@ -66,11 +73,8 @@ def with_transit(spans: DataFrame, sla_days: float = SHIPMENT_SLA_DAYS) -> DataF
 
 
 def timed_scans(tracking: DataFrame, sla_days: float = SHIPMENT_SLA_DAYS, hot: Column | None = None) -> DataFrame:
-    """Every parsed scan with its shipment's pickup, delivery, transit days and SLA flag."""
-    scans = parse_scans(tracking)
-    # Aggregating and joining back, unlike a window, never puts all scans of a shipment in one task.
-    spans = scans.where(decides_transit()).groupBy("shipment_id").agg(*span_aggregates()).drop("last_scan_ts")
-    return with_transit(lookup(scans, spans, "shipment_id", hot=hot), sla_days)
+    """Every parsed scan with its shipment's pickup, delivery, origin, destination, transit days and SLA flag."""
+    return _with_spans(parse_scans(tracking), sla_days, hot)
 
 
 def events(
@@ -80,29 +84,41 @@ def events(
     sla_days: float = SHIPMENT_SLA_DAYS,
     hot: Column | None = None,
 ) -> DataFrame:
-    """One clean row per scan, with its carrier's details and its shipment's transit time.
+    """One clean row per scan, with its carrier's details and its shipment's transit time and ends.
 
     `region` is the carrier's. Further source columns, such as `carrier_zone`, follow the known ones.
     `hot` marks the shipments whose scans are to be spread over tasks.
     """
-    details = carriers.select("carrier_id", "carrier_name", "carrier_type", "region")
-    enriched = lookup(timed_scans(tracking, sla_days, hot), details, "carrier_id")
-    used = {*EVENT_COLUMNS, "event_type", "ingestion_timestamp"}
-    further = [name for name in tracking.columns if name not in used]
-    return enriched.withColumn("load_date", F.lit(load_date)).select(*EVENT_COLUMNS, *further)
+    return _as_events(timed_scans(tracking, sla_days, hot), carriers, load_date)
+
+
+def updated_events(
+    stored: DataFrame, arrived: DataFrame, carriers: DataFrame, load_date: date, sla_days: float = SHIPMENT_SLA_DAYS
+) -> DataFrame:
+    """The `events` of all scans, from earlier events and the scans that have arrived since."""
+    touched, untouched = split_touched(stored.drop(*_CARRIER_DETAILS), arrived, ["shipment_id"])
+    new_scans = parse_scans(arrived)
+    scans = union_all([new_scans, as_scans(touched)]).select(new_scans.columns)
+    retimed = _with_spans(scans, sla_days, hot_keys(scans, ["shipment_id"]))
+    return _as_events(union_all([retimed, untouched]), carriers, load_date)
+
+
+def as_scans(stored_events: DataFrame) -> DataFrame:
+    """Stored events as parsed scans again, each with a raw code of its standard type."""
+    raw_codes = text_map({standard: codes[0] for standard, codes in SCAN_TYPES.items()})
+    return stored_events.withColumn("event_type", F.try_element_at(raw_codes, "event_type_std"))
 
 
 def milestones(tracking: DataFrame) -> DataFrame:
     """One row per shipment: its order, carrier, zone, origin, destination, times and failed attempts."""
-    scans = parse_scans(tracking.where("shipment_id IS NOT NULL")).withColumns(
-        {
-            "origin": F.when(is_scan("PICKED_UP"), F.col("location")),
-            "destination": F.when(is_scan("DELIVERED"), F.col("location")),
-            "_sort_prefix": sort_prefix("shipment_id"),
-        }
-    )
-    shipment = ["_sort_prefix", "shipment_id"]
-    firsts = map(_first_value, ("order_id", "carrier_id", "carrier_zone", "origin", "destination"))
+    return fold_scans(parse_scans(tracking))
+
+
+def fold_scans(parsed_scans: DataFrame) -> DataFrame:
+    """The `milestones` of scans that are parsed already."""
+    scans = _with_ends(parsed_scans.where("shipment_id IS NOT NULL")).withColumn("_prefix", sort_prefix("shipment_id"))
+    shipment = ["_prefix", "shipment_id"]
+    firsts = map(_first_value, ("order_id", "carrier_id", "carrier_zone", *ENDS))
     folded = scans.groupBy(*shipment).agg(*firsts, *span_aggregates())
     # Counted apart, because a distinct count would send every scan through a second shuffle.
     failures = (
@@ -110,7 +126,7 @@ def milestones(tracking: DataFrame) -> DataFrame:
         .groupBy(*shipment)
         .agg(F.count_distinct("event_timestamp").cast("int").alias("failed_attempts"))
     )
-    return with_transit(folded.join(failures, shipment, "left").drop("_sort_prefix").fillna(0, ["failed_attempts"]))
+    return with_transit(folded.join(failures, shipment, "left").drop("_prefix").fillna(0, ["failed_attempts"]))
 
 
 def completed(shipments: DataFrame) -> DataFrame:
@@ -137,6 +153,23 @@ def overdue(shipments: DataFrame, carriers: DataFrame, clock: datetime) -> DataF
     )
 
 
+def _with_spans(scans: DataFrame, sla_days: float, hot: Column | None) -> DataFrame:
+    # Aggregating and joining back, unlike a window, never puts all scans of a shipment in one task.
+    per_shipment = _with_ends(scans.where(decides_transit())).groupBy("shipment_id")
+    spans = per_shipment.agg(*span_aggregates(), *map(_first_value, ENDS)).drop("last_scan_ts")
+    return with_transit(lookup(scans, spans, "shipment_id", hot=hot), sla_days)
+
+
+def _with_ends(scans: DataFrame) -> DataFrame:
+    return scans.withColumns({name: F.when(is_scan(kind), F.col("location")) for name, kind in ENDS.items()})
+
+
+def _as_events(timed: DataFrame, carriers: DataFrame, load_date: date) -> DataFrame:
+    enriched = lookup(timed, carriers.select("carrier_id", *_CARRIER_DETAILS), "carrier_id")
+    further = timed.drop(*EVENT_COLUMNS, *ENDS, "event_type", "ingestion_timestamp").columns
+    return enriched.withColumn("load_date", F.lit(load_date)).select(*EVENT_COLUMNS, *ENDS, *further)
+
+
 def _first_value(name: str) -> Column:
     """A column's value on the earliest scan that has one. Untimed scans come last; ties go to the smallest."""
     earliest = f"min(struct(event_timestamp IS NULL, event_timestamp, {name})) FILTER (WHERE {name} IS NOT NULL)"

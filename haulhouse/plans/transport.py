@@ -67,9 +67,8 @@ def network_legs(tracking: DataFrame) -> DataFrame:
         F.col("location").alias("to_location"),
         seconds_between("previous.event_timestamp", "event_timestamp").alias("seconds"),
     )
-    return summarise_with_percentiles(
-        legs, ["from_location", "to_location"], "seconds", {"median_seconds": 50}, {"legs": F.count("*")}
-    )
+    leg, median, totals = ["from_location", "to_location"], {"median_seconds": 50}, {"legs": F.count("*")}
+    return summarise_with_percentiles(materialise(legs), leg, "seconds", median, totals, band_width=SECONDS_PER_HOUR)
 
 
 def fastest_routes(tracking: DataFrame, min_traffic: int = 3) -> DataFrame:

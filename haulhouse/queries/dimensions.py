@@ -33,7 +33,7 @@ def scd1_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's latest state."""
     lake = Datasets(spark, data_dir).lakehouse()
     dimension_jobs.load_carriers(lake, LAST_RUN)
-    return lake.dimension("dim_carrier").read()
+    return lake.dimension("dim_carrier").read().drop("contact_phone")
 
 
 def dim_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The facts and KPI tables of the star schema, and their publication."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulhouse.jobs import gold, publish, sla_refresh
+from haulhouse.jobs import gold, publish, silver, sla_refresh, stock_history
 from haulhouse.lakehouse import Lakehouse
+from haulhouse.operators.lineage import materialise
 from haulhouse.plans import dimensions, facts, kpis
 from haulhouse.queries.datasets import LAST_RUN, Datasets
 from haulhouse.run import Run
@@ -15,14 +16,14 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order with its dimension keys, value, status and SLA flag."""
     lake = Datasets(spark, data_dir).lakehouse("silver_orders", "dim_customer", "dim_product", "dim_warehouse")
     gold.load_fact_orders(lake, LAST_RUN)
-    return gold.read(lake, "fact_orders")
+    return gold.read(lake, "fact_orders").drop(*facts.ORDER_DETAILS)
 
 
 def fact_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per scan with its carrier, customer, product and date keys, transit days and SLA flag."""
     lake = Datasets(spark, data_dir).lakehouse("silver_shipments", "silver_orders", "dim_customer", "dim_product")
     gold.load_fact_shipments(lake, LAST_RUN)
-    return gold.read(lake, "fact_shipments")
+    return gold.read(lake, "fact_shipments").drop(*facts.SHIPMENT_DETAILS)
 
 
 def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,19 @@ def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read(lake, "fact_inventory")
 
 
+def gold_stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock fact of every day after a week without runs, telling the rows that the last run added or restated."""
+    lake = Datasets(spark, data_dir).lakehouse("dim_product", "dim_warehouse")
+
+    def history_after(run: Run) -> DataFrame:
+        silver.write_inventory(lake, run)
+        stock_history.maintain(lake, run)
+        return gold.register_views(lake, names=["fact_inventory"])["fact_inventory"]
+
+    before = materialise(history_after(Run.morning_of(LAST_RUN.load_date - timedelta(weeks=1))))
+    return facts.with_stock_row_state(history_after(LAST_RUN), before)
+
+
 def fact_orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the customer and product attributes that held on the day it was placed."""
     data = Datasets(spark, data_dir)
@@ -116,7 +130,7 @@ def publish_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all twelve Gold tables, and count each one's rows by the constraints they break, if any."""
+    """Publish all twelve Gold tables, and count their rows by the constraints they break and the keys that dangle."""
     lake = loaded_star(spark, data_dir)
     publish.publish_all(lake)
     return publish.outcome(lake)

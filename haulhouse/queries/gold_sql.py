@@ -13,7 +13,7 @@ from haulhouse.queries.dimensions_sql import (
 )
 from haulhouse.queries.orders_sql import SILVER_ORDERS
 from haulhouse.queries.shipments_sql import SHIPMENT_EVENTS_WITH_ZONE, SILVER_SHIPMENTS
-from haulhouse.queries.stock_sql import LAST_STOCK
+from haulhouse.queries.stock_sql import LAST_STOCK, stock_snapshots
 
 ORDER_VALUE = "(quantity::DECIMAL(19, 0) * unit_price)::DECIMAL(21, 2)"
 
@@ -35,6 +35,21 @@ SELECT * EXCLUDE (stock_date, reported_date), 20240630 AS date_key,
        stock_on_hand::BIGINT - reorder_threshold AS stock_vs_threshold, {LAST_LOAD_DATE} AS load_date
 FROM ({LAST_STOCK})"""
 
+_EVERY_DAY = stock_snapshots("2020-01-01", "2024-06-30")
+_FIGURES = "[stock_on_hand, reorder_threshold, units_received, units_dispatched]"
+
+STOCK_HISTORY_AFTER_MISSED_RUNS = f"""
+WITH early_extracts AS (FROM warehouse_inventory WHERE ingestion_timestamp <= TIMESTAMP '2024-06-24 06:00:00'),
+     earlier AS (WITH warehouse_inventory AS (FROM early_extracts)
+                 SELECT product_id, warehouse_id, stock_date, {_FIGURES} AS figures
+                 FROM ({stock_snapshots("2020-01-01", "2024-06-23")}))
+SELECT * EXCLUDE (stock_date, reported_date, figures), strftime(stock_date, '%Y%m%d')::INT AS date_key,
+       units_received::BIGINT - units_dispatched AS net_movement,
+       stock_on_hand::BIGINT - reorder_threshold AS stock_vs_threshold, stock_date + 1 AS load_date,
+       CASE WHEN figures IS NULL THEN 'ADDED' WHEN figures IS DISTINCT FROM {_FIGURES} THEN 'RESTATED' ELSE 'KEPT' END
+           AS row_state
+FROM ({_EVERY_DAY}) LEFT JOIN earlier USING (product_id, warehouse_id, stock_date)"""
+
 FACT_ORDERS_POINT_IN_TIME = f"""
 SELECT order_id, order_date, c.start_date AS customer_start_date, city, loyalty_tier,
        p.start_date AS product_start_date, category, p.unit_price AS list_price,

@@ -12,7 +12,7 @@ from haulhouse.plans import dimensions, loads
 from haulhouse.queries.datasets import LAST_RUN, NEXT_RUN, Datasets
 from haulhouse.run import Run
 from haulhouse.sources import drop_files, order_pages
-from haulhouse.sources.feeds import CARRIERS, INVENTORY, MASTER_DATA, ORDERS, SOURCES, TRACKING, Source
+from haulhouse.sources.feeds import CARRIERS, INVENTORY, MASTER_DATA, ORDERS, SOURCES, TRACKING, UNKNOWN_FIELDS, Source
 
 
 def land_order_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def land_order_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = data.lakehouse()
     watermarks.start_from(lake, ORDERS, LAST_RUN.clock)
     landing.land_order_pages(lake, NEXT_RUN, data.raw("order_api_pages"))
-    return lake.landed(ORDERS).read().drop("run_id")
+    return lake.landed(ORDERS).read().drop("run_id", UNKNOWN_FIELDS)
 
 
 def land_tracking_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +59,9 @@ def landing_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def log_errors(source: Source) -> None:
         if source is ORDERS:
-            errors = order_pages.errors(data.raw("order_api_pages"))
+            errors = order_pages.errors(order_pages.parse(data.raw("order_api_pages")))
         else:
-            _, errors = drop_files.parse(data.drop_lines(source), source.schema)
+            errors = drop_files.errors(drop_files.parse(data.drop_lines(source), source.schema))
         landing.log_errors(lake, NEXT_RUN, source, errors)
 
     together(spark, *(partial(log_errors, source) for source in (ORDERS, TRACKING, MASTER_DATA)))
@@ -88,4 +88,4 @@ def source_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def _land_drop(data: Datasets, source: Source) -> DataFrame:
     lake = data.lakehouse()
     landing.land_drop(lake, NEXT_RUN, source, data.drop_lines(source))
-    return lake.landed(source).read().drop("run_id")
+    return lake.landed(source).read().drop("run_id", UNKNOWN_FIELDS)

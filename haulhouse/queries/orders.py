@@ -16,7 +16,7 @@ def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validated row per order with its standard status and the 48-hour SLA flag."""
     lake = Datasets(spark, data_dir).lakehouse()
     silver.cleanse_orders(lake, LAST_RUN)
-    return lake.silver("silver_orders").read()
+    return lake.silver("silver_orders").read().drop(*orders.TIME_TEXTS.values())
 
 
 def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

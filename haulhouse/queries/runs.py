@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.times import time_literal
-from haulhouse.jobs import gold, runs, silver, watermarks
+from haulhouse.jobs import bronze, gold, runs, silver, watermarks
+from haulhouse.jobs.reports import Reports
 from haulhouse.jobs.stages import together
+from haulhouse.operators.joins import union_all
+from haulhouse.operators.lineage import materialise
 from haulhouse.plans import dashboards
 from haulhouse.queries.datasets import LAST_RUN, NEXT_RUN, PROMPT_RETRIES, Datasets
 from haulhouse.run import Run
-from haulhouse.sources.feeds import INVENTORY, MASTER_DATA, ORDERS, TRACKING
+from haulhouse.sources.feeds import INVENTORY, MASTER_DATA, ORDERS, RAW_TABLES, TRACKING
+from haulhouse.sources.tables import no_rows
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +40,44 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.control_totals(gold.register_views(lake) | silver_tables)
 
 
+def absorb_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and columns that two daily runs and a retry found new, and how many Bronze rows have them."""
+    data = Datasets(spark, data_dir)
+    lake, pages = data.lakehouse(), data.raw("order_api_pages")
+    watermarks.start_from(lake, ORDERS, LAST_RUN.clock)
+    first = Run(NEXT_RUN.clock - timedelta(weeks=2))
+    is_early = F.col("fetched_at") <= time_literal(first.clock)
+    lines = data.drop_lines(TRACKING)
+    no_stock, no_warehouses = no_rows(spark, INVENTORY.schema), no_rows(spark, RAW_TABLES["warehouse_master"])
+    early = runs.DailyInputs(pages.where(is_early), lines, no_stock, no_warehouses, data.drop_lines(MASTER_DATA))
+    late = runs.DailyInputs(pages.where(~is_early), no_rows(spark, lines.schema), no_stock, no_warehouses)
+    for run, inputs in ((first, early), (NEXT_RUN, late), (NEXT_RUN, late)):
+        runs.run_to_silver(lake, run, inputs, PROMPT_RETRIES)
+    return bronze.new_column_report(lake, NEXT_RUN)
+
+
+def operations_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operations dashboard after each of two order refreshes that go through to Gold."""
+    data = Datasets(spark, data_dir)
+    lake = data.lakehouse("dim_customer", "dim_product", "dim_warehouse")
+    lake.gold("dim_warehouse").replace(lake.dimension("dim_warehouse").read())
+    watermarks.start_from(lake, ORDERS, LAST_RUN.clock)
+    readings = []
+    for run, pages in _night_and_morning(data):
+        runs.refresh_operations(lake, run, pages, PROMPT_RETRIES)
+        reading = Reports(lake).operations().select(time_literal(run.clock).alias("refreshed_at"), "*")
+        readings.append(materialise(reading))
+    gold.register_views(lake, names=["fact_orders", "dim_warehouse"])
+    return union_all(readings)
+
+
 def orders_intraday_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The at-risk list after two order refreshes four hours apart, marking the orders new to it."""
     data = Datasets(spark, data_dir)
-    lake, pages = data.lakehouse(), data.raw("order_api_pages")
+    lake = data.lakehouse()
     watermarks.start_from(lake, ORDERS, LAST_RUN.clock)
-    night, morning = Run(NEXT_RUN.clock - timedelta(hours=4), "night"), Run(NEXT_RUN.clock, "morning")
-    fetched_by_night = F.col("fetched_at") <= time_literal(night.clock)
-    runs.refresh_orders(lake, night, pages.where(fetched_by_night), PROMPT_RETRIES)
-    runs.refresh_orders(lake, morning, pages.where(~fetched_by_night), PROMPT_RETRIES)
+    for run, pages in _night_and_morning(data):
+        runs.refresh_orders(lake, run, pages, PROMPT_RETRIES)
     listed = lake.silver("orders_at_risk").read()
     return listed.selectExpr(
         "order_id",
@@ -64,3 +97,10 @@ def backfill_load_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.backfill_orders(lake, last_day - timedelta(days=6), last_day)
     silver.backfill_orders(lake, redone, redone)
     return dashboards.order_status(lake.silver("silver_orders").read(), by="load_date").drop("oldest_at_risk")
+
+
+def _night_and_morning(data: Datasets) -> list[tuple[Run, DataFrame]]:
+    """The last two refreshes up to the next daily run, each with the waiting pages that it takes."""
+    night, morning = Run(NEXT_RUN.clock - timedelta(hours=4), "night"), Run(NEXT_RUN.clock, "morning")
+    pages, fetched_by_night = data.raw("order_api_pages"), F.col("fetched_at") <= time_literal(night.clock)
+    return [(night, pages.where(fetched_by_night)), (morning, pages.where(~fetched_by_night))]

@@ -3,9 +3,17 @@
 from haulhouse.queries.datasets_sql import LAST_CLOCK, NEXT_CLOCK, seconds
 from haulhouse.queries.dimensions_sql import versions
 from haulhouse.queries.gold_sql import ORDER_VALUE, star_totals, table_totals
-from haulhouse.queries.landing_sql import LANDED_MASTER_DATA, LANDED_ORDERS, LANDED_TRACKING, ORDER_RECORDS
+from haulhouse.queries.landing_sql import (
+    JUDGED_LINES,
+    LANDED_MASTER_DATA,
+    LANDED_ORDERS,
+    LANDED_TRACKING,
+    ORDER_RECORDS,
+    RAW_ORDER_RECORDS,
+)
 from haulhouse.queries.orders_sql import IS_VALID, morning_snapshots, order_snapshot
 from haulhouse.queries.stock_sql import SILVER_INVENTORY, stock_snapshots
+from haulhouse.sources.feeds import SOURCES
 
 _NIGHT_CLOCK = "TIMESTAMP '2024-07-29 02:00:00'"
 _ONE_MERGE = "VALUES (DATE '2024-07-29', DATE '9999-12-31')"
@@ -31,13 +39,52 @@ SELECT * FROM (
     UNION ALL {table_totals("silver_inventory", SILVER_INVENTORY)}
 )"""
 
+def _two_pulls(first_clock: str) -> str:
+    """The order records that a pull at `first_clock` and the next daily run land, and Bronze after each."""
+    return f"""
+    fetched AS ({ORDER_RECORDS}),
+    night AS (FROM fetched WHERE fetched_at <= {first_clock} AND order_updated_at > {LAST_CLOCK}),
+    morning AS (FROM fetched WHERE fetched_at > {first_clock}
+                AND order_updated_at > (SELECT coalesce(max(order_updated_at), {LAST_CLOCK}) FROM night)),
+    night_bronze AS (FROM order_events {_appended("FROM night", first_clock)}),
+    morning_bronze AS (FROM night_bronze {_appended("FROM morning", NEXT_CLOCK)})"""
+
+
+_MID_MONTH_CLOCK = "TIMESTAMP '2024-07-15 06:00:00'"
+_DECLARED = ", ".join(f"('{name}', {source.raw_schema.names})" for name, source in SOURCES.items())
+
+NEW_SOURCE_COLUMNS = f"""
+WITH {_two_pulls(_MID_MONTH_CLOCK)},
+     lines AS (FROM ({JUDGED_LINES}) WHERE reason IS NULL),
+     cells AS (
+         SELECT 'orders' AS source_system, ingestion_timestamp, key AS column_name, type <> 'NULL' AS has_value
+         FROM morning_bronze JOIN ({RAW_ORDER_RECORDS}) USING (page_id, record_no), json_each(record)
+         UNION ALL
+         SELECT source_system, {_MID_MONTH_CLOCK}, name, fields[list_position(header, name)] <> ''
+         FROM (SELECT *, unnest(list_distinct(header)) AS name FROM lines)),
+     sizes AS (SELECT source_system, count(*) AS all_rows
+               FROM (SELECT source_system FROM lines UNION ALL SELECT 'orders' FROM morning_bronze
+                     UNION ALL SELECT 'shipment_tracking' FROM shipment_tracking
+                     UNION ALL SELECT 'master_data' FROM master_data) GROUP BY ALL)
+SELECT source_system, column_name, min(ingestion_timestamp)::DATE AS detected_on,
+       count(*) FILTER (has_value) AS value_rows, all_rows - value_rows AS null_rows
+FROM cells JOIN sizes USING (source_system)
+JOIN (VALUES {_DECLARED}) AS known(source_system, names) USING (source_system)
+WHERE column_name <> '' AND NOT list_contains(names, column_name) GROUP BY source_system, column_name, all_rows"""
+
+OPERATIONS_DASHBOARD_READINGS = f"""
+WITH {_two_pulls(_NIGHT_CLOCK)},
+     states AS (SELECT {_NIGHT_CLOCK} AS refreshed_at, * FROM ({order_snapshot("night_bronze", _NIGHT_CLOCK)})
+                UNION ALL SELECT {NEXT_CLOCK}, * FROM ({order_snapshot("morning_bronze", NEXT_CLOCK)}))
+SELECT refreshed_at, w.warehouse_id, order_status_std, warehouse_name, count(*) AS order_count,
+       count(*) FILTER (sla_breach_flag) AS at_risk_count, count(*) FILTER (sla_breach_flag AND NOT was) AS new_alerts,
+       (sum({ORDER_VALUE}) FILTER (sla_breach_flag))::DECIMAL(31, 2) AS at_risk_value,
+       min(order_placed_at) FILTER (sla_breach_flag) AS oldest_at_risk
+FROM (SELECT *, lag(sla_breach_flag, 1, false) OVER (PARTITION BY order_id ORDER BY refreshed_at) AS was FROM states) s
+LEFT JOIN warehouse_master w ON w.warehouse_id = s.warehouse_id GROUP BY ALL"""
+
 REFRESHED_ORDERS_AT_RISK = f"""
-WITH fetched AS ({ORDER_RECORDS}),
-     night AS (FROM fetched WHERE fetched_at <= {_NIGHT_CLOCK} AND order_updated_at > {LAST_CLOCK}),
-     morning AS (FROM fetched WHERE fetched_at > {_NIGHT_CLOCK}
-                 AND order_updated_at > (SELECT coalesce(max(order_updated_at), {LAST_CLOCK}) FROM night)),
-     night_bronze AS (FROM order_events {_appended("FROM night", _NIGHT_CLOCK)}),
-     morning_bronze AS (FROM night_bronze {_appended("FROM morning", NEXT_CLOCK)})
+WITH {_two_pulls(_NIGHT_CLOCK)}
 SELECT order_id, warehouse_id, order_status_std, order_placed_at,
        {seconds("order_placed_at", NEXT_CLOCK)} / 3600 AS hours_since_order, {NEXT_CLOCK} AS at_risk_logged_at,
        order_id NOT IN (SELECT order_id FROM ({order_snapshot("night_bronze", _NIGHT_CLOCK)}) WHERE sla_breach_flag)

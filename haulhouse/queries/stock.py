@@ -8,7 +8,8 @@ from haulhouse.queries.datasets import LAST_RUN, Datasets
 
 def silver_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily stock movements: opening plus receipts minus dispatches, against the counted stock."""
-    return Datasets(spark, data_dir).lakehouse("silver_inventory").silver("silver_inventory").read()
+    lake = Datasets(spark, data_dir).lakehouse("silver_inventory")
+    return lake.silver("silver_inventory").read().drop(*inventory.VERSION_ORDER)
 
 
 def stock_count_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

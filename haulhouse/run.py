@@ -15,12 +15,14 @@ class Run:
         A run with an id that was used before is a retry, and takes in nothing twice.
     load_date: the Silver and Gold snapshot to write; the clock's date unless given.
     ingested_through: hides Bronze rows that arrived later, to replay a past run.
+    rebuild: computes results from all of Bronze, instead of continuing from the stored ones.
     """
 
     clock: datetime
     run_id: str | None = None
     load_date: date | None = None
     ingested_through: datetime | None = None
+    rebuild: bool = False
 
     def __post_init__(self) -> None:
         clock = _as_utc(self.clock)

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from haulhouse.operators.joins import lookup
+from haulhouse.operators.joins import lookup, union_all
 from haulhouse.operators.lineage import materialise
+from haulhouse.sources.feeds import UNKNOWN_FIELDS
 
 MALFORMED_LINE, BAD_VALUE = "malformed_line", "bad_value"
 
@@ -24,14 +25,14 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files directly in a folder. Large files are split between tasks."""
     text = spark.read.text(folder).select(
-        "_metadata.file_path",
-        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
-        F.col("value").alias("line_text"),
+        "_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text")
     )
-    # Places are only comparable within one reading of the files, so that reading is kept.
-    lines = materialise(text)
-    firsts = materialise(lines.groupBy("file_path").agg(F.min("place").alias("first_place")))
-    return lookup(lines, firsts, "file_path").selectExpr("file_path", "place <=> first_place AS is_header", "line_text")
+    # Places are only comparable within one reading, so that of each file's first split is kept.
+    numbered = text.withColumn("place", F.monotonically_increasing_id())
+    openings = materialise(numbered.where("file_block_start = 0"))
+    firsts = materialise(openings.groupBy("file_path").agg(F.min("place").alias("first_place")))
+    lines = union_all([lookup(openings, firsts, "file_path"), text.where("file_block_start > 0")])
+    return lines.selectExpr("file_path", "(place = first_place) IS TRUE AS is_header", "line_text")
 
 
 def lines_of_table(lines: DataFrame, folder: str) -> DataFrame:
@@ -52,27 +53,36 @@ def read_headers(lines: DataFrame) -> DataFrame:
     return materialise(named).where("header IS NOT NULL")
 
 
-def parse(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """Divide the data lines into records and errors.
-
-    Records have `file_path` and the declared columns, matched by header name; empty and absent
-    fields are null. Errors have `origin`, `reason` and `raw_text`.
-    """
+def parse(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Read each data line as a record or find its fault. `records` and `errors` take the result."""
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
-    split = _split(lines, read_headers(lines).withColumn("places", places))
-    texts = [F.nullif(_unquoted(F.expr(f"get(fields, places[{index}])")), F.lit("")) for index in range(len(schema))]
+    unknown = F.array_except("header", F.lit(["", *schema.names]))
+    split = _split(lines, read_headers(lines).withColumns({"places": places, "unknown": unknown}))
+    texts = [_text_at(F.col("places")[index]) for index in range(len(schema))]
     reason = F.when(~F.col("well_formed"), MALFORMED_LINE)
     for field, text in zip(schema, texts):
         if isinstance(field.dataType, DecimalType):
             reason = reason.when(~text.rlike(_plain_decimal(field.dataType)), BAD_VALUE)
-    judged = split.withColumn("reason", reason)
-    values = [text.try_cast(field.dataType).alias(field.name) for field, text in zip(schema, texts)]
-    return (
-        judged.where("reason IS NULL").select("file_path", *values),
-        judged.where("reason IS NOT NULL").selectExpr("file_path AS origin", "reason", "line_text AS raw_text"),
+    unknown_texts = F.transform("unknown", lambda name: _text_at(F.array_position("header", name).cast("int") - 1))
+    return split.withColumn("reason", reason).select(
+        "file_path",
+        *(text.try_cast(field.dataType).alias(field.name) for field, text in zip(schema, texts)),
+        F.map_from_arrays("unknown", unknown_texts).alias(UNKNOWN_FIELDS),
+        "reason",
+        F.expr("if(reason IS NULL, NULL, line_text) AS raw_text"),
     )
 
 
+def records(parsed: DataFrame) -> DataFrame:
+    """`file_path`, the declared columns by header name, and the unknown ones. Empty and absent fields are null."""
+    return parsed.where("reason IS NULL").drop("reason", "raw_text")
+
+
+def errors(parsed: DataFrame) -> DataFrame:
+    """`origin`, `reason` and `raw_text` of every line that is no record."""
+    return parsed.where("reason IS NOT NULL").selectExpr("file_path AS origin", "reason", "raw_text")
+
+
 def cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """`column_name` and `value` of every non-empty field in the well-formed lines, declared or not.
 
@@ -104,6 +114,10 @@ def _fields() -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), quoted)
 
 
+def _text_at(place: Column) -> Column:
+    return F.nullif(_unquoted(F.get("fields", place)), F.lit(""))
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -18,6 +18,9 @@ from pyspark.sql.types import (
 
 TEXT, TIME, INT, LONG, PRICE = StringType(), TimestampNTZType(), IntegerType(), LongType(), DecimalType(10, 2)
 
+# The column in which a landed record keeps the fields that its source does not declare, as a map of texts.
+UNKNOWN_FIELDS = "unknown_fields"
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
@@ -28,6 +31,7 @@ class Source:
     """A source system: its name, the raw table with its past loads, and how its files look.
 
     provenance: the columns in which a landed row says where it was found. They stay out of Bronze.
+    multi_line: whether the fields of its CSV files may span lines. Such a file cannot be split between tasks.
     """
 
     name: str
@@ -35,6 +39,7 @@ class Source:
     file_format: str
     schema: StructType
     provenance: StructType = field(default_factory=StructType)
+    multi_line: bool = False
 
     @property
     def raw_schema(self) -> StructType:
@@ -160,12 +165,10 @@ def read_landed(spark: SparkSession, source: Source, folder: str, file_format: s
     """Read a folder of well-formed files unchanged, in the source's own format unless told otherwise.
 
     Parquet comes with whatever columns its files have. CSV must have the declared header in every
-    file, and one bad line fails the read. Its fields may span lines, so each file is one task; untidy
-    drops and very large files go through `sources.drop_files` instead.
+    file, and one bad line fails the read; untidy drops go through `sources.drop_files` instead.
     """
     file_format = file_format or source.file_format
     if file_format != "csv":
         return spark.read.format(file_format).option("mergeSchema", True).load(folder)
-    return spark.read.csv(
-        folder, source.schema, header=True, enforceSchema=False, mode="FAILFAST", escape='"', multiLine=True
-    )
+    strict = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", escape='"')
+    return strict.csv(folder, source.schema, multiLine=source.multi_line)

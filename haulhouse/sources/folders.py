@@ -16,6 +16,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The sizes in bytes of the files that match a glob pattern."""
+    file_system, location = locate(spark, pattern)
+    return [status.getLen() for status in file_system.globStatus(location) or ()]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
@@ -40,5 +46,5 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

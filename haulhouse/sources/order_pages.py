@@ -2,7 +2,10 @@
 
 A page is good if its status is 200 and its body is one JSON object whose `orders` field is an
 array of objects. A good page yields all its records, however odd their fields; any other page
-yields one error.
+yields one error. `parse` alone decides this, and the other functions take its result.
+
+Records are read as maps of text, which no field can break. To keep "3" apart from 3 in such a map,
+every JSON string, names included, is tagged with a leading "s" before parsing.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +14,7 @@ from pyspark.sql.types import StructField
 
 from haulhouse.functions.codes import text_map
 from haulhouse.functions.times import parse_time
-from haulhouse.sources.feeds import INT, ORDERS, PRICE, TIME
+from haulhouse.sources.feeds import INT, ORDERS, PRICE, TIME, UNKNOWN_FIELDS
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -19,66 +22,72 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-
-def records(pages: DataFrame) -> DataFrame:
-    """One typed row per record of a good page, with its `page_id` and its place there as `record_no`."""
-    # Numbers are read as variants, since the JSON reader would take the text "12.5" for a price.
-    declared = ", ".join(
-        f"{field.name}: {'variant' if field.dataType in (INT, PRICE) else 'string'}" for field in ORDERS.schema
-    )
-    exploded = pages.select("page_id", F.posexplode(_orders(f"struct<{declared}>")).alias("index", "record"))
+_STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+
+# The JSON types by the first character of a tagged value. Anything else begins a number.
+_JSON_TYPES = {"": "null", "s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
+
+
+def parse(pages: DataFrame) -> DataFrame:
+    """Add the page's `records`, which are null unless it is good. Only then is its `body` kept."""
+    tagged = F.regexp_replace("body", f'"{_STRING_CONTENT}"', '"s$1"')
+    # In quotes, a price keeps its digits instead of passing through a double.
+    exact = F.regexp_replace(tagged, rf'"sunit_price"[ \t\r\n]*:[ \t\r\n]*{_NUMBER}', '"sunit_price":"$1"')
+    # The JSON reader ignores whatever follows the first value. Here a second element must follow it in
+    # the same array, and a body cannot supply that element's untagged name.
+    envelope = F.concat(F.lit('{"parts": ['), exact, F.lit(', {"closed": true}]}'))
+    schema = "parts array<struct<sorders: array<map<string, string>>, closed: boolean>>, corrupt string"
+    # Nothing is pushed below a generator, so the body is parsed once, however often it is referred to.
+    read = pages.withColumn("json", F.explode(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
+    good = F.expr(
+        """http_status = 200 AND json.corrupt IS NULL AND get(json.parts, 1).closed
+           AND forall(get(json.parts, 0).sorders, record -> record IS NOT NULL)"""
+    ).eqNullSafe(True)
+    found = {"records": F.when(good, F.expr("get(json.parts, 0).sorders")), "body": F.when(~good, F.col("body"))}
+    return read.withColumns(found).drop("json")
+
+
+def records(parsed: DataFrame) -> DataFrame:
+    """One typed row per record, with its `page_id`, its place there as `record_no`, and its unknown fields."""
+    exploded = parsed.select("page_id", F.posexplode("records").alias("index", "record"))
+    unknown = F.array_except(F.map_keys("record"), F.lit([f"s{name}" for name in ("", *ORDERS.schema.names)]))
+    texts = F.transform(unknown, lambda name: F.struct(_text(name), _text(F.col("record")[name])))
     return exploded.select(
         "page_id",
         (F.col("index") + 1).alias("record_no"),
         *(_typed(field).alias(field.name) for field in ORDERS.schema),
+        F.map_from_entries(texts).alias(UNKNOWN_FIELDS),
     )
 
 
-def errors(pages: DataFrame) -> DataFrame:
+def errors(parsed: DataFrame) -> DataFrame:
     """`origin`, `reason` and `raw_text` of every page that is not good."""
-    return pages.where(F.isnull(_orders("struct<quantity: variant, unit_price: variant>"))).select(
+    return parsed.where("records IS NULL").select(
         F.col("page_id").cast("string").alias("origin"),
         F.when(F.col("http_status") != 200, "http_error").otherwise("bad_body").alias("reason"),
         F.col("body").alias("raw_text"),
     )
 
 
-def record_fields(pages: DataFrame) -> DataFrame:
+def record_fields(parsed: DataFrame) -> DataFrame:
     """`fetched_at`, `field_name` and `json_type` of every top-level field of every record."""
-    exploded = pages.select("fetched_at", F.explode(_orders("map<string, variant>")).alias("record"))
-    fields = exploded.select("fetched_at", F.explode("record").alias("field_name", "value"))
-    return fields.select("fetched_at", "field_name", _json_type(F.col("value")).alias("json_type"))
-
+    exploded = parsed.select("fetched_at", F.explode("records").alias("record"))
+    fields = exploded.withColumn("name", F.explode(F.array_distinct(F.map_keys("record"))))
+    initial = F.coalesce(F.expr("left(record[name], 1)"), F.lit(""))
+    json_type = F.coalesce(F.try_element_at(text_map(_JSON_TYPES), initial), F.lit("number"))
+    return fields.select("fetched_at", _text(F.col("name")).alias("field_name"), json_type.alias("json_type"))
 
-def _orders(record_type: str) -> Column:
-    """The page's records as an array of `record_type`; null unless the page is good."""
-    # The JSON reader ignores whatever follows the first value. Inside an envelope it cannot.
-    envelope = F.concat(F.lit('{"bodies": ['), "body", F.lit('], "closed": true}'))
-    schema = f"bodies array<struct<orders: array<{record_type}>>>, closed boolean, corrupt string"
 
-    def if_good(parsed: Column) -> Column:
-        orders = F.get(parsed["bodies"], 0)["orders"]
-        whole = parsed["closed"] & F.isnull(parsed["corrupt"]) & (F.size(parsed["bodies"]) == 1)
-        return F.when(whole & F.forall(orders, F.isnotnull), orders)
-
-    # Passing the parsed body through `transform` parses it once, however often it is referred to.
-    checked = F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), if_good)[0]
-    return F.when(F.col("http_status") == 200, checked)
+def _typed(field: StructField) -> Column:
+    """A declared field's value. Of repeated names the first counts, and a tagged string is never a number."""
+    value = F.col("record")[f"s{field.name}"]
+    if field.dataType in (INT, PRICE):
+        return value.try_cast(field.dataType)
+    return parse_time(F.substr(value, F.lit(2))) if field.dataType == TIME else _text(value)
 
 
-def _typed(field: StructField) -> Column:
-    value = F.col(f"record.{field.name}")
-    if field.dataType == TIME:
-        return parse_time(value)
-    if field.dataType == INT:
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(INT))
-    if field.dataType == PRICE:
-        return F.when(_json_type(value) == "number", value.try_cast(PRICE))
-    return value
-
-
-def _json_type(variant: Column) -> Column:
-    """The JSON name of a variant's type: null, string, boolean, object, array or number."""
-    names = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
-    kind = F.coalesce(F.substring_index(F.schema_of_variant(variant), "<", 1), F.lit("VOID"))
-    return F.coalesce(F.try_element_at(text_map(names), kind), F.lit("number"))
+def _text(value: Column) -> Column:
+    """A string without its tag, or the JSON text of any other value."""
+    nested = F.regexp_replace(value, f'"{_NUMBER}"|(")s{_STRING_CONTENT}(")', "$1$2$3$4")
+    return F.when(value.startswith("s"), F.substr(value, F.lit(2))).otherwise(nested)

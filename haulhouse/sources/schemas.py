@@ -1,11 +1,21 @@
 """Comparing the schema of a batch with that of the table it is meant for."""
 
+import hashlib
+import re
 from typing import NamedTuple
 
 from pyspark.sql.types import StructType
 
 ADDED, REMOVED, TYPE_CHANGED = "ADDED", "REMOVED", "TYPE_CHANGED"
 
+# The columns that landing, Bronze and Silver add to a source's own.
+_DERIVED_COLUMNS = frozenset(
+    """unknown_fields page_id record_no file_path source_system run_id batch_id load_date
+    order_status_std order_placed_text expected_delivery_text sla_breach_flag hours_since_order at_risk_logged_at
+    first_listed_at missing_fields quarantine_reason quarantine_ts carrier_name carrier_type region event_type_std
+    pickup_ts delivery_ts origin destination transit_days sla_breached""".split()
+)
+
 
 class SchemaChange(NamedTuple):
     column_name: str
@@ -18,6 +28,18 @@ class SchemaMismatch(ValueError):
     """A batch was refused because of its schema. Trying again does not help."""
 
 
+def column_for(field_name: str) -> str:
+    """The column that holds an undeclared field of a source.
+
+    That is its name, unless the name is taken or is not plain lower case, which Spark might misread or
+    confuse with another. Then it is made plain, and a digest keeps it apart from similar names.
+    """
+    if re.fullmatch(r"[a-z][a-z0-9_]*", field_name) and field_name not in _DERIVED_COLUMNS:
+        return field_name
+    plain = re.sub(r"[^a-z0-9]+", "_", field_name.lower()).strip("_")
+    return f"source_{plain}_{hashlib.sha256(field_name.encode()).hexdigest()[:8]}"
+
+
 def compare_schemas(old: StructType, new: StructType) -> list[SchemaChange]:
     """The added, removed and retyped columns. Order and nullability do not matter."""
     before, after = ({field.name: field.dataType.simpleString() for field in schema} for schema in (old, new))

@@ -8,6 +8,7 @@ import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,7 +26,9 @@ class PartitionedTable:
     """A table written one partition at a time: a load date, a run or a batch.
 
     Appending is replacing a partition that is not there yet, so a retry never doubles rows. Spark
-    writes into a hidden folder and swaps it in at the end, so a stopped write never shows.
+    writes into a hidden folder, so a write that stops before its commit never shows. The commit
+    removes the old partition and then renames the new one; a stop between the two leaves the
+    partition missing until the write is repeated.
     """
 
     spark: SparkSession
@@ -58,11 +61,24 @@ class PartitionedTable:
 
     def read(self, **partition: Any) -> DataFrame:
         """The whole table, or one partition without listing the others."""
-        schema = self.schema()
         folder = self.folder(**partition)
-        if schema is None or not folders.exists(self.spark, folder):
+        if not folders.exists(self.spark, folder):
             raise FileNotFoundError(f"{folder} has not been written")
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(folder).to(schema)
+        return self.read_folders([folder])
+
+    def read_folders(self, partition_folders: Sequence[str]) -> DataFrame:
+        """Any number of partitions, without listing the others."""
+        schema = self.schema()
+        if schema is None:
+            raise FileNotFoundError(f"{self.path} has not been written")
+        if not partition_folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*partition_folders).to(schema)
+
+    def read_latest(self, up_to: date) -> DataFrame | None:
+        """Of a table partitioned by day, the partition of the latest day up to the given one, if there is any."""
+        days = [day for day in self.partitions() if day <= str(up_to)]
+        return self.read(**{self.partition_by[0]: days[-1]}) if days else None
 
     def new_columns(self, rows: DataFrame, **partition: Any) -> list[SchemaChange]:
         """The columns that writing `rows` would add. Raises if the table refuses them."""
@@ -86,11 +102,15 @@ class PartitionedTable:
         (column,) = self.partition_by
         wanted = rows.where(F.col(column).isin(list(values)))
         filled = F.array_join(F.collect_set(column).cast("array<string>"), ",")
-        measured = self._overwrite(wanted, {"filled": filled}, partition={})
+        measured = self.replace_present(wanted, {"filled": filled})
         for value in set(map(str, values)) - set(measured["filled"].split(",")):
             self._write_empty(rows, self.folder(**{column: value}))
         return measured["rows"]
 
+    def replace_present(self, rows: DataFrame, metrics: Metrics | None = None) -> dict[str, Any]:
+        """Replace the partitions whose values occur in `rows`."""
+        return self._overwrite(rows, metrics, partition={})
+
     def _overwrite(self, rows: DataFrame, metrics: Metrics | None, partition: Mapping[str, Any]) -> dict[str, Any]:
         observed, observation = _observe(rows, metrics)
         # Stamped last, the partition values are seen to be constant, and Spark does not sort by them.
@@ -153,6 +173,10 @@ class VersionedTable:
         return observation.get
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema.toDDL()}>>)) LIMIT 0")
+
+
 def in_full_files(rows: DataFrame) -> DataFrame:
     """Gather the few rows that a filter left of a large scan, which would otherwise make a tiny file per task."""
     return rows.hint("rebalance")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.operators.latest import latest_per_key
+from haulhouse.sources import folders
 from haulhouse.sources.tables import PartitionedTable
 
 
@@ -67,15 +68,17 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch's rows, at most one per key."""
         if batch_id and batch_id % self.compact_every == 0:
-            offered = rows.withColumn("batch_id", F.lit(batch_id))
-            rows = latest_per_key(offered.unionByName(self._through(batch_id - 1)), self.keys, self.precedence)
+            offered = rows.withColumn("batch_id", F.lit(batch_id)).unionByName(self.offered_through(batch_id - 1))
+            rows = latest_per_key(offered, self.keys, self.precedence)
         self.changes.replace(rows, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
         last_batch = max(map(int, self.changes.partitions()), default=0)
-        return latest_per_key(self._through(last_batch), self.keys, self.precedence).drop("batch_id")
+        return latest_per_key(self.offered_through(last_batch), self.keys, self.precedence).drop("batch_id")
 
-    def _through(self, batch_id: int) -> DataFrame:
-        last_whole = batch_id - batch_id % self.compact_every
-        return self.changes.read().where(F.col("batch_id").between(last_whole, batch_id))
+    def offered_through(self, batch_id: int) -> DataFrame:
+        """The stored rows that may still count as of a batch, several per key. Older folders are not listed."""
+        since_last_whole = range(batch_id - batch_id % self.compact_every, batch_id + 1)
+        wanted = (self.changes.folder(batch_id=number) for number in since_last_whole)
+        return self.changes.read_folders([folder for folder in wanted if folders.exists(self.changes.spark, folder)])

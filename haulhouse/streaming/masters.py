@@ -6,26 +6,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.operators.latest import latest_per_key
-from haulhouse.operators.versions import merge_versions
+from haulhouse.operators.lineage import discard, materialise_and_measure
+from haulhouse.operators.versions import merge_touched_versions, merge_versions
 from haulhouse.plans.dimensions import MasterEntity
 from haulhouse.sources.feeds import MASTER_DATA
-from haulhouse.streaming.batches import Inbox, batch_table, start
+from haulhouse.streaming.batches import Inbox, UpsertTable, batch_table, start
 
 
 def start_history(lake: Lakehouse, entity: MasterEntity, inbox: Inbox, every: str | None = None) -> StreamingQuery:
     """Merge each batch into the entity's dimension, with each row's day of ingestion as its load date.
 
     A batch may hold several loads or end in the middle of one. Each day's best row per id is
-    therefore kept, even if it opened no version, and an id in the batch is merged with all of its.
+    therefore kept, even if it opened no version, and an id in the batch is merged with those of the
+    batch's first day and later. Other ids are not merged at all.
     """
     dimension, table = entity.dimension, lake.dimension(entity.table)
-    sightings = batch_table(lake, f"{entity.table}_sightings")
+    day_of_id = (dimension.key, "start_date")
+    sightings = UpsertTable(batch_table(lake, f"{entity.table}_sightings"), day_of_id, dimension.precedence)
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
-        sightings.replace(latest_per_key(rows, [dimension.key, "start_date"], dimension.precedence), batch_id=batch_id)
-        touched = sightings.read(batch_id=batch_id).select(dimension.key)
-        observed = sightings.read().join(touched, dimension.key, "left_semi")
-        table.replace(merge_versions(dimension, observed, table.read() if table.exists() else None))
+        first_day = F.min("start_date").cast("string")
+        batch, since = materialise_and_measure(latest_per_key(rows, day_of_id, dimension.precedence), first_day)
+        sightings.upsert(batch, batch_id)
+        if not table.exists():
+            table.replace(merge_versions(dimension, batch))
+        elif since is not None:
+            recent = sightings.offered_through(batch_id).where(F.col("start_date") >= F.lit(since).cast("date"))
+            observed = recent.join(batch.select(dimension.key), dimension.key, "left_semi")
+            table.replace(merge_touched_versions(dimension, observed, table.read()))
+        discard(batch)
 
     arrived = entity.rows(inbox.stream(lake.spark, MASTER_DATA.raw_schema))
     dated = arrived.withColumn("start_date", F.to_date("ingestion_timestamp"))

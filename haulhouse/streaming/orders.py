@@ -19,6 +19,9 @@ WINDOW_LENGTH, WINDOW_OFFSET = "4 hours", "2 hours"
 # A delivery belongs to a placement of its order that was at most this long before.
 DELIVERY_HORIZON = timedelta(days=30)
 
+# The deliveries of one order are spread over this many join keys, and its placements are repeated for each.
+DELIVERY_SALTS = 8
+
 
 def start_status(lake: Lakehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
     """Keep each order's latest valid event, and quarantine the invalid ones.
@@ -61,9 +64,12 @@ def read_windows(lake: Lakehouse) -> DataFrame:
 
 
 def start_deliveries(
-    lake: Lakehouse, order_inbox: Inbox, scan_inbox: Inbox, every: str | None = None
+    lake: Lakehouse, order_inbox: Inbox, scan_inbox: Inbox, every: str | None = None, salts: int = DELIVERY_SALTS
 ) -> StreamingQuery:
-    """Append each match of a placement and a delivery once, whichever of the two arrives first."""
+    """Append each match of a placement and a delivery once, whichever of the two arrives first.
+
+    `salts` is part of the stream's saved state, so it must stay the same across restarts.
+    """
     events = order_inbox.stream(lake.spark, ORDERS.raw_schema).where(orders.is_valid())
     placements = orders.standardise(events).select("order_id", "order_placed_at").dropna().dropDuplicates()
     scans = scan_inbox.stream(lake.spark, TRACKING.raw_schema).where(shipments.is_scan("DELIVERED"))
@@ -74,21 +80,29 @@ def start_deliveries(
         .dropDuplicates()
     )
 
-    # With time cut into periods as long as the horizon, a delivery falls in its placement's period or
-    # the next. Joining on the period too spreads a busy order's state and limits what is compared.
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        batch_table(lake, "order_deliveries").replace(rows, batch_id=batch_id)
+
+    matches = match_deliveries(placements, deliveries, salts)
+    return start(lake, "order_deliveries", matches, write_batch, "append", every)
+
+
+def match_deliveries(placements: DataFrame, deliveries: DataFrame, salts: int = DELIVERY_SALTS) -> DataFrame:
+    """Every pair of a placement and a delivery of one order within the horizon, for streams or tables.
+
+    Spark cannot split a hot key of a stateful join, so the key is made finer. With time cut into periods
+    as long as the horizon, a delivery falls in its placement's period or the next; and it has one salt.
+    """
     placed, delivered = F.col("order_placed_at"), F.col("delivered_at")
-    matches = (
+    salt = F.pmod(F.hash("shipment_id", delivered), F.lit(salts))
+    return (
         placements.withColumn("period", F.explode(F.array(_period(placed), _period(placed) + 1)))
-        .join(deliveries.withColumn("period", _period(delivered)), ["order_id", "period"])
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        .join(deliveries.withColumns({"period": _period(delivered), "salt": salt}), ["order_id", "period", "salt"])
         .where(delivered.between(placed, placed + F.lit(DELIVERY_HORIZON)))
         .select("order_id", placed, "shipment_id", delivered, hours_between(placed, delivered).alias("hours_to_door"))
     )
 
-    def write_batch(rows: DataFrame, batch_id: int) -> None:
-        batch_table(lake, "order_deliveries").replace(rows, batch_id=batch_id)
-
-    return start(lake, "order_deliveries", matches, write_batch, "append", every)
-
 
 def read_deliveries(lake: Lakehouse) -> DataFrame:
     """All matches so far, with the hours from placement to delivery."""

@@ -1,7 +1,6 @@
 """Each shipment's pickup, delivery and SLA breach, corrected as late scans arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulhouse.lakehouse import Lakehouse
@@ -14,15 +13,15 @@ def start_sla(lake: Lakehouse, inbox: Inbox, every: str | None = None) -> Stream
     """Keep one row per shipment, and append one alert when a shipment first becomes breached."""
     scans = shipments.parse_scans(inbox.stream(lake.spark, TRACKING.raw_schema)).where("shipment_id IS NOT NULL")
     spans = shipments.with_transit(scans.groupBy("shipment_id").agg(*shipments.span_aggregates()))
-    table, alerts = _table(lake), batch_table(lake, "shipment_sla_alerts")
+    table, alerts = _table(lake), _alerts(lake)
 
     def write_batch(updated: DataFrame, batch_id: int) -> None:
         table.upsert(updated, batch_id)
         # Reading the batch back keeps the stateful aggregation from running a second time.
         breached = table.changes.read(batch_id=batch_id).where("sla_breached")
-        if alerts.exists():
-            breached = breached.join(alerts.read().where(F.col("batch_id") < batch_id), "shipment_id", "left_anti")
-        alerts.replace(breached, batch_id=batch_id)
+        if batch_id:
+            breached = breached.join(alerts.offered_through(batch_id - 1), "shipment_id", "left_anti")
+        alerts.upsert(breached.withColumnRenamed("batch_id", "raised_in_batch"), batch_id)
 
     return start(lake, "shipment_sla", spans, write_batch, "update", every)
 
@@ -34,8 +33,12 @@ def read_sla(lake: Lakehouse) -> DataFrame:
 
 def read_alerts(lake: Lakehouse) -> DataFrame:
     """Each breached shipment as it stood in the batch that first showed the breach."""
-    return batch_table(lake, "shipment_sla_alerts").read()
+    return _alerts(lake).read()
 
 
 def _table(lake: Lakehouse) -> UpsertTable:
     return UpsertTable(batch_table(lake, "shipment_sla"), ("shipment_id",))
+
+
+def _alerts(lake: Lakehouse) -> UpsertTable:
+    return UpsertTable(batch_table(lake, "shipment_sla_alerts"), ("shipment_id",))

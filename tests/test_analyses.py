@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from haulhouse.jobs import silver
 from haulhouse.jobs.analyses import Analyses
 from haulhouse.queries import (
     dimensions_sql,
@@ -47,7 +48,9 @@ STATEMENTS = {
 @pytest.fixture(scope="module")
 def analyses(spark, awkward_dir) -> Analyses:
     stored = ("silver_orders", "silver_shipments", "silver_inventory", "dim_warehouse")
-    return Analyses(Datasets(spark, awkward_dir).lakehouse(*stored), LAST_RUN, FIRST_DAY)
+    lake = Datasets(spark, awkward_dir).lakehouse(*stored)
+    silver.write_milestones(lake, LAST_RUN)
+    return Analyses(lake, LAST_RUN, FIRST_DAY)
 
 
 @pytest.mark.parametrize("analysis", STATEMENTS, ids=lambda analysis: analysis.__name__)
@@ -66,8 +69,13 @@ def test_the_forecast_begins_on_the_load_date(analyses):
 
 
 def test_every_analysis_is_tested_here():
-    tested = {*STATEMENTS, Analyses.fastest_routes, Analyses.rebalancing_plan, Analyses.dispatch_forecast}
-    assert {member for name, member in vars(Analyses).items() if callable(member) and name[0] != "_"} == tested
+    others = {Analyses.fastest_routes, Analyses.rebalancing_plan, Analyses.dispatch_forecast, Analyses.new_columns}
+    public = {member for name, member in vars(Analyses).items() if callable(member) and name[0] != "_"}
+    assert public == STATEMENTS.keys() | others
+
+
+def test_no_column_is_new_before_a_source_adds_one(analyses):
+    assert analyses.new_columns().collect() == []
 
 
 def test_daily_figures_reach_back_to_the_first_day_of_the_data(spark, tmp_path):

@@ -20,6 +20,7 @@ from tests.samples import frame, june, product, raw, stock
 
 REPORT_STATEMENTS = {
     Reports.orders_at_risk: reports_sql.NAMED_ORDERS_AT_RISK,
+    Reports.order_status: reports_sql.ORDER_STATUS,
     Reports.carrier_comparison: reports_sql.CARRIER_COMPARISON,
     Reports.stock_below_reorder: reports_sql.STOCK_BELOW_REORDER,
     Reports.monthly_fulfilment: reports_sql.MONTHLY_FULFILMENT,
@@ -132,6 +133,35 @@ def test_reports_are_sorted_with_nulls_last(star, name, column, descending):
     assert known and values[: len(known)] == known
 
 
+@pytest.mark.parametrize("name", [name for name, item in vars(Reports).items() if callable(item) and name[0] != "_"])
+def test_every_report_has_rows(star, name):
+    assert getattr(Reports(star), name)().collect()
+
+
+def test_zone_figures_can_be_queried_in_sql(spark, star, awkward_dir):
+    gold.register_views(star)
+    deliveries = "FROM fact_shipments WHERE event_type_std = 'DELIVERED' AND shipment_id IS NOT NULL"
+    zones = spark.sql(f"SELECT carrier_id, carrier_zone, count(*) AS total_deliveries {deliveries} GROUP BY ALL")
+    assert_matches_sql(zones, awkward_dir, f"SELECT {', '.join(zones.columns)} FROM ({reports_sql.CARRIER_ZONE})")
+
+
+def test_a_total_of_three_billion_is_served(spark, lake):
+    totals = "3000000000 AS total_stock, 1L AS total_threshold, 0L AS sku_below_reorder"
+    kpi = spark.sql(f"SELECT 'Depot' AS warehouse_name, 'North' AS region, 'Toys' AS category, {totals}")
+    lake.gold("kpi_warehouse_stock").replace(kpi)
+    assert publish.publish(lake, "kpi_warehouse_stock") == {"published": 1, "rejected": 0}
+    assert values_of(lake.served("kpi_warehouse_stock").read(), "total_stock") == [3_000_000_000]
+
+
+def test_served_facts_name_the_keys_that_no_served_dimension_has(spark, lake):
+    lake.served("dim_product").replace(frame(spark, "product_sk bigint", [(1,)]))
+    lake.served("dim_date").replace(frame(spark, "date_key int", [(20240601,)]))
+    keys = [(1, 20240601), (2, 20240601), (2, 19700101)]
+    lake.served("fact_orders").replace(frame(spark, "product_sk bigint, date_key int", keys))
+    found = values_of(publish.with_dangling_keys(lake, "fact_orders"), "dangling_keys")
+    assert found == ["", "product_sk", "product_sk,date_key"]
+
+
 def test_loading_gold_again_changes_nothing(star):
     before = {name: rows_of(gold.read(star, name)) for name in gold.TABLES}
     gold.load(star, LAST_RUN)

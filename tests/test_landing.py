@@ -1,6 +1,7 @@
 """Landing and Bronze: watermarks, retries, the gate, audit entries and the schema log."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -88,7 +89,7 @@ def test_an_increment_of_an_abandoned_run_reaches_bronze_once(spark, lake):
 def test_csv_reaches_bronze_untrimmed(lake, tmp_path):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "scans.csv").write_text(",".join(TRACKING.schema.names) + '\n S1 ,,,,,"a, ""b""\nc\\",\n')
-    bronze.ingest(lake, RUN, TRACKING, str(tmp_path / "drop"))
+    bronze.ingest(lake, RUN, replace(TRACKING, multi_line=True), str(tmp_path / "drop"))
     assert rows_of(lake.bronze(TRACKING).read(), "shipment_id", "location") == [(" S1 ", 'a, "b"\nc\\')]
 
 
@@ -145,7 +146,8 @@ def test_a_weekly_source_is_missed_only_on_its_own_weekday(spark):
 
 def unusual_volumes(spark, arrivals, last_day):
     sources = {"orders": frame(spark, "ingestion_timestamp timestamp_ntz", [(moment,) for moment in arrivals])}
-    return rows_of(loads.volume_check(sources, last_day).where("volume_status <> 'NORMAL'"), "load_date", "volume_status")
+    unusual = loads.volume_check(sources, last_day).where("volume_status <> 'NORMAL'")
+    return rows_of(unusual, "load_date", "volume_status")
 
 
 def test_a_doubled_load_is_high_and_a_dead_feed_stays_missing(spark):

@@ -11,10 +11,11 @@ from haulhouse.operators.constraints import Field, TableDefinition, conform, cou
 from haulhouse.operators.graphs import connected_components, shortest_paths
 from haulhouse.operators.joins import labelled, lookup
 from haulhouse.operators.latest import latest_per_key
-from haulhouse.operators.lineage import materialise
+from haulhouse.operators.lineage import discard, materialise
 from haulhouse.operators.percentiles import summarise_with_percentiles
 from haulhouse.operators.sequences import with_previous, with_running_totals
 from haulhouse.operators.skew import hot_keys
+from haulhouse.sources import folders
 from tests import brute_force
 from tests.compare import in_order, rows_of, values_of
 from tests.samples import frame
@@ -135,7 +136,9 @@ OFFERED = [("éé", 1, None), ("long", 2**31, False), (None, None, True), ("b",
 
 
 def test_conforming_applies_defaults_and_names_every_violation(spark):
-    assert rows_of(conform(frame(spark, "id string, units bigint, active boolean", OFFERED), DEFINITION)) == [
+    checked = conform(frame(spark, "id string, units bigint, active boolean", OFFERED), DEFINITION)
+    assert [row.unfit_values for row in checked.collect() if row.unfit_values] == [{"units": "2147483648"}]
+    assert rows_of(checked.drop("unfit_values")) == [
         (None, None, True, "id"),
         ("b", 1, True, "primary_key"),
         ("b", 2, True, "primary_key"),
@@ -147,3 +150,13 @@ def test_conforming_applies_defaults_and_names_every_violation(spark):
 def test_violations_are_counted_per_rule_with_zeros(spark):
     counts = count_violations(frame(spark, "id string, units bigint, active boolean", OFFERED), DEFINITION)
     assert rows_of(counts) == [("active", "not_null", 5, 0), ("id", "max_length", 5, 1), ("id", "not_null", 5, 1)]
+
+
+def test_only_intermediate_results_can_be_discarded(spark):
+    stored = materialise(spark.range(3))
+    file = stored.inputFiles()[0]
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(file))
+    assert folders.exists(spark, file)
+    discard(stored)
+    assert not folders.exists(spark, file)

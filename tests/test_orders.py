@@ -85,7 +85,8 @@ def test_a_new_source_column_reaches_silver_with_an_alert(spark, lake):
     bronze.append(lake, tomorrow, ORDERS, wider, allow_new_columns=True)
     silver.cleanse_orders(lake, tomorrow)
     assert values_of(lake.silver("silver_orders").read(), "channel") == [None, None, "web"]
-    assert ("silver_orders", "channel") in rows_of(lake.schema_alerts.read(), "source_system", "column_name")
+    assert ("silver_orders", "channel") in rows_of(lake.schema_log.read(), "source_system", "column_name")
+    assert rows_of(lake.schema_alerts.read(), "source_system", "column_name") == [("orders", "channel")]
 
 
 def test_a_backfill_equals_the_daily_runs_it_stands_for(lake):

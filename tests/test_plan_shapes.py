@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulhouse.jobs import bronze, gold, silver
-from haulhouse.operators.lineage import materialise
+from haulhouse.operators import graphs
+from haulhouse.operators.lineage import materialise, materialise_and_measure
+from haulhouse.operators.versions import merge_touched_versions, merge_versions
 from haulhouse.plans import dimensions, facts, orders, shipments
 from haulhouse.plans.dimensions import CUSTOMERS, PRODUCTS
 from haulhouse.plans.reports import daily_volume
@@ -14,8 +16,9 @@ from haulhouse.queries import estimates, reports
 from haulhouse.queries.datasets import Datasets
 from haulhouse.sources.databases import newer_than
 from haulhouse.sources.feeds import TRACKING
-from tests.compare import values_of
-from tests.samples import RUN, carrier, june, order, raw
+from haulhouse.streaming.orders import match_deliveries
+from tests.compare import rows_of, values_of
+from tests.samples import RUN, carrier, customer, frame, june, order, raw
 from tests.settings import overridden
 
 # The thresholds of a cluster, scaled down to a few thousand rows, with nothing small enough to broadcast.
@@ -47,7 +50,7 @@ def skewed(spark, *columns: str):
 def test_the_scans_of_a_hot_shipment_are_split_between_tasks(spark, plan_of):
     scans = skewed(spark, "key AS shipment_id", "'DEL' AS event_type", "'2024-06-01' AS event_timestamp")
     with overridden(spark, MINIATURE_CLUSTER):
-        timed = shipments.timed_scans(scans)
+        timed = shipments.timed_scans(scans.withColumn("location", F.lit("Aldmere")))
         assert len(timed.collect()) == 30_000
     assert "skew=true" in plan_of(timed) and "Window" not in plan_of(timed)
 
@@ -103,3 +106,44 @@ def test_carrier_figures_read_no_locations_and_run_no_python(spark, plan_of, sma
     plan = plan_of(query(spark, small_dir))
     assert "location:" not in plan and "order_id:" not in plan
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
+
+
+def test_the_matches_of_one_order_are_made_by_several_tasks(spark):
+    minutes = "timestamp_ntz'2024-06-01' + make_dt_interval(0, 0, int(id))"
+    placements = spark.range(5).selectExpr("'O1' AS order_id", f"{minutes} AS order_placed_at")
+    deliveries = spark.range(10, 410).selectExpr("'O1' AS order_id", "id AS shipment_id", f"{minutes} AS delivered_at")
+    with overridden(spark, MINIATURE_CLUSTER | {"spark.sql.adaptive.enabled": False}):
+        per_task = values_of(match_deliveries(placements, deliveries).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 2_000 and max(per_task) < 1_000
+
+
+def test_a_streamed_merge_passes_untouched_versions_through_without_a_shuffle(spark, plan_of):
+    def seen(*rows):
+        arrived = CUSTOMERS.rows(raw(spark, "master_data", *rows))
+        return arrived.withColumn("start_date", F.to_date("ingestion_timestamp"))
+
+    stored = materialise(merge_versions(CUSTOMERS.dimension, seen(customer("C1", 1, "A"), customer("C2", 1, "B"))))
+    moved = seen(customer("C1", 8, "C"))
+    with overridden(spark, MINIATURE_CLUSTER):
+        merged = merge_touched_versions(CUSTOMERS.dimension, moved, stored)
+        assert "hashpartitioning" not in plan_of(merged)
+    assert rows_of(merged) == rows_of(merge_versions(CUSTOMERS.dimension, moved, stored))
+
+    new_key = merged.where("city = 'C'").first().customer_sk
+    clashing = stored.withColumn("customer_sk", F.expr(f"if(city = 'B', {new_key}, customer_sk)"))
+    keys = dict(rows_of(merge_touched_versions(CUSTOMERS.dimension, moved, clashing), "city", "customer_sk"))
+    assert keys["B"] == new_key != keys["C"]
+
+
+def test_each_pass_over_a_chain_of_legs_writes_only_its_one_new_route(spark, monkeypatch):
+    written = []
+
+    def counting(rows, aggregate):
+        stored, measured = materialise_and_measure(rows, aggregate)
+        written.append(stored.count())
+        return stored, measured
+
+    monkeypatch.setattr(graphs, "materialise_and_measure", counting)
+    chain = frame(spark, "source int, target int, cost int", [(node, node + 1, 1) for node in range(4)])
+    assert graphs.shortest_paths(frame(spark, "origin int", [(0,)]), chain).count() == 4
+    assert written == [1, 1, 1, 1, 0]

@@ -77,9 +77,12 @@ STATEMENTS = {
     gold.kpi_fulfilment_rate: gold_sql.KPI_FULFILMENT_RATE,
     gold.kpi_sla_late_refresh: gold_sql.KPI_SLA_LATE_REFRESH,
     gold.gold_load: gold_sql.GOLD_TOTALS,
+    gold.gold_stock_history: gold_sql.STOCK_HISTORY_AFTER_MISSED_RUNS,
     gold.publish_fact_orders: gold_sql.PUBLISHED_FACT_ORDERS,
     runs.daily_run: runs_sql.DAILY_RUN_TOTALS,
     runs.orders_intraday_refresh: runs_sql.REFRESHED_ORDERS_AT_RISK,
+    runs.operations_dashboard_refresh: runs_sql.OPERATIONS_DASHBOARD_READINGS,
+    runs.absorb_source_columns: runs_sql.NEW_SOURCE_COLUMNS,
     runs.backfill_load_dates: runs_sql.BACKFILLED_SNAPSHOT_TOTALS,
     reports.report_orders_at_risk: reports_sql.NAMED_ORDERS_AT_RISK,
     reports.report_carrier_comparison: reports_sql.CARRIER_COMPARISON,

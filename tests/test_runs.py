@@ -102,14 +102,18 @@ def test_two_days_from_raw_files_to_reports(spark, lake, haulhouse, tmp_path, mo
 
     haulhouse("2024-07-01T07:00", "report", "orders_at_risk", "--output", tmp_path / "report")
     assert rows_of(spark.read.parquet(str(tmp_path / "report")), "order_id", "order_value") == [("O1", 9)]
+    haulhouse("2024-07-01T07:00", "report", "at_risk_list")
+    assert "|O1|" in capsys.readouterr().out.replace(" ", "")
 
     write_page(tmp_path / "noon", "DEL", "2024-07-01T09:00:00Z")
     haulhouse("2024-07-01T10:00", "refresh-orders", "--order-pages", tmp_path / "noon")
     assert lake.silver("orders_at_risk").read().count() == 0
+    haulhouse("2024-07-01T11:00", "report", "operations")
+    assert "|W1|DELIVERED|NULL|1|0|0|" in capsys.readouterr().out.replace(" ", "")
 
     haulhouse("2024-07-02T06:00", "daily", *offer_feeds(tmp_path / "tuesday", weekly=False))
     assert rows_of(lake.fact("fact_orders").read(), "load_date", "order_status_std") == [
-        (date(2024, 7, 1), "PENDING"),
+        (date(2024, 7, 1), "DELIVERED"),
         (date(2024, 7, 2), "DELIVERED"),
     ]
     assert values_of(gold.read(lake, "fact_inventory"), "stock_on_hand") == [3]

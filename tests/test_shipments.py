@@ -101,3 +101,20 @@ def test_a_late_pickup_restates_an_earlier_month_exactly_once(spark, lake):
     bronze.append(lake, tomorrow, TRACKING, raw(spark, "shipment_tracking", scan("S1", "PICKUP", "2024-05-01")))
     assert [sla_refresh.refresh(lake, tomorrow, carriers) for _ in range(2)] == [True, False]
     assert counts() == [(5, 1, 0), (6, 1, 1)]
+
+
+def test_batches_with_equal_and_earlier_stamps_are_counted(spark, lake):
+    carriers = raw(spark, "carrier_master", carrier("K1"))
+    batches = [
+        (10, trip("S1", "2024-06-02")),
+        (10, trip("S2", "2024-06-02")),
+        (0, [*trip("S3", "2024-06-02"), scan("S1", "PICKUP", "2024-05-01")]),
+    ]
+    for number, (minutes, scans) in enumerate(batches):
+        run = Run(CLOCK + timedelta(minutes=minutes), f"run{number}")
+        bronze.append(lake, run, TRACKING, raw(spark, "shipment_tracking", *scans))
+        assert sla_refresh.refresh(lake, run, carriers)
+    running = lake.gold(sla_refresh.TABLE).read()
+    assert rows_of(running, "total_deliveries", "on_time_deliveries") == [(3, 2)]
+    sla_refresh.refresh(lake, Run(CLOCK, rebuild=True), carriers)
+    assert rows_of(lake.gold(sla_refresh.TABLE).read()) == rows_of(running)

@@ -4,10 +4,12 @@ import json
 from datetime import date
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulhouse.sources import drop_files, order_pages
 from haulhouse.sources.databases import ReadSplit, jdbc_options
+from haulhouse.sources.feeds import TRACKING, UNKNOWN_FIELDS, read_landed
 from tests.compare import in_order, rows_of, values_of
 from tests.samples import raw
 from tests.settings import overridden
@@ -15,7 +17,7 @@ from tests.settings import overridden
 
 def pages(spark, *bodies, status=200):
     numbered = ({"page_id": number, "http_status": status, "body": body} for number, body in enumerate(bodies))
-    return raw(spark, "order_api_pages", *numbered)
+    return order_pages.parse(raw(spark, "order_api_pages", *numbered))
 
 
 def field_values(spark, name: str, json_texts) -> list:
@@ -31,19 +33,30 @@ def parsed(spark, **files: list[str]):
         for number, text in enumerate(texts, start=1)
     ]
     schema = StructType.fromDDL("id string, note string, price decimal(10,2)")
-    return drop_files.parse(drop_files.lines_of_table(raw(spark, "drop_file_lines", *lines), "drop"), schema)
+    judged = drop_files.parse(drop_files.lines_of_table(raw(spark, "drop_file_lines", *lines), "drop"), schema)
+    return drop_files.records(judged).drop(UNKNOWN_FIELDS), drop_files.errors(judged)
 
 
 def test_only_an_object_with_an_array_of_objects_is_a_good_page(spark):
     not_json = [None, "", "<html>", '{"orders": [{}', "{'orders': [{}]}", '{"orders": [{}]} x', '{"orders": [{}]},{}']
     wrong_shape = ['[{"orders": [{}]}]', "{}", '{"Orders": [{}]}', '{"orders": {}}', '{"orders": "[]"}', "null"]
     wrong_elements = ['{"orders": [{}, null]}', '{"orders": [{}, 1]}', '{"orders": [[]]}', '{"orders": [""]}']
-    bad = [*not_json, *wrong_shape, *wrong_elements]
+    unclosed = ['{"orders":[{"order_id":"A"}]}], "x": [1', '{"orders":[]},{"closed":true}', '],"parts":[{"orders":[]}']
+    bad = [*not_json, *unclosed, *wrong_shape, *wrong_elements]
     offered = pages(spark, '{"orders": []}', '{\n"orders": [{}, {"order_id": "O1"}]\n}', *bad)
     assert rows_of(order_pages.records(offered), "page_id", "record_no", "order_id") == [(1, 1, None), (1, 2, "O1")]
     assert rows_of(order_pages.errors(offered), "reason", "raw_text") == in_order(("bad_body", body) for body in bad)
 
 
+def test_landing_errors_and_drift_agree_on_a_page_with_repeated_names(spark):
+    offered = pages(spark, '{"orders":[{"order_id":"B","extra":{"a":1,"a":2},"order_id":7,"":1,"Gift":null}]}')
+    (record,) = order_pages.records(offered).collect()
+    assert (record.order_id, record[UNKNOWN_FIELDS]) == ("B", {"extra": '{"a":1,"a":2}', "Gift": None})
+    assert order_pages.errors(offered).count() == 0
+    fields = [("", "number"), ("Gift", "null"), ("extra", "object"), ("order_id", "string")]
+    assert rows_of(order_pages.record_fields(offered), "field_name", "json_type") == fields
+
+
 def test_an_error_status_outweighs_a_good_body(spark):
     offered = pages(spark, '{"orders": [{}]}', status=503)
     assert order_pages.records(offered).count() == 0
@@ -57,12 +70,14 @@ def test_quantities_must_be_json_integers_that_fit(spark):
 
 def test_prices_must_be_json_numbers_and_round_half_away_from_zero(spark):
     cases = {"3": Decimal("3.00"), "2.675": Decimal("2.68"), "-0.125": Decimal("-0.13"), "1.5e2": Decimal("150.00")}
+    cases |= {"2.6749999999999998": Decimal("2.67")}
     cases |= dict.fromkeys(['"2.50"', "true", "99999999.995", "1e400", "{}"])
     assert field_values(spark, "unit_price", cases) == list(cases.values())
 
 
 def test_text_fields_are_decoded_and_other_values_keep_their_json(spark):
     cases = {json.dumps(' é "x"\n'): ' é "x"\n', '""': "", "12": "12", "true": "true", '{"a":[1]}': '{"a":[1]}'}
+    cases |= {text: text for text in ('{"unit_price":1.50,"s":"2"}', r'["a\"1","\\",""]')}
     assert field_values(spark, "promo_code", cases) == list(cases.values())
 
 
@@ -95,9 +110,17 @@ def test_a_real_folder_is_read_in_splits_and_without_its_subfolders(spark, tmp_p
     (tmp_path / "empty.csv").write_text("")
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
         lines = drop_files.lines_of_folder(spark, str(tmp_path))
-        records, errors = drop_files.parse(lines, StructType.fromDDL("id string"))
-        assert values_of(records, "id") == sorted(["id", *map(str, range(500))])
-        assert errors.count() == 0
+        judged = drop_files.parse(lines, StructType.fromDDL("id string"))
+        assert values_of(drop_files.records(judged), "id") == sorted(["id", *map(str, range(500))])
+        assert drop_files.errors(judged).count() == 0
+
+
+def test_a_large_landed_csv_file_is_split_between_tasks(spark, tmp_path):
+    (tmp_path / "scans.csv").write_text(",".join(TRACKING.schema.names) + "\n" + 'S1,,,,,"a, b",\n' * 500)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        landed = read_landed(spark, TRACKING, str(tmp_path))
+        per_task = values_of(landed.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 500 and max(per_task) < 100
 
 
 def test_database_reads_can_be_split_by_a_column():
