@@ -95,10 +95,11 @@ def _catalogue(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates may have {MAX_TEMPLATE_CHARACTERS} characters in all.")
     rows = F.array(*(F.struct(*map(F.lit, (index, *template))) for index, template in enumerate(templates)))
-    listed = spark.range(1).select(F.inline(rows.cast("array<struct<template:int,label:string,text:string,key:string>>")))
+    listed = spark.range(1).select(F.inline(rows).alias("template", "label", "text", "key"))
     split = listed.select("template", "label", "text", words().alias("words"), words("key").alias("required"))
     complaint = F.concat(F.lit(f"A template needs {GRAM_WORDS} to {_MAX_SYMBOLS} words: "), "text")
-    usable = F.when(F.size("words").between(GRAM_WORDS, _MAX_SYMBOLS), F.col("words")).otherwise(F.raise_error(complaint))
+    fits = F.size("words").between(GRAM_WORDS, _MAX_SYMBOLS)
+    usable = F.when(fits, F.col("words")).otherwise(F.raise_error(complaint))
     return split.select("template", "label", "required", once(usable).alias("words"))
 
 

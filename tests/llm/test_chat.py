@@ -61,6 +61,7 @@ def test_no_rows(spark):
 def test_every_realistic_turn_is_learned_once_by_its_speaker(spark, small_dir):
     found = queries.chat_perspectives(spark, small_dir)
     own_turns = "SELECT conv_id, role, list(text ORDER BY turn) FROM conversations WHERE role <> 'system' GROUP BY ALL"
-    assert sorted((row.conv_id, row.participant, learned(row)) for row in found.collect()) == stated(own_turns, small_dir)
+    trained_on = sorted((row.conv_id, row.participant, learned(row)) for row in found.collect())
+    assert trained_on == stated(own_turns, small_dir)
     sizes = stated("SELECT conv_id, count(*) FROM conversations GROUP BY ALL", small_dir)
     assert tuples(found.select("conv_id", "n_turns").distinct()) == in_any_order(sizes)

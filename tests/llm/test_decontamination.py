@@ -39,11 +39,12 @@ def assert_exact(spark, rows, item_rows, size, slop):
 
 def test_odd_documents_and_items(spark):
     item = prose(1, 14).split()
-    item_rows = [(1, " ".join(item)), (1, " ".join(item)), (2, "Größe, ÜBER"), (3, None), (4, "?!"), (5, "x"), (5, "q q")]
+    item_rows = [*[(1, " ".join(item))] * 2, (2, "Größe, ÜBER"), (3, None), (4, "?!"), (5, "x"), (5, "q q")]
     rows = [
         *enumerate(ODD_TEXTS),
         *[(10, " ".join(item[:9])), (11, ";\n".join(item[2:12]).replace("a", "A")), (12, "größe über")],
-        *[(13, " ".join([*item[:5], "put", "in", *item[5:10]])), (14, " ".join([*item[:5], "a", "b", "c", *item[5:10]]))],
+        (13, " ".join([*item[:5], "put", "in", *item[5:10]])),
+        (14, " ".join([*item[:5], "a", "b", "c", *item[5:10]])),
         *[(None, " ".join(item)), (None, "clean"), (15, "x y x"), (15, "x y x"), (15, "other")],
         *[(16, f"{prose(2, 60_000)} {' '.join(item)}"), (17, "q " * 20_000)],
     ]

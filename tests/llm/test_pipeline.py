@@ -45,8 +45,9 @@ def test_each_planted_case_is_caught_and_clean_documents_are_untouched(spark, tm
     found = result.collect()
     expected = clean | {doc_id: text.replace(PASSAGE, "") for doc_id, text in sharing.items()}
     assert len(found) == len(expected) and {row.doc_id: row.text for row in found} == expected
-    assert all(row.round_trips and row.n_chars == (row.text and len(row.text)) and row.score == "extra" for row in found)
-    assert all(row.n_tokens == len(row.token_ids) for row in found) and set(docs.columns) <= set(result.columns)
+    assert all(row.round_trips and row.n_chars == (row.text and len(row.text)) for row in found)
+    assert all(row.n_tokens == len(row.token_ids) and row.score == "extra" for row in found)
+    assert set(docs.columns) <= set(result.columns)
 
 
 def test_empty_tables(spark, tmp_path, checked_stages):

@@ -69,7 +69,8 @@ def test_each_window_is_in_one_segment_and_equal_windows_share_a_key(texts, leng
 
 
 def test_odd_rows_exact_lengths_and_self_overlaps(spark):
-    edge, short, long_text = prose(1, 99).replace("é", "e")[:200], prose(2, 99).replace("é", "e")[:199], prose(3, 60_000)
+    edge, short = prose(1, 99).replace("é", "e")[:200], prose(2, 99).replace("é", "e")[:199]
+    long_text = prose(3, 60_000)
     rows = [
         *enumerate(ODD_TEXTS),
         *[(10, f"1{edge}2"), (11, f"3{edge}4"), (12, f"5{short}6"), (13, f"7{short}8")],
@@ -100,8 +101,9 @@ def test_no_rows_and_bad_settings(spark):
 
 
 def test_the_query_on_realistic_documents(spark, small_dir):
+    rows = stated("SELECT doc_id, text FROM documents", small_dir)
     expected = [
         (doc_id, n_bytes, n_removed, len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, n_removed, spans, kept in brute_force(stated("SELECT doc_id, text FROM documents", small_dir), 200)
+        for doc_id, n_bytes, n_removed, spans, kept in brute_force(rows, 200)
     ]
     assert tuples(queries.suffix_array_dedup(spark, small_dir)) == in_any_order(expected)

@@ -32,7 +32,8 @@ def test_bit_slices_find_exactly_the_pairs_within_the_radius(radius):
         values.append(draw.choice([draw.getrandbits(64), *[draw.choice(values) ^ 1 << draw.randrange(64)] * 4]))
     rows = np.arange(len(values))
     found = BitSlices(np.array(values, np.uint64).view(np.int64)).within(rows, rows + 1, radius)
-    assert sorted(zip(*found)) == [(a, b) for a, b in combinations(rows, 2) if (values[a] ^ values[b]).bit_count() <= radius]
+    near = [(a, b) for a, b in combinations(rows, 2) if (values[a] ^ values[b]).bit_count() <= radius]
+    assert sorted(zip(*found)) == near
 
 
 @pytest.mark.parametrize(("n_fingerprints", "n_tables"), [(10**6, 4), (10**9, 10), (10**11, 20)])

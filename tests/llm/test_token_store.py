@@ -48,15 +48,15 @@ def test_odd_rows_come_back_whole_and_by_any_range(spark, tmp_path, tokenizer_fi
         assert [token for part in parts for token in part.token_ids] == stream[start:end]
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "PLAIN_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
-def test_files_have_the_encoding_row_groups_and_page_indexes(spark, tmp_path, tokenizer_file, encode, encoding, stored_as):
+@pytest.mark.parametrize(("encoding", "used"), [("dictionary", "PLAIN_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+def test_files_have_the_encoding_row_groups_and_page_indexes(spark, tmp_path, tokenizer_file, encode, encoding, used):
     store, layout = TokenStore(spark, str(tmp_path)), Layout(encoding, row_group_bytes=60_000, page_rows=16)
     store.write(documents(spark, [(n, prose(n, 100)) for n in range(600)]), tokenizer_file, END, layout=layout)
     (file,) = (tmp_path / "documents").glob("*.parquet")
     metadata = pq.read_metadata(file)
     ids = metadata.row_group(0).column(metadata.num_columns - 1)
     assert metadata.num_row_groups > 2 and ids.path_in_schema == "token_ids.list.element"
-    assert stored_as in ids.encodings and ids.has_offset_index and metadata.row_group(0).column(0).has_column_index
+    assert used in ids.encodings and ids.has_offset_index and metadata.row_group(0).column(0).has_column_index
 
     one = store.read().where("doc_id = 321")
     assert one.first().token_ids == [*encode(prose(321, 100)), END]
