@@ -34,7 +34,9 @@ REPORT_STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def star(spark, awkward_dir):
-    return loaded_star(spark, awkward_dir)
+    lake = loaded_star(spark, awkward_dir)
+    silver.write_orders_at_risk(lake, LAST_RUN)
+    return lake
 
 
 def monthly(spark, *rates):
