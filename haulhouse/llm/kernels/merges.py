@@ -1,17 +1,17 @@
 """Turning the pieces of texts into token ids, each distinct piece once."""
 
 import heapq
-from array import array
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from haulhouse.llm.kernels.buffers import as_texts, chunks, flat_bytes
+from haulhouse.llm.kernels.buffers import SubstringHashes, as_texts, chunks, flat_bytes, mix
 from haulhouse.llm.kernels.pieces import Splitter
 
-# A full cache takes about 150 MB in each Python worker. Longer pieces rarely come again and are not kept.
-_CACHED_PIECES, _CACHED_PIECE_BYTES = 1_000_000, 48
+# A full cache has about two million pieces, and takes about 100 MB in each Python worker.
+_CACHE_BYTES, _SLOT_BITS = 48 << 20, 22
 
 _ID_BYTES = 4
 
@@ -39,19 +39,59 @@ def merge_pairs(ranks: Mapping[bytes, int], piece: bytes) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
-class _PieceCache(dict):
-    """The packed ids of each piece, computed on first use. It starts afresh when it is full."""
+class _Pool:
+    """Byte strings end to end in buffers that grow by doubling. String 0 is empty."""
+
+    def __init__(self):
+        self._data, self._offsets, self.count = np.zeros(0, np.uint8), np.zeros(2, np.int64), 1
+
+    @property
+    def n_bytes(self) -> int:
+        return self._offsets[self.count]
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        return as_texts(self._data, self._offsets[: self.count + 1]).take(numbers)
+
+    def extend(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        self._data = _written(self._data, self.n_bytes, data)
+        self._offsets = _written(self._offsets, self.count, self.n_bytes + offsets)
+        self.count += len(offsets) - 1
 
-    def __init__(self, encode_piece: Callable[[bytes], Sequence[int]]):
-        self._encode_piece = encode_piece
 
-    def __missing__(self, piece: bytes) -> bytes:
-        packed = array("i", self._encode_piece(piece)).tobytes()
-        if len(piece) <= _CACHED_PIECE_BYTES:
-            if len(self) >= _CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
+def _written(buffer: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    if at + len(values) > len(buffer):
+        held, buffer = buffer[:at], np.empty(2 * (at + len(values)), buffer.dtype)
+        buffer[:at] = held
+    buffer[at : at + len(values)] = values
+    return buffer
+
+
+class _PieceCache:
+    """The packed ids of the pieces seen so far. It starts afresh when it is full.
+
+    A piece's hash names one slot, which holds the number of the last piece put there. Comparing the bytes
+    tells a hit from a miss, so whole arrays are looked up without a Python object per piece.
+    """
+
+    def __init__(self, encode_piece: Callable[[bytes], Sequence[int]]):
+        self._encode_piece, self._slots = encode_piece, None
+
+    def packed_ids(self, distinct: pa.Array) -> pa.Array:
+        if self._slots is None or self._pieces.n_bytes + self._ids.n_bytes > _CACHE_BYTES:
+            self._slots, self._pieces, self._ids = np.zeros(2**_SLOT_BITS, np.int32), _Pool(), _Pool()
+        data, offsets = flat_bytes(distinct)
+        slots = (mix(SubstringHashes(data).between(offsets[:-1], offsets[1:])) >> (64 - _SLOT_BITS)).view(np.int64)
+        numbers = self._slots[slots]
+        missed = pc.indices_nonzero(pc.not_equal(self._pieces.take(numbers), distinct)).to_numpy()
+        self._slots[slots[missed]] = numbers[missed] = self._pieces.count + np.arange(len(missed))
+
+        new, ids, ends = distinct.take(missed), [], [0]
+        for piece in new.to_numpy(zero_copy_only=False):
+            ids += self._encode_piece(piece)
+            ends.append(len(ids))
+        self._pieces.extend(*flat_bytes(new))
+        self._ids.extend(np.array(ids, np.int32).view(np.uint8), _ID_BYTES * np.array(ends))
+        return self._ids.take(numbers)
 
 
 class PieceEncoder:
@@ -68,7 +108,6 @@ class PieceEncoder:
         data, offsets = flat_bytes(texts)
         boundaries = self._splitter.boundaries(data, offsets)
         pieces = as_texts(data, boundaries).dictionary_encode()
-        packed = list(map(self._cache.__getitem__, pieces.dictionary.to_numpy(zero_copy_only=False)))
-        ids, id_offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(pieces.indices))
+        ids, id_offsets = flat_bytes(self._cache.packed_ids(pieces.dictionary).take(pieces.indices))
         text_offsets = id_offsets[np.searchsorted(boundaries, offsets)] // _ID_BYTES
         return pa.ListArray.from_arrays(pa.array(text_offsets, pa.int32()), ids.view(np.int32))

@@ -10,6 +10,7 @@ Row groups and pages have a set size, and every page has its minimum and maximum
 `doc_id`, `shard` and `shard_offset` ascend, a filter on them reads a few pages of a few row groups.
 """
 
+from codecs import charmap_decode
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -30,7 +31,8 @@ from haulhouse.operators.joins import broadcast_if_small
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as the characters from U+0100 on.
 _PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
-_BYTE_SPELLING = {value: 0x100 + place for place, value in enumerate(sorted(set(range(256)) - _PRINTABLE_BYTES))}
+_OTHER_BYTES = sorted(set(range(256)) - _PRINTABLE_BYTES)
+_BYTE_SPELLING = "".join(chr(b if b in _PRINTABLE_BYTES else 0x100 + _OTHER_BYTES.index(b)) for b in range(256))
 
 
 @dataclass(frozen=True)
@@ -139,7 +141,7 @@ def _library_encoder(tokenizer_file: str) -> PieceEncoder:
 
 
 def _encode_piece(model, piece: bytes) -> list[int]:
-    return [token.id for token in model.tokenize(piece.decode("latin-1").translate(_BYTE_SPELLING))]
+    return [token.id for token in model.tokenize(charmap_decode(piece, "strict", _BYTE_SPELLING)[0])]
 
 
 def _encode_shard(encoder: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

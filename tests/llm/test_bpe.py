@@ -50,11 +50,13 @@ def test_pieces_are_the_matches_of_the_pattern(splitter, texts):
 
 
 def test_characters_of_all_planes_with_a_cache_that_overflows(ranks, library, monkeypatch):
-    monkeypatch.setattr(merges, "_CACHED_PIECES", 100)
+    monkeypatch.setattr(merges, "_CACHE_BYTES", 100_000)
+    monkeypatch.setattr(merges, "_SLOT_BITS", 8)
     points = [*range(0x3000), *range(0x3000, 0xD800, 37), *range(0xE000, 0x110000, 211)]
     texts = [f"a{chr(point)}'s 1{chr(point)} {chr(point)}." for point in points]
     encoder = merges.PieceEncoder(lambda piece: merges.merge_pairs(ranks, piece))
-    assert encoder.encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]
+    for batch in (texts[at : at + 1_000] for at in range(0, len(texts), 500)):
+        assert encoder.encode(pa.array(batch)).to_pylist() == [library.encode_ordinary(text) for text in batch]
 
 
 def test_odd_rows_encode_as_the_library_does_and_decode_again(spark, codec, library):
