@@ -47,23 +47,28 @@ def distinct_pairs(texts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray,
 class Ftrl:
     """A coordinate learns at the rate alpha / (beta + the root of its squared gradients so far).
 
-    Its weight is exactly 0 until its summed gradient exceeds l1.
+    l1: a weight is exactly 0 until its summed gradient exceeds this.
+    dropout: the share of an example's features hidden in each update, so that each learns to suffice alone.
     """
 
     alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 40.0
     l2: float = 0.0
+    dropout: float = 0.3
     steps: int = 100_000
     max_epochs: int = 40
 
-    def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray, n_coordinates: int) -> np.ndarray:
-        """The weights after about `steps` updates. An example lists its distinct coordinates, each with value 1."""
-        summed, squared = np.zeros(n_coordinates, np.float32), np.zeros(n_coordinates, np.float32)
-        shuffler = np.random.default_rng(0)
+    def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray, n_features: int) -> np.ndarray:
+        """The weights of the features and then the bias, after about `steps` updates.
+
+        An example lists its distinct features, each of which has the value 1.
+        """
+        summed, squared = np.zeros(n_features + 1, np.float32), np.zeros(n_features + 1, np.float32)
+        draw = np.random.default_rng(0)
         for _ in range(min(self.max_epochs, math.ceil(self.steps / max(1, len(examples))))):
-            for index in shuffler.permutation(len(examples)):
-                present = examples[index].astype(np.intp)
+            for index in draw.permutation(len(examples)):
+                present = np.append(examples[index][draw.random(len(examples[index])) >= self.dropout], n_features)
                 z, n = summed[present], squared[present]
                 weights = self._weights(z, n)
                 gradient = float(sigmoid(weights.sum())) - float(labels[index])

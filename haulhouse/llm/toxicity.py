@@ -121,8 +121,8 @@ def _fit(
                 room -= len(features)
     vocabulary = _repeated_values(np.concatenate([np.zeros(0, np.uint32), *examples]))
     for index, features in enumerate(examples):
-        examples[index] = np.append(_look_up(vocabulary, features)[1], len(vocabulary)).astype(np.int32)
-    fitted = optimiser.fit(examples, np.array(labels), len(vocabulary) + 1)
+        examples[index] = _look_up(vocabulary, features)[1].astype(np.int32)
+    fitted = optimiser.fit(examples, np.array(labels), len(vocabulary))
     used = np.flatnonzero(fitted[:-1])
     if len(used) > MAX_WEIGHTS:
         raise ValueError(f"The model has {len(used)} weights, too many to broadcast. Raise l1.")

@@ -29,11 +29,11 @@ def model(spark):
 
 def test_two_updates_worked_by_hand():
     first = (0.5 - 0.1) / (1 + 0.5)
-    gradient = 1 / (1 + math.exp(-first)) - 1
+    gradient = 1 / (1 + math.exp(-2 * first)) - 1
     root = math.sqrt(0.25 + gradient**2)
     second = (0.5 - gradient + (root - 0.5) * first - 0.1) / (1 + root)
-    weights = Ftrl(alpha=1, beta=1, l1=0.1, steps=2).fit([np.array([0])], np.array([1]), 2)
-    assert list(weights) == pytest.approx([second, 0])
+    weights = Ftrl(alpha=1, beta=1, l1=0.1, dropout=0, steps=2).fit([np.array([0])], np.array([1]), 2)
+    assert list(weights) == pytest.approx([second, 0, second])
 
 
 def test_features_ignore_case_and_stay_within_a_text():
