@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding of documents. Rows stay where they are; nothing is shuffled."""
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from haulhouse.llm.cluster import broadcast
 from haulhouse.llm.documents import text, with_fields
-from haulhouse.llm.kernels.buffers import as_texts, flat_bytes, offsets_of
+from haulhouse.llm.kernels.buffers import as_texts, chunks, flat_bytes, offsets_of
 from haulhouse.llm.kernels.merges import PieceEncoder, merge_pairs
 
 # Bounds what is broadcast. The largest public vocabularies have a quarter of this.
 MAX_VOCABULARY = 1 << 20
 
+_LISTS_AT_ONCE = 500
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read a local file that has a token in Base64 and its rank on each line."""
@@ -44,21 +47,20 @@ class BytePairCodec:
         tokens, and bytes that are not UTF-8 are read as U+FFFD. Each row is encoded by itself, whatever its
         id and however often it is repeated; a piece of n bytes takes n log n steps. No rows give no rows.
         """
-        encoder, tokens = self._encoder, self._tokens
+        return self._encoded(docs, decode_again=False)
 
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            ids = encoder.value.encode(texts)
-            return pa.StructArray.from_arrays([ids, _token_offsets(tokens.value, ids)], ["token_ids", "token_offsets"])
-
-        encoded = F.arrow_udf(encode_texts, "token_ids array<int>, token_offsets array<int>")
-        return with_fields(docs, encoded(F.make_valid_utf8(text())))
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """`encode`, and in the same pass add the bytes that the ids alone decode to as `decoded`."""
+        return self._encoded(docs, decode_again=True)
 
     def decode(self, token_ids: Column) -> Column:
         """The bytes that a list of ids stands for; null if the list is null or holds a null or unknown id."""
         tokens = self._tokens
 
-        def decode_lists(ids: pa.Array) -> pa.Array:
-            return _decode(tokens.value, ids)
+        def decode_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in batches:
+                for first in range(0, len(lists), _LISTS_AT_ONCE):
+                    yield _decode(tokens.value, lists.slice(first, _LISTS_AT_ONCE))
 
         return F.arrow_udf(decode_lists, "binary")(token_ids)
 
@@ -68,6 +70,20 @@ class BytePairCodec:
         wanted = F.size(F.filter("token_offsets", lambda offset: (offset >= start) & (offset < end)))
         return self.decode(F.slice("token_ids", skipped + 1, wanted))
 
+    def _encoded(self, docs: DataFrame, decode_again: bool) -> DataFrame:
+        encoder, tokens = self._encoder, self._tokens
+
+        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in chain.from_iterable(map(chunks, batches)):
+                ids = encoder.value.encode(texts)
+                fields = {"token_ids": ids, "token_offsets": _token_offsets(tokens.value, ids)}
+                if decode_again:
+                    fields["decoded"] = _decode(tokens.value, ids)
+                yield pa.record_batch(fields).to_struct_array()
+
+        schema = "token_ids array<int>, token_offsets array<int>" + (", decoded binary" if decode_again else "")
+        return with_fields(docs, F.arrow_udf(encode_texts, schema)(F.make_valid_utf8(text())))
+
 
 def _token_offsets(tokens: pa.Array, ids: pa.Array) -> pa.Array:
     starts = offsets_of(pc.binary_length(tokens).take(ids.values).to_numpy())

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from haulhouse.llm.kernels.buffers import SubstringHashes, as_texts, chunks, flat_bytes, mix
+from haulhouse.llm.kernels.buffers import SubstringHashes, as_texts, flat_bytes, mix
 from haulhouse.llm.kernels.pieces import Splitter
 
 # A full cache has about two million pieces, and takes about 100 MB in each Python worker.
@@ -101,10 +101,7 @@ class PieceEncoder:
         self._splitter, self._cache = Splitter(), _PieceCache(encode_piece)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text, which must be valid UTF-8 and not null."""
-        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(self._encode_chunk, chunks(texts))])
-
-    def _encode_chunk(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text of a chunk. Texts must be valid UTF-8 and not null."""
         data, offsets = flat_bytes(texts)
         boundaries = self._splitter.boundaries(data, offsets)
         pieces = as_texts(data, boundaries).dictionary_encode()

@@ -100,12 +100,11 @@ def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the bytes that they decode to."""
-    codec = byte_pair_codec(spark)
-    return codec.encode(table(spark, sf_dir, "documents")).select(
+    return byte_pair_codec(spark).round_trip(table(spark, sf_dir, "documents")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
