@@ -45,9 +45,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `token_offsets`, `n_tokens` and `round_trips`: whether the ids decode to the text."""
-    codec = byte_pair_codec(spark)
-    round_trips = codec.decode(F.col("token_ids")) == text_bytes()
-    return codec.encode(docs).withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips})
+    encoded = byte_pair_codec(spark).round_trip(docs)
+    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.col("decoded") == text_bytes()}
+    return encoded.withColumns(checks).drop("decoded")
 
 
 STAGES = [
