@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulhouse.operators.graphs import shortest_paths
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.lineage import materialise
 from haulhouse.operators.sequences import with_running_totals
@@ -108,6 +109,28 @@ def rebalancing_plan(balances: DataFrame) -> DataFrame:
     return within.withColumn("same_region", F.lit(True)).unionByName(between.withColumn("same_region", F.lit(False)))
 
 
+def transfer_costs(transfers: DataFrame, routes: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Price each transfer by the cheapest chain of routes through active warehouses, beside its direct route.
+
+    `legs` is the fewest routes at that price. A route without a price, or with a negative one, is not used.
+    Costs are null where there is no such chain or no direct route, and no transfer is left out.
+    """
+    ends = ["from_warehouse_id", "to_warehouse_id"]
+    usable = routes.where("cost_per_unit >= 0").groupBy(*ends).agg(F.min("cost_per_unit").alias("direct_price"))
+    for end in ends:
+        usable = usable.join(warehouses.where("is_active").select(F.col("warehouse_id").alias(end)), end, "left_semi")
+    edges = usable.selectExpr(f"{ends[0]} AS source", f"{ends[1]} AS target", "bigint(direct_price * 100) AS cost")
+    chains = shortest_paths(edges.selectExpr("source AS origin").distinct(), edges).toDF(*ends, "cents", "legs")
+    return lookup(transfers, materialise(chains.join(usable, ends, "left")), ends).selectExpr(
+        "product_id",
+        *ends,
+        "units",
+        "legs",
+        "CAST(units * cents * 0.01 AS decimal(31,2)) AS cheapest_cost",
+        "CAST(units * direct_price AS decimal(31,2)) AS direct_cost",
+    )
+
+
 def _line_up(sites: DataFrame, market: list[str]) -> DataFrame:
     """Lay a market's supply end to end, and its demand beside it.
 

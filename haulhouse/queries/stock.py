@@ -43,3 +43,9 @@ def stock_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers from warehouses with spare stock to those below their reorder threshold."""
     data = Datasets(spark, data_dir)
     return replenishment.rebalancing_plan(replenishment.stock_balances(data.stock(), data.orders(), data.warehouses()))
+
+
+def stock_transfer_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each planned transfer costs on the cheapest chain of routes, and on the direct one."""
+    data, plan = Datasets(spark, data_dir), stock_rebalancing_plan(spark, data_dir)
+    return replenishment.transfer_costs(plan, data.raw("transfer_routes"), data.warehouses())

@@ -153,6 +153,7 @@ RAW_TABLES = {
     "feed_schemas": _schema(
         source_system=TEXT, observed_at=TIME, column_name=TEXT, data_type=TEXT, column_no=INT
     ),
+    "transfer_routes": _schema(from_warehouse_id=TEXT, to_warehouse_id=TEXT, distance_km=INT, cost_per_unit=PRICE),
 }
 
 

@@ -10,7 +10,7 @@ from haulhouse.plans import dimensions, inventory, orders, replenishment
 from haulhouse.queries.datasets import Datasets
 from haulhouse.queries.stock import stock_rebalancing_plan
 from tests.compare import rows_of
-from tests.samples import RUN, june, order, raw, stock
+from tests.samples import RUN, frame, june, order, raw, stock
 
 
 def extracts(spark, *reports):
@@ -113,3 +113,20 @@ def test_rebalancing_moves_all_it_can_without_overdrawing_or_overfilling(request
     assert given and given <= spare and received <= needed
     for product_id, _ in spare:
         assert total(given, product_id) == min(total(spare, product_id), total(needed, product_id))
+
+
+def test_transfers_are_priced_over_active_warehouses_and_priced_routes(spark):
+    prices = {"AB": "1.10", "BC": "0", "AC": "2.00", "AX": "0", "XC": "0", "CA": None, "AA": "0"}
+    listed = [
+        {"from_warehouse_id": start, "to_warehouse_id": end, "cost_per_unit": price and Decimal(price)}
+        for (start, end), price in prices.items()
+    ]
+    masters = raw(spark, "warehouse_master", *({"warehouse_id": name, "is_active": name != "X"} for name in "ABCX"))
+    columns = "product_id string, from_warehouse_id string, to_warehouse_id string, units bigint"
+    plan = frame(spark, columns, [("P1", "A", "B", 2), ("P1", "A", "C", 3), ("P2", "C", "A", 1)])
+    priced = replenishment.transfer_costs(plan, raw(spark, "transfer_routes", *listed, *listed), masters)
+    assert rows_of(priced, "to_warehouse_id", "legs", "cheapest_cost", "direct_cost") == [
+        ("A", None, None, None),
+        ("B", 1, Decimal("2.20"), Decimal("2.20")),
+        ("C", 2, Decimal("3.30"), Decimal("6.00")),
+    ]
