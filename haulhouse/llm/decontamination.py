@@ -58,7 +58,8 @@ def postings(docs: DataFrame) -> DataFrame:
     Each partition of the documents is a shard ordered by term, so building it takes no shuffle and a
     frequent word is spread as evenly as the documents are.
     """
-    located = docs.select(document_hash().alias("doc_hash"), F.posexplode(words()).alias("position", "word"))
+    hashed = docs.select("text", once(document_hash()).alias("doc_hash"))
+    located = hashed.select("doc_hash", F.posexplode(words()).alias("position", "word"))
     return located.select(F.hash("word").alias("term"), "doc_hash", "position").sortWithinPartitions("term")
 
 
