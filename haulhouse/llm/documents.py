@@ -86,8 +86,12 @@ def excerpts(docs: DataFrame, places: DataFrame) -> DataFrame:
     repeated document gives repeated rows.
     """
     place = F.struct(*(name for name in places.columns if name != "doc_hash"))
-    wanted = stored_for_join(places.groupBy("doc_hash").agg(F.collect_set(place).alias("places")), F.size("places"))
-    suspects = docs.select("doc_id", "text").join(wanted, document_hash() == F.col("doc_hash"))
+    per_document = places.groupBy("doc_hash").agg(F.collect_set(place).alias("places"))
+    wanted, n_wanted = materialise_and_measure(per_document, F.count("*"))
+    # While the wanted hashes are few enough to broadcast, the other texts stay out of the shuffle.
+    hashed = docs.select("doc_id", "text", document_hash().alias("doc_hash"))
+    narrowed = hashed.join(broadcast_if_small(wanted.select("doc_hash"), n_wanted), "doc_hash", "left_semi")
+    suspects = narrowed.join(wanted.hint("merge"), "doc_hash")
     split = suspects.select(document_key().alias("doc"), "places", once(words()).alias("words"))
     cut = F.transform("places", lambda at: at.withField("excerpt", F.slice("words", at["start"] + 1, at["length"])))
     return split.select("doc", F.inline(cut))
