@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.llm.cluster import freeing_shuffles
-from haulhouse.llm.documents import document_hash, excerpts, once, stored_for_join, with_findings, word_count, words
+from haulhouse.llm.documents import (
+    document_hash,
+    excerpts,
+    once,
+    stored_for_join,
+    stretch,
+    with_findings,
+    word_count,
+    words,
+)
 from haulhouse.operators.joins import broadcast_if_small, lookup
 from haulhouse.operators.lineage import discard, materialise, materialise_and_measure
 
@@ -68,8 +77,8 @@ def item_windows(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFram
     if window_words < 1:
         raise ValueError("A window needs a word.")
     split = items.select("item_id", once(words()).alias("all_words")).where(F.size("all_words") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("all_words") - window_words + 1))
-    windows = F.transform(starts, lambda start: F.slice("all_words", start, window_words))
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("all_words") - window_words))
+    windows = F.transform(starts, lambda start: stretch("all_words", start, F.lit(window_words)))
     return split.select("item_id", F.explode(windows).alias("words")).distinct()
 
 

@@ -53,6 +53,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def stretch(array: str, start: Column, length: Column) -> Column:
+    """Up to `length` elements from `start` (from 0) on. Inside a lambda, `slice` would copy the whole array."""
+    return F.array_compact(F.transform(F.array_repeat(start, length), lambda first, step: F.get(array, first + step)))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of `struct` as columns, in place of any columns of the same names."""
     name = _unused_name(rows)
@@ -93,7 +98,7 @@ def excerpts(docs: DataFrame, places: DataFrame) -> DataFrame:
     narrowed = hashed.join(broadcast_if_small(wanted.select("doc_hash"), n_wanted), "doc_hash", "left_semi")
     suspects = narrowed.join(wanted.hint("merge"), "doc_hash")
     split = suspects.select(document_key().alias("doc"), "places", once(words()).alias("words"))
-    cut = F.transform("places", lambda at: at.withField("excerpt", F.slice("words", at["start"] + 1, at["length"])))
+    cut = F.transform("places", lambda at: at.withField("excerpt", stretch("words", at["start"], at["length"])))
     return split.select("doc", F.inline(cut))
 
 

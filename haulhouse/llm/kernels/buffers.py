@@ -26,6 +26,11 @@ def as_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    view, bounds = data.data, zip(starts.tolist(), (starts + sizes).tolist())
+    return pa.array([view[start:end] for start, end in bounds], pa.binary())
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts. A run exceeds `chunk_bytes` only if it is a single text."""
     _, offsets = flat_bytes(texts)

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from haulhouse.llm.cluster import freeing_shuffles
 from haulhouse.llm.documents import document_key, text_bytes, with_fields, with_findings
-from haulhouse.llm.kernels.buffers import as_texts, flat_bytes, offsets_of, ranges, true_runs
+from haulhouse.llm.kernels.buffers import flat_bytes, offsets_of, ranges, substrings, true_runs
 from haulhouse.llm.kernels.segments import Segments, cut_segments
 from haulhouse.llm.kernels.suffixes import equal_windows
 from haulhouse.operators.joins import lookup, union_all
@@ -36,6 +36,7 @@ CELL_BYTES = 1 << 19
 # The join of segments with their key's count salts the most frequent keys.
 _HOT_SEGMENTS, _MAX_HOT_KEYS = 20_000, 2_000
 
+_SEGMENTS_AT_ONCE = 4_096
 _SEGMENT_COLUMNS = "start int, size int, key bigint, echoes boolean, bytes binary"
 _SPANS = "array<struct<start:int,size:int>>"
 
@@ -131,10 +132,20 @@ def _deal_to_cells(segments: DataFrame, keys: DataFrame, n_cells: int) -> DataFr
 def _fetch_bytes(placed: DataFrame, texts: DataFrame) -> DataFrame:
     """Give segments their bytes. A text meets the list of its segments once."""
     wanted = placed.groupBy("doc").agg(F.collect_set(F.struct("start", "size", "cell", "salted")).alias("segments"))
-    filled = F.transform(
-        "segments", lambda at: at.withField("bytes", F.substring("bytes", at["start"] + 1, at["size"]))
-    )
-    return lookup(texts, wanted, "doc", "inner").select("doc", F.inline(filled))
+    listed = lookup(texts, wanted, "doc", "inner")
+    return listed.mapInArrow(_slice_segments, listed.select("doc", F.inline("segments"), "bytes").schema)
+
+
+def _slice_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Spark's own substring would copy the whole text for each of its segments.
+    for batch in batches:
+        data, offsets = flat_bytes(batch["bytes"])
+        segments = pa.RecordBatch.from_struct_array(batch["segments"].flatten())
+        owners = batch["segments"].value_parent_indices().to_numpy()
+        for first in range(0, len(owners), _SEGMENTS_AT_ONCE):
+            some, rows = segments.slice(first, _SEGMENTS_AT_ONCE), owners[first : first + _SEGMENTS_AT_ONCE]
+            content = substrings(data, offsets[rows] + some["start"].to_numpy(), some["size"].to_numpy())
+            yield some.add_column(0, "doc", batch["doc"].take(rows)).append_column("bytes", content)
 
 
 def _locate_segments(cut: _Cut, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,10 +183,10 @@ def _sort_cell(cut: _Cut, cell: pa.Table) -> Iterator[pa.RecordBatch]:
     delegates = np.minimum.reduceat(order, heads)
     begins, sizes = _covered(delegates[cell["salted"].to_numpy()[row_of_kind[kind_at[delegates]]]], cut.length)
     rows = row_of_kind[kind_at[begins]]
-    rest, rest_offsets = data[ranges(begins, sizes)], offsets_of(sizes)
+    rest, rest_offsets = flat_bytes(substrings(data, begins, sizes))
     shifts = start[rows] + begins - offsets[kind_at[begins]] - rest_offsets[:-1]
     for found in cut.finer()(rest, rest_offsets):
-        content = as_texts(rest[ranges(found.position, found.size)], offsets_of(found.size))
+        content = substrings(rest, found.position, found.size)
         yield _rows(doc.take(rows[found.text]), found.position + shifts[found.text], found.size, found, content)
 
 
