@@ -26,6 +26,7 @@ from haulhouse.llm.kernels.rotated_codes import Codes, Estimator, encode, rotati
 from haulhouse.llm.tiles import Tile, compare_in_tiles, smallest_ids
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.lineage import materialise
+from haulhouse.operators.skew import hot_keys
 
 MIN_COSINE = 0.95
 RECALL = 0.999
@@ -100,7 +101,8 @@ def near_duplicate_vectors(
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     classes = lookup(smallest_ids(nodes.drop("code"), links), degrees, "node")
     component_id = F.coalesce("component_id", "vec_id")
-    return lookup(coded.select("vec_id", "code.digest"), classes, "digest").select(
+    members = coded.select("vec_id", "code.digest")
+    return lookup(members, classes, "digest", hot=hot_keys(members, ["digest"])).select(
         "vec_id",
         (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))).alias("n_links"),
         component_id.alias("component_id"),

@@ -21,6 +21,7 @@ from haulhouse.llm.kernels.bit_slices import BITS, BitSlices
 from haulhouse.llm.tiles import Tile, compare_in_tiles, smallest_ids
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.lineage import materialise, materialise_and_measure
+from haulhouse.operators.skew import hot_keys
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -55,7 +56,8 @@ def near_duplicates(
     distinct = members.groupBy("node").agg(F.min("doc_id").alias("first_id"))
     nodes, n_nodes = materialise_and_measure(distinct, F.count("*"))
     classes = smallest_ids(nodes, _links(nodes, n_nodes, radius, cell_rows))
-    return lookup(members, classes, "node").select("doc_id", "doc", F.col("node").alias("fingerprint"), "component_id")
+    grouped = lookup(members, classes, "node", hot=hot_keys(members, ["node"]))
+    return grouped.select("doc_id", "doc", F.col("node").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:

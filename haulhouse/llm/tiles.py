@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from haulhouse.operators.graphs import connected_components
 from haulhouse.operators.joins import broadcast_if_small, lookup
 from haulhouse.operators.lineage import materialise_and_measure
+from haulhouse.operators.skew import hot_keys
 
 # So many rows of a tile are compared with their partners at a time.
 _STRIP_ROWS = 256
@@ -69,8 +70,7 @@ def compare_in_tiles(rows: DataFrame, compare: Callable[[Tile], pa.Table], schem
 
 def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to `nodes` (`node`, `first_id`) the smallest `first_id` that `links` reach, as `component_id`."""
-    labelled = lookup(nodes, connected_components(links), "node").withColumn(
-        "component", F.coalesce("component", "node")
-    )
+    components = connected_components(links)
+    labelled = lookup(nodes, components, "node").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return lookup(labelled, smallest, "component").drop("component")
+    return lookup(labelled, smallest, "component", hot=hot_keys(components, ["component"])).drop("component")

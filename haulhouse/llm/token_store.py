@@ -75,9 +75,9 @@ class TokenStore:
         """Encode each whole text with a byte-level BPE of the tokenizers library, and append `end_id` to it.
 
         The names of special tokens in a text are ordinary text. A null or empty text is `end_id` alone. Null
-        ids come first; rows with one id are ordered by text, and repeated rows are all stored. The columns
-        named in `metadata` are stored in a struct of that name, and others are ignored. No rows give an
-        empty store. The store must not exist yet. It is readable once `shards` is written, which is last.
+        ids come first; rows with one id are ordered by a hash of their text, and repeated rows are all stored.
+        The columns named in `metadata` are stored in a struct of that name, and others are ignored. No rows give
+        an empty store. The store must not exist yet. It is readable once `shards` is written, which is last.
         """
         encoder = broadcast(self.spark, _library_encoder(tokenizer_file))
         extras = [F.struct(*metadata).alias("metadata")] if metadata else []
