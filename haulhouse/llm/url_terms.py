@@ -8,6 +8,6 @@ SOFT_TERMS = {
     **dict.fromkeys(("adult", "sex", "sexy", "nude", "nudes", "escort", "escorts", "erotic", "fetish"), 0.75),
     **dict.fromkeys(("casino", "casinos", "poker", "roulette", "jackpot", "betting", "bets", "gambling"), 0.75),
     **dict.fromkeys(("pills", "steroids", "payday", "spam", "backlinks", "torrent", "torrents"), 0.75),
-    **dict.fromkeys(("bet", "slots", "lottery", "ads", "pharmacy", "loans", "replica", "crack", "cams"), 0.5),
-    **dict.fromkeys(("free", "cheap", "buy", "win", "bonus", "cash", "hot", "live", "track", "click", "farm"), 0.25),
+    **dict.fromkeys(("bet", "slots", "lottery", "ads", "track", "pharmacy", "loans", "replica", "crack", "cams"), 0.5),
+    **dict.fromkeys(("free", "cheap", "buy", "win", "bonus", "cash", "hot", "live", "click", "farm"), 0.25),
 }

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, in_any_order, prose, tuples
 
 PASSAGE, ITEM = prose(1_000, 60), prose(1_001, 20)
 
@@ -50,6 +50,25 @@ def test_each_planted_case_is_caught_and_clean_documents_are_untouched(spark, tm
     assert set(docs.columns) <= set(result.columns)
 
 
+@pytest.mark.parametrize(
+    ("name", "stay"),
+    [
+        ("toxicity", {}),
+        ("simhash_near_dedup", {2: [], 3: [PASSAGE]}),
+        ("suffix_array_dedup", {3: ["", ""]}),
+        ("benchmark_decontamination", {}),
+        ("byte_level_bpe", {}),
+    ],
+)
+def test_each_stage_alone_on_null_empty_and_repeated_rows(spark, tmp_path, name, stay):
+    given = {1: [None], 2: [""], 3: [PASSAGE, PASSAGE], None: [prose(1, 30), prose(2, 30)]}
+    rows = [(doc_id, text) for doc_id, texts in given.items() for text in texts]
+    docs = write_corpus(spark, tmp_path, rows, [(3, 0), (3, 0), (None, 1), (1, None)], [(None, ITEM), (1, None)])
+    expected = [(doc_id, text) for doc_id, texts in (given | stay).items() for text in texts]
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert tuples(result, "doc_id", "text") == in_any_order(expected)
+
+
 def test_empty_tables(spark, tmp_path, checked_stages):
     write_corpus(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -31,7 +31,8 @@ def encode(tokenizer_file):
 
 
 def test_odd_rows_come_back_whole_and_by_any_range(spark, tmp_path, tokenizer_file, encode):
-    texts = [*ODD_TEXTS, "it's  \n\n we'll 12³ ", prose(1, 220_000), *(prose(seed, 30) for seed in range(40))]
+    all_planes = "".join(f"{chr(point)}'s " for point in [*range(0x3000), *range(0xE000, 0x32000, 7)])
+    texts = [*ODD_TEXTS, "it's  \n\n we'll 12³ ", all_planes, prose(1, 220_000), *(prose(n, 30) for n in range(40))]
     rows = [(None, "no id"), *enumerate(texts), *[(99, "again")] * 3]
     store = TokenStore(spark, str(tmp_path / "store"))
     with overridden(spark, SEVERAL_SHARDS):
