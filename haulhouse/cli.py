@@ -25,6 +25,7 @@ from haulhouse.jobs.analyses import Analyses
 from haulhouse.jobs.reports import Reports
 from haulhouse.jobs.stages import Retries
 from haulhouse.lakehouse import Lakehouse
+from haulhouse.operators.lineage import intermediate_results
 from haulhouse.plans.dimensions import CUSTOMERS, PRODUCTS
 from haulhouse.run import Run
 from haulhouse.session import build_session
@@ -76,7 +77,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
     run = Run(options.clock, options.run_id, options.load_date, rebuild=options.rebuild)
     log.info("Run %s with clock %s", run.run_id, run.clock.isoformat())
-    options.command(Lakehouse.under(spark, options.lake, options.history), run, options)
+    with intermediate_results():
+        options.command(Lakehouse.under(spark, options.lake, options.history), run, options)
 
 
 def _daily(lake: Lakehouse, run: Run, options: Namespace) -> None:

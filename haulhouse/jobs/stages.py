@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -12,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from haulhouse.lakehouse import Lakehouse
+from haulhouse.operators.lineage import intermediate_results
 from haulhouse.run import Run
 from haulhouse.sources import folders
 from haulhouse.sources.schemas import SchemaMismatch
@@ -27,7 +29,7 @@ def together(spark: SparkSession, *steps: Step) -> list[Any]:
     All steps run to their end; the first failure is raised after that.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 
 
@@ -66,7 +68,8 @@ class Stages:
         if self.is_finished(name):
             log.info("Skipping %s, which has already finished", name)
             return
-        outcome = self._with_retries(name, step)
+        with intermediate_results():
+            outcome = self._with_retries(name, step)
         folders.create_text(self.lake.spark, self._marker(name), f"{outcome}\n")
         log.info("Finished %s: %s", name, "done" if outcome is None else outcome)
 

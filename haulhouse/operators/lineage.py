@@ -1,5 +1,8 @@
 """Intermediate results kept as written tables, so that losing an executor loses no work."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -9,6 +12,7 @@ from haulhouse.session import shared_folder
 from haulhouse.sources.folders import locate
 
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_in_scope: ContextVar[list[DataFrame]] = ContextVar("intermediate results")
 
 
 def materialise(frame: DataFrame) -> DataFrame:
@@ -22,6 +26,7 @@ def materialise(frame: DataFrame) -> DataFrame:
     frame.write.parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _written[stored] = path
+    _in_scope.get([]).append(stored)
     return stored
 
 
@@ -40,3 +45,23 @@ def discard(*superseded: DataFrame) -> None:
     for stored in superseded:
         file_system, location = locate(stored.sparkSession, _written.pop(stored))
         file_system.delete(location, True)
+
+
+@contextmanager
+def intermediate_results() -> Iterator[list[DataFrame]]:
+    """Discard at the end whatever is materialised inside. For jobs that store their own results."""
+    made: list[DataFrame] = []
+    token = _in_scope.set(made)
+    try:
+        yield made
+    finally:
+        _in_scope.reset(token)
+        discard(*(stored for stored in made if stored in _written))
+
+
+def materialise_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what `compute` returns, and discard the intermediate results that it made on the way."""
+    with intermediate_results() as made:
+        outcome = materialise(compute())
+        made.remove(outcome)
+    return outcome

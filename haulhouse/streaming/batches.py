@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.operators.latest import latest_per_key
+from haulhouse.operators.lineage import intermediate_results
 from haulhouse.sources import folders
 from haulhouse.sources.tables import PartitionedTable
 
@@ -42,7 +43,7 @@ def start(
     With an interval such as "5 minutes" as `every` it keeps running; otherwise it takes in what has
     arrived and then stops.
     """
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(intermediate_results()(write_batch))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{lake.control_dir}/streams/{name}").start()
 

@@ -8,6 +8,8 @@ import pytest
 from haulhouse import cli
 from haulhouse.jobs import gold, silver
 from haulhouse.jobs.stages import Retries, Stages, in_order, together
+from haulhouse.operators.lineage import materialise
+from haulhouse.sources import folders
 from haulhouse.sources.schemas import SchemaMismatch
 from tests.compare import rows_of, values_of
 from tests.samples import RUN, carrier, scan, stock, write_file
@@ -43,6 +45,15 @@ def test_a_stage_that_keeps_failing_stops_its_dependants_but_not_the_others(lake
     assert [stages.is_finished(name) for name in ("broken", "dependant", "other")] == [False, False, True]
 
 
+def test_a_stage_leaves_no_intermediate_results_of_its_own_behind(spark, lake):
+    def job(_lake) -> None:
+        files.extend(together(spark, lambda: materialise(given).inputFiles()[0]))
+
+    given, files = materialise(spark.range(3)), []
+    Stages(lake, RUN, NO_PAUSE).stage("copy", job)()
+    assert not folders.exists(spark, files[0]) and given.count() == 3
+
+
 def test_a_refused_schema_is_not_retried(lake):
     job = Flaky(1, SchemaMismatch)
     with pytest.raises(SchemaMismatch):
