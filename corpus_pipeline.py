@@ -6,6 +6,8 @@ too. A null text counts as empty and stays null, nulls elsewhere pass through, t
 their length, and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from haulhouse.llm import decontamination, repeats, simhash, toxicity
 from haulhouse.llm.cluster import freeing_shuffles
 from haulhouse.llm.documents import text_bytes
 from haulhouse.llm.queries import byte_pair_codec, table, training_labels
-from haulhouse.operators.lineage import discard, materialise
+from haulhouse.operators.lineage import discard, materialise_outcome
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = source = table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         with freeing_shuffles(spark):
-            before, docs = docs, materialise(stage(spark, docs, sf_dir))
+            before, docs = docs, materialise_outcome(partial(stage, spark, docs, sf_dir))
         if before is not source:
             discard(before)
     return docs
