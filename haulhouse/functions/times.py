@@ -24,6 +24,11 @@ def time_literal(moment: datetime | None) -> Column:
     return F.lit(None if moment is None else moment.isoformat()).cast("timestamp_ntz")
 
 
+def date_literal(day: date) -> Column:
+    """Any date; a plain `lit` fails on those before the year 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def parse_time(text: Column | str) -> Column:
     """Read ISO time text as UTC. Other formats and impossible times give null.
 

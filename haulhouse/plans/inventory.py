@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulhouse.functions.numbers import percent
+from haulhouse.functions.times import date_literal
 from haulhouse.operators.joins import union_all
 from haulhouse.operators.latest import latest_per_key
 from haulhouse.operators.upserts import split_touched
@@ -89,10 +90,10 @@ def stock_periods(reports: DataFrame, first_day: date, last_day: date) -> DataFr
     Movements reported before the range are 0.
     """
     next_report = F.lead("snapshot_date").over(Window.partitionBy(*PAIR).orderBy("snapshot_date"))
-    in_range = F.col("snapshot_date") >= first_day
+    in_range = F.col("snapshot_date") >= date_literal(first_day)
     periods = reports.where(F.col("snapshot_date") <= last_day).withColumns(
         {
-            "first_day": F.greatest("snapshot_date", F.lit(first_day)),
+            "first_day": F.greatest("snapshot_date", date_literal(first_day)),
             "last_day": F.coalesce(F.date_sub(next_report, 1), F.lit(last_day)),
             "below_reorder": below_reorder(),
             **{name: F.when(in_range, F.col(name)).otherwise(0) for name in MOVEMENTS},
@@ -103,8 +104,8 @@ def stock_periods(reports: DataFrame, first_day: date, last_day: date) -> DataFr
 
 def snapshot_history(periods: DataFrame, since: date = date.min) -> DataFrame:
     """A full snapshot for every day of the periods, from `since` on."""
-    days = F.sequence(F.greatest("first_day", F.lit(since)), "last_day")
-    return _as_snapshot(periods.where(F.col("last_day") >= since).withColumn("stock_date", F.explode(days)))
+    days = F.explode(F.sequence(F.greatest("first_day", date_literal(since)), "last_day"))
+    return _as_snapshot(periods.where(F.col("last_day") >= date_literal(since)).withColumn("stock_date", days))
 
 
 def low_stock_spells(periods: DataFrame, last_day: date) -> DataFrame:

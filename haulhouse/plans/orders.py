@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulhouse.functions.codes import OPEN_STATUSES, ORDER_STATUSES, standard_code
-from haulhouse.functions.times import hours_between, parse_time, time_literal
+from haulhouse.functions.times import date_literal, hours_between, parse_time, time_literal
 from haulhouse.operators.joins import union_all
 from haulhouse.operators.latest import latest_per_key
 from haulhouse.operators.upserts import split_touched
@@ -120,7 +120,7 @@ def states_by_morning(events: DataFrame, first_day: date, last_day: date) -> Dat
     one pass what `snapshot` answers for one.
     """
     first_seen = first_run_to_see(F.col("ingestion_timestamp"))
-    seen = events.where(is_valid()).withColumn("kept_from", F.greatest(first_seen, F.lit(first_day)))
+    seen = events.where(is_valid()).withColumn("kept_from", F.greatest(first_seen, date_literal(first_day)))
     ranking = precedence(events.columns)
     # With one candidate per order and day, the window below is no longer than the range.
     daily = latest_per_key(seen.where(F.col("kept_from") <= last_day), ["order_id", "kept_from"], ranking)

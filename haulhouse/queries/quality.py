@@ -81,7 +81,7 @@ def gold_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {
         "fact_shipments": facts.with_order_keys(data.scans(), fact_orders),
         "fact_orders": fact_orders,
-        "fact_inventory": facts.fact_inventory(data.stock(), products, warehouses, LAST_RUN.load_date),
+        "fact_inventory": facts.fact_inventory(data.stock(), products, warehouses),
         "dim_customer": customers,
         "dim_product": products,
     }

@@ -1,6 +1,7 @@
 """The analyses over a stored lakehouse give what the queries over the raw tables give."""
 
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -55,6 +56,9 @@ def analyses(spark, awkward_dir) -> Analyses:
 
 @pytest.mark.parametrize("analysis", STATEMENTS, ids=lambda analysis: analysis.__name__)
 def test_analysis_matches_its_sql(analyses, awkward_dir, analysis):
+    if analysis is Analyses.order_backlog:
+        # Its statement begins on the morning after the first day.
+        analyses = replace(analyses, first_day=FIRST_DAY + timedelta(days=1))
     assert_matches_sql(analysis(analyses), awkward_dir, STATEMENTS[analysis])
 
 
