@@ -20,11 +20,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from haulhouse.llm.cluster import freeing_shuffles
 from haulhouse.llm.documents import document_key, text_bytes, with_fields, with_findings
-from haulhouse.llm.kernels.buffers import flat_bytes, offsets_of, ranges, substrings, true_runs
+from haulhouse.llm.kernels.buffers import chunks, flat_bytes, offsets_of, ranges, substrings, true_runs
 from haulhouse.llm.kernels.segments import Segments, cut_segments
 from haulhouse.llm.kernels.suffixes import equal_windows
 from haulhouse.operators.joins import lookup, union_all
@@ -38,7 +39,16 @@ _HOT_SEGMENTS, _MAX_HOT_KEYS = 20_000, 2_000
 
 _SEGMENTS_AT_ONCE = 4_096
 _SEGMENT_COLUMNS = "start int, size int, key bigint, echoes boolean, bytes binary"
-_SPANS = "array<struct<start:int,size:int>>"
+_SPANS = pa.list_(pa.struct({"start": pa.int32(), "size": pa.int32()}))
+_REMAINS = pa.struct(
+    {
+        "n_bytes": pa.int64(),
+        "n_removed": pa.int64(),
+        "removed_spans": _SPANS,
+        "kept_bytes": pa.binary(),
+        "kept_text": pa.string(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -73,9 +83,9 @@ def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES, cell_bytes:
     spans = repeated_spans(docs, length, cell_bytes)
     with freeing_shuffles(docs.sparkSession):
         found = materialise(spans.groupBy("doc").agg(F.collect_set(F.struct("start", "size")).alias("removed_spans")))
-    marked = with_findings(docs, found, {"removed_spans": F.array().cast(_SPANS)})
-    result = f"n_bytes bigint, n_removed bigint, removed_spans {_SPANS}, kept_bytes binary, kept_text string"
-    return with_fields(marked, F.arrow_udf(_cut_out, result)(text_bytes(), F.array_sort("removed_spans")))
+    marked = with_findings(docs, found, {"removed_spans": F.array().cast(from_arrow_type(_SPANS))})
+    cut_out = F.arrow_udf(_cut_out, from_arrow_type(_REMAINS))
+    return with_fields(marked, cut_out(text_bytes(), F.array_sort("removed_spans")))
 
 
 def repeated_spans(docs: DataFrame, length: int = MIN_REPEAT_BYTES, cell_bytes: int = CELL_BYTES) -> DataFrame:
@@ -212,19 +222,23 @@ def _rows(
     )
 
 
-def _cut_out(texts: pa.Array, sorted_spans: pa.Array) -> pa.Array:
-    results = []
-    for text, spans in zip(texts.to_pylist(), sorted_spans.to_pylist()):
-        removed, kept, end = [], [], 0
-        for span in spans:
-            if span["start"] > end or not removed:
-                kept.append(text[end : span["start"]])
-                removed.append({"start": span["start"]})
-            end = max(end, span["start"] + span["size"])
-            removed[-1]["size"] = end - removed[-1]["start"]
-        kept.append(text[end:])
-        whole_characters = "".join(part.decode(errors="ignore") for part in kept)
-        results.append((len(text), sum(span["size"] for span in removed), removed, b"".join(kept), whole_characters))
-    names = ("n_bytes", "n_removed", "removed_spans", "kept_bytes", "kept_text")
-    types = (pa.int64(), pa.int64(), sorted_spans.type, pa.binary(), pa.string())
-    return pa.array(results, pa.struct(zip(names, types)))
+def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, sorted_spans in batches:
+        spans = (row.as_py() for row in sorted_spans)
+        for chunk in chunks(texts):
+            yield pa.array([_without(text, next(spans)) for text in chunk.to_pylist()], _REMAINS)
+    # The worker may now idle beside stages that need the executor's memory.
+    pa.default_memory_pool().release_unused()
+
+
+def _without(text: bytes, sorted_spans: list[dict]) -> tuple:
+    removed, kept, end = [], [], 0
+    for span in sorted_spans:
+        if span["start"] > end or not removed:
+            kept.append(text[end : span["start"]])
+            removed.append({"start": span["start"]})
+        end = max(end, span["start"] + span["size"])
+        removed[-1]["size"] = end - removed[-1]["start"]
+    kept.append(text[end:])
+    whole_characters = "".join(part.decode(errors="ignore") for part in kept)
+    return len(text), sum(span["size"] for span in removed), removed, b"".join(kept), whole_characters
