@@ -67,10 +67,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     of a group without any id.
     """
     keepers = near_duplicates(docs, shingle_words, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keyed = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
+    kept_keys = materialise(keepers.select("doc").distinct())
+    # With keys of exactly one type, the window and the join share a single shuffle of the texts.
+    keyed = docs.select(document_key().cast(kept_keys.schema["doc"].dataType).alias("doc"), F.struct("*").alias("row"))
     # Spark applies this limit within each task before the shuffle, so a much repeated row stays small.
     single = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("doc").orderBy("doc"))).where("copy = 1")
-    return single.join(materialise(keepers.select("doc").distinct()), "doc", "left_semi").select("row.*")
+    return single.join(kept_keys, "doc").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
