@@ -3,12 +3,14 @@
 import hashlib
 import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.functions.times import time_literal
+from haulhouse.jobs.stages import together
 from haulhouse.lakehouse import Lakehouse
 from haulhouse.plans import drift
 from haulhouse.run import Run
@@ -37,19 +39,23 @@ def write_evolving(
 
 def log_new_columns(lake: Lakehouse, run: Run, path: str, added: Sequence[SchemaChange], alert: bool = False) -> None:
     """Log the columns that the table at `path` is about to gain, each once whichever runs attempt it."""
-    table = path.rpartition("/")[2]
-    for change in added:
-        entry = f"{table}-{hashlib.sha256(change.column_name.encode()).hexdigest()[:16]}"
-        if (lake.schema_alerts if alert else lake.schema_log).exists(entry=entry):
-            continue
-        log.warning("New column in %s: %s", table, change.column_name)
-        logged = lake.spark.range(1, numPartitions=1).select(
-            F.lit(table).alias("source_system"),
-            time_literal(run.clock).alias("observed_at"),
-            *(F.lit(value).cast("string").alias(name) for name, value in change._asdict().items()),
-            F.lit(False).alias("needs_review"),
-        )
-        _append(lake, entry, logged, "table_write", alert)
+    if added:
+        table = path.rpartition("/")[2]
+        together(lake.spark, *(partial(_log_new_column, lake, run, table, change, alert) for change in added))
+
+
+def _log_new_column(lake: Lakehouse, run: Run, table: str, change: SchemaChange, alert: bool) -> None:
+    entry = f"{table}-{hashlib.sha256(change.column_name.encode()).hexdigest()[:16]}"
+    if (lake.schema_alerts if alert else lake.schema_log).exists(entry=entry):
+        return
+    log.warning("New column in %s: %s", table, change.column_name)
+    logged = lake.spark.range(1, numPartitions=1).select(
+        F.lit(table).alias("source_system"),
+        time_literal(run.clock).alias("observed_at"),
+        *(F.lit(value).cast("string").alias(name) for name, value in change._asdict().items()),
+        F.lit(False).alias("needs_review"),
+    )
+    _append(lake, entry, logged, "table_write", alert)
 
 
 def log_feed_changes(lake: Lakehouse, run: Run, feed_schemas: DataFrame) -> int:

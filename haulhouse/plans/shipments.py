@@ -155,8 +155,9 @@ def overdue(shipments: DataFrame, carriers: DataFrame, clock: datetime) -> DataF
 
 def _with_spans(scans: DataFrame, sla_days: float, hot: Column | None) -> DataFrame:
     # Aggregating and joining back, unlike a window, never puts all scans of a shipment in one task.
-    per_shipment = _with_ends(scans.where(decides_transit())).groupBy("shipment_id")
-    spans = per_shipment.agg(*span_aggregates(), *map(_first_value, ENDS)).drop("last_scan_ts")
+    per_shipment = _with_ends(scans.where(decides_transit())).groupBy(sort_prefix("shipment_id"), "shipment_id")
+    folded = per_shipment.agg(*span_aggregates(), *map(_first_value, ENDS))
+    spans = folded.select("shipment_id", "pickup_ts", "delivery_ts", *ENDS)
     return with_transit(lookup(scans, spans, "shipment_id", hot=hot), sla_days)
 
 
