@@ -2,7 +2,7 @@
 
 Each job gives the result of its rules over all of Bronze that its run may see, replaces only its own load
 date, and returns the counts taken during the write. It gets there from the latest stored snapshot and
-the batches that have arrived since, so old Bronze files are read only by a first load or a rebuild.
+the batches that have arrived since, so old Bronze rows are read only by a first load or a rebuild.
 """
 
 from dataclasses import replace
