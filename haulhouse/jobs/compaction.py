@@ -75,7 +75,7 @@ def file_sizes_by_month(lake: Lakehouse, source: Source, batches: dict[date, set
 
 def monthly_summary(lake: Lakehouse, source: Source) -> DataFrame:
     """The loads, rows, distinct rows and data files of each month of ingestion that has rows."""
-    rows = lake.read_batches(source, set().union(*batches_by_month(lake, source).values()))
+    rows = lake.read_batches(source, lake.logged_batches(source))
     content = rows.drop(*lake.bronze(source).partition_by).columns
     dated = rows.withColumns({"month_start": _month(), "_file": F.input_file_name()})
     per_file = dated.groupBy("month_start", "ingestion_timestamp", "_file").count()

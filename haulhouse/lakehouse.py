@@ -57,12 +57,15 @@ class Lakehouse:
 
     def bronze_extent(self, source: Source, run: Run) -> Extent:
         """What the run may see of a source just now. A batch counts once it is in the audit log."""
-        entries = folders.matching(self.spark, f"{self.audit_log.folder(source_system=source.name)}/*/batch_id=*")
-        if not entries and not self.history_dir:
+        batches = self.logged_batches(source)
+        if not batches and not self.history_dir:
             raise FileNotFoundError(f"{self.bronze(source).path} has not been written")
-        batches = frozenset("/".join(entry.split("/")[-2:]) for entry in entries)
         return Extent(batches, self.history_dir, run.ingested_through)
 
+    def logged_batches(self, source: Source) -> frozenset[str]:
+        entries = folders.matching(self.spark, f"{self.audit_log.folder(source_system=source.name)}/*/batch_id=*")
+        return frozenset("/".join(entry.split("/")[-2:]) for entry in entries)
+
     def read_extent(self, source: Source, extent: Extent, beyond: Extent | None = None) -> DataFrame:
         """The rows of an extent, or only those that an earlier one, which it includes, does not have."""
         ingested = F.col("ingestion_timestamp")
