@@ -8,6 +8,7 @@ pass over the documents without a shuffle.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -108,20 +109,21 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(lists)
 
 
-def _fit(
-    optimiser: Ftrl, max_examples: int, room: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _fit(optimiser: Ftrl, max_examples: int, room: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bias as a row without a feature, then the weights that are not zero in the order of their features."""
-    examples, labels = [], []
+    # One buffer goes back to the system as a whole, where thousands of small ones would stay with the worker.
+    sample, ends, labels = np.empty(room, np.uint32), [0], []
     for batch in batches:
         for label, features in zip(batch["toxic"].to_pylist(), batch["features"]):
-            if len(examples) < max_examples and len(features) <= room:
-                examples.append(features.values.to_numpy().astype(np.uint32))
+            if len(labels) < max_examples and ends[-1] + len(features) <= room:
+                ends.append(ends[-1] + len(features))
+                sample[ends[-2] : ends[-1]] = features.values.to_numpy()
                 labels.append(label)
-                room -= len(features)
-    vocabulary = _repeated_values(np.concatenate([np.zeros(0, np.uint32), *examples]))
-    for index, features in enumerate(examples):
-        examples[index] = _look_up(vocabulary, features)[1].astype(np.int32)
+    vocabulary, examples = _repeated_values(sample[: ends[-1]]), []
+    for start, end in pairwise(ends):
+        _, places = _look_up(vocabulary, sample[start:end])
+        sample[start : start + len(places)] = places
+        examples.append(sample[start : start + len(places)])
     fitted = optimiser.fit(examples, np.array(labels), len(vocabulary))
     used = np.flatnonzero(fitted[:-1])
     if len(used) > MAX_WEIGHTS:
@@ -131,7 +133,7 @@ def _fit(
 
 
 def _repeated_values(values: np.ndarray) -> np.ndarray:
-    values.sort()
+    values = np.sort(values)
     again = values[1:] == values[:-1]
     again[1:] &= ~again[:-1]
     return values[1:][again]
