@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.llm.cluster import broadcast
 from haulhouse.llm.documents import text, with_fields
-from haulhouse.llm.kernels.buffers import as_texts, chunks, flat_bytes, offsets_of
+from haulhouse.llm.kernels.buffers import as_texts, chunks, flat_bytes, offsets_of, release_free_memory
 from haulhouse.llm.kernels.merges import PieceEncoder, merge_pairs
 
 # Bounds what is broadcast. The largest public vocabularies have a quarter of this.
@@ -80,6 +80,7 @@ class BytePairCodec:
                 if decode_again:
                     fields["decoded"] = _decode(tokens.value, ids)
                 yield pa.record_batch(fields).to_struct_array()
+            release_free_memory()
 
         schema = "token_ids array<int>, token_offsets array<int>" + (", decoded binary" if decode_again else "")
         return with_fields(docs, F.arrow_udf(encode_texts, schema)(F.make_valid_utf8(text())))

@@ -25,7 +25,15 @@ from pyspark.sql.types import StructType
 
 from haulhouse.llm.cluster import freeing_shuffles
 from haulhouse.llm.documents import document_key, text_bytes, with_fields, with_findings
-from haulhouse.llm.kernels.buffers import chunks, flat_bytes, offsets_of, ranges, substrings, true_runs
+from haulhouse.llm.kernels.buffers import (
+    chunks,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    release_free_memory,
+    substrings,
+    true_runs,
+)
 from haulhouse.llm.kernels.segments import Segments, cut_segments
 from haulhouse.llm.kernels.suffixes import equal_windows
 from haulhouse.operators.joins import lookup, union_all
@@ -227,8 +235,7 @@ def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         spans = (row.as_py() for row in sorted_spans)
         for chunk in chunks(texts):
             yield pa.array([_without(text, next(spans)) for text in chunk.to_pylist()], _REMAINS)
-    # The worker may now idle beside stages that need the executor's memory.
-    pa.default_memory_pool().release_unused()
+    release_free_memory()
 
 
 def _without(text: bytes, sorted_spans: list[dict]) -> tuple:
