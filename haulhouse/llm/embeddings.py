@@ -41,7 +41,7 @@ _CODE = pa.struct(
     {
         "digest": pa.binary(),
         "dimensions": pa.int32(),
-        "buckets": pa.list_(pa.int64()),
+        "buckets": pa.list_(pa.int32()),
         "signs": pa.binary(),
         "factor": pa.float32(),
         "levels": pa.binary(),
@@ -60,7 +60,7 @@ class HyperplaneTables:
     @classmethod
     def sized_for(cls, n_vectors: int, threshold: float, recall: float, cell_rows: int) -> "HyperplaneTables":
         """Buckets of up to `cell_rows` on average, in enough tables for a pair at the threshold to meet."""
-        bits = math.ceil(math.log2(max(1, n_vectors / cell_rows)))
+        bits = min(31, math.ceil(math.log2(max(1, n_vectors / cell_rows))))
         meeting = (1 - math.acos(threshold) / math.pi) ** bits
         return cls(bits, 1 if meeting >= recall else math.ceil(math.log(1 - recall) / math.log(1 - meeting)))
 
@@ -97,7 +97,7 @@ def near_duplicate_vectors(
             F.any_value(F.col("code").dropFields("digest")).alias("code"),
         )
     )
-    links = materialise(_links(nodes, coded.selectExpr("row AS node", "embedding"), threshold, 2 * cell_rows))
+    links = materialise(_links(nodes, coded.selectExpr("row AS node", "embedding"), threshold, cell_rows))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     classes = lookup(smallest_ids(nodes.drop("code"), links), degrees, "node")
     component_id = F.coalesce("component_id", "vec_id")
@@ -124,24 +124,26 @@ def _with_codes(vectors: DataFrame, tables: HyperplaneTables) -> DataFrame:
     )
 
 
-def _links(nodes: DataFrame, full_vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _links(nodes: DataFrame, full_vectors: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
     """Edges `node` to `other` that span the linked groups, and the `links` that the node has in each tile."""
-
-    def in_cells(rows: DataFrame, tables: Column) -> DataFrame:
-        bucket = F.col("code.buckets")[F.col("table")].alias("bucket")
-        return rows.withColumn("table", F.explode(tables)).withColumn(
-            "cell", F.struct("code.dimensions", "table", bucket)
-        )
-
-    everywhere = in_cells(nodes.select("node", "code"), F.sequence(F.lit(0), F.size("code.buckets") - 1))
-    screened = compare_in_tiles(everywhere, partial(_screen_tile, threshold), "node bigint, table int", block_rows)
+    everywhere = _in_cells(nodes.select("node", "code"), F.sequence(F.lit(0), F.size("code.buckets") - 1))
+    screened = compare_in_tiles(everywhere, partial(_screen_tile, threshold), "node bigint, table int", 2 * cell_rows)
     suspects = screened.groupBy("node").agg(F.collect_set("table").alias("tables"))
     whole = materialise(suspects.join(nodes.select("node", "copies", "code"), "node").join(full_vectors, "node"))
-    again = in_cells(whole, F.col("tables")).drop("tables")
-    schema = "node bigint, other bigint, links bigint"
+    again = _in_cells(whole, F.col("tables")).drop("tables")
+    # An exact cosine costs some tens of estimates, so these tiles are smaller.
+    schema, block_rows = "node bigint, other bigint, links bigint", math.ceil(cell_rows / 4)
     return compare_in_tiles(again, partial(_link_tile, threshold), schema, block_rows)
 
 
+def _in_cells(rows: DataFrame, tables: Column) -> DataFrame:
+    """Each row once for each of `tables`, with its `cell` there and only the buckets of the tables before."""
+    buckets, table = F.col("code.buckets"), F.col("table")
+    cell = F.struct("code.dimensions", "table", buckets[table].alias("bucket"))
+    shortened = F.col("code").withField("buckets", F.slice(buckets, 1, table))
+    return rows.withColumn("table", F.explode(tables)).withColumns({"cell": cell, "code": shortened})
+
+
 def _encode_batch(embeddings: pa.Array, tables: HyperplaneTables, rotations: dict[int, np.ndarray]) -> pa.Array:
     """The code of each usable vector, and null for the others."""
     lengths = pc.list_value_length(embeddings).fill_null(0).to_numpy()
@@ -158,7 +160,7 @@ def _encode_batch(embeddings: pa.Array, tables: HyperplaneTables, rotations: dic
         columns = (
             pa.array([xxhash.xxh3_128_digest(vector.tobytes()) for vector in matrix], pa.binary()),
             pa.array(np.full(len(rows), dimensions, np.int32)),
-            pa.array(list(tables.buckets(units)), pa.list_(pa.int64())),
+            pa.array(tables.buckets(units).tolist(), pa.list_(pa.int32())),
             _binary_rows(codes.signs),
             pa.array(codes.factor),
             _binary_rows(codes.levels),
@@ -180,7 +182,7 @@ def _undecided_pairs(threshold: float, tile: Tile) -> Iterator[tuple[np.ndarray,
         undecided = estimator.may_reach(probes, partners, threshold, _DEVIATIONS)
         index, partner = np.nonzero(undecided & (np.arange(len(code))[partners] >= first_partners[:, None]))
         rows, others = probes[index], partner + partners.start
-        for earlier in buckets.T[: tile.rows["table"][0].as_py()]:
+        for earlier in buckets.T:
             new = earlier[rows] != earlier[others]
             rows, others = rows[new], others[new]
         yield rows, others
