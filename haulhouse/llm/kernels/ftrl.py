@@ -12,16 +12,22 @@ from haulhouse.llm.kernels.buffers import SubstringHashes, flat_bytes, mix, true
 # The places of a feature's words after its first: single words, bigrams, and pairs that skip one or two words.
 WORD_PATTERNS = ((), (1,), (2,), (3,))
 
+# A word also counts cut to each of these lengths in bytes, so that its inflected forms share a weight.
+STEM_BYTES = (5, 6)
+
 # Each byte of a word with A to Z in lower case, and 0 for ASCII controls, blanks and punctuation.
 _FOLDED = np.array([bytes([b]).lower()[0] if b > 127 or bytes([b]).isalnum() else 0 for b in range(256)], np.uint8)
 
 
-def hashed_features(texts: pa.Array, patterns: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """For each occurrence of a pattern of words: the index of its text, and its 32-bit hash."""
+def hashed_features(
+    texts: pa.Array, patterns: Sequence[Sequence[int]], stem_bytes: Sequence[int] = ()
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each occurrence of a pattern of words or of a word's stem: the index of its text, and its 32-bit hash."""
     data, offsets = flat_bytes(texts)
     folded = np.insert(_FOLDED.take(data), offsets[1:], 0)
     starts, ends = true_runs(folded > 0)
-    words = mix(SubstringHashes(folded).between(starts, ends))
+    substrings = SubstringHashes(folded)
+    words = mix(substrings.between(starts, ends))
     words_per_text = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
     text_of_word = np.repeat(np.arange(len(texts), dtype=np.int32), words_per_text)
     found = []
@@ -33,6 +39,11 @@ def hashed_features(texts: pa.Array, patterns: Sequence[Sequence[int]]) -> tuple
             hashes = mix(hashes * np.uint64(2 * place + 1) + words[place : place + count])
         within = text_of_word[:count] == text_of_word[reach:]
         found.append((text_of_word[:count][within], hashes.astype(np.uint32)[within]))
+    for length in stem_bytes:
+        long_enough = np.flatnonzero(ends - starts >= length)
+        begins = starts[long_enough]
+        stems = mix(~substrings.between(begins, begins + length))
+        found.append((text_of_word[long_enough], stems.astype(np.uint32)))
     return tuple(map(np.concatenate, zip(*found)))
 
 

@@ -1,8 +1,9 @@
 """A toxicity classifier: FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
-A feature counts once per text and is not scaled by the text's length, so an abusive passage is not diluted
-by the rest of a long document. The L1 penalty leaves few weights; they are broadcast, and scoring is one
-pass over the documents without a shuffle.
+Single words also count by their stems, which finds inflected forms that no example has. A feature counts
+once per text and is not scaled by the text's length, so an abusive passage is not diluted by the rest of a
+long document. The L1 penalty leaves few weights; they are broadcast, and scoring is one pass over the
+documents without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from haulhouse.llm.cluster import broadcast
 from haulhouse.llm.documents import text_bytes
 from haulhouse.llm.kernels.buffers import chunks, offsets_of
-from haulhouse.llm.kernels.ftrl import WORD_PATTERNS, Ftrl, distinct_pairs, hashed_features, sigmoid
+from haulhouse.llm.kernels.ftrl import STEM_BYTES, WORD_PATTERNS, Ftrl, distinct_pairs, hashed_features, sigmoid
 from haulhouse.operators.joins import broadcast_if_small
 from haulhouse.operators.lineage import discard, materialise_and_measure
 
@@ -63,7 +64,7 @@ class ToxicityModel:
         return scored.where("predicted = 0").select("row.*")
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        rows, features = hashed_features(texts, WORD_PATTERNS)
+        rows, features = hashed_features(texts, WORD_PATTERNS, STEM_BYTES)
         bitmap = np.zeros(_BITMAP_SIZE, bool)
         bitmap[self.features & (_BITMAP_SIZE - 1)] = True
         maybe = bitmap.take(features & (_BITMAP_SIZE - 1))
@@ -103,7 +104,7 @@ def train(
 def _feature_lists(texts: pa.Array) -> pa.Array:
     lists = [pa.array([], pa.list_(pa.int32()))]
     for chunk in chunks(texts):
-        rows, features = distinct_pairs(*hashed_features(chunk, WORD_PATTERNS))
+        rows, features = distinct_pairs(*hashed_features(chunk, WORD_PATTERNS, STEM_BYTES))
         offsets = offsets_of(np.bincount(rows, minlength=len(chunk)))
         lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), features.view(np.int32)))
     return pa.concat_arrays(lists)

@@ -51,6 +51,20 @@ def test_words_and_skip_grams_are_found_anywhere_in_a_text(spark, model):
     assert len(model.weights) < 20
 
 
+def test_a_stem_is_no_whole_word_and_needs_a_word_as_long():
+    rows, features = hashed_features(pa.array(["zorb", "Zorbl", "zorblat"]), [()], stem_bytes=[5])
+    short, exact, longer = (set(features[rows == row]) for row in range(3))
+    assert [len(short), len(exact), len(longer), len(exact & longer)] == [1, 2, 2, 1]
+
+
+def test_an_inflected_form_that_no_example_has_is_found(spark):
+    marks = [f"zorblat{n}" if n % 4 == 0 else "" for n in range(200)]
+    docs = documents(spark, [(n, f"{prose(n, 20)} {mark}") for n, mark in enumerate(marks)])
+    model = toxicity.train(docs, labels(spark, [(n, int(bool(mark))) for n, mark in enumerate(marks)]))
+    unseen = documents(spark, enumerate(["such zorblatters", "such zorba", "such blatters"]))
+    assert [row.predicted for row in model.score(unseen).collect()] == [1, 0, 0]
+
+
 def test_the_sample_is_bounded_and_ignores_partitioning_and_odd_labels(spark):
     docs, known = examples(spark)
     odd = known.union(known).union(labels(spark, [(None, 1), (0, None), (0, 0), (10_000, 1)]))
