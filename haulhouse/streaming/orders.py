@@ -8,7 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulhouse.functions.times import hours_between
 from haulhouse.lakehouse import Lakehouse
+from haulhouse.operators.joins import union_all
 from haulhouse.operators.latest import latest_per_key
+from haulhouse.operators.lineage import materialise
+from haulhouse.operators.skew import hot_keys
+from haulhouse.operators.upserts import split_touched
 from haulhouse.plans import orders, shipments
 from haulhouse.sources.feeds import ORDERS, TRACKING
 from haulhouse.streaming.batches import Inbox, UpsertTable, batch_table, start
@@ -19,9 +23,15 @@ WINDOW_LENGTH, WINDOW_OFFSET = "4 hours", "2 hours"
 # A delivery belongs to a placement of its order that was at most this long before.
 DELIVERY_HORIZON = timedelta(days=30)
 
-# The deliveries of one order are spread over this many join keys, and its placements are repeated for each.
+# An order with at least this many deliveries is busy.
+BUSY_ORDER_DELIVERIES = 100
+
+# The deliveries of a busy order are spread over this many join keys, and its placements are repeated for each.
 DELIVERY_SALTS = 8
 
+_PLACEMENT = ("order_id", "order_placed_at")
+_DELIVERY = ("order_id", "shipment_id", "delivered_at")
+
 
 def start_status(lake: Lakehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
     """Keep each order's latest valid event, and quarantine the invalid ones.
@@ -68,36 +78,48 @@ def start_deliveries(
 ) -> StreamingQuery:
     """Append each match of a placement and a delivery once, whichever of the two arrives first.
 
-    `salts` is part of the stream's saved state, so it must stay the same across restarts.
+    Either may be any time late, so none can be forgotten. They are kept in a table and joined in bulk, which
+    costs far less than looking each one up in a state store.
     """
     events = order_inbox.stream(lake.spark, ORDERS.raw_schema).where(orders.is_valid())
-    placements = orders.standardise(events).select("order_id", "order_placed_at").dropna().dropDuplicates()
+    placements = orders.standardise(events).select(*_PLACEMENT).dropna()
     scans = scan_inbox.stream(lake.spark, TRACKING.raw_schema).where(shipments.is_scan("DELIVERED"))
-    deliveries = (
-        shipments.parse_scans(scans)
-        .selectExpr("order_id", "shipment_id", "event_timestamp AS delivered_at")
-        .dropna()
-        .dropDuplicates()
-    )
+    deliveries = shipments.parse_scans(scans).withColumnRenamed("event_timestamp", "delivered_at")
+    arrivals = union_all([placements, deliveries.select(*_DELIVERY).dropna()])
+    seen = UpsertTable(batch_table(lake, "placements_and_deliveries"), tuple(arrivals.columns))
+
+    def match(placed: DataFrame, delivered: DataFrame) -> DataFrame:
+        return match_deliveries(placed.select(*_PLACEMENT).dropna(), delivered.select(*_DELIVERY).dropna(), salts)
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
-        batch_table(lake, "order_deliveries").replace(rows, batch_id=batch_id)
+        seen.upsert(rows.distinct(), batch_id)
+        arrived = seen.changes.read(batch_id=batch_id)
+        if batch_id:
+            earlier, _ = split_touched(seen.offered_through(batch_id - 1), arrived, ["order_id"])
+            is_new = (F.min("batch_id") == batch_id).alias("is_new")
+            known = materialise(union_all([arrived, earlier]).groupBy(*seen.keys).agg(is_new))
+            new, old = known.where("is_new"), known.where("NOT is_new")
+            matches = union_all([match(new, known), match(old, new)])
+        else:
+            matches = match(arrived, arrived)
+        batch_table(lake, "order_deliveries").replace(matches, batch_id=batch_id)
 
-    matches = match_deliveries(placements, deliveries, salts)
-    return start(lake, "order_deliveries", matches, write_batch, "append", every)
+    return start(lake, "order_deliveries", arrivals, write_batch, "append", every)
 
 
 def match_deliveries(placements: DataFrame, deliveries: DataFrame, salts: int = DELIVERY_SALTS) -> DataFrame:
-    """Every pair of a placement and a delivery of one order within the horizon, for streams or tables.
+    """Every pair of a placement and a delivery of one order within the horizon.
 
-    Spark cannot split a hot key of a stateful join, so the key is made finer. With time cut into periods
-    as long as the horizon, a delivery falls in its placement's period or the next; and it has one salt.
+    Few rows can make many pairs, which Spark does not see as skew, so the key is made finer. With time cut into
+    periods as long as the horizon, a delivery falls in its placement's period or the next; and it has one salt.
     """
     placed, delivered = F.col("order_placed_at"), F.col("delivered_at")
-    salt = F.pmod(F.hash("shipment_id", delivered), F.lit(salts))
+    is_busy = hot_keys(deliveries, ["order_id"], BUSY_ORDER_DELIVERIES)
+    order_salts = F.lit(1) if is_busy is None else F.when(is_busy, salts).otherwise(1)
+    salt = F.pmod(F.hash("shipment_id", delivered), order_salts)
     return (
         placements.withColumn("period", F.explode(F.array(_period(placed), _period(placed) + 1)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), order_salts - 1)))
         .join(deliveries.withColumns({"period": _period(delivered), "salt": salt}), ["order_id", "period", "salt"])
         .where(delivered.between(placed, placed + F.lit(DELIVERY_HORIZON)))
         .select("order_id", placed, "shipment_id", delivered, hours_between(placed, delivered).alias("hours_to_door"))

@@ -87,6 +87,21 @@ def test_a_delivery_is_matched_once_whichever_side_comes_first(lake, deliver):
     assert matches == [("after its order", 24.0), ("at once", 0.0), ("last moment", 720.0)]
 
 
+def test_deliveries_need_no_state_store_and_survive_a_crash(lake, deliver, crash_after_first_write):
+    first, second = scan("S1", "DEL", "2024-06-03"), scan("S2", "DEL", "2024-06-04")
+    inboxes = deliver("order_events", order()), deliver("shipment_tracking", first)
+    with pytest.raises(StreamingQueryException):
+        orders.start_deliveries(lake, *inboxes).awaitTermination()
+    for _sent_twice in range(2):
+        deliver("order_events", order(), order(order_placed_at="2024-06-02"), order(order_placed_at="n/a"))
+        deliver("shipment_tracking", first, second, scan(None, "DEL", "2024-06-04"))
+        stream = orders.start_deliveries(lake, *inboxes)
+        stream.awaitTermination()
+    matches = rows_of(orders.read_deliveries(lake), "shipment_id", "hours_to_door")
+    assert matches == [("S1", 24.0), ("S1", 48.0), ("S2", 48.0), ("S2", 72.0)]
+    assert stream.lastProgress.stateOperators == []
+
+
 def test_late_scans_correct_a_shipment_and_alert_only_once(lake, deliver, crash_after_first_write):
     first = [scan("S1", "PICKUP", "2024-06-08"), scan("S1", "DEL", "2024-06-10"), scan("S2", "lost", None)]
     with pytest.raises(StreamingQueryException):
