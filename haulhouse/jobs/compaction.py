@@ -9,12 +9,14 @@ import json
 import math
 from collections import defaultdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.codes import text_map
+from haulhouse.jobs.stages import together
 from haulhouse.lakehouse import MANIFEST, Lakehouse
+from haulhouse.operators.joins import union_all
 from haulhouse.sources import folders
 from haulhouse.sources.feeds import Source
 
@@ -37,15 +39,15 @@ def compact(lake: Lakehouse, source: Source, before: date, target_file_bytes: in
     if not planned:
         return []
 
-    rows = lake.read_batches(source, set().union(*(batches[month] for month in planned))).withColumn("_month", _month())
-    files = text_map({str(month): str(count) for month, count in planned.items()})[F.col("_month").cast("string")]
-    # Identical rows are told apart by the task that read them, so that they too spread over a month's files.
-    slot = F.pmod(F.xxhash64(F.struct("*"), F.spark_partition_id()), files.cast("int"))
-    dealt = rows.withColumn("_slot", slot).repartition(sum(planned.values()), "_month", "_slot").drop("_slot")
     root = lake.merged_dir(source)
     folder = f"{root}/{len(folders.matching(lake.spark, f'{root}/*')):08d}"
-    dealt.sortWithinPartitions("_month", "ingestion_timestamp").write.partitionBy("_month").parquet(folder)
 
+    def merge(month: date) -> DataFrame:
+        held = lake.read_batches(source, batches[month])
+        _in_files(held, planned[month]).write.parquet(f"{folder}/_month={month}")
+        return held.withColumn("_month", _month())
+
+    rows = union_all(together(lake.spark, *(partial(merge, month) for month in planned)))
     if _totals(lake.spark.read.schema(rows.schema).parquet(folder).select(rows.columns)) != _totals(rows):
         raise CompactionFailed(f"{folder} does not hold the rows that it was made from")
     manifest = {f"_month={month}": sorted(batches[month]) for month in planned}
@@ -98,6 +100,14 @@ def retired_folders(lake: Lakehouse, source: Source) -> list[str]:
     return sorted({f"{own}/{batch}" for batch in merged} | (months - set(merged.values())))
 
 
+def _in_files(rows: DataFrame, count: int) -> DataFrame:
+    """One task per merged file, which streams its share of the small files into it and so reads about the target size.
+
+    Only files smaller than the splits that Spark reads take a shuffle.
+    """
+    return rows.coalesce(count) if count <= rows.rdd.getNumPartitions() else rows.repartition(count)
+
+
 def _month() -> Column:
     return F.trunc(F.to_date("ingestion_timestamp"), "month")
 

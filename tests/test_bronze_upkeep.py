@@ -106,3 +106,16 @@ def test_a_stopped_compaction_changes_nothing_and_can_be_restarted(lake, loads,
         compaction.compact(lake, ORDERS, date(2024, 7, 1))
     assert stored_rows(lake) == before and compaction.retired_folders(lake, ORDERS) == []
     assert len(compaction.compact(lake, ORDERS, date(2024, 7, 1))) == 2 and stored_rows(lake) == before
+
+
+@pytest.mark.parametrize("files", [2, 4])
+def test_each_merged_file_has_a_task_of_its_own(spark, lake, files):
+    events = raw(spark, "order_events", *(order(f"O{number}") for number in range(80))).repartition(8)
+    for month in (4, 5, 6):
+        bronze.append(lake, Run(datetime(2024, month, 1)), ORDERS, events)
+    before = stored_rows(lake)
+    sizes = compaction.file_sizes_by_month(lake, ORDERS, compaction.batches_by_month(lake, ORDERS))
+    compaction.compact(lake, ORDERS, date(2024, 7, 1), target_file_bytes=max(map(sum, sizes.values())) // files + 1)
+    # A task gives the same name to the files that it writes for several months.
+    names = [file.rpartition("/")[2] for file in lake.read_bronze(ORDERS, RUN).inputFiles()]
+    assert len(set(names)) == len(names) == 3 * files and stored_rows(lake) == before
