@@ -1,5 +1,6 @@
 """The stock fact for every day: missed runs are filled in, and days that late reports correct are restated."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,10 @@ from haulhouse.sources import folders
 from haulhouse.sources.extents import Extent
 from haulhouse.sources.feeds import INVENTORY
 
+# A task writes the snapshots of this many days, for as many products as make about so many rows.
+BLOCK_DAYS = 14
+ROWS_PER_TASK = 2_000_000
+
 _DAY = timedelta(days=1)
 _REPORT = [*inventory.PAIR, "snapshot_date"]
 
@@ -41,15 +46,24 @@ def maintain(lake: Lakehouse, run: Run) -> int:
     if continues:
         days = (days - stored_days) | _days_covered(periods, lake.read_extent(INVENTORY, extent, beyond=applied))
     if days:
-        dimensions = (lake.dimension(name).read() for name in ("dim_product", "dim_warehouse"))
-        history = facts.fact_inventory(inventory.snapshot_history(periods, since=min(days)), *dimensions)
-        fact.replace_each(history.hint("rebalance", "load_date"), [day + _DAY for day in days])
+        fact.replace_each(_history(lake, periods, min(days), last_day), [day + _DAY for day in days])
     discard(periods)
     if extent is not None and extent != applied:
         folders.create_text(lake.spark, f"{_notes_folder(lake)}/{len(notes):08d}.json", extent.to_json())
     return len(days)
 
 
+def _history(lake: Lakehouse, periods: DataFrame, since: date, last_day: date) -> DataFrame:
+    """The fact's rows from `since` on. Only the periods are keyed and shuffled; their days are made where written."""
+    dimensions = (lake.dimension(name).read() for name in ("dim_product", "dim_warehouse"))
+    pieces = inventory.in_blocks(facts.with_stock_keys(periods, *dimensions), since, BLOCK_DAYS)
+    pairs = periods.where(F.col("last_day") == last_day).count()
+    blocks, shares = (last_day - since).days // BLOCK_DAYS + 1, max(1, math.ceil(pairs * BLOCK_DAYS / ROWS_PER_TASK))
+    task = F.col("block") * shares + F.pmod(F.hash("product_id"), F.lit(shares))
+    dealt = pieces.repartitionById(blocks * shares, task)
+    return facts.stock_measures(inventory.snapshot_history(dealt, since, carried=facts.STOCK_KEYS))
+
+
 def _days_covered(periods: DataFrame, arrived: DataFrame) -> set[date]:
     """The days on which one of the arrived reports is its pair's latest. They are at most those of the calendar."""
     affected = lookup(periods, arrived.select(_REPORT).distinct(), _REPORT, "left_semi")

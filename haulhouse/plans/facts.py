@@ -1,13 +1,14 @@
 """The three facts. A lookup never drops or multiplies rows: an unmatched id leaves a null key."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.functions.times import date_key
-from haulhouse.operators.joins import lookup
+from haulhouse.operators.joins import lookup, union_all
 from haulhouse.operators.versions import current_versions, join_version_on
 from haulhouse.plans.inventory import MOVEMENTS, PAIR
 from haulhouse.plans.orders import order_value
@@ -20,6 +21,12 @@ _NONE_HOT: HotIds = MappingProxyType({})
 ORDER_DETAILS = ("order_placed_at", "source_warehouse_id", "promo_code")
 SHIPMENT_DETAILS = ("carrier_zone", "origin", "destination")
 
+STOCK_KEYS = ("product_sk", "warehouse_sk")
+
+# What identifies a row of the stock fact, and the reported figures from which its other measures follow.
+STOCK_ROW = (*PAIR, "date_key")
+STOCK_FIGURES = ("stock_on_hand", "reorder_threshold", *MOVEMENTS)
+
 _PARTY_COLUMNS = ("customer_sk", "product_sk", "customer_id", "product_id")
 
 
@@ -94,11 +101,20 @@ def fact_shipments(events: DataFrame, keyed_orders: DataFrame, hot: HotIds = _NO
 
 def fact_inventory(stock: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Full stock snapshots, each loaded on the day after. Unmatched rows keep their source ids, which identify them."""
+    return stock_measures(with_stock_keys(stock, products, warehouses))
+
+
+def with_stock_keys(stock: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Snapshots or periods of stock with the keys of their current product version and their warehouse."""
     with_product = lookup(stock, current_versions(products, "product_id", "product_sk"), "product_id")
-    return lookup(with_product, warehouses.select("warehouse_id", "warehouse_sk"), "warehouse_id").select(
+    return lookup(with_product, warehouses.select("warehouse_id", "warehouse_sk"), "warehouse_id")
+
+
+def stock_measures(keyed_stock: DataFrame) -> DataFrame:
+    """Snapshots that have their `STOCK_KEYS`, as rows of the stock fact."""
+    return keyed_stock.select(
         *PAIR,
-        "product_sk",
-        "warehouse_sk",
+        *STOCK_KEYS,
         date_key("stock_date").alias("date_key"),
         "stock_on_hand",
         "reorder_threshold",
@@ -111,12 +127,17 @@ def fact_inventory(stock: DataFrame, products: DataFrame, warehouses: DataFrame)
     )
 
 
-def with_stock_row_state(fact: DataFrame, earlier_fact: DataFrame) -> DataFrame:
-    """Add whether each row of the stock fact was ADDED, RESTATED or KEPT since an earlier state of it."""
-    key, figures = [*PAIR, "date_key"], F.struct("stock_on_hand", "reorder_threshold", *MOVEMENTS)
-    compared = fact.join(earlier_fact.select(*key, figures.alias("earlier")), key, "left")
+def with_stock_row_state(fact: DataFrame, earlier_fact: DataFrame, untouched: Collection[date] = ()) -> DataFrame:
+    """Add whether each row of the stock fact was ADDED, RESTATED or KEPT since an earlier state of it.
+
+    `untouched` names load dates that have not been written since. Their rows pass through without a shuffle.
+    """
+    is_untouched, figures = F.col("load_date").isin(list(untouched)), F.struct(*STOCK_FIGURES)
+    earlier = earlier_fact.where(~is_untouched).select(*STOCK_ROW, figures.alias("earlier"))
+    compared = fact.where(~is_untouched).join(earlier, list(STOCK_ROW), "left")
     state = F.when(F.isnull("earlier"), "ADDED").when(F.col("earlier") == figures, "KEPT").otherwise("RESTATED")
-    return compared.select(*fact.columns, state.alias("row_state"))
+    kept = fact.where(is_untouched).withColumn("row_state", F.lit("KEPT"))
+    return union_all([compared.select(*fact.columns, state.alias("row_state")), kept])
 
 
 def orders_as_placed(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

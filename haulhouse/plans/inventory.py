@@ -4,6 +4,7 @@ A pair is a product in a warehouse. Extracts are first reduced to one report per
 the windows over a pair are never longer than the calendar.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -102,10 +103,25 @@ def stock_periods(reports: DataFrame, first_day: date, last_day: date) -> DataFr
     return periods.withColumn("days", F.datediff("last_day", "first_day") + 1).where("days > 0")
 
 
-def snapshot_history(periods: DataFrame, since: date = date.min) -> DataFrame:
-    """A full snapshot for every day of the periods, from `since` on."""
+def in_blocks(periods: DataFrame, since: date, block_days: int) -> DataFrame:
+    """The periods from `since` on, cut so that each piece lies in one `block` of so many days, counted from 0."""
+    start = date_literal(since)
+    current = periods.where(F.col("last_day") >= start).withColumn("first_day", F.greatest("first_day", start))
+    first, last = (F.floor(F.datediff(day, start) / block_days).cast("int") for day in ("first_day", "last_day"))
+    block_start = F.date_add(start, F.col("block") * block_days)
+    pieces = current.withColumn("block", F.explode(F.sequence(first, last))).withColumns(
+        {
+            "first_day": F.greatest("first_day", block_start),
+            "last_day": F.least("last_day", F.date_add(block_start, block_days - 1)),
+        }
+    )
+    return pieces.withColumn("days", F.datediff("last_day", "first_day") + 1)
+
+
+def snapshot_history(periods: DataFrame, since: date = date.min, carried: Sequence[str] = ()) -> DataFrame:
+    """A full snapshot for every day of the periods, from `since` on, with any further `carried` columns of theirs."""
     days = F.explode(F.sequence(F.greatest("first_day", date_literal(since)), "last_day"))
-    return _as_snapshot(periods.where(F.col("last_day") >= date_literal(since)).withColumn("stock_date", days))
+    return _as_snapshot(periods.where(F.col("last_day") >= date_literal(since)).withColumn("stock_date", days), carried)
 
 
 def low_stock_spells(periods: DataFrame, last_day: date) -> DataFrame:
@@ -128,7 +144,7 @@ def low_stock_spells(periods: DataFrame, last_day: date) -> DataFrame:
     )
 
 
-def _as_snapshot(days: DataFrame) -> DataFrame:
+def _as_snapshot(days: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Stock carries over to later days; a movement counts only on the day it was reported for."""
     return days.select(
         *PAIR,
@@ -138,4 +154,5 @@ def _as_snapshot(days: DataFrame) -> DataFrame:
         "reorder_threshold",
         *(F.expr(f"if(snapshot_date = stock_date, {name}, 0) AS {name}") for name in MOVEMENTS),
         below_reorder().alias("below_reorder"),
+        *carried,
     )

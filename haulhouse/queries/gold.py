@@ -42,8 +42,13 @@ def gold_stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
         stock_history.maintain(lake, run)
         return gold.register_views(lake, names=["fact_inventory"])["fact_inventory"]
 
-    before = materialise(history_after(Run.morning_of(LAST_RUN.load_date - timedelta(weeks=1))))
-    return facts.with_stock_row_state(history_after(LAST_RUN), before)
+    first = history_after(Run.morning_of(LAST_RUN.load_date - timedelta(weeks=1)))
+    before = materialise(first.select(*facts.STOCK_ROW, *facts.STOCK_FIGURES, "load_date"))
+    stored = lake.fact("fact_inventory")
+    files_before = stored.files()
+    after = history_after(LAST_RUN)
+    untouched = [date.fromisoformat(day) for day, files in stored.files().items() if files == files_before.get(day)]
+    return facts.with_stock_row_state(after, before, untouched)
 
 
 def fact_orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:

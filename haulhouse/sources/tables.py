@@ -6,6 +6,7 @@ Parquet footers, works while they are empty, and shows later columns as null in
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -59,6 +60,13 @@ class PartitionedTable:
         found = folders.matching(self.spark, f"{self.folder(**leading)}/{self.partition_by[len(leading)]}=*")
         return sorted(path.rpartition("=")[2] for path in found)
 
+    def files(self) -> dict[str, set[str]]:
+        """The data files under each value of the first partition column. Every write gives its files new names."""
+        found = defaultdict(set)
+        for file in self.read().inputFiles():
+            found[file.split("/")[-1 - len(self.partition_by)].rpartition("=")[2]].add(file)
+        return dict(found)
+
     def read(self, **partition: Any) -> DataFrame:
         """The whole table, or one partition without listing the others."""
         folder = self.folder(**partition)
