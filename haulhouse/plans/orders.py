@@ -10,6 +10,7 @@ from haulhouse.functions.codes import OPEN_STATUSES, ORDER_STATUSES, standard_co
 from haulhouse.functions.times import date_literal, hours_between, parse_time, time_literal
 from haulhouse.operators.joins import union_all
 from haulhouse.operators.latest import latest_per_key
+from haulhouse.operators.lineage import materialise
 from haulhouse.operators.upserts import split_touched
 from haulhouse.run import DAILY_RUN_TIME, Run
 
@@ -131,9 +132,14 @@ def states_by_morning(events: DataFrame, first_day: date, last_day: date) -> Dat
 
 
 def morning_snapshots(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The snapshots of all daily runs in a range, each from the events that had arrived by then."""
-    states = states_by_morning(events, first_day, last_day)
-    days = states.withColumn("load_date", F.explode(F.sequence("kept_from", "kept_to")))
+    """The snapshots of all daily runs in a range, each from the events that had arrived by then.
+
+    The states are stored once and read for each day, so a task holds part of one day however long the range is.
+    """
+    states = materialise(states_by_morning(events, first_day, last_day))
+    load_dates = (first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1))
+    dated = union_all(states.withColumn("load_date", date_literal(day)) for day in load_dates)
+    days = dated.where("load_date BETWEEN kept_from AND kept_to")
     clock = F.timestamp_add(
         "MINUTE", F.lit(DAILY_RUN_TIME.hour * 60 + DAILY_RUN_TIME.minute), F.col("load_date").cast("timestamp_ntz")
     )

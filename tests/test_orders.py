@@ -89,6 +89,14 @@ def test_a_new_source_column_reaches_silver_with_an_alert(spark, lake):
     assert rows_of(lake.schema_alerts.read(), "source_system", "column_name") == [("orders", "channel")]
 
 
+def test_no_task_of_a_backfill_holds_more_than_one_day(lake):
+    arrive(lake, Run(june(1, 6)), order(), order("O2"))
+    assert silver.backfill_orders(lake, date(2024, 6, 1), date(2024, 6, 4)) == 8
+    # A task gives the same name to the files that it writes for several days.
+    names = [file.rpartition("/")[2] for file in lake.silver("silver_orders").read().inputFiles()]
+    assert len(set(names)) == len(names) >= 4
+
+
 def test_a_backfill_equals_the_daily_runs_it_stands_for(lake):
     arrive(lake, Run(june(2, 6)), order(order_placed_at="2024-06-01 06:00:00", event_timestamp=june(2)))
     arrive(lake, Run(june(3, 6, 1)), order("O2"), order(order_status="CAN"))
