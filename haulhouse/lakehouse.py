@@ -109,15 +109,19 @@ class Lakehouse:
             rows = no_rows(self.spark, source.raw_schema)
         return union_all([rows, self.read_batches(source, extent.batches).drop(*_BY_BATCH)]) if extent.batches else rows
 
+    def _snapshots(self, path: str) -> PartitionedTable:
+        """A table with a full snapshot per load date. These make up most of a lakehouse, so they are packed tightly."""
+        return PartitionedTable(self.spark, path, ("load_date",), allow_new_columns=True, compression="zstd")
+
     def silver(self, name: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.silver_dir}/{name}", ("load_date",), allow_new_columns=True)
+        return self._snapshots(f"{self.silver_dir}/{name}")
 
     def dimension(self, name: str) -> VersionedTable:
         """A dimension as Silver maintains it."""
         return VersionedTable(self.spark, f"{self.silver_dir}/{name}")
 
     def fact(self, name: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.gold_dir}/{name}", ("load_date",), allow_new_columns=True)
+        return self._snapshots(f"{self.gold_dir}/{name}")
 
     def gold(self, name: str) -> VersionedTable:
         """A Gold dimension or KPI table."""

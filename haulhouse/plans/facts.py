@@ -79,7 +79,7 @@ def with_order_keys(events: DataFrame, keyed_orders: DataFrame, hot: HotIds = _N
 
 def fact_shipments(events: DataFrame, keyed_orders: DataFrame, hot: HotIds = _NONE_HOT) -> DataFrame:
     """One row per scan with its carrier, customer, product and date keys, and its `SHIPMENT_DETAILS`."""
-    return with_order_keys(shipment_measures(events), keyed_orders, hot).select(
+    return shipment_measures(with_order_keys(events, keyed_orders, hot)).select(
         "shipment_id",
         "order_id",
         "carrier_id",

@@ -141,10 +141,15 @@ def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.outcome(lake)
 
 
-def loaded_star(spark: SparkSession, data_dir: str) -> Lakehouse:
-    """A new lakehouse with Silver and Gold loaded from the raw tables."""
-    lake = Datasets(spark, data_dir).lakehouse(
+def loaded_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A new lakehouse with the Silver tables that Gold is made from."""
+    return Datasets(spark, data_dir).lakehouse(
         "silver_shipments", "silver_orders", "silver_inventory", "dim_customer", "dim_product", "dim_warehouse"
     )
+
+
+def loaded_star(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A new lakehouse with Silver and Gold loaded from the raw tables."""
+    lake = loaded_silver(spark, data_dir)
     gold.load(lake, LAST_RUN)
     return lake

@@ -36,6 +36,7 @@ class PartitionedTable:
     path: str
     partition_by: tuple[str, ...]
     allow_new_columns: bool = False
+    compression: str | None = None
 
     def schema(self) -> StructType | None:
         """The table's schema, or None before its first write."""
@@ -126,7 +127,7 @@ class PartitionedTable:
         if self.schema() is None or self.new_columns(stamped):
             self._record_schema(stamped.schema)
         writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer.partitionBy(*self.partition_by).parquet(self.path, compression=self.compression)
         return observation.get
 
     def _write_empty(self, like: DataFrame, folder: str) -> None:

@@ -18,7 +18,7 @@ from haulhouse.sources.databases import newer_than
 from haulhouse.sources.feeds import TRACKING
 from haulhouse.streaming.orders import match_deliveries
 from tests.compare import rows_of, values_of
-from tests.samples import RUN, carrier, customer, frame, june, order, raw
+from tests.samples import RUN, carrier, customer, frame, june, order, raw, scan
 from tests.settings import overridden
 
 # The thresholds of a cluster, scaled down to a few thousand rows, with nothing small enough to broadcast.
@@ -85,6 +85,20 @@ def test_no_task_of_the_shipment_loads_writes_all_copies_of_a_scan(spark, lake):
     assert lake.fact("fact_shipments").read().where("customer_sk = 1").count() == 25_000
 
 
+def test_the_shipment_fact_is_shuffled_and_stored_compactly(spark, lake, plan_of):
+    scans = raw(spark, "shipment_tracking", scan("S1", "DEL", "2024-06-02"))
+    events = materialise(shipments.events(scans, raw(spark, "carrier_master", carrier("K1")), RUN.load_date))
+    keyed_orders = raw(spark, "order_events", order()).selectExpr("*", "1 AS customer_sk", "2 AS product_sk")
+    with overridden(spark, MINIATURE_CLUSTER):
+        fact = facts.fact_shipments(events, keyed_orders)
+        _, _, shuffled = plan_of(fact).partition("Exchange")
+    assert "event_timestamp" in shuffled and "date_key" not in shuffled
+    table = lake.fact("fact_shipments")
+    table.replace(fact, load_date=RUN.load_date)
+    assert rows_of(table.read(), "date_key", "customer_sk") == [(20240602, 1)]
+    assert all(file.endswith(".zstd.parquet") for file in table.read().inputFiles())
+
+
 def test_each_task_keeps_one_event_per_order_before_the_only_shuffle(spark, plan_of, small_dir):
     plan = plan_of(orders.snapshot(Datasets(spark, small_dir).raw("order_events"), RUN))
     _, before_the_shuffle = plan.split("Exchange")
