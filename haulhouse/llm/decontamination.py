@@ -6,6 +6,8 @@ few places that remain are checked against the document's own words. Lists of fr
 unless a window has nothing rarer.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from haulhouse.operators.lineage import discard, materialise, materialise_and_me
 WINDOW_WORDS = 10
 SLOP = 2
 
+# The text of one shard of the index. Sorting its postings takes ten to twenty times as much memory.
+SHARD_BYTES = 4 << 20
+
 
 def flag_contaminated(
     docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, slop: int = SLOP
@@ -64,10 +69,12 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = WIN
 def postings(docs: DataFrame) -> DataFrame:
     """The index: the hash of each word as `term`, with `doc_hash` and `position`. Write it down to reuse it.
 
-    Each partition of the documents is a shard ordered by term, so building it takes no shuffle and a
-    frequent word is spread as evenly as the documents are.
+    The documents are dealt into shards of about `SHARD_BYTES`, each ordered by term. A sort is thus small
+    however the input is split, and a frequent word is spread as evenly as the documents are.
     """
-    hashed = docs.select("text", once(document_hash()).alias("doc_hash"))
+    (size,) = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    shards = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / SHARD_BYTES))
+    hashed = docs.select("text", document_hash().alias("doc_hash")).repartition(shards, "doc_hash")
     located = hashed.select("doc_hash", F.posexplode(words()).alias("position", "word"))
     return located.select(F.hash("word").alias("term"), "doc_hash", "position").sortWithinPartitions("term")
 

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from haulhouse.llm import decontamination, queries, queries_sql
 from haulhouse.operators import joins
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, prose, stated, tuples, with_clashes, words_of
@@ -59,6 +61,18 @@ def test_frequent_words_with_nothing_broadcast_by_hint(spark, monkeypatch):
     assert_exact(spark, rows, item_rows, size=4, slop=3)
 
 
+def test_a_large_split_is_indexed_in_small_ordered_shards(spark, monkeypatch):
+    rows = [(n, prose(n, 20)) for n in range(600)]
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", sum(len(text) for _, text in rows) // 40)
+    index = decontamination.postings(documents(spark, rows).coalesce(1))
+    shards = {}
+    for shard, term in index.select(F.spark_partition_id(), "term").collect():
+        shards.setdefault(shard, []).append(term)
+    n_words = sum(len(words_of(text)) for _, text in rows)
+    assert sum(map(len, shards.values())) == n_words
+    assert all(terms == sorted(terms) and len(terms) < n_words / 15 for terms in shards.values())
+
+
 def test_no_documents_or_no_items(spark):
     assert_exact(spark, [], [(1, "some words")], size=10, slop=0)
     docs = documents(spark, [(1, "some words")])
